@@ -1,0 +1,96 @@
+"""The few file operations that Spark's readers and writers don't offer.
+
+They go through the session's Hadoop file systems, so every path that Spark can read works here.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from marketlake.session import unique_name
+
+
+@dataclass(frozen=True)
+class DataFile:
+    """A file as a listing shows it: in full, without scheme and host, and from the listed folder."""
+
+    uri: str
+    path: str
+    relative_path: str
+    size: int
+    modified_ms: int
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, so that two spellings of one place compare equal."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in ``folder``; none if it is missing."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    if not filesystem.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
+
+
+def list_data_files(spark: SparkSession, folder: str) -> Iterator[DataFile]:
+    """The files at any depth below ``folder``, less those that Spark hides for a leading ``_`` or ``.``."""
+    filesystem, root = _resolve(spark, folder)
+    pending = [(root, "")] if filesystem.exists(root) else []
+    while pending:
+        parent, prefix = pending.pop()
+        for status in filesystem.listStatus(parent):
+            location = status.getPath()
+            name = location.getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                pending.append((location, f"{prefix}{name}/"))
+            else:
+                uri, path = location.toString(), location.toUri().getPath()
+                yield DataFile(uri, path, prefix + name, status.getLen(), status.getModificationTime())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem.create(hadoop_path, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within its file system. An existing target is an error and is never replaced."""
+    filesystem, source_path = _resolve(spark, source)
+    _, target_path = _resolve(spark, target)
+    if filesystem.exists(target_path):
+        raise FileExistsError(target)
+    if not (filesystem.mkdirs(target_path.getParent()) and filesystem.rename(source_path, target_path)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+class WorkFolder:
+    """A new folder with a name of its own. It is the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{unique_name(label)}"
+        self._filesystem, self._hadoop_path = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that this run put into it."""
+        self._filesystem.delete(self._hadoop_path, True)

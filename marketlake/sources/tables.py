@@ -1,0 +1,179 @@
+"""Parquet tables and views in Spark's catalog."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from marketlake.functions.names import named, quote_name, quote_text
+from marketlake.sources import files
+
+# The values of a partition's columns, as text.
+Partition = tuple[str | None, ...]
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Table:
+    """An external Parquet table. Its first write creates it, and its database if need be.
+
+    The files are the truth: a session whose catalog doesn't know the table yet adopts those at
+    ``location``, so no metastore is needed. One writer at a time is assumed.
+    """
+
+    spark: SparkSession
+    database: str
+    name: str
+    location: str
+    partition_by: tuple[str, ...] = ()
+
+    @property
+    def identifier(self) -> str:
+        """The table's name in SQL."""
+        return f"{quote_name(self.database)}.{quote_name(self.name)}"
+
+    def is_registered(self) -> bool:
+        """Whether the session's catalog knows the table."""
+        return self.spark.catalog.tableExists(self.identifier)
+
+    def create(self, schema: StructType | str) -> None:
+        """Register the table if the catalog lacks it, with any rows that are already at its location."""
+        if self.is_registered():
+            return
+        self._create_database()
+        if isinstance(schema, StructType):
+            schema = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in schema)
+        layout = f"PARTITIONED BY ({', '.join(map(quote_name, self.partition_by))})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema}) USING parquet {layout} "
+            f"LOCATION {quote_text(self.location)}"
+        )
+        if self.partition_by and files.exists(self.spark, self.location):
+            self.spark.catalog.recoverPartitions(self.identifier)
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table's rows, or only those of some partitions."""
+        if not self.is_registered():
+            self.create(self.spark.read.parquet(self.location).schema)
+        rows = self.spark.table(self.identifier)
+        if partitions is None:
+            return rows
+        if not partitions:
+            return rows.limit(0)
+        types = dict(rows.dtypes)
+        return rows.where(" OR ".join(f"({self._matches(partition, types)})" for partition in partitions))
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows. A table without partition columns has at most one, ``()``."""
+        if not self.partition_by:
+            return self.partitions_of(self.read())
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
+        values = ([unquote(part.split("=", 1)[1]) for part in row[0].split("/")] for row in listed)
+        return {tuple(None if value == NULL_PARTITION else value for value in partition) for partition in values}
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that ``rows`` would be written to."""
+        if not self.partition_by:
+            return set() if rows.isEmpty() else {()}
+        values = rows.select(*map(named, self.partition_by)).distinct()
+        as_text = values.select(*(F.nullif(named(name).cast("string"), F.lit("")) for name in self.partition_by))
+        return {tuple(row) for row in as_text.collect()}
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that each partition gets few, well-sized files; large ones are split."""
+        return rows.hint("rebalance", *map(named, self.partition_by))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        self.create(rows.schema)
+        self._insert(rows, f"INTO {self.identifier}")
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into and keep the others."""
+        self.create(rows.schema)
+        self._insert(rows, self._overwrite("dynamic"))
+
+    def replace_slice(self, values: Mapping[str, str | None], rows: DataFrame) -> None:
+        """Replace all rows that have these values in the leading partition columns, which ``rows`` lack."""
+        spec = ", ".join(
+            f"{quote_name(name)} = {_text_or_null(values[name])}" if name in values else quote_name(name)
+            for name in self.partition_by
+        )
+        self._insert(rows, f"{self._overwrite('static')} PARTITION ({spec})")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content, and their columns its columns.
+
+        A partitioned table whose columns stay the same keeps its old rows until the new ones
+        are all computed, so a failing query leaves it as it was.
+        """
+        if self.is_registered() and dict(self.read().dtypes) != dict(rows.dtypes):
+            self.spark.sql(f"DROP TABLE {self.identifier}")
+        self.create(rows.schema)
+        if not self.partition_by:
+            self._insert(rows, self._overwrite("static"))
+            return
+        stale = self.partitions()
+        if stale:
+            stale -= self.partitions_of(rows)
+        self.replace_partitions(rows)
+        nothing = rows.drop(*self.partition_by).limit(0)
+        for partition in stale:
+            self.replace_slice(dict(zip(self.partition_by, partition)), nothing)
+
+    def truncate(self) -> None:
+        """Leave the table without rows."""
+        nothing = self.spark.range(0).select(
+            *(F.lit(None).cast(field.dataType).alias(field.name) for field in self.read().schema)
+        )
+        self._insert(nothing, self._overwrite("static"))
+
+    def define_as(self, query: str) -> None:
+        """Make the name a view of an SQL query, with no files of its own."""
+        self._create_database()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier} AS {query}")
+
+    def _create_database(self) -> None:
+        folder = quote_text(self.location.rpartition("/")[0])
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.database)} LOCATION {folder}")
+
+    def _overwrite(self, mode: str) -> str:
+        return f"OVERWRITE {self.identifier} WITH ('partitionOverwriteMode' = '{mode}')"
+
+    def _insert(self, rows: DataFrame, target: str) -> None:
+        target = target.replace("{", "{{").replace("}", "}}")
+        rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        # A stream writes through a session of its own, which leaves this one's file listing stale.
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self.identifier)
+
+    def _matches(self, partition: Partition, types: Mapping[str, str]) -> str:
+        tests = (
+            f"{quote_name(name)} IS NULL"
+            if value is None
+            else f"{quote_name(name)} = CAST({quote_text(value)} AS {types[name]})"
+            for name, value in zip(self.partition_by, partition)
+        )
+        return " AND ".join(tests) or "true"
+
+
+def materialize_table(df: DataFrame, table: Table) -> DataFrame:
+    """Replace a table with a query's result, and return the stored rows."""
+    table.replace(df)
+    return table.read()
+
+
+def materialize_view(query: str, view: Table) -> DataFrame:
+    """Publish an SQL query as a view, which is evaluated anew on every read, and return its rows."""
+    view.define_as(query)
+    return view.read()
+
+
+def _text_or_null(value: str | None) -> str:
+    return "NULL" if value is None else quote_text(value)

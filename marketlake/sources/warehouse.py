@@ -1,0 +1,73 @@
+"""Where each table lives: one folder and one database per layer."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marketlake.functions.names import quote_name
+from marketlake.session import shared_folder, unique_name
+from marketlake.sources.tables import Table
+
+LAYERS = ("raw", "staging", "marts", "audit")
+
+# Parquet statistics skip nothing on zone-less timestamps, so every large table is partitioned by date.
+PARTITION_COLUMNS = {
+    ("raw", "raw_crypto_market"): ("load_id", "load_date"),
+    ("staging", "stg_crypto_market"): ("ingestion_date",),
+    ("marts", "daily_market_summary"): ("report_date",),
+    ("marts", "market_dominance"): ("report_date",),
+}
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """The tables below ``root``. In SQL they are ``<name>_<layer>.<table>``, such as ``market_marts.market_dominance``."""
+
+    spark: SparkSession
+    root: str
+    name: str = "market"
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """A new, empty warehouse in the session's shared folder."""
+        name = unique_name("scratch")
+        return cls(spark, f"{shared_folder(spark)}/{name}", name)
+
+    def folder(self, *parts: str) -> str:
+        """A path below the warehouse's root."""
+        return "/".join([self.root.rstrip("/"), *parts])
+
+    def table(self, layer: str, name: str) -> Table:
+        """A table or view of a layer, whether or not it exists yet."""
+        if layer not in LAYERS:
+            raise ValueError(f"layer must be one of {LAYERS}, got {layer!r}")
+        if not name.isidentifier():
+            raise ValueError(f"a table's name may hold only letters, digits and underscores, got {name!r}")
+        partition_by = PARTITION_COLUMNS.get((layer, name), ())
+        return Table(self.spark, f"{self.name}_{layer}", name, self.folder(layer, name), partition_by)
+
+    def scan_layer(self, layer: str, name: str) -> DataFrame:
+        """The rows of a table or view, by its logical name."""
+        return self.table(layer, name).read()
+
+    @property
+    def raw(self) -> Table:
+        """The append-only landing table: one JSON payload per asset and load."""
+        return self.table("raw", "raw_crypto_market")
+
+    @property
+    def load_log(self) -> Table:
+        """One row for each file that was loaded into the raw table."""
+        return self.table("raw", "load_log")
+
+    @property
+    def staging(self) -> Table:
+        """The typed history: one row per asset and load date."""
+        return self.table("staging", "stg_crypto_market")
+
+
+def link(table: Table, path: str) -> None:
+    """Let a table's name stand for Parquet data elsewhere, read-only and without a copy."""
+    table.define_as(f"SELECT * FROM parquet.{quote_name(path)}")
