@@ -1,32 +1,48 @@
-"""Parsing and probing JSON as ``variant`` values."""
+"""Parsing and probing JSON.
+
+Spark's JSON parsers stop after the first value of a text, so they would accept two records that
+ran together and lose the second. The parsers here read the text as the head of an array instead,
+whose second element, a hash of the text, must then be found in its place.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketlake.functions.arguments import ColumnLike, as_column
+from marketlake.functions.names import quote_name
+
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "__seal"
 
 
 def parse_document(text: ColumnLike) -> Column:
     """The text as a variant if it is exactly one complete JSON value, else null.
 
-    ``try_parse_json`` alone stops after the first value, so it would accept two records that ran
-    together and lose the second. The text is therefore parsed as the head of an array whose
-    second element, a hash of the text, must be found in its place. An object that repeats a key
-    is rejected, unless ``spark.sql.variant.allowDuplicateKeys`` is on.
+    An object that repeats a key gives null too, unless ``spark.sql.variant.allowDuplicateKeys`` is on.
+    """
+    text = as_column(text)
+
+    def head(pair: Column) -> Column:
+        intact = F.try_variant_get(pair, f"$[1].{_SEAL}", "string") == _seal(text)
+        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return _with_value(F.try_parse_json(_sealed(text)), head)
+
+
+def object_texts(text: ColumnLike, keys: Sequence[str]) -> Column:
+    """A struct of the texts under some keys, if the text is exactly one JSON object, else null.
+
+    It skips all other keys unread, which makes it several times cheaper than a variant.
     """
     text = as_column(text)
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    return F.get(
-        F.transform(
-            F.array(sealed),
-            lambda pair: F.when(
-                F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", "variant")
-            ),
-        ),
-        0,
+    schema = "array<struct<" + ", ".join(f"{quote_name(key)}: string" for key in [*keys, _SEAL]) + ">>"
+    return _with_value(
+        F.from_json(_sealed(text), schema, STANDARD_JSON),
+        lambda pair: F.when(F.get(pair, 1)[_SEAL] == _seal(text), F.get(pair, 0)),
     )
 
 
@@ -38,3 +54,16 @@ def has_key(document: ColumnLike, key: str) -> Column:
 def is_json_array(document: ColumnLike) -> Column:
     """Whether a variant is an array, the empty one included."""
     return F.try_variant_get(as_column(document), "$", "array<variant>").isNotNull()
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), _seal(text), F.lit('"}]'))
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.names import named
-from marketlake.session import freeze
+from marketlake.session import freeze, shuffle_partitions
 
 # While no group is larger than this, a plain window is the cheaper plan.
 SMALL_GROUP_ROWS = 100_000
@@ -37,35 +37,38 @@ def _with_neighbour(
     groups = [named(column) for column in by]
     order = [named(column).asc_nulls_last() for column in order_by]
     values = F.struct(*map(named, order_by))
-    if groups and df.groupBy(*groups).agg(F.count("*").alias("_n")).where(F.col("_n") > small_group_rows).isEmpty():
+    total, largest = df.groupBy(*groups).agg(F.count("*").alias("_n")).agg(F.sum("_n"), F.max("_n")).first()
+    if groups and (largest or 0) <= small_group_rows:
         return df.withColumn(name, F.lead(values, step).over(Window.partitionBy(*groups).orderBy(*order)))
 
     # A row's neighbour is in its own slice of the sort order, or else it is the nearest row of
     # the adjacent slice. Those edge rows are one per slice, which bounds the window and the broadcast.
-    sliced = _slices(df, groups, order)
+    count = min(shuffle_partitions(df.sparkSession), 2 + total // small_group_rows)
+    sliced = _slices(df, [*groups, *order], count)
     group = F.struct(F.lit(0), *groups)
-    nulls_last = [part for column in order_by for part in (named(column).isNull(), named(column))]
-    nearest = F.min_by if step > 0 else F.max_by
+    edge = F.struct(group.alias("group"), values.alias("values"))
+    position = F.struct(group, *(part for column in order_by for part in (named(column).isNull(), named(column))))
     edges = (
         sliced.groupBy("_slice")
-        .agg(nearest(F.struct(group.alias("group"), values.alias("values")), F.struct(group, *nulls_last)).alias("_edge"))
+        .agg((F.min_by if step > 0 else F.max_by)(edge, position).alias("_edge"))
         .withColumn("_edge", F.lead("_edge", step).over(Window.orderBy("_slice")))
     )
     within = F.lead(values, step).over(Window.partitionBy("_slice", *groups).orderBy(*order))
     across = F.when(F.col("_edge.group") == group, F.col("_edge.values"))
     return (
-        sliced.withColumn(name, within)
+        sliced.repartitionById(count, "_slice")
+        .withColumn(name, within)
         .join(F.broadcast(edges), "_slice")
         .withColumn(name, F.coalesce(named(name), across))
         .drop("_slice", "_edge")
     )
 
 
-def _slices(df: DataFrame, groups: list[Column], order: list[Column]) -> DataFrame:
-    """``df`` with ``_slice``, the number of one of many even, consecutive stretches of the sort order.
+def _slices(df: DataFrame, order: list[Column], count: int) -> DataFrame:
+    """``df`` with ``_slice``, the number of one of ``count`` even, consecutive stretches of the sort order.
 
     The input partition breaks ties, so that copies of one row spread over several slices too.
     The cuts come from a sample, so the result is frozen before anything reads it twice.
     """
-    cut = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*groups, *order, "_origin")
+    cut = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(count, *order, "_origin")
     return freeze(cut.drop("_origin").withColumn("_slice", F.spark_partition_id()), "slices")

@@ -1,23 +1,24 @@
-"""From schemaless JSON payloads to typed columns."""
+"""From schemaless JSON payloads, as text or as variants, to typed columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from marketlake.functions.arguments import once
-from marketlake.functions.json_values import has_key, parse_document
+from marketlake.functions.json_values import has_key, object_texts, parse_document
 from marketlake.functions.names import named, quote_name, quote_text
+from marketlake.session import spread
 
 PAYLOAD = "raw_payload"
 BAD_KEYS = "bad_keys"
 
 # Spark's casts alone are too generous: they read "7d" and "NaN" as numbers and "2025" as a time.
-_NUMBER = quote_text(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$")
+_NUMBER = quote_text(r"^\s*[-+]?[0-9.]+([eE][-+]?[0-9]+)?\s*$")
 _CONVERSIONS = {
     "string": "{text}",
     "double": f"IF({{text}} RLIKE {_NUMBER}, try_cast({{text}} AS double), NULL)",
@@ -25,7 +26,6 @@ _CONVERSIONS = {
     "timestamp_ntz": "IF(length({text}) >= 10, try_cast({text} AS timestamp_ntz), NULL)",
 }
 _OTHER_CONVERSION = "try_cast({text} AS {data_type})"
-_TEXTS = "_texts"
 
 
 @dataclass(frozen=True)
@@ -37,20 +37,17 @@ class JsonField:
     data_type: str
 
 
-def parse_payloads(df: DataFrame, payload: str = PAYLOAD) -> DataFrame:
-    """``df`` with its payload as a variant. Text that isn't one JSON value gives null."""
-    if isinstance(df.select(named(payload)).schema[0].dataType, VariantType):
-        return df
-    return df.withColumn(payload, once(parse_document(named(payload))))
-
-
 def require_json_key(df: DataFrame, key: str = "id", payload: str = PAYLOAD) -> DataFrame:
     """The rows whose payload is an object with ``key``. JSON null counts as a value."""
-    return parse_payloads(df, payload).where(has_key(named(payload), key))
+    return df.where(has_key(_document(df, payload), key))
 
 
 def flatten_payload(
-    df: DataFrame, fields: Sequence[JsonField], payload: str = PAYLOAD, strict: bool = True
+    df: DataFrame,
+    fields: Sequence[JsonField],
+    payload: str = PAYLOAD,
+    strict: bool = True,
+    required_key: str | None = None,
 ) -> DataFrame:
     """Put one typed column per field before the columns of ``df``, reading each payload once.
 
@@ -58,33 +55,55 @@ def flatten_payload(
     is rounded, and a time's zone suffix is dropped without shifting. A value that doesn't
     convert fails the job. With ``strict=False`` it gives null instead, and a last column
     ``bad_keys`` lists the keys of such values, sorted and joined by commas.
+
+    ``required_key`` first drops rows as :func:`require_json_key` does, but from the same parse.
     """
-    as_texts = "struct<" + ", ".join(f"{quote_name(field.key)}: string" for field in fields) + ">"
-    texts = parse_payloads(df, payload).withColumn(_TEXTS, once(F.try_variant_get(named(payload), "$", as_texts)))
-    typed = [
-        f"{_converted_or_error(field) if strict else _converted(field)} AS {quote_name(field.column)}"
-        for field in fields
-    ]
-    flat = texts.selectExpr(*typed, *map(quote_name, texts.columns))
+    keys = list(dict.fromkeys([field.key for field in fields] + ([required_key] if required_key else [])))
+    if _is_variant(df, payload):
+        as_texts = "struct<" + ", ".join(f"{quote_name(key)}: string" for key in keys) + ">"
+        texts = F.try_variant_get(named(payload), "$", as_texts)
+    else:
+        texts = object_texts(named(payload), keys)
+    rows = spread(df).withColumn("_texts", once(texts))
+    if required_key:
+        # Only a missing text needs a second look, to tell JSON null from an absent key.
+        present = F.col("_texts")[required_key].isNotNull()
+        rows = rows.where(present | has_key(_document(df, payload), required_key))
+
+    # Inside a lambda the conversions stay out of the stage's one generated method, which they
+    # would make too large for the JVM to compile.
+    convert = _converted_or_error if strict else _converted
+    typed = ", ".join(f"{convert(field, 'texts')} AS {quote_name(field.column)}" for field in fields)
+    flat = rows.selectExpr(f"inline(transform(array(_texts), texts -> struct({typed})))", "*")
     if not strict:
         failed = (
-            f"IF({_text(field)} IS NOT NULL AND {quote_name(field.column)} IS NULL, {quote_text(field.key)}, NULL)"
+            f"IF({quote_name(field.column)} IS NULL AND {_text(field, '_texts')} IS NOT NULL, {quote_text(field.key)}, NULL)"
             for field in sorted(fields, key=lambda field: field.key)
         )
         flat = flat.withColumn(BAD_KEYS, F.expr(f"concat_ws(',', {', '.join(failed)})"))
-    return flat.drop(_TEXTS)
+    return flat.drop("_texts")
+
+
+def _is_variant(df: DataFrame, payload: str) -> bool:
+    return isinstance(df.select(named(payload)).schema[0].dataType, VariantType)
+
+
+def _document(df: DataFrame, payload: str) -> Column:
+    return named(payload) if _is_variant(df, payload) else parse_document(named(payload))
 
 
-def _text(field: JsonField) -> str:
-    return f"{_TEXTS}.{quote_name(field.key)}"
+def _text(field: JsonField, texts: str) -> str:
+    return f"{texts}.{quote_name(field.key)}"
 
 
-def _converted(field: JsonField) -> str:
-    return _CONVERSIONS.get(field.data_type, _OTHER_CONVERSION).format(text=_text(field), data_type=field.data_type)
+def _converted(field: JsonField, texts: str) -> str:
+    conversion = _CONVERSIONS.get(field.data_type, _OTHER_CONVERSION)
+    return conversion.format(text=_text(field, texts), data_type=field.data_type)
 
 
-def _converted_or_error(field: JsonField) -> str:
+def _converted_or_error(field: JsonField, texts: str) -> str:
+    text = _text(field, texts)
     if field.data_type == "string":
-        return _text(field)
+        return text
     complaint = quote_text(f"payload key {field.key} does not convert to {field.data_type}: ")
-    return f"IF({_text(field)} IS NULL, NULL, coalesce({_converted(field)}, raise_error({complaint} || {_text(field)})))"
+    return f"coalesce({_converted(field, texts)}, IF({text} IS NULL, NULL, raise_error({complaint} || {text})))"

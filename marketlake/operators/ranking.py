@@ -20,6 +20,11 @@ PRUNED_WINDOW_LIMIT = 1000
 # a fine cell spans under 2**23 values and a group has under 2**23 coarse cells.
 FINE_CELLS_PER_DOUBLING = 2**31
 FINE_CELLS_PER_COARSE_BITS = 21
+# 1100 lifts the logarithm of the smallest double above 0, and 1025 stands in for that of infinity.
+_FINE_CELL = (
+    "coalesce(CASE WHEN value > 0 THEN 1 WHEN value < 0 THEN -1 ELSE 0 END * "
+    f"floor((least(log2(abs(CAST(value AS double))), 1025) + 1100) * {FINE_CELLS_PER_DOUBLING}), 0)"
+)
 
 
 def deduplicate(df: DataFrame, partition_by: Columns, order_by: Columns) -> DataFrame:
@@ -99,44 +104,37 @@ def rank_both_ways_sql(relation: str, keys: Sequence[str], metric: str, null_key
 
     ``null_keys=False`` promises that the keys are never null. A filter on a key then prunes every scan.
     """
-    equals = "<=>" if null_keys else "="
     value = quote_name(metric)
-    group = [f"key_{position}" for position in range(len(keys))]
+    aliases = {quote_name(key): f"key_{position}" for position, key in enumerate(keys)}
+    group = "".join(f"{alias}, " for alias in aliases.values())
+    whole_group = f"PARTITION BY {', '.join(aliases.values())}" if keys else ""
+    same_group = "".join(f"ranked.{key} {'<=>' if null_keys else '='} ranks.{alias} AND " for key, alias in aliases.items())
+
+    def within(cells: str, cell: str, counts: str, part: str) -> str:
+        """``smaller`` for each part of each cell, from a running sum that a row for the cell itself starts off."""
+        in_order = f"OVER (PARTITION BY {group}{cell} ORDER BY {part} NULLS FIRST)"
+        return f"""
+            SELECT * FROM (
+                SELECT {group}{part}, n, sum(n) {in_order} - n AS smaller, max(total) {in_order} AS total
+                FROM (SELECT {group}{cell}, {part}, n, NULL AS total FROM {counts}
+                      UNION ALL SELECT {group}{cell}, NULL, smaller, total FROM {cells}))
+            WHERE {part} IS NOT NULL"""
 
-    def listed(*more: str, table: str = "") -> str:
-        return ", ".join(f"{table}{name}" for name in [*group, *more])
-
-    def same(cell: str) -> str:
-        return " AND ".join([*(f"part.{name} {equals} whole.{name}" for name in group), f"part.{cell} = whole.{cell}"])
-
-    renamed_keys = "".join(f"{quote_name(key)} AS {name}, " for key, name in zip(keys, group))
-    whole_group = f"PARTITION BY {listed()}" if group else ""
-    row_matches = [f"ranked.{quote_name(key)} {equals} ranks.{name}" for key, name in zip(keys, group)]
-    # 1100 lifts the logarithm of the smallest double above 0, and 1025 stands in for that of infinity.
-    fine_cell = (
-        "coalesce(CASE WHEN value > 0 THEN 1 WHEN value < 0 THEN -1 ELSE 0 END * "
-        f"floor((least(log2(abs(CAST(value AS double))), 1025) + 1100) * {FINE_CELLS_PER_DOUBLING}), 0)"
-    )
     return f"""
         WITH ties AS (
-            SELECT {listed("value")}, count(*) AS n, {fine_cell} AS fine,
-                   shiftright({fine_cell}, {FINE_CELLS_PER_COARSE_BITS}) AS coarse
-            FROM (SELECT {renamed_keys}{value} AS value FROM {relation} WHERE {value} IS NOT NULL)
-            GROUP BY {listed("value")}
+            SELECT {group}value, count(*) AS n, {_FINE_CELL} AS fine,
+                   shiftright({_FINE_CELL}, {FINE_CELLS_PER_COARSE_BITS}) AS coarse
+            FROM (SELECT {"".join(f"{key} AS {alias}, " for key, alias in aliases.items())}{value} AS value
+                  FROM {relation} WHERE {value} IS NOT NULL)
+            GROUP BY {group}value
+        ), fine_counts AS (
+            SELECT {group}coarse, fine, sum(n) AS n FROM ties GROUP BY {group}coarse, fine
         ), coarse_cells AS (
-            SELECT {listed("coarse")}, sum(n) OVER ({whole_group}) AS total,
-                   sum(n) OVER ({whole_group} ORDER BY coarse) - n AS smaller
-            FROM (SELECT {listed("coarse")}, sum(n) AS n FROM ties GROUP BY {listed("coarse")})
-        ), fine_cells AS (
-            SELECT {listed("fine", table="part.")}, whole.total, whole.smaller - part.n + sum(part.n) OVER (
-                       PARTITION BY {listed("coarse", table="part.")} ORDER BY part.fine) AS smaller
-            FROM (SELECT {listed("coarse", "fine")}, sum(n) AS n FROM ties GROUP BY {listed("coarse", "fine")}) part
-            JOIN coarse_cells whole ON {same("coarse")}
-        ), ranks AS (
-            SELECT {listed("value", "n", table="part.")}, whole.total, whole.smaller - part.n + sum(part.n) OVER (
-                       PARTITION BY {listed("fine", table="part.")} ORDER BY part.value) AS smaller
-            FROM ties part JOIN fine_cells whole ON {same("fine")}
+            SELECT {group}coarse, sum(n) OVER ({whole_group} ORDER BY coarse) - n AS smaller,
+                   sum(n) OVER ({whole_group}) AS total
+            FROM (SELECT {group}coarse, sum(n) AS n FROM ties GROUP BY {group}coarse)
+        ), fine_cells AS ({within("coarse_cells", "coarse", "fine_counts", "fine")}
+        ), ranks AS ({within("fine_cells", "fine", "ties", "value")}
         )
         SELECT ranked.*, ranks.total - ranks.smaller - ranks.n + 1 AS rank_by_gain, ranks.smaller + 1 AS rank_by_loss
-        FROM {relation} ranked LEFT JOIN ranks ON {" AND ".join([*row_matches, f"ranked.{value} = ranks.value"])}
-    """
+        FROM {relation} ranked LEFT JOIN ranks ON {same_group}ranked.{value} = ranks.value"""

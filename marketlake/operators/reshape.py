@@ -23,10 +23,13 @@ COMPARISONS: dict[str, Callable[[Column, Column], Column]] = {
     "like": F.like,
     "ilike": F.ilike,
     "rlike": F.rlike,
+    "not like": lambda text, pattern: ~F.like(text, pattern),
+    "not ilike": lambda text, pattern: ~F.ilike(text, pattern),
 }
 DISTINCT_AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "count": F.count_distinct,
     "sum": F.sum_distinct,
+    "avg": lambda value: F.try_divide(F.sum_distinct(value), F.count_distinct(value)),
     "min": F.min,
     "max": F.max,
 }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.names import named
 from marketlake.functions.times import FIXED_UNITS, add_units, boundaries_between, time_unit
+from marketlake.session import shuffle_partitions
 
 REPEATS_PER_CHUNK = 100_000
 
@@ -44,13 +45,12 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     into chunks that different tasks write out.
     """
     count = named(times).cast("long")
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = df.where(count > 0).withColumn(
         "_done", F.explode(F.sequence(F.lit(0).cast("long"), count - 1, F.lit(REPEATS_PER_CHUNK)))
     )
     copies = F.array_repeat(F.lit(True), F.least(count - F.col("_done"), F.lit(REPEATS_PER_CHUNK)).cast("int"))
     return (
-        chunks.repartition(tasks, *map(named, chunks.columns))
+        chunks.repartition(shuffle_partitions(df.sparkSession), *map(named, chunks.columns))
         .withColumn("_copy", F.explode(copies))
         .drop(times, "_done", "_copy")
     )

@@ -16,7 +16,7 @@ from marketlake.functions.arithmetic import percent_of
 from marketlake.operators.aggregates import join_group_total
 from marketlake.operators.columns import filter_not_null
 from marketlake.operators.ranking import rank_both_ways, rank_both_ways_sql
-from marketlake.session import run_concurrently
+from marketlake.session import run_concurrently, small_table
 from marketlake.sources.tables import Partition, Table, materialize_view
 from marketlake.sources.warehouse import Warehouse
 
@@ -49,6 +49,7 @@ MOVER_COLUMNS = [
     "rank_by_gain",
     "rank_by_loss",
 ]
+BUILT_FROM_SCHEMA = "ingestion_date string, fingerprint bigint"
 
 
 def daily_market_summary(staging: DataFrame) -> DataFrame:
@@ -97,10 +98,26 @@ def publish_movers(warehouse: Warehouse) -> DataFrame:
     return materialize_view(query, warehouse.table("marts", "top_movers_daily"))
 
 
-def publish_marts(warehouse: Warehouse, dates: Collection[Partition] | None = None) -> None:
-    """Write the two mart tables and the view."""
-    jobs = [partial(publish_summary, warehouse, dates), partial(publish_dominance, warehouse, dates)]
+def publish_marts(warehouse: Warehouse, rebuild: bool = False) -> set[Partition]:
+    """Bring the two mart tables and the view in line with staging, and return the dates written.
+
+    ``audit.marts_built_from`` remembers which staging files each date was last built from, and
+    only dates whose files have changed since are built again, whichever job changed them. So a
+    daily run costs one day however long the history is. ``rebuild`` writes every date anyway.
+    """
+    built_from = warehouse.table("audit", "marts_built_from")
+    built_from.create(BUILT_FROM_SCHEMA)
+    before = {(day,): fingerprint for day, fingerprint in built_from.read().collect()}
+    current = warehouse.staging.fingerprints()
+    whole = rebuild or not before or not before.keys() <= current.keys()
+    dates = {day for day, fingerprint in current.items() if whole or before.get(day) != fingerprint}
+
+    tables = (publish_summary, publish_dominance) if whole or dates else ()
+    jobs = [partial(publish, warehouse, None if whole else dates) for publish in tables]
     run_concurrently(warehouse.spark, [*jobs, partial(publish_movers, warehouse)])
+    if tables:
+        built_from.replace(small_table(warehouse.spark, [(*day, mark) for day, mark in current.items()], BUILT_FROM_SCHEMA))
+    return dates
 
 
 def _by_report_date(staging: DataFrame) -> DataFrame:

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.json_values import has_key
 from marketlake.operators.joins import as_lookup
-from marketlake.operators.payloads import PAYLOAD, flatten_payload, parse_payloads
 from marketlake.plans.marts import CHANGE
-from marketlake.plans.staging import MARKET_FIELDS, NATURAL_KEY, PRECEDENCE
+from marketlake.plans.staging import NATURAL_KEY, PRECEDENCE, typed_quotes
 
 REPLICATED_VALUES = ("current_price_usd", "market_cap_usd")
 RELATIVE_TOLERANCE = 1e-9
@@ -21,19 +19,24 @@ def reconcile_layers(raw: DataFrame) -> DataFrame:
     ``mover_rows`` are the staged rows that reach the movers view. Each payload is parsed once,
     and an asset's quotes are reduced to a count and a winner before the shuffle.
     """
-    marked = parse_payloads(raw).withColumn("taken", has_key(PAYLOAD, "id"))
-    quotes = flatten_payload(marked.withColumn(PAYLOAD, F.when(F.col("taken"), F.col(PAYLOAD))), MARKET_FIELDS)
-    assets = quotes.groupBy(F.col("ingestion_timestamp").cast("date").alias("load_date"), "taken", "coin_id").agg(
+    load_date = F.col("ingestion_timestamp").cast("date").alias("load_date")
+    assets = typed_quotes(raw).groupBy(load_date, "coin_id").agg(
         F.count("*").alias("n"), F.max(F.struct(*PRECEDENCE)).alias("winner")
     )
-    taken, n = F.col("taken"), F.col("n")
-    return assets.groupBy("load_date").agg(
-        F.sum(n).alias("raw_rows"),
-        F.sum(F.when(taken, 0).otherwise(n)).alias("dropped_rows"),
-        F.sum(F.when(taken, n - 1).otherwise(0)).alias("superseded_rows"),
-        F.count_if(taken).alias("staging_rows"),
+    taken = assets.groupBy("load_date").agg(
+        F.sum("n").alias("taken_rows"),
+        F.count("*").alias("staging_rows"),
         F.count(F.col("winner")[CHANGE]).alias("mover_rows"),
     )
+    counts = raw.groupBy(load_date).agg(F.count("*").alias("raw_rows")).join(taken, "load_date", "left").fillna(0)
+    return counts.selectExpr(
+        "load_date",
+        "raw_rows",
+        "raw_rows - taken_rows AS dropped_rows",
+        "taken_rows - staging_rows AS superseded_rows",
+        "staging_rows",
+        "mover_rows",
+    )
 
 
 def reconcile_replica(history: DataFrame, replica: DataFrame) -> DataFrame:

@@ -20,11 +20,11 @@ from marketlake.functions.times import utc_now
 from marketlake.plans.marts import publish_marts
 from marketlake.plans.staging import update_staging
 from marketlake.plans.standing_checks import run_standing_checks
-from marketlake.quality.freshness import StaleDataError, source_freshness, verify_ingestion
+from marketlake.quality.freshness import ERROR_AFTER, StaleDataError, source_freshness, verify_ingestion
 from marketlake.session import run_concurrently
 from marketlake.sources.api import HTTP_OK, failed_responses
 from marketlake.sources.files import WorkFolder
-from marketlake.sources.raw import DEFAULT_SOURCE, create_raw_table
+from marketlake.sources.raw import DEFAULT_SOURCE, create_raw_table, loads_from
 from marketlake.sources.stage import load_stage, stage_ndjson
 from marketlake.sources.warehouse import Warehouse
 
@@ -94,15 +94,16 @@ def ingest_responses(
 def transform_and_test(warehouse: Warehouse, now: Now = None, full_refresh: bool = False) -> DataFrame:
     """Bring staging and the marts up to date with a fresh raw table, and return the report of the standing checks."""
     with _step("freshness"):
-        grade = source_freshness(warehouse.raw.read(), LOAD_TIME, now=_present(warehouse, now)).first()
-        message = f"the newest load is from {grade.max_loaded_at}, and it is {grade.checked_at}"
+        present = _present(warehouse, now)
+        grade = source_freshness(loads_from(warehouse.raw.read(), present - ERROR_AFTER), LOAD_TIME, now=present).first()
         if grade.status == "error":
-            raise StaleDataError(message)
-        log.log(logging.WARNING if grade.status == "warn" else logging.INFO, message)
+            raise StaleDataError(f"nothing was loaded since {present - ERROR_AFTER}")
+        level = logging.WARNING if grade.status == "warn" else logging.INFO
+        log.log(level, "the newest load is from %s, and it is %s", grade.max_loaded_at, present)
     with _step("staging"):
         update_staging(warehouse.raw.read(), warehouse.staging, full_refresh)
     with _step("marts"):
-        publish_marts(warehouse)
+        publish_marts(warehouse, rebuild=full_refresh)
     with _step("checks"):
         return run_standing_checks(warehouse)
 

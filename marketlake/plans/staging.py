@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.keys import generate_surrogate_key
 from marketlake.operators.incremental import incremental_filter, recover, upsert
-from marketlake.operators.payloads import BAD_KEYS, JsonField, flatten_payload, require_json_key
+from marketlake.operators.payloads import BAD_KEYS, JsonField, flatten_payload
 from marketlake.operators.ranking import deduplicate
 from marketlake.sources.tables import Partition, Table
 
@@ -48,7 +48,7 @@ WINNER_FIRST = [f"{name} desc nulls last" for name in PRECEDENCE]
 
 def typed_quotes(raw: DataFrame, strict: bool = True) -> DataFrame:
     """The raw rows that have an ``id``, with the typed fields and ``ingestion_date``, the date of the load."""
-    quotes = flatten_payload(require_json_key(raw, "id"), MARKET_FIELDS, strict=strict)
+    quotes = flatten_payload(raw, MARKET_FIELDS, strict=strict, required_key="id")
     return quotes.withColumn("ingestion_date", F.col("ingestion_timestamp").cast("date"))
 
 

@@ -44,8 +44,8 @@ def top_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten asset-days with the highest dominance."""
     shares = marts.market_dominance(read_table(spark, data_dir, "market_snapshots"))
     shown = shares.select("report_date", "coin_id", "symbol", "market_cap_usd", "market_dominance_pct")
-    order = ["market_dominance_pct desc", "report_date", "coin_id"]
-    return top_k(filter_not_null(shown, "market_dominance_pct"), 10, order, "position")
+    order = ["market_dominance_pct desc nulls last", "report_date", "coin_id"]
+    return filter_not_null(top_k(shown, 10, order, "position"), "market_dominance_pct")
 
 
 TOP_DOMINANCE_SQL = f"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from marketlake.session import unique_name
@@ -79,8 +80,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, target_path = _resolve(spark, target)
     if filesystem.exists(target_path):
         raise FileExistsError(target)
-    if not (filesystem.mkdirs(target_path.getParent()) and filesystem.rename(source_path, target_path)):
-        raise OSError(f"could not move {source} to {target}")
+    failure = OSError(f"could not move {source} to {target}")
+    try:
+        moved = filesystem.mkdirs(target_path.getParent()) and filesystem.rename(source_path, target_path)
+    except Py4JJavaError as cause:
+        raise failure from cause
+    if not moved:
+        raise failure
 
 
 class WorkFolder:

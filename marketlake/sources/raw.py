@@ -11,7 +11,7 @@ from pyspark.sql.types import VariantType
 from marketlake.functions.arguments import literal
 from marketlake.functions.json_values import parse_document
 from marketlake.functions.times import utc_now
-from marketlake.session import unique_name
+from marketlake.session import spread, unique_name
 from marketlake.sources.tables import Table
 
 DEFAULT_SOURCE = "marketfeed"
@@ -26,6 +26,12 @@ def create_raw_table(table: Table) -> None:
     table.create(RAW_SCHEMA)
 
 
+def loads_from(raw: DataFrame, moment: datetime) -> DataFrame:
+    """The raw rows loaded at or after ``moment``, without listing the partitions of earlier dates."""
+    recent = raw.where(F.col("ingestion_timestamp") >= literal(moment))
+    return recent.where(F.col("load_date") >= literal(moment).cast("date")) if "load_date" in raw.columns else recent
+
+
 def append_raw(
     df: DataFrame, table: Table, source_api: str = DEFAULT_SOURCE, now: datetime | None = None, load_id: str | None = None
 ) -> str:
@@ -40,11 +46,12 @@ def append_raw(
     def own(name: str, default: Column) -> Column:
         return (F.coalesce(name, default) if name in df.columns else default).alias(name)
 
-    payload = F.col("raw_payload")
+    loaded_at, payload = own("ingestion_timestamp", literal(now or utc_now())), F.col("raw_payload")
     if not isinstance(df.schema["raw_payload"].dataType, VariantType):
+        df = spread(df, loaded_at.cast("date"))
         payload = F.coalesce(parse_document(payload), payload.cast("variant"))
     rows = df.select(
-        own("ingestion_timestamp", literal(now or utc_now())),
+        loaded_at,
         own("source_api", F.lit(source_api)),
         payload.alias("raw_payload"),
         own("source_file", F.lit(None).cast("string")),

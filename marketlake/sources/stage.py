@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.arguments import ColumnLike, as_column, once
 from marketlake.functions.json_values import has_key, parse_document
-from marketlake.session import small_table
+from marketlake.session import SMALLEST_SPLIT_BYTES, small_table, spread
 from marketlake.sources import files
 from marketlake.sources.raw import DEFAULT_SOURCE, append_raw, create_raw_table
 from marketlake.sources.warehouse import Warehouse
@@ -29,7 +29,8 @@ STAGED_AT_FORMAT = "yyyy-MM-dd'T'HH-mm-ss[.SSSSSS]"
 
 # A stage with more files than this is loaded in several turns.
 FILES_PER_LOAD = 10_000
-# Spark can't split a compressed file, so the lines of one larger than this are dealt out before parsing.
+# One task must unpack a file with one of these endings, however large it is.
+UNSPLITTABLE_ENDINGS = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
 LARGE_FILE_BYTES = 128 * 1024 * 1024
 
 # A file is known by all three, so a name that is used again for new content is loaded again.
@@ -53,7 +54,7 @@ def stage_ndjson(
     Bodies that aren't one complete array give no lines.
     """
     elements = F.explode(F.try_variant_get(parse_document(body), "$", "array<variant>"))
-    lines = responses.select(staged_at_folder(staged_at), elements.alias("element"))
+    lines = spread(responses, as_column(staged_at)).select(staged_at_folder(staged_at), elements.alias("element"))
     text = lines.select(STAGED_AT, F.coalesce(F.to_json("element"), F.lit("null")))
     text.write.mode("append").partitionBy(STAGED_AT).text(path, compression="gzip")
 
@@ -66,7 +67,7 @@ def located_lines(text: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Raw rows from :func:`located_lines`: one per line that is one complete JSON value. Arrays aren't split."""
-    folder = F.nullif(F.regexp_extract("source_file", f".*/{STAGED_AT}=([^/]+)/", 1), F.lit(""))
+    folder = F.nullif(F.regexp_extract("source_file", f"^.*/{STAGED_AT}=([^/]+)/", 1), F.lit(""))
     return lines.select(
         F.to_timestamp_ntz(folder, F.lit(STAGED_AT_FORMAT)).alias("ingestion_timestamp"),
         "source_file",
@@ -130,9 +131,14 @@ def _load(
     staged: Sequence[files.DataFile], load_no: int, warehouse: Warehouse, source_api: str, now: datetime | None
 ) -> None:
     spark = warehouse.spark
-    lines = located_lines(spark.read.text([_without_wildcards(file.uri) for file in staged]))
-    spread = lines.hint("rebalance") if any(file.size > LARGE_FILE_BYTES for file in staged) else lines
-    load_id = append_raw(parse_lines(spread), warehouse.raw, source_api, now, f"stage_{load_no:08d}")
+    large = _too_large_for_one_task(spark, staged)
+    others = _lines(spark, [file for file in staged if file not in large])
+    lines, to_parse = others, others
+    if large:
+        bulk = _lines(spark, list(large))
+        lines, to_parse = others.union(bulk), others.union(bulk.hint("rebalance"))
+    rows = parse_lines(to_parse)
+    load_id = append_raw(rows, warehouse.raw, source_api, now, f"stage_{load_no:08d}")
 
     # Loaded rows are counted in the table itself, which also spares a second parse.
     loaded = warehouse.raw.read().where(F.col("load_id") == load_id)
@@ -153,5 +159,13 @@ def _load(
     log.info("load %s took in %d file(s)", load_id, len(staged))
 
 
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def _lines(spark: SparkSession, staged: Sequence[files.DataFile]) -> DataFrame:
+    without_wildcards = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.uri) for file in staged]
+    return located_lines(spark.read.text(without_wildcards))
+
+
+def _too_large_for_one_task(spark: SparkSession, staged: Sequence[files.DataFile]) -> set[files.DataFile]:
+    """The compressed files that exceed a task's fair share, whose lines are best dealt out for parsing."""
+    share = sum(file.size for file in staged) // spark.sparkContext.defaultParallelism
+    limit = min(max(share, SMALLEST_SPLIT_BYTES), LARGE_FILE_BYTES)
+    return {file for file in staged if file.size > limit and file.path.endswith(UNSPLITTABLE_ENDINGS)}

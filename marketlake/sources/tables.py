@@ -48,7 +48,7 @@ class Table:
             return
         self._create_database()
         if isinstance(schema, StructType):
-            schema = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in schema)
+            schema = schema.toNullable().toDDL()
         layout = f"PARTITIONED BY ({', '.join(map(quote_name, self.partition_by))})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema}) USING parquet {layout} "
@@ -85,6 +85,15 @@ class Table:
         as_text = values.select(*(F.nullif(named(name).cast("string"), F.lit("")) for name in self.partition_by))
         return {tuple(row) for row in as_text.collect()}
 
+    def fingerprints(self) -> dict[Partition, int]:
+        """For each partition, a number that changes whenever it is written. Only file names are read."""
+        if not self.partitions():
+            return {}
+        listing = self.spark.read.format("binaryFile").load(self.location)
+        values = [named(name).cast("string") for name in self.partition_by]
+        prints = listing.groupBy(*values).agg(F.bit_xor(F.xxhash64("_metadata.file_name")))
+        return {tuple(partition): fingerprint for *partition, fingerprint in prints.collect()}
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled so that each partition gets few, well-sized files; large ones are split."""
         return rows.hint("rebalance", *map(named, self.partition_by))
@@ -101,11 +110,7 @@ class Table:
 
     def replace_slice(self, values: Mapping[str, str | None], rows: DataFrame) -> None:
         """Replace all rows that have these values in the leading partition columns, which ``rows`` lack."""
-        spec = ", ".join(
-            f"{quote_name(name)} = {_text_or_null(values[name])}" if name in values else quote_name(name)
-            for name in self.partition_by
-        )
-        self._insert(rows, f"{self._overwrite('static')} PARTITION ({spec})")
+        self._insert(rows, f"{self._overwrite('static')} {self._partition_clause(values)}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, and their columns its columns.
@@ -125,7 +130,9 @@ class Table:
         self.replace_partitions(rows)
         nothing = rows.drop(*self.partition_by).limit(0)
         for partition in stale:
-            self.replace_slice(dict(zip(self.partition_by, partition)), nothing)
+            values = dict(zip(self.partition_by, partition))
+            self.replace_slice(values, nothing)
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {self._partition_clause(values)}")
 
     def truncate(self) -> None:
         """Leave the table without rows."""
@@ -143,6 +150,13 @@ class Table:
         folder = quote_text(self.location.rpartition("/")[0])
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.database)} LOCATION {folder}")
 
+    def _partition_clause(self, values: Mapping[str, str | None]) -> str:
+        columns = (
+            f"{quote_name(name)} = {_text_or_null(values[name])}" if name in values else quote_name(name)
+            for name in self.partition_by
+        )
+        return f"PARTITION ({', '.join(columns)})"
+
     def _overwrite(self, mode: str) -> str:
         return f"OVERWRITE {self.identifier} WITH ('partitionOverwriteMode' = '{mode}')"
 

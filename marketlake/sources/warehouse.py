@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.names import quote_name
 from marketlake.session import shared_folder, unique_name
+from marketlake.sources import files
 from marketlake.sources.tables import Table
 
 LAYERS = ("raw", "staging", "marts", "audit")
@@ -29,6 +30,10 @@ class Warehouse:
     root: str
     name: str = "market"
 
+    def __post_init__(self) -> None:
+        # The catalog would take a relative location as one below its own folder.
+        object.__setattr__(self, "root", files.qualified(self.spark, self.root))
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the session's shared folder."""
@@ -37,7 +42,7 @@ class Warehouse:
 
     def folder(self, *parts: str) -> str:
         """A path below the warehouse's root."""
-        return "/".join([self.root.rstrip("/"), *parts])
+        return "/".join([self.root, *parts])
 
     def table(self, layer: str, name: str) -> Table:
         """A table or view of a layer, whether or not it exists yet."""
@@ -52,6 +57,13 @@ class Warehouse:
         """The rows of a table or view, by its logical name."""
         return self.table(layer, name).read()
 
+    def attach(self) -> None:
+        """Register every table that has rows below the root, so that SQL finds it in a session without a metastore."""
+        for layer in LAYERS:
+            for name in filter(str.isidentifier, files.list_names(self.spark, self.folder(layer))):
+                if any(files.list_data_files(self.spark, self.folder(layer, name))):
+                    self.scan_layer(layer, name)
+
     @property
     def raw(self) -> Table:
         """The append-only landing table: one JSON payload per asset and load."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 # The name of each DuckDB type in Spark.
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
+RAW_ROWS = "ingestion_timestamp timestamp_ntz, raw_payload string"
+
 
 def data_dir(name: str) -> str:
     """A folder of sample tables below ``TEST_DATA_DIR``."""
@@ -51,6 +54,11 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
         assert_rows(df, result.fetchall())
 
 
+def quote(coin_id: object, **fields: object) -> str:
+    """A made-up market payload."""
+    return json.dumps({"id": coin_id, **fields})
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
