@@ -103,4 +103,6 @@ def _default_values(spark: SparkSession, default: Sequence[object], max_records:
     columns = ["value", F.lit(0).cast("long").alias("n_rows")]
     if max_records is None:
         return rows.select(*columns)
-    return rows.where(F.col("index") < max_records).select((F.col("index") + 1).cast("long").alias("position"), *columns)
+    return rows.where(F.col("index") < max_records).select(
+        (F.col("index") + 1).cast("long").alias("position"), *columns
+    )

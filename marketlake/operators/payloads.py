@@ -76,11 +76,8 @@ def flatten_payload(
     typed = ", ".join(f"{convert(field, 'texts')} AS {quote_name(field.column)}" for field in fields)
     flat = rows.selectExpr(f"inline(transform(array(_texts), texts -> struct({typed})))", "*")
     if not strict:
-        failed = (
-            f"IF({quote_name(field.column)} IS NULL AND {_text(field, '_texts')} IS NOT NULL, {quote_text(field.key)}, NULL)"
-            for field in sorted(fields, key=lambda field: field.key)
-        )
-        flat = flat.withColumn(BAD_KEYS, F.expr(f"concat_ws(',', {', '.join(failed)})"))
+        failed = ", ".join(_key_if_failed(field, "_texts") for field in sorted(fields, key=lambda field: field.key))
+        flat = flat.withColumn(BAD_KEYS, F.expr(f"concat_ws(',', {failed})"))
     return flat.drop("_texts")
 
 
@@ -101,6 +98,11 @@ def _converted(field: JsonField, texts: str) -> str:
     return conversion.format(text=_text(field, texts), data_type=field.data_type)
 
 
+def _key_if_failed(field: JsonField, texts: str) -> str:
+    failed = f"{quote_name(field.column)} IS NULL AND {_text(field, texts)} IS NOT NULL"
+    return f"IF({failed}, {quote_text(field.key)}, NULL)"
+
+
 def _converted_or_error(field: JsonField, texts: str) -> str:
     text = _text(field, texts)
     if field.data_type == "string":

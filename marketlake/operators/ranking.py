@@ -108,7 +108,9 @@ def rank_both_ways_sql(relation: str, keys: Sequence[str], metric: str, null_key
     aliases = {quote_name(key): f"key_{position}" for position, key in enumerate(keys)}
     group = "".join(f"{alias}, " for alias in aliases.values())
     whole_group = f"PARTITION BY {', '.join(aliases.values())}" if keys else ""
-    same_group = "".join(f"ranked.{key} {'<=>' if null_keys else '='} ranks.{alias} AND " for key, alias in aliases.items())
+    same_group = "".join(
+        f"ranked.{key} {'<=>' if null_keys else '='} ranks.{alias} AND " for key, alias in aliases.items()
+    )
 
     def within(cells: str, cell: str, counts: str, part: str) -> str:
         """``smaller`` for each part of each cell, from a running sum that a row for the cell itself starts off."""

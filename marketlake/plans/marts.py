@@ -38,7 +38,13 @@ SUMMARY_COLUMNS = [
     "max_supply",
     "pct_supply_in_circulation",
 ]
-DOMINANCE_COLUMNS = [*IDENTITY_COLUMNS, "market_cap_usd", "market_cap_rank", "total_market_cap_usd", "market_dominance_pct"]
+DOMINANCE_COLUMNS = [
+    *IDENTITY_COLUMNS,
+    "market_cap_usd",
+    "market_cap_rank",
+    "total_market_cap_usd",
+    "market_dominance_pct",
+]
 MOVER_COLUMNS = [
     *IDENTITY_COLUMNS,
     "current_price_usd",
@@ -92,7 +98,8 @@ def publish_movers(warehouse: Warehouse) -> DataFrame:
 
     A filter on ``report_date`` reaches staging's partitions, so one day costs one day's scan.
     """
-    changed = f"(SELECT *, ingestion_date AS report_date FROM {warehouse.staging.identifier} WHERE {CHANGE} IS NOT NULL)"
+    staging = warehouse.staging.identifier
+    changed = f"(SELECT *, ingestion_date AS report_date FROM {staging} WHERE {CHANGE} IS NOT NULL)"
     ranked = rank_both_ways_sql(changed, ["report_date"], CHANGE, null_keys=False)
     query = f"SELECT {', '.join(MOVER_COLUMNS)} FROM ({ranked})"
     return materialize_view(query, warehouse.table("marts", "top_movers_daily"))
@@ -116,7 +123,9 @@ def publish_marts(warehouse: Warehouse, rebuild: bool = False) -> set[Partition]
     jobs = [partial(publish, warehouse, None if whole else dates) for publish in tables]
     run_concurrently(warehouse.spark, [*jobs, partial(publish_movers, warehouse)])
     if tables:
-        built_from.replace(small_table(warehouse.spark, [(*day, mark) for day, mark in current.items()], BUILT_FROM_SCHEMA))
+        built_from.replace(
+            small_table(warehouse.spark, [(*day, mark) for day, mark in current.items()], BUILT_FROM_SCHEMA)
+        )
     return dates
 
 

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from marketlake.quality.suite import Check, audit
 from marketlake.sources.warehouse import Warehouse
 
-STAGING, SUMMARY, DOMINANCE, MOVERS = "stg_crypto_market", "daily_market_summary", "market_dominance", "top_movers_daily"
+STAGING = "stg_crypto_market"
+SUMMARY = "daily_market_summary"
+DOMINANCE = "market_dominance"
+MOVERS = "top_movers_daily"
 MODEL_LAYERS = {STAGING: "staging", SUMMARY: "marts", DOMINANCE: "marts", MOVERS: "marts"}
 
 

@@ -120,4 +120,6 @@ def _age_micros() -> Column:
 def _status(warn_after: timedelta, error_after: timedelta) -> Column:
     micro = timedelta(microseconds=1)
     age = _age_micros()
-    return F.when(age <= min(warn_after, error_after) // micro, "pass").when(age <= error_after // micro, "warn").otherwise("error")
+    return F.when(
+        age <= min(warn_after, error_after) // micro, "pass"
+    ).when(age <= error_after // micro, "warn").otherwise("error")

@@ -36,7 +36,11 @@ def is_out_of_range(
 
 
 def accepted_range(
-    df: DataFrame, column: ColumnLike, min_value: ColumnLike = None, max_value: ColumnLike = None, inclusive: bool = True
+    df: DataFrame,
+    column: ColumnLike,
+    min_value: ColumnLike = None,
+    max_value: ColumnLike = None,
+    inclusive: bool = True,
 ) -> DataFrame:
     """The rows in which ``column`` lies outside its bounds.
 

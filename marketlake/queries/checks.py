@@ -38,7 +38,9 @@ def prices_outside_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots whose price is outside the band that the catalog expects for the asset."""
     prices = read_table(spark, data_dir, "market_snapshots").select("coin_id", "ingestion_date", "current_price_usd")
     bands = read_table(spark, data_dir, "assets").select("coin_id", "price_floor_usd", "price_ceiling_usd")
-    return quality.accepted_range(prices.join(bands, "coin_id"), "current_price_usd", "price_floor_usd", "price_ceiling_usd")
+    return quality.accepted_range(
+        prices.join(bands, "coin_id"), "current_price_usd", "price_floor_usd", "price_ceiling_usd"
+    )
 
 
 PRICES_OUTSIDE_BAND_SQL = """
@@ -77,7 +79,8 @@ def repeated_visit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPEATED_VISIT_IDS_SQL = """
-    SELECT visit_id AS unique_field, count(*) AS n_records FROM asset_visits GROUP BY visit_id HAVING count(visit_id) > 1"""
+    SELECT visit_id AS unique_field, count(*) AS n_records
+    FROM asset_visits GROUP BY visit_id HAVING count(visit_id) > 1"""
 
 
 def repeated_replica_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +110,8 @@ def forbidden_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORBIDDEN_DEVICES_SQL = """
-    SELECT DISTINCT device AS value_field FROM asset_visits WHERE device IN ('', 'desktop', 'Kiosk', 'Trader''s Desk')"""
+    SELECT DISTINCT device AS value_field
+    FROM asset_visits WHERE device IN ('', 'desktop', 'Kiosk', 'Trader''s Desk')"""
 
 
 def assets_without_max_supply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +257,8 @@ def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HISTORY_AUDIT_SQL = f"""
     SELECT check_name, failures,
-           CASE WHEN failures > error_above THEN 'error' WHEN failures > warn_above THEN 'warn' ELSE 'pass' END AS status
+           CASE WHEN failures > error_above THEN 'error' WHEN failures > warn_above THEN 'warn'
+                ELSE 'pass' END AS status
     FROM (VALUES
         ('date_present', 0, 0, (SELECT count(*) FROM market_snapshots WHERE ingestion_date IS NULL)),
         ('price_present', 0, NULL, (SELECT count(*) FROM market_snapshots WHERE current_price_usd IS NULL)),
@@ -262,5 +267,6 @@ HISTORY_AUDIT_SQL = f"""
         ('low_not_above_high', 0, 0, (SELECT count(*) FROM market_snapshots WHERE low_24h_usd > high_24h_usd)),
         ('coin_in_catalog', 100, 10000, (SELECT count(coin_id) FROM market_snapshots ANTI JOIN assets USING (coin_id))),
         ('replica_key_unique', 0, 0, (SELECT count(*) FROM ({REPEATED_REPLICA_KEYS_SQL}))),
-        ('replica_rowcount', 0, 0, abs((SELECT count(*) FROM market_snapshots) - (SELECT count(*) FROM snapshot_replica)))
+        ('replica_rowcount', 0, 0,
+            abs((SELECT count(*) FROM market_snapshots) - (SELECT count(*) FROM snapshot_replica)))
     ) checks(check_name, warn_above, error_above, failures)"""

@@ -28,7 +28,9 @@ def _differences_sql(columns: str) -> str:
 def visits_to_inactive_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The desktop visits that refer to no active asset of the catalog."""
     visits, assets = read_table(spark, data_dir, "asset_visits"), read_table(spark, data_dir, "assets")
-    return quality.relationships_where(visits, "coin_id", assets, "coin_id", "device = 'Desktop'", "listing_status = 'active'")
+    return quality.relationships_where(
+        visits, "coin_id", assets, "coin_id", "device = 'Desktop'", "listing_status = 'active'"
+    )
 
 
 VISITS_TO_INACTIVE_ASSETS_SQL = """
@@ -131,7 +133,8 @@ REPLICA_RECONCILIATION_SQL = f"""
                     ELSE 'changed' END AS verdict
         FROM (SELECT *, true AS present FROM market_snapshots) h FULL JOIN reduced r
             ON h.coin_id IS NOT DISTINCT FROM r.coin_id AND h.ingestion_date IS NOT DISTINCT FROM r.ingestion_date)
-    SELECT ingestion_date, count(*) FILTER (verdict = 'same') AS n_same, count(*) FILTER (verdict = 'changed') AS n_changed,
+    SELECT ingestion_date, count(*) FILTER (verdict = 'same') AS n_same,
+           count(*) FILTER (verdict = 'changed') AS n_changed,
            count(*) FILTER (verdict = 'lost') AS n_lost, count(*) FILTER (verdict = 'extra') AS n_extra,
            CAST(sum(surplus) AS BIGINT) AS n_surplus
     FROM verdicts GROUP BY ALL"""

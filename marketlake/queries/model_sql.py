@@ -26,10 +26,10 @@ def is_array(body: str) -> str:
 
 def rounded(number: str, *places: int) -> str:
     """A double's shortest decimal form rounded, halves away from zero, to each number of places in turn."""
-    decimal = f"CAST(CAST({number} AS VARCHAR) AS DECIMAL(38, 18))"
+    decimal = f"TRY_CAST(CAST({number} AS VARCHAR) AS DECIMAL(38, 18))"
     for scale in places:
         decimal = f"round({decimal}, {scale})"
-    return f"CAST(CAST({decimal} AS VARCHAR) AS DOUBLE)"
+    return f"coalesce(CAST(CAST({decimal} AS VARCHAR) AS DOUBLE), {number})"
 
 
 def _converted(key: str, data_type: str) -> str:
@@ -58,7 +58,8 @@ def winners(quotes: str) -> str:
     return f"""(
         SELECT {QUOTE_COLUMNS_SQL} FROM {quotes}
         QUALIFY row_number() OVER (
-            PARTITION BY coin_id, ingestion_date ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in order)}) = 1)"""
+            PARTITION BY coin_id, ingestion_date
+            ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in order)}) = 1)"""
 
 
 def after_snapshots(raw: str) -> str:

@@ -55,7 +55,8 @@ SOURCE_AGES_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS source_table, checked_at, max_loaded_at,
                date_diff('microsecond', max_loaded_at, checked_at) / 1e6 AS age_seconds, {_STATUS_SQL} AS status
         FROM (SELECT max(ingestion_timestamp) AS max_loaded_at, unnest(
-                  CAST(['2025-03-30 05:00:00', '2025-03-31 03:00:00', '2025-04-02 00:00:00'] AS TIMESTAMP[])) AS checked_at
+                  CAST(['2025-03-30 05:00:00', '2025-03-31 03:00:00', '2025-04-02 00:00:00'] AS TIMESTAMP[])
+              ) AS checked_at
               FROM {name})"""
     for name in RAW_TABLES
 )
@@ -78,7 +79,9 @@ FRESHNESS_HISTORY_SQL = f"""
 def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets whose newest quote was over a day old on 1 March 2025, and whether by date too."""
     snapshots = read_table(spark, data_dir, "market_snapshots")
-    stale = freshness.recency(snapshots, "coin_last_updated_at", "day", 1, by="coin_id", now=datetime(2025, 3, 1, 5, 58))
+    stale = freshness.recency(
+        snapshots, "coin_last_updated_at", "day", 1, by="coin_id", now=datetime(2025, 3, 1, 5, 58)
+    )
     return stale.withColumn("fails_by_date", F.col("most_recent").cast("date") < F.col("threshold").cast("date"))
 
 

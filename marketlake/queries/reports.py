@@ -39,7 +39,8 @@ CHANGE_HISTOGRAM_SQL = f"""
     FROM (SELECT grid.ingestion_date, bucket, count(change_bucket) AS n_assets
           FROM (SELECT ingestion_date, unnest(range(18)) AS bucket
                 FROM (SELECT DISTINCT ingestion_date FROM market_snapshots)) grid
-          LEFT JOIN ({CHANGE_BUCKETS_SQL}) found ON found.ingestion_date = grid.ingestion_date AND change_bucket = bucket
+          LEFT JOIN ({CHANGE_BUCKETS_SQL}) found
+              ON found.ingestion_date = grid.ingestion_date AND change_bucket = bucket
           GROUP BY ALL)"""
 
 
@@ -51,5 +52,6 @@ def campaign_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 CAMPAIGN_TRAFFIC_SQL = f"""
     SELECT CAST(visited_at AS DATE) AS visit_date, {URL_HOST_SQL} AS url_host,
            {url_parameter_sql("utm_source")} AS utm_source, count(*) AS n_visits,
-           count(DISTINCT visitor_id) AS n_visitors, count(*) / nullif(count(DISTINCT visitor_id), 0) AS visits_per_visitor
+           count(DISTINCT visitor_id) AS n_visitors,
+           count(*) / nullif(count(DISTINCT visitor_id), 0) AS visits_per_visitor
     FROM (SELECT DISTINCT ON (visit_id) * FROM asset_visits) GROUP BY 1, 2, 3"""

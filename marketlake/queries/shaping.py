@@ -142,13 +142,15 @@ def market_cap_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_table(spark, data_dir, "market_snapshots").join(categories, "coin_id", "left")
     wide = operators.pivot_discovered(snapshots, "ingestion_date", "category", "market_cap_usd", "cap_", categories)
     stored = materialize_table(wide, Warehouse.scratch(spark).table("marts", "market_cap_by_category"))
-    return operators.unpivot(stored, "double", ["ingestion_date"], field_name="column_name", value_name="market_cap_usd")
+    return operators.unpivot(
+        stored, "double", ["ingestion_date"], field_name="column_name", value_name="market_cap_usd"
+    )
 
 
 MARKET_CAP_BY_CATEGORY_SQL = """
     WITH labelled AS (
-        SELECT coin_id, regexp_replace(regexp_replace(lower('cap_' || category), '[ -]+', '_', 'g'), '[^a-z0-9_]', '', 'g')
-                   AS column_name
+        SELECT coin_id, regexp_replace(
+                   regexp_replace(lower('cap_' || category), '[ -]+', '_', 'g'), '[^a-z0-9_]', '', 'g') AS column_name
         FROM assets WHERE category IS NOT NULL
     ), cells AS (
         SELECT ingestion_date, unnest((SELECT list(DISTINCT column_name) FROM labelled)) AS column_name
@@ -162,7 +164,9 @@ def latest_replica_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One replica row per asset and date: the most recently synced."""
     precedence = ["synced_at", "symbol", "current_price_usd", "market_cap_usd", "market_cap_rank", "sync_zone"]
     replica = read_table(spark, data_dir, "snapshot_replica")
-    return operators.deduplicate(replica, ["coin_id", "ingestion_date"], [F.desc_nulls_last(name) for name in precedence])
+    return operators.deduplicate(
+        replica, ["coin_id", "ingestion_date"], [F.desc_nulls_last(name) for name in precedence]
+    )
 
 
 LATEST_REPLICA_ROWS_SQL = """

@@ -229,10 +229,13 @@ def _gate_outcome_sql(run_name: str, raw_table: str, now: str, taken: str, refre
 
 _NEW_ROWS_SQL = model_sql.after_snapshots("raw_market")
 _ARCHIVE_BUILD_SQL = model_sql.winners(model_sql.typed("raw_backfill"))
-GATE_OUTCOMES_SQL = f"""
-    {_gate_outcome_sql("fresh", "raw_market", "2025-03-29 06:30:00", _NEW_ROWS_SQL, MERGED_SQL)}
-    UNION ALL {_gate_outcome_sql("no_load", "raw_market", "2025-04-05 06:30:00", _NEW_ROWS_SQL, MERGED_SQL)}
-    UNION ALL {_gate_outcome_sql("bad_value", "raw_backfill", "2025-02-09 09:30:00", "raw_backfill", _ARCHIVE_BUILD_SQL)}"""
+GATE_OUTCOMES_SQL = " UNION ALL ".join(
+    [
+        _gate_outcome_sql("fresh", "raw_market", "2025-03-29 06:30:00", _NEW_ROWS_SQL, MERGED_SQL),
+        _gate_outcome_sql("no_load", "raw_market", "2025-04-05 06:30:00", _NEW_ROWS_SQL, MERGED_SQL),
+        _gate_outcome_sql("bad_value", "raw_backfill", "2025-02-09 09:30:00", "raw_backfill", _ARCHIVE_BUILD_SQL),
+    ]
+)
 
 
 def _deliveries(raw: DataFrame) -> list[DataFrame]:

@@ -106,7 +106,7 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run jobs that don't depend on each other at the same time, and return their results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inherit(job)) for job in jobs]
+        # Each job needs its own copy of the caller's properties, as Spark keeps the running query's id there.
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -40,7 +40,9 @@ Transport = Callable[[DataFrame, int], DataFrame]
 
 def listing_pages(spark: SparkSession, run_at: datetime, pages: int = 1) -> DataFrame:
     """The first ``pages`` pages of one run."""
-    return generate_series(spark, pages).select(literal(run_at).alias("run_at"), F.col("generated_number").alias("page_no"))
+    return generate_series(spark, pages).select(
+        literal(run_at).alias("run_at"), F.col("generated_number").alias("page_no")
+    )
 
 
 def http_transport(
@@ -70,7 +72,9 @@ def http_transport(
 
     def attempt(pages: DataFrame, attempt_no: int) -> DataFrame:
         requests = pages.select(*PAGE_KEY).repartition(connections, *PAGE_KEY)
-        responses = requests.mapInArrow(answer, "run_at timestamp_ntz, page_no bigint, http_status int, response_body string")
+        responses = requests.mapInArrow(
+            answer, "run_at timestamp_ntz, page_no bigint, http_status int, response_body string"
+        )
         return responses.withColumn("response_id", F.xxhash64(*PAGE_KEY, F.lit(attempt_no)))
 
     return attempt
@@ -102,7 +106,9 @@ def read_paged_json(
     turns = []
     for attempt_no in range(1, max_attempts + 1):
         answers = transport(pages, attempt_no).select(*RESPONSE_COLUMNS)
-        turns.append(freeze(answers.withColumns({"attempt_no": F.lit(attempt_no), "succeeded": succeeded()}), "responses"))
+        turns.append(
+            freeze(answers.withColumns({"attempt_no": F.lit(attempt_no), "succeeded": succeeded()}), "responses")
+        )
         pages = turns[-1].where("NOT succeeded").select(*PAGE_KEY)
         if attempt_no == max_attempts or pages.isEmpty():
             break
@@ -133,5 +139,7 @@ def page_outcomes(attempts: DataFrame) -> DataFrame:
 def failed_responses(responses: DataFrame) -> DataFrame:
     """The responses that didn't succeed, without their bodies and with a ``reason``."""
     status = F.col("http_status")
-    reason = F.when(status.isNull(), "no answer").when(status != HTTP_OK, "HTTP error").otherwise("body is not a JSON array")
+    reason = F.when(status.isNull(), "no answer").when(
+        status != HTTP_OK, "HTTP error"
+    ).otherwise("body is not a JSON array")
     return responses.where(~succeeded()).select("response_id", *PAGE_KEY, "http_status", reason.alias("reason"))

@@ -31,9 +31,13 @@ def load_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | N
     unknown = without(overrides, header.names)
     if unknown:
         raise ValueError(f"the files have no columns {unknown}")
-    inferred = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True).schema if without(header.names, overrides) else header
+    inferred = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True).schema if without(
+        header.names, overrides
+    ) else header
     fields = [
-        StructField(field.name, DataType.fromDDL(overrides[field.name.lower()])) if field.name.lower() in overrides else field
+        StructField(
+            field.name, DataType.fromDDL(overrides[field.name.lower()])
+        ) if field.name.lower() in overrides else field
         for field in inferred
     ]
     return spark.read.options(**CSV_OPTIONS).csv(path, StructType(fields))

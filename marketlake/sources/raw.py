@@ -33,7 +33,11 @@ def loads_from(raw: DataFrame, moment: datetime) -> DataFrame:
 
 
 def append_raw(
-    df: DataFrame, table: Table, source_api: str = DEFAULT_SOURCE, now: datetime | None = None, load_id: str | None = None
+    df: DataFrame,
+    table: Table,
+    source_api: str = DEFAULT_SOURCE,
+    now: datetime | None = None,
+    load_id: str | None = None,
 ) -> str:
     """Append the ``raw_payload`` of each row as one load, and return the load's id.
 

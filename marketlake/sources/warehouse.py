@@ -24,7 +24,7 @@ PARTITION_COLUMNS = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables below ``root``. In SQL they are ``<name>_<layer>.<table>``, such as ``market_marts.market_dominance``."""
+    """The tables below ``root``. In SQL they are called ``<name>_<layer>.<table>``."""
 
     spark: SparkSession
     root: str

@@ -5,6 +5,11 @@ has arrived and stops; with ``every``, such as ``"1 minute"``, it keeps running.
 the same checkpoint it resumes, and a batch that is replayed after a crash changes nothing.
 """
 
-from marketlake.streaming.jobs import ingest_new_files, stream_market_dominance, stream_row_checks, stream_staging_upsert
+from marketlake.streaming.jobs import (
+    ingest_new_files,
+    stream_market_dominance,
+    stream_row_checks,
+    stream_staging_upsert,
+)
 
 __all__ = ["ingest_new_files", "stream_market_dominance", "stream_row_checks", "stream_staging_upsert"]

@@ -9,7 +9,10 @@ from marketlake.sources import api
 from tests.support import assert_rows
 
 RUN = datetime(2025, 3, 1, 6)
-LOG = "response_id bigint, run_at timestamp_ntz, page_no bigint, attempt_no bigint, http_status int, response_body string"
+LOG = (
+    "response_id bigint, run_at timestamp_ntz, page_no bigint, attempt_no bigint, "
+    "http_status int, response_body string"
+)
 
 
 def test_http_errors_and_timeouts_are_retried(spark, tmp_path):
@@ -62,5 +65,10 @@ def test_a_replay_stops_at_the_first_success_or_the_third_attempt(frame):
     attempts = api.read_paged_json(log.select(*api.PAGE_KEY).distinct(), api.replay_transport(log))
     assert_rows(
         api.page_outcomes(attempts).drop("run_at"),
-        [(1, 1, True, 10, 0, None), (2, 3, True, 22, 2, None), (3, 3, False, None, None, None), (4, 1, False, None, None, None)],
+        [
+            (1, 1, True, 10, 0, None),
+            (2, 3, True, 22, 2, None),
+            (3, 3, False, None, None, None),
+            (4, 1, False, None, None, None),
+        ],
     )

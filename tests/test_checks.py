@@ -65,7 +65,9 @@ def test_at_least_one(frame):
 
 
 def test_not_constant(frame):
-    rows = frame("g string, x double", ("zero", 0.0), ("zero", -0.0), ("zero", None), ("two", 1.0), ("two", 2.0), ("no", None))
+    rows = frame(
+        "g string, x double", ("zero", 0.0), ("zero", -0.0), ("zero", None), ("two", 1.0), ("two", 2.0), ("no", None)
+    )
     assert_rows(quality.not_constant(rows, "x", by="g"), [("zero", 1)])
     assert_rows(quality.not_constant(rows, "x"), [])
 
@@ -133,7 +135,12 @@ def test_row_counts_skip_unmatched_groups_unless_strict(frame):
         ],
     )
     assert_rows(
-        quality.equal_rowcount(a, b, by="x", strict=True), [("p", 2, 1, 1), ("q", 1, 0, 1), ("r", 0, 1, 1), (None, 1, 2, 1)]
+        quality.equal_rowcount(a, b, by="x", strict=True), [
+            ("p", 2, 1, 1),
+            ("q", 1, 0, 1),
+            ("r", 0, 1, 1),
+            (None, 1, 2, 1),
+        ]
     )
     assert_rows(quality.equal_rowcount(a, b), [(4, 4, 0)])
     assert_rows(quality.equal_rowcount(a, b.limit(0)), [(4, None, None)])
@@ -159,7 +166,9 @@ def test_equality_compares_sets(frame):
 
 
 def test_equality_rounds_to_a_precision(frame):
-    a, b = column_of(frame, "double", 68.6029434, 0.00004996, 1e40), column_of(frame, "double", 68.6029435, 0.0001, 1e40)
+    a, b = column_of(frame, "double", 68.6029434, 0.00004996, 1e40), column_of(
+        frame, "double", 68.6029435, 0.0001, 1e40
+    )
     assert_rows(quality.equality(a, b, precision=4), [])
     assert quality.equality(a, b, precision=8).count() == quality.equality(a, b, precision=0).count() == 4
 
@@ -206,5 +215,7 @@ def test_freshness_history_equals_asking_every_hour(frame, minutes):
         age = moment - newest if newest else timedelta.max
         status = "error" if age > timedelta(hours=48) else "warn" if age > timedelta(hours=24) else "pass"
         expected.append((moment, newest, recent, status))
-    history = freshness.freshness_history(column_of(frame, "timestamp_ntz", *loads), "x", NOW, NOW + timedelta(hours=72))
+    history = freshness.freshness_history(
+        column_of(frame, "timestamp_ntz", *loads), "x", NOW, NOW + timedelta(hours=72)
+    )
     assert_rows(history, expected)

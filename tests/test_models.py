@@ -98,7 +98,9 @@ def test_only_changed_dates_of_the_marts_are_rebuilt(loaded, frame):
 
 def test_backfill_replaces_later_loads_and_sets_bad_rows_aside(loaded, frame):
     bad = asset("c", "n/a", 1.0)
-    archives = frame(RAW_ROWS, (MORNING, asset("a", 7, 1.0)), (NOON, bad), (MORNING - timedelta(days=9), asset("z", 8, 1.0)))
+    archives = frame(
+        RAW_ROWS, (MORNING, asset("a", 7, 1.0)), (NOON, bad), (MORNING - timedelta(days=9), asset("z", 8, 1.0))
+    )
     quarantine = loaded.table("audit", "quarantine")
     for _ in range(2):
         backfill_staging(archives, loaded.staging, quarantine)
@@ -118,7 +120,11 @@ def test_ties_on_load_time_are_settled_the_same_way_every_time(frame):
     for order in (rows, rows[::-1]):
         staged = stg_crypto_market(frame(RAW_ROWS, *order, partitions=2))
         assert_rows(
-            staged.select("coin_id", "symbol", "current_price_usd"), [("a", "x", None), (None, "m", 1.0), ("A ", "other", None)]
+            staged.select("coin_id", "symbol", "current_price_usd"), [
+                ("a", "x", None),
+                (None, "m", 1.0),
+                ("A ", "other", None),
+            ]
         )
 
 

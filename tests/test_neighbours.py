@@ -39,6 +39,8 @@ def test_neighbours_are_those_of_a_sorted_list(frame, operator, step, by, small_
 
 
 def test_copies_of_one_row_are_spread_over_slices(spark):
-    rows = spark.range(0, 9000, numPartitions=9).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(7).alias("x"))
+    rows = spark.range(0, 9000, numPartitions=9).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(7).alias("x")
+    )
     sizes = _slices(rows, [F.col("x")], 8).groupBy("_slice").count().collect()
     assert max(row["count"] for row in sizes) < 9000 / 4

@@ -78,4 +78,6 @@ def test_row_checks_reach_the_scan(spark, folder):
 
 
 def test_only_needed_columns_are_read(spark, folder):
-    assert "ReadSchema: struct<visit_id:bigint,page_url:string>" in plan_of(derived_columns.visited_hosts(spark, folder))
+    assert "ReadSchema: struct<visit_id:bigint,page_url:string>" in plan_of(
+        derived_columns.visited_hosts(spark, folder)
+    )

@@ -68,7 +68,10 @@ def test_estimates_on_the_sample_history(spark, folder):
 
 def test_fitted_ranges_judge_held_out_rows(frame):
     noisy = [math.sin(step) for step in range(10)]
-    history = [*(("noisy", x) for x in noisy), *[("flat", 0.1)] * 10, *[("short", 1.0)] * 9, ("short", None), *[(None, 1.0)] * 10]
+    history = [
+        *(("noisy", x)
+        for x in noisy), *[("flat", 0.1)] * 10, *[("short", 1.0)] * 9, ("short", None), *[(None, 1.0)] * 10
+    ]
     bounds = profiling.fit_ranges(frame("k string, x double", *history, partitions=3), "x", "k")
     middle, reach = statistics.mean(noisy), 3 * statistics.stdev(noisy)
     assert_rows(bounds, [("noisy", middle - reach, middle + reach), ("flat", 0.1, 0.1)])

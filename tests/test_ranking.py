@@ -56,10 +56,19 @@ def test_top_k_per_group_keeps_ties(frame, monkeypatch, pruning_limit):
 def test_deduplicate_keeps_whole_rows_with_nulls(frame):
     rows = frame(
         "k string, version int, note string",
-        *[("a", 1, "old"), ("a", 2, None), ("a", None, "unversioned"), ("A", 1, "other"), (None, 1, "x"), (None, 1, "x")],
+        *[
+            ("a", 1, "old"),
+            ("a", 2, None),
+            ("a", None, "unversioned"),
+            ("A", 1, "other"),
+            (None, 1, "x"),
+            (None, 1, "x"),
+        ],
         partitions=3,
     )
-    assert_rows(op.deduplicate(rows, "k", "version desc nulls last"), [("a", 2, None), ("A", 1, "other"), (None, 1, "x")])
+    assert_rows(
+        op.deduplicate(rows, "k", "version desc nulls last"), [("a", 2, None), ("A", 1, "other"), (None, 1, "x")]
+    )
     assert_rows(op.deduplicate(rows, "lower(k)", ["version desc"]), [("a", None, "unversioned"), (None, 1, "x")])
     assert_rows(op.deduplicate(rows.where("k = 'a'"), ["k"], F.col("version")), [("a", None, "unversioned")])
 

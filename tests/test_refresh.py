@@ -35,7 +35,9 @@ def landing(tmp_path):
 
 def test_responses_become_checked_marts(spark, warehouse, frame):
     page = f"[{healthy('a', 30)}, {quote('nameless', market_cap=10)}]"
-    responses = frame(RESPONSES, (1, NOW, 1, 200, page), (2, NOW, 2, 500, f"[{healthy('refused')}]"), (3, NOW, 3, 200, "[{"))
+    responses = frame(
+        RESPONSES, (1, NOW, 1, 200, page), (2, NOW, 2, 500, f"[{healthy('refused')}]"), (3, NOW, 3, 200, "[{")
+    )
     report = refresh.daily_market_run(responses, warehouse, now=NOW)
 
     assert report.where("status = 'error'").count() == 5
@@ -93,7 +95,9 @@ def command(spark, warehouse, monkeypatch):
 
     def run(*arguments):
         name = f"{warehouse.name}_{next(runs)}"
-        return cli.main(["--warehouse", warehouse.root, "--name", name, *(str(part).format(db=name) for part in arguments)])
+        return cli.main(
+            ["--warehouse", warehouse.root, "--name", name, *(str(part).format(db=name) for part in arguments)]
+        )
 
     return run
 
@@ -103,14 +107,18 @@ def test_command_line_from_files_to_sql(command, landing, frame, tmp_path, capsy
     assert command("refresh", landing) == cli.STEP_FAILED
     assert command("check") == cli.OK
 
-    frame(RAW_ROWS, (NOW - timedelta(days=30), quote("old", price_change_percentage_24h=2))).write.parquet(str(tmp_path / "old"))
+    frame(
+        RAW_ROWS, (NOW - timedelta(days=30), quote("old", price_change_percentage_24h=2))
+    ).write.parquet(str(tmp_path / "old"))
     assert command("backfill", tmp_path / "old") == cli.CHECKS_FAILED
     capsys.readouterr()
     assert command("sql", "SELECT coin_id, rank_by_gain FROM {db}_marts.top_movers_daily") == cli.OK
     assert "|old    |1 " in capsys.readouterr().out
 
     config = tmp_path / "checks.json"
-    config.write_text(json.dumps([{"table": "staging.stg_crypto_market", "test": "unique", "arguments": {"column": "coin_id"}}]))
+    config.write_text(
+        json.dumps([{"table": "staging.stg_crypto_market", "test": "unique", "arguments": {"column": "coin_id"}}])
+    )
     assert command("check", config, "--store-failures") == cli.OK
     assert "unique_staging_stg_crypto_market_coin_id" in capsys.readouterr().out
 

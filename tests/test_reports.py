@@ -9,13 +9,19 @@ from marketlake.plans.reconciliation import missing_days, reconcile_layers, reco
 from tests.support import RAW_ROWS, assert_rows, quote
 
 DAY, NOON = date(2025, 3, 1), datetime(2025, 3, 1, 12)
-DAYS = st.one_of(st.none(), st.dates(date(2014, 1, 1), date(2028, 1, 1)), st.just(date(2020, 2, 29)), st.just(date(2020, 3, 30)))
-PERIODS = st.lists(st.tuples(st.sampled_from("ab"), st.sampled_from([1, 2, 9, None]), DAYS, DAYS), min_size=8, max_size=20)
+DAYS = st.one_of(
+    st.none(), st.dates(date(2014, 1, 1), date(2028, 1, 1)), st.just(date(2020, 2, 29)), st.just(date(2020, 3, 30))
+)
+PERIODS = st.lists(
+    st.tuples(st.sampled_from("ab"), st.sampled_from([1, 2, 9, None]), DAYS, DAYS), min_size=8, max_size=20
+)
 
 
 @given(PERIODS, st.sampled_from([1, 30, 31]))
 def test_active_listings_equal_asking_every_month(frame, periods, day):
-    months = [date(year, month, min(day, monthrange(year, month)[1])) for year in range(2015, 2027) for month in range(1, 13)]
+    months = [
+        date(year, month, min(day, monthrange(year, month)[1])) for year in range(2015, 2027) for month in range(1, 13)
+    ]
 
     def listed(venue, on):
         return {coin for coin, at, first, end in periods if at == venue and first and first <= on < (end or date.max)}
@@ -33,7 +39,9 @@ def test_campaign_traffic_counts_a_visit_once(frame):
     url = "https://a.example/?utm_source=mail"
     visits = [(1, NOON, 7, url), (1, NOON, 7, url), (2, NOON, 7, url), (3, NOON, None, url), (4, NOON, None, None)]
     assert_rows(
-        campaign_traffic(frame("visit_id bigint, visited_at timestamp_ntz, visitor_id bigint, page_url string", *visits)),
+        campaign_traffic(
+            frame("visit_id bigint, visited_at timestamp_ntz, visitor_id bigint, page_url string", *visits)
+        ),
         [(DAY, "a.example", "mail", 3, 1, 3.0), (DAY, None, None, 1, 0, None)],
     )
 
@@ -47,7 +55,9 @@ def test_every_raw_row_is_accounted_for(frame):
 
 def test_replica_keys_are_same_changed_lost_or_extra(frame):
     columns = "coin_id string, ingestion_date date, current_price_usd double, market_cap_usd double"
-    history = frame(columns, ("noise", DAY, 1.0, None), ("drift", DAY, 1.0, 1.0), ("lost", DAY, 1.0, 1.0), (None, DAY, 0.0, 0.0))
+    history = frame(
+        columns, ("noise", DAY, 1.0, None), ("drift", DAY, 1.0, 1.0), ("lost", DAY, 1.0, 1.0), (None, DAY, 0.0, 0.0)
+    )
     replica = frame(
         f"{columns}, synced_at timestamp_ntz",
         ("noise", DAY, 1 + 1e-12, None, NOON),

@@ -34,7 +34,18 @@ def loaded_ids(warehouse):
 
 
 def test_each_file_is_reported(warehouse, landing):
-    put(landing, "mixed.json.gz", quote("a"), quote("a"), "", "{bad", quote("b") + quote("c"), "[1]", quote(None), "null")
+    put(
+        landing,
+        "mixed.json.gz",
+        quote("a"),
+        quote("a"),
+        "",
+        "{bad",
+        quote("b") + quote("c"),
+        "[1]",
+        quote(None),
+        "null",
+    )
     put(landing, "sub/we+ird [1]%20é*.json", quote("d"))
     put(landing, "bad.json", " ")
     put(landing, "empty.json")
@@ -102,7 +113,14 @@ def test_staged_responses_come_back_whole_with_their_time(spark, frame, landing,
     setting("spark.sql.session.timeZone", "America/New_York")
     skipped_hour = datetime(2025, 3, 9, 2, 30, 0, 120)
     elements = [{"id": "é\n🚀", "roi": {"x": [1, 2.5e-09, None]}}, None, "text", [1]]
-    bodies = [(skipped_hour, json.dumps(elements)), (NOW, "[7]"), (NOW, "[]"), (NOW, '[{"id":'), (NOW, "{}"), (NOW, None)]
+    bodies = [
+        (skipped_hour, json.dumps(elements)),
+        (NOW, "[7]"),
+        (NOW, "[]"),
+        (NOW, '[{"id":'),
+        (NOW, "{}"),
+        (NOW, None),
+    ]
     stage.stage_ndjson(frame("run_at timestamp_ntz, response_body string", *bodies), str(landing))
 
     assert all(file.path.endswith(".gz") for file in files.list_data_files(spark, str(landing)))

@@ -77,12 +77,18 @@ def test_staging_is_the_same_in_any_order_of_arrival(warehouse, frame, deliver,
     newest = [(EVENING, quote("a", current_price=2)), (NEXT_DAY, quote("a")), (MORNING, quote(None, symbol="x"))]
     late = [(MORNING, quote("a", current_price=1)), (MORNING, quote(None, symbol="y")), (MORNING, "[]")]
     for rows in (newest, late, newest):
-        streaming.stream_staging_upsert(deliver(frame(RAW_ROWS, *rows)), warehouse.staging, checkpoint).awaitTermination()
+        streaming.stream_staging_upsert(
+            deliver(frame(RAW_ROWS, *rows)), warehouse.staging, checkpoint
+        ).awaitTermination()
     assert_rows(warehouse.staging.read(), stg_crypto_market(frame(RAW_ROWS, *newest, *late)).collect())
 
 
 def test_early_rows_end_with_their_dates_final_share(warehouse, frame, deliver, checkpoint, monkeypatch):
-    raw = [(MORNING, quote("a", market_cap=30)), (NEXT_DAY, quote("a", market_cap=5)), (MORNING, quote(None, market_cap=10))]
+    raw = [
+        (MORNING, quote("a", market_cap=30)),
+        (NEXT_DAY, quote("a", market_cap=5)),
+        (MORNING, quote(None, market_cap=10)),
+    ]
     snapshots = stg_crypto_market(frame(RAW_ROWS, *raw)).drop("surrogate_key")
 
     def run(rows):
@@ -105,6 +111,8 @@ def test_check_counts_resume_after_a_stop(warehouse, frame, deliver, checkpoint)
         streaming.stream_row_checks(snapshots, STAGING_CHECKS, "ingestion_date", results, checkpoint).awaitTermination()
     assert results.read().count() == 9
     assert_rows(
-        results.read().where("column_name = 'market_cap_rank'").select("ingestion_date", "rows_checked", "failures", "status"),
+        results.read().where("column_name = 'market_cap_rank'").select(
+            "ingestion_date", "rows_checked", "failures", "status"
+        ),
         [(date(2025, 3, 1), 3, 0, "pass"), (date(2025, 3, 1), 3, 2, "error")],
     )

@@ -68,7 +68,9 @@ def test_each_kind_of_check_counts_its_own_way(tables):
 
 
 def test_row_checks_of_a_table_share_one_scan(spark):
-    checks = [Check("numbers", "expression_is_true", {"expression": f"id < {limit}"}, name=f"c{limit}") for limit in range(5)]
+    checks = [
+        Check("numbers", "expression_is_true", {"expression": f"id < {limit}"}, name=f"c{limit}") for limit in range(5)
+    ]
     assert plan_of(check_report({"numbers": spark.range(9)}, checks)).count("Range (") == 1
 
 

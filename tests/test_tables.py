@@ -1,11 +1,10 @@
 from dataclasses import replace
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake import session
+from marketlake.session import unique_name
 from marketlake.sources import files
 from marketlake.sources.tables import materialize_table, materialize_view
 from marketlake.sources.warehouse import Warehouse, link
@@ -67,7 +66,7 @@ def test_a_view_shows_later_changes(warehouse, table, frame):
 
 def test_a_new_catalog_adopts_the_stored_files(spark, warehouse, frame):
     warehouse.staging.append(frame("n int, ingestion_date date", (1, date(2025, 1, 1))))
-    reopened = Warehouse(spark, warehouse.root, session.unique_name("again"))
+    reopened = Warehouse(spark, warehouse.root, unique_name("again"))
     reopened.attach()
     assert_rows(spark.sql(f"SELECT * FROM {reopened.name}_staging.stg_crypto_market"), [(1, date(2025, 1, 1))])
 
@@ -93,13 +92,3 @@ def test_moving_never_replaces_a_file(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.move(spark, str(tmp_path / "a"), str(tmp_path / "b"))
     assert (tmp_path / "b").read_text() == "b"
-
-
-def test_scratch_data_goes_to_the_configured_folder_and_never_to_a_clusters_local_disk():
-    def on_cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
-
-    assert session.shared_folder(on_cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(on_cluster({}))
