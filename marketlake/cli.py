@@ -46,7 +46,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
     pages = api.listing_pages(warehouse.spark, utc_now(), options.pages)
     transport = api.http_transport(options.url, connections=options.connections)
-    responses = api.read_paged_json(pages, transport, retry_delay=timedelta(seconds=options.retry_seconds))
+    with refresh.step("fetch"):
+        responses = api.read_paged_json(pages, transport, retry_delay=timedelta(seconds=options.retry_seconds))
+        if not options.allow_missing_pages:
+            api.require_all_pages(responses)
     return _show(refresh.daily_market_run(responses, warehouse, full_refresh=options.full_refresh))
 
 
@@ -56,9 +59,11 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> int:
     quarantine = warehouse.table("audit", "backfill_quarantine")
-    dates = backfill_staging(warehouse.spark.read.parquet(options.archives), warehouse.staging, quarantine)
-    log.info("%d date(s) written, %d row(s) set aside", len(dates), quarantine.read().count())
-    publish_marts(warehouse)
+    with refresh.step("staging"):
+        dates = backfill_staging(warehouse.spark.read.parquet(options.archives), warehouse.staging, quarantine)
+        log.info("%d date(s) written, %d row(s) set aside", len(dates), quarantine.read().count())
+    with refresh.step("marts"):
+        publish_marts(warehouse)
     return _show(run_standing_checks(warehouse))
 
 
@@ -109,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--pages", type=int, default=1)
     run.add_argument("--connections", type=int, default=4, help="how many requests may be open at once")
     run.add_argument("--retry-seconds", type=float, default=300, help="the wait before failed pages are asked again")
+    run.add_argument("--allow-missing-pages", action="store_true", help="go on if some pages never succeed")
     run.set_defaults(command=_run)
 
     landed = commands.add_parser("refresh", help="run the daily job on a folder of JSON-lines files")

@@ -23,8 +23,9 @@ from marketlake.sources.tables import Partition, Table
 
 # Empty files in a journal entry that say what it is for. Finishing renames the marker to DONE.
 MERGE, REPLACE, FIRST_BUILD, DONE = "MERGE", "REPLACE", "FIRST_BUILD", "DONE"
-# Folders in a journal entry: the updates, and those together with the stored rows that stay.
-INCOMING, MERGED = "incoming", "merged"
+# Folders in a journal entry. The new content is the updates plus the stored rows that are kept,
+# or, where stored rows can beat updates, the winners of both.
+INCOMING, KEPT, WINNERS = "incoming", "kept", "winners"
 
 
 def incremental_filter(source: DataFrame, target: DataFrame, column: str, date_column: str | None = None) -> DataFrame:
@@ -77,8 +78,7 @@ def upsert(
         incoming = _read(target, f"{entry.path}/{INCOMING}")
         touched = target.partitions_of(incoming)
         if touched & stored and not full_refresh:
-            merged = _merge(target.read(touched & stored), incoming, key, prefer)
-            merged.write.parquet(f"{entry.path}/{MERGED}")
+            _journal_survivors(target.read(touched & stored), incoming, key, prefer, entry.path)
     except Exception:
         entry.remove()
         raise
@@ -101,18 +101,23 @@ def recover(target: Table) -> None:
             _finish(target, entry, marker)
 
 
-def _merge(stored: DataFrame, incoming: DataFrame, key: list[str], prefer: Columns | None) -> DataFrame:
-    if prefer is not None:
-        return deduplicate(stored.unionByName(incoming), [named(name) for name in key], prefer)
-    return join_null_safe(stored, incoming.select(*map(named, key)), key, "left_anti").unionByName(incoming)
+def _journal_survivors(
+    stored: DataFrame, incoming: DataFrame, key: list[str], prefer: Columns | None, entry: str
+) -> None:
+    columns = [named(name) for name in key]
+    if prefer is None:
+        join_null_safe(stored, incoming.select(*columns), key, "left_anti").write.parquet(f"{entry}/{KEPT}")
+    else:
+        deduplicate(stored.unionByName(incoming), columns, prefer).write.parquet(f"{entry}/{WINNERS}")
 
 
 def _finish(target: Table, entry: str, marker: str) -> None:
     if marker == FIRST_BUILD:
         target.truncate()
     else:
-        folder = MERGED if files.exists(target.spark, f"{entry}/{MERGED}") else INCOMING
-        rows = target.clustered(_read(target, f"{entry}/{folder}"))
+        present = set(files.list_names(target.spark, entry))
+        folders = present & {WINNERS} or present & {INCOMING, KEPT}
+        rows = target.clustered(_read(target, *(f"{entry}/{folder}" for folder in folders)))
         if marker == REPLACE:
             target.replace(rows)
         else:
@@ -124,8 +129,8 @@ def _mark_done(target: Table, entry: str, marker: str) -> None:
     files.move(target.spark, f"{entry}/{marker}", f"{entry}/{DONE}")
 
 
-def _read(target: Table, folder: str) -> DataFrame:
-    return target.spark.read.schema(target.read().schema).parquet(folder)
+def _read(target: Table, *folders: str) -> DataFrame:
+    return target.spark.read.schema(target.read().schema).parquet(*folders)
 
 
 def _journal(target: Table) -> str:

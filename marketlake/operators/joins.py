@@ -20,7 +20,7 @@ def as_lookup(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     otherwise can split the join's hot keys, which it can't while one side is still an aggregate.
     """
     key_types = [field.dataType for field in summary.select(*map(named, keys)).schema]
-    if key_types in ([], [DateType()]):
+    if key_types == [DateType()]:
         return F.broadcast(summary)
     return freeze(summary, "lookup")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -39,7 +39,7 @@ class JsonField:
 
 def require_json_key(df: DataFrame, key: str = "id", payload: str = PAYLOAD) -> DataFrame:
     """The rows whose payload is an object with ``key``. JSON null counts as a value."""
-    return df.where(has_key(_document(df, payload), key))
+    return df.where(has_key(named(payload) if _is_variant(df, payload) else parse_document(named(payload)), key))
 
 
 def flatten_payload(
@@ -59,16 +59,7 @@ def flatten_payload(
     ``required_key`` first drops rows as :func:`require_json_key` does, but from the same parse.
     """
     keys = list(dict.fromkeys([field.key for field in fields] + ([required_key] if required_key else [])))
-    if _is_variant(df, payload):
-        as_texts = "struct<" + ", ".join(f"{quote_name(key)}: string" for key in keys) + ">"
-        texts = F.try_variant_get(named(payload), "$", as_texts)
-    else:
-        texts = object_texts(named(payload), keys)
-    rows = spread(df).withColumn("_texts", once(texts))
-    if required_key:
-        # Only a missing text needs a second look, to tell JSON null from an absent key.
-        present = F.col("_texts")[required_key].isNotNull()
-        rows = rows.where(present | has_key(_document(df, payload), required_key))
+    rows = _with_texts(df, payload, keys, required_key)
 
     # Inside a lambda the conversions stay out of the stage's one generated method, which they
     # would make too large for the JVM to compile.
@@ -81,12 +72,22 @@ def flatten_payload(
     return flat.drop("_texts")
 
 
-def _is_variant(df: DataFrame, payload: str) -> bool:
-    return isinstance(df.select(named(payload)).schema[0].dataType, VariantType)
+def _with_texts(df: DataFrame, payload: str, keys: Sequence[str], required_key: str | None) -> DataFrame:
+    """The rows that have the required key, with ``_texts``: a struct of the text under each key."""
+    if _is_variant(df, payload):
+        # Right above a scan, Spark reads only these keys of a stored variant.
+        rows = require_json_key(df, required_key, payload) if required_key else df
+        as_texts = "struct<" + ", ".join(f"{quote_name(key)}: string" for key in keys) + ">"
+        return rows.withColumn("_texts", F.try_variant_get(named(payload), "$", as_texts))
+    rows = spread(df).withColumn("_texts", once(object_texts(named(payload), keys)))
+    if not required_key:
+        return rows
+    # Only a missing text needs a second parse, to tell JSON null from an absent key.
+    return rows.where(F.col("_texts")[required_key].isNotNull() | has_key(parse_document(named(payload)), required_key))
 
 
-def _document(df: DataFrame, payload: str) -> Column:
-    return named(payload) if _is_variant(df, payload) else parse_document(named(payload))
+def _is_variant(df: DataFrame, payload: str) -> bool:
+    return isinstance(df.select(named(payload)).schema[0].dataType, VariantType)
 
 
 def _text(field: JsonField, texts: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -71,7 +71,7 @@ def refresh_market(
     Loaded files move to ``archive``, by default a folder of the warehouse. Without ``landing``,
     something else is expected to have filled the raw table.
     """
-    with _step("load"):
+    with step("load"):
         create_raw_table(warehouse.raw)
         if landing:
             stamp = now if isinstance(now, datetime) else None
@@ -93,7 +93,7 @@ def ingest_responses(
 
 def transform_and_test(warehouse: Warehouse, now: Now = None, full_refresh: bool = False) -> DataFrame:
     """Bring staging and the marts up to date with a fresh raw table, and return the report of the standing checks."""
-    with _step("freshness"):
+    with step("freshness"):
         present = _present(warehouse, now)
         grade = source_freshness(
             loads_from(warehouse.raw.read(), present - ERROR_AFTER), LOAD_TIME, now=present
@@ -102,16 +102,17 @@ def transform_and_test(warehouse: Warehouse, now: Now = None, full_refresh: bool
             raise StaleDataError(f"nothing was loaded since {present - ERROR_AFTER}")
         level = logging.WARNING if grade.status == "warn" else logging.INFO
         log.log(level, "the newest load is from %s, and it is %s", grade.max_loaded_at, present)
-    with _step("staging"):
+    with step("staging"):
         update_staging(warehouse.raw.read(), warehouse.staging, full_refresh)
-    with _step("marts"):
+    with step("marts"):
         publish_marts(warehouse, rebuild=full_refresh)
-    with _step("checks"):
+    with step("checks"):
         return run_standing_checks(warehouse)
 
 
 @contextmanager
-def _step(name: str) -> Iterator[None]:
+def step(name: str) -> Iterator[None]:
+    """Run a block as a named step: log it, and turn any error in it into :class:`StepFailed`."""
     log.info("step %s", name)
     try:
         yield
@@ -126,7 +127,7 @@ def _present(warehouse: Warehouse, now: Now) -> datetime:
 def _load_responses(responses: DataFrame, warehouse: Warehouse, source_api: str) -> DataFrame:
     """Load through a stage of this run's own, which is removed afterwards."""
     failures = warehouse.table("audit", "failed_responses")
-    with _step("load"):
+    with step("load"):
         stage = WorkFolder(warehouse.spark, warehouse.folder("stage"), "responses")
         try:
             stage_records = partial(stage_ndjson, responses.where(F.col("http_status") == HTTP_OK), stage.path)
@@ -139,8 +140,9 @@ def _load_responses(responses: DataFrame, warehouse: Warehouse, source_api: str)
 
 def _verify(warehouse: Warehouse, now: Now) -> datetime:
     """Pass the load gate, and return the time at which it was passed."""
-    with _step("verify"):
+    with step("verify"):
         present = _present(warehouse, now)
-        total, recent = verify_ingestion(warehouse.raw.read(), LOAD_TIME, now=present)
-        log.info("the raw table has %d rows, %d of them from the last hour", total, recent)
+        last_hour = loads_from(warehouse.raw.read(), present - timedelta(hours=1))
+        _, recent = verify_ingestion(last_hour, LOAD_TIME, now=present)
+        log.info("%d rows were loaded in the last hour", recent)
         return present

@@ -54,7 +54,7 @@ def verify_ingestion(df: DataFrame, column: ColumnLike, hours: int = 1, now: dat
     """The gate on :func:`ingestion_counts`: return the total and recent rows, or raise if none is recent."""
     total, recent, passed = ingestion_counts(df, column, hours, now).first()
     if not passed:
-        raise StaleDataError(f"none of {total} rows was loaded in the last {hours} hour(s)")
+        raise StaleDataError(f"no row was loaded in the last {hours} hour(s)")
     return total, recent
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import join_null_safe
+from marketlake.operators.payloads import JsonField, flatten_payload
 from marketlake.plans import refresh
 from marketlake.queries import model_sql
 from marketlake.queries.inputs import read_table
@@ -13,14 +14,26 @@ from marketlake.sources import api
 from marketlake.sources.raw import append_raw
 from marketlake.sources.warehouse import Warehouse
 
+PREVIEW_FIELDS = (
+    JsonField("id", "coin_id", "string"),
+    JsonField("name", "coin_name", "string"),
+    JsonField("current_price", "current_price", "double"),
+    JsonField("last_updated", "last_updated", "string"),
+)
+
 RESPONSE_RECORDS_SQL = f"""(
     SELECT run_at AS ingestion_timestamp, CAST(unnest(json_extract(response_body, '$[*]')) AS VARCHAR) AS raw_payload
     FROM (SELECT * FROM api_responses WHERE http_status = 200 AND {model_sql.is_array("response_body")}))"""
 
 
-def payload_value(key: str, data_type: str = "string") -> Column:
-    """What a stored payload holds under a key; null if it is absent or doesn't convert."""
-    return F.try_variant_get("raw_payload", f"$.{key}", "string").try_cast(data_type)
+def payload_id() -> Column:
+    """The text of a stored payload's ``id``; null if it has none."""
+    return F.try_variant_get("raw_payload", "$.id", "string")
+
+
+def preview(raw: DataFrame) -> DataFrame:
+    """Raw rows with a few of their payloads' values, to see what landed. What doesn't convert is null."""
+    return flatten_payload(raw, PREVIEW_FIELDS, strict=False)
 
 
 def read_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +75,8 @@ def ingest_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the responses into records, stage, load and verify them, and show the raw table."""
     warehouse = Warehouse.scratch(spark)
     refresh.ingest_responses(read_table(spark, data_dir, "api_responses"), warehouse, now=refresh.newest_load)
-    return warehouse.raw.read().select(
-        "ingestion_timestamp",
-        "source_api",
-        payload_value("id").alias("coin_id"),
-        payload_value("name").alias("coin_name"),
-        payload_value("current_price", "double").alias("current_price"),
-        payload_value("last_updated").alias("last_updated"),
-    )
+    shown = [field.column for field in PREVIEW_FIELDS]
+    return preview(warehouse.raw.read()).select("ingestion_timestamp", "source_api", *shown)
 
 
 LANDED_RECORDS_SQL = f"""
@@ -87,7 +94,7 @@ def append_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     append_raw(read_table(spark, data_dir, "raw_backfill"), warehouse.raw)
     landed = warehouse.scan_layer("raw", "raw_crypto_market")
     return landed.groupBy("load_date", "source_api").agg(
-        F.count("*").alias("n_rows"), F.count_distinct(payload_value("id")).alias("n_ids")
+        F.count("*").alias("n_rows"), F.count_distinct(payload_id()).alias("n_ids")
     )
 
 

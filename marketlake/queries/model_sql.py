@@ -7,6 +7,16 @@ from marketlake.plans.staging import MARKET_FIELDS, QUOTE_COLUMNS
 
 KEY_SQL = f"md5(coalesce(coin_id, '{NULL_PLACEHOLDER}') || '-' || strftime(ingestion_date, '%Y-%m-%d'))"
 QUOTE_COLUMNS_SQL = ", ".join(QUOTE_COLUMNS)
+# The nine staging checks: column, kind of check, and what is true of a violating row.
+STAGING_VIOLATIONS = [
+    *(
+        (column, "not_null", f"{column} IS NULL")
+        for column in ("coin_id", "symbol", "coin_name", "current_price_usd", "market_cap_rank", "ingestion_date")
+    ),
+    ("current_price_usd", "accepted_range", "current_price_usd < 0"),
+    ("market_cap_usd", "accepted_range", "market_cap_usd < 0"),
+    ("market_cap_rank", "accepted_range", "market_cap_rank NOT BETWEEN 1 AND 100"),
+]
 
 
 def text_at(payload: str, key: str) -> str:

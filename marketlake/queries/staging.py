@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -28,6 +29,8 @@ from marketlake.session import freeze, run_concurrently
 from marketlake.sources.raw import append_raw
 from marketlake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # What is shown of a staging row where the question is which quote won.
 WINNER_COLUMNS = [*NATURAL_KEY, "ingestion_timestamp", "coin_last_updated_at", "current_price_usd", "market_cap_usd"]
 WINNER_COLUMNS_SQL = ", ".join(WINNER_COLUMNS)
@@ -155,40 +158,32 @@ def transform_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.selectExpr("table_name AS model_name", "column_name", "test AS check_name", "failures", "status")
 
 
-STANDING_CHECKS_SQL = f"""
-    WITH models AS (SELECT * FROM {model_sql.marts(FULL_BUILD_SQL)}), counts AS (
-        SELECT count(*) FILTER (coin_id IS NULL) AS no_id, count(*) FILTER (symbol IS NULL) AS no_symbol,
-               count(*) FILTER (coin_name IS NULL) AS no_name, count(*) FILTER (current_price_usd IS NULL) AS no_price,
-               count(*) FILTER (market_cap_rank IS NULL) AS no_rank, count(*) FILTER (report_date IS NULL) AS no_date,
-               count(*) FILTER (current_price_usd < 0) AS bad_price, count(*) FILTER (market_cap_usd < 0) AS bad_cap,
-               count(*) FILTER (market_cap_rank NOT BETWEEN 1 AND 100) AS bad_rank,
-               count(*) FILTER (price_range_usd < 0) AS bad_range,
-               count(*) FILTER (pct_supply_in_circulation NOT BETWEEN 0 AND 100) AS bad_supply,
-               count(*) FILTER (market_dominance_pct IS NULL) AS no_share,
-               count(*) FILTER (market_dominance_pct NOT BETWEEN 0 AND 100) AS bad_share
-        FROM models)
-    SELECT report.*, CASE WHEN failures = 0 THEN 'pass' ELSE 'error' END AS status
-    FROM counts, LATERAL (VALUES
-        ('stg_crypto_market', 'coin_id', 'not_null', no_id),
-        ('stg_crypto_market', 'symbol', 'not_null', no_symbol),
-        ('stg_crypto_market', 'coin_name', 'not_null', no_name),
-        ('stg_crypto_market', 'current_price_usd', 'not_null', no_price),
-        ('stg_crypto_market', 'market_cap_rank', 'not_null', no_rank),
-        ('stg_crypto_market', 'ingestion_date', 'not_null', no_date),
-        ('stg_crypto_market', 'current_price_usd', 'accepted_range', bad_price),
-        ('stg_crypto_market', 'market_cap_usd', 'accepted_range', bad_cap),
-        ('stg_crypto_market', 'market_cap_rank', 'accepted_range', bad_rank),
-        ('daily_market_summary', 'report_date', 'not_null', no_date),
-        ('daily_market_summary', 'coin_id', 'not_null', no_id),
-        ('daily_market_summary', 'current_price_usd', 'not_null', no_price),
-        ('daily_market_summary', 'price_range_usd', 'accepted_range', bad_range),
-        ('daily_market_summary', 'pct_supply_in_circulation', 'accepted_range', bad_supply),
-        ('market_dominance', 'market_dominance_pct', 'not_null', no_share),
-        ('market_dominance', 'market_dominance_pct', 'accepted_range', bad_share),
-        ('top_movers_daily', 'price_change_pct_24h', 'not_null', 0),
-        ('top_movers_daily', 'rank_by_gain', 'not_null', 0),
-        ('top_movers_daily', 'rank_by_loss', 'not_null', 0)
-    ) report(model_name, column_name, check_name, failures)"""
+_HAS_CHANGE = "price_change_pct_24h IS NOT NULL"
+_STANDING_VIOLATIONS = {
+    "stg_crypto_market": model_sql.STAGING_VIOLATIONS,
+    "daily_market_summary": [
+        ("report_date", "not_null", "report_date IS NULL"),
+        ("coin_id", "not_null", "coin_id IS NULL"),
+        ("current_price_usd", "not_null", "current_price_usd IS NULL"),
+        ("price_range_usd", "accepted_range", "price_range_usd < 0"),
+        ("pct_supply_in_circulation", "accepted_range", "pct_supply_in_circulation NOT BETWEEN 0 AND 100"),
+    ],
+    "market_dominance": [
+        ("market_dominance_pct", "not_null", "market_dominance_pct IS NULL"),
+        ("market_dominance_pct", "accepted_range", "market_dominance_pct NOT BETWEEN 0 AND 100"),
+    ],
+    "top_movers_daily": [
+        (column, "not_null", f"{_HAS_CHANGE} AND {column} IS NULL")
+        for column in ("price_change_pct_24h", "rank_by_gain", "rank_by_loss")
+    ],
+}
+STANDING_CHECKS_SQL = f"WITH models AS MATERIALIZED (FROM {model_sql.marts(FULL_BUILD_SQL)})" + " UNION ALL ".join(
+    f"""SELECT '{model}' AS model_name, '{column}' AS column_name, '{check}' AS check_name, count(*) AS failures,
+               CASE WHEN failures = 0 THEN 'pass' ELSE 'error' END AS status
+        FROM models WHERE {violates}"""
+    for model, violations in _STANDING_VIOLATIONS.items()
+    for column, check, violates in violations
+)
 
 
 def refresh_gate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +196,7 @@ def refresh_gate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
             refresh.refresh_market(warehouse, now=now, full_refresh=full_refresh)
             stopped_at = None
         except refresh.StepFailed as failure:
+            log.warning("run %s: %s", run_name, failure)
             stopped_at = failure.step
         return warehouse.staging.read().select(
             F.lit(run_name).alias("run_name"),

@@ -136,6 +136,13 @@ def page_outcomes(attempts: DataFrame) -> DataFrame:
     )
 
 
+def require_all_pages(attempts: DataFrame) -> None:
+    """Raise if a page of :func:`read_paged_json` never succeeded, as totals over part of a listing mislead."""
+    missing = attempts.groupBy(*PAGE_KEY).agg(F.bool_or("succeeded").alias("fetched")).where("NOT fetched").count()
+    if missing:
+        raise ConnectionError(f"{missing} page(s) could not be fetched")
+
+
 def failed_responses(responses: DataFrame) -> DataFrame:
     """The responses that didn't succeed, without their bodies and with a ``reason``."""
     status = F.col("http_status")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,12 @@ class Warehouse:
     def __post_init__(self) -> None:
         # The catalog would take a relative location as one below its own folder.
         object.__setattr__(self, "root", files.qualified(self.spark, self.root))
+        for layer in LAYERS:
+            database = quote_name(f"{self.name}_{layer}")
+            if self.spark.catalog.databaseExists(database):
+                elsewhere = unquote(self.spark.catalog.getDatabase(database).locationUri)
+                if files.qualified(self.spark, elsewhere) != self.folder(layer):
+                    raise ValueError(f"database {database} lies in {elsewhere}; give this warehouse another name")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from marketlake.operators import incremental_filter
+from marketlake.operators import incremental_filter, rank_both_ways
 from marketlake.plans import marts
 from marketlake.plans.staging import adopt_history, stg_crypto_market
 from marketlake.queries import checks, comparisons, derived_columns, shaping
@@ -41,6 +41,25 @@ def test_an_incremental_run_skips_old_raw_partitions(warehouse, frame):
     assert re.search(r"PartitionFilters: \[[^\]]*load_date#\d+ >= 2025-03-02", plan)
 
 
+def test_staging_reads_only_the_known_keys_of_stored_payloads(warehouse, frame):
+    append_raw(frame(RAW_ROWS, (datetime(2025, 3, 1), quote("a", notice="long " * 1000))), warehouse.raw)
+    leaf = stg_crypto_market(warehouse.raw.read())._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "raw_payload:struct<0:struct<id:string,symbol:string," in leaf.requiredSchema().catalogString()
+
+
+def test_a_huge_tie_in_the_ranks_is_split_between_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    rows = spark.range(0, 60_000, numPartitions=6).selectExpr(
+        "md5(string(id)) AS k", "1 AS day", "IF(id % 3 = 0, 0, id) AS x"
+    )
+    ranked = rank_both_ways(rows, "day", "x")
+    assert sum(row.rank_by_loss == 1 for row in ranked.collect()) == 20_000
+    assert "skew=true" in plan_of(ranked)
+
+
 def test_dominance_never_shuffles_the_snapshots(spark, folder, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(marts.market_dominance(read_table(spark, folder, "market_snapshots")))

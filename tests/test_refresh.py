@@ -127,10 +127,14 @@ def test_command_line_from_the_api(command, warehouse, monkeypatch):
     body = f"[{healthy('a')}]".encode()
 
     def endpoint(url, timeout):
+        if url.endswith("page=3"):
+            raise TimeoutError
         response = io.BytesIO(body)
         response.status = 200
         return response
 
     monkeypatch.setattr(api, "http_transport", partial(api.http_transport, opener=endpoint))
-    assert command("run", "https://feed.invalid/list", "--pages", 2) == cli.OK
+    arguments = ["run", "https://feed.invalid/list", "--pages", 3, "--retry-seconds", 0]
+    assert command(*arguments) == cli.STEP_FAILED
+    assert command(*arguments, "--allow-missing-pages") == cli.OK
     assert warehouse.raw.read().count() == 2

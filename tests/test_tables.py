@@ -71,6 +71,14 @@ def test_a_new_catalog_adopts_the_stored_files(spark, warehouse, frame):
     assert_rows(spark.sql(f"SELECT * FROM {reopened.name}_staging.stg_crypto_market"), [(1, date(2025, 1, 1))])
 
 
+def test_two_warehouses_cannot_share_a_name(spark, frame, tmp_path):
+    first = Warehouse(spark, str(tmp_path / "first 100%"), unique_name("shared"))
+    first.table("marts", "x").append(frame("n int", (1,)))
+    assert Warehouse(spark, f"{tmp_path}/first 100%/", first.name) == first
+    with pytest.raises(ValueError, match="another name"):
+        Warehouse(spark, str(tmp_path / "second"), first.name)
+
+
 def test_linked_data_cannot_be_written_to(warehouse, frame, tmp_path):
     frame("n int", (1,)).write.parquet(str(tmp_path / "elsewhere"))
     table = warehouse.table("raw", "linked")
