@@ -2,7 +2,7 @@
 
 from marketlake.functions.arithmetic import percent_of, safe_add, safe_divide, safe_subtract, width_bucket
 from marketlake.functions.geo import haversine_distance
-from marketlake.functions.json_values import has_key, is_json_array, parse_document
+from marketlake.functions.json_values import has_key, is_document, is_json_array, object_fields, parse_document
 from marketlake.functions.keys import generate_surrogate_key
 from marketlake.functions.names import slug, slugify
 from marketlake.functions.times import add_units, boundaries_between
@@ -17,7 +17,9 @@ __all__ = [
     "get_url_path",
     "has_key",
     "haversine_distance",
+    "is_document",
     "is_json_array",
+    "object_fields",
     "parse_document",
     "percent_of",
     "safe_add",

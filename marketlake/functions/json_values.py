@@ -1,4 +1,4 @@
-"""Parsing and probing JSON.
+"""Parsing and probing JSON text.
 
 Spark's JSON parsers stop after the first value of a text, so they would accept two records that
 ran together and lose the second. The parsers here read the text as the head of an array instead,
@@ -7,7 +7,7 @@ whose second element, a hash of the text, must then be found in its place.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from marketlake.functions.arguments import ColumnLike, as_column
 from marketlake.functions.names import quote_name
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
+JSON_WHITESPACE = " \t\r\n"
 _SEAL = "__seal"
 
 
@@ -33,27 +38,43 @@ def parse_document(text: ColumnLike) -> Column:
     return _with_value(F.try_parse_json(_sealed(text)), head)
 
 
-def object_texts(text: ColumnLike, keys: Sequence[str]) -> Column:
-    """A struct of the texts under some keys, if the text is exactly one JSON object, else null.
+def object_fields(text: ColumnLike, types: Mapping[str, str]) -> Column:
+    """A struct of the values under some case-sensitive keys, each of an SQL type; any value fits ``string``.
 
-    It skips all other keys unread, which makes it several times cheaper than a variant.
+    Null unless the text is exactly one JSON object and all those values fit. Other keys are
+    skipped unread, which makes this several times cheaper than :func:`parse_document`.
     """
     text = as_column(text)
-    schema = "array<struct<" + ", ".join(f"{quote_name(key)}: string" for key in [*keys, _SEAL]) + ">>"
-    return _with_value(
-        F.from_json(_sealed(text), schema, STANDARD_JSON),
-        lambda pair: F.when(F.get(pair, 1)[_SEAL] == _seal(text), F.get(pair, 0)),
-    )
+    fields = ", ".join(f"{quote_name(key)}: {data_type}" for key, data_type in {**types, _SEAL: "string"}.items())
+    wrapped = F.concat(F.lit('{"pair":'), _sealed(text), F.lit("}"))
 
+    def head(parsed: Column) -> Column:
+        intact = parsed["damage"].isNull() & (F.get(parsed["pair"], 1)[_SEAL] == _seal(text))
+        return F.when(intact, F.get(parsed["pair"], 0))
 
-def has_key(document: ColumnLike, key: str) -> Column:
-    """Whether a variant is an object with this case-sensitive key, even if its value is JSON null."""
-    return F.try_variant_get(as_column(document), f"$['{key}']", "variant").isNotNull()
+    return _with_value(F.from_json(wrapped, f"pair array<struct<{fields}>>, damage string", PARSER_OPTIONS), head)
 
 
-def is_json_array(document: ColumnLike) -> Column:
-    """Whether a variant is an array, the empty one included."""
-    return F.try_variant_get(as_column(document), "$", "array<variant>").isNotNull()
+def is_document(text: ColumnLike) -> Column:
+    """Whether the text is exactly one complete JSON value."""
+    return object_fields(text, {}).isNotNull() | parse_document(text).isNotNull()
+
+
+def is_json_array(text: ColumnLike) -> Column:
+    """Whether the text is exactly one complete JSON array, the empty one included."""
+    return parse_document(text).isNotNull() & F.ltrim(as_column(text), F.lit(JSON_WHITESPACE)).startswith("[")
+
+
+def text_under(text: ColumnLike, key: str) -> Column:
+    """The value under a key of a JSON object, as text; null if there is none."""
+    return object_fields(text, {key: "string"})[key]
+
+
+def has_key(text: ColumnLike, key: str) -> Column:
+    """Whether the text is a JSON object with this case-sensitive key, even if its value is JSON null."""
+    # Only a variant tells JSON null from an absent key, so the costlier parse is left for those two cases.
+    in_variant = F.try_variant_get(parse_document(text), f"$['{key}']", "variant")
+    return text_under(text, key).isNotNull() | in_variant.isNotNull()
 
 
 def _seal(text: Column) -> Column:

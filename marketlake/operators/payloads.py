@@ -5,27 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from marketlake.functions.arguments import once
-from marketlake.functions.json_values import has_key, object_texts, parse_document
+from marketlake.functions.json_values import has_key, object_fields
 from marketlake.functions.names import named, quote_name, quote_text
 from marketlake.session import spread
 
 PAYLOAD = "raw_payload"
 BAD_KEYS = "bad_keys"
 
+# The types that the JSON parser reads by itself. All others are cast from the value's text.
+_PARSED_TYPES = ("string", "double", "bigint")
+
 # Spark's casts alone are too generous: they read "7d" and "NaN" as numbers and "2025" as a time.
 _NUMBER = quote_text(r"^\s*[-+]?[0-9.]+([eE][-+]?[0-9]+)?\s*$")
-_CONVERSIONS = {
-    "string": "{text}",
+_CASTS = {
     "double": f"IF({{text}} RLIKE {_NUMBER}, try_cast({{text}} AS double), NULL)",
     "bigint": "try_cast(try_cast({text} AS decimal(20, 0)) AS bigint)",
     "timestamp_ntz": "IF(length({text}) >= 10, try_cast({text} AS timestamp_ntz), NULL)",
 }
-_OTHER_CONVERSION = "try_cast({text} AS {data_type})"
+_OTHER_CAST = "try_cast({text} AS {data_type})"
 
 
 @dataclass(frozen=True)
@@ -37,9 +39,15 @@ class JsonField:
     data_type: str
 
 
+def payload_text(df: DataFrame, payload: str = PAYLOAD) -> Column:
+    """The payload column as JSON text."""
+    is_variant = isinstance(df.select(named(payload)).schema[0].dataType, VariantType)
+    return F.to_json(named(payload)) if is_variant else named(payload)
+
+
 def require_json_key(df: DataFrame, key: str = "id", payload: str = PAYLOAD) -> DataFrame:
     """The rows whose payload is an object with ``key``. JSON null counts as a value."""
-    return df.where(has_key(named(payload) if _is_variant(df, payload) else parse_document(named(payload)), key))
+    return df.where(has_key(payload_text(df, payload), key))
 
 
 def flatten_payload(
@@ -49,7 +57,7 @@ def flatten_payload(
     strict: bool = True,
     required_key: str | None = None,
 ) -> DataFrame:
-    """Put one typed column per field before the columns of ``df``, reading each payload once.
+    """Put one typed column per field before the columns of ``df``.
 
     Absent keys and JSON null give null, numeric strings convert, a fraction in an integer field
     is rounded, and a time's zone suffix is dropped without shifting. A value that doesn't
@@ -58,55 +66,52 @@ def flatten_payload(
 
     ``required_key`` first drops rows as :func:`require_json_key` does, but from the same parse.
     """
-    keys = list(dict.fromkeys([field.key for field in fields] + ([required_key] if required_key else [])))
-    rows = _with_texts(df, payload, keys, required_key)
-
-    # Inside a lambda the conversions stay out of the stage's one generated method, which they
-    # would make too large for the JVM to compile.
-    convert = _converted_or_error if strict else _converted
-    typed = ", ".join(f"{convert(field, 'texts')} AS {quote_name(field.column)}" for field in fields)
-    flat = rows.selectExpr(f"inline(transform(array(_texts), texts -> struct({typed})))", "*")
+    types = {field.key: field.data_type if field.data_type in _PARSED_TYPES else "string" for field in fields}
+    if len(types) < len(fields):
+        raise ValueError("each field needs a key of its own")
+    if required_key:
+        types.setdefault(required_key, "string")
+
+    # Nearly every payload has plain JSON numbers and is done after one typed parse. Only the
+    # others are parsed again, with every value as text.
+    text = F.col("_payload")
+    texts = F.when(F.col("_typed").isNull(), object_fields(text, dict.fromkeys(types, "string")))
+    rows = (
+        spread(df)
+        .withColumn("_payload", payload_text(df, payload))
+        .withColumn("_typed", once(object_fields(text, types)))
+        .withColumn("_texts", once(texts))
+    )
+    if required_key:
+        filled = F.col("_typed")[required_key].isNotNull() | F.col("_texts")[required_key].isNotNull()
+        rows = rows.where(filled | has_key(text, required_key))
+
+    # Inside a lambda the casts stay out of the stage's one generated method, which they would
+    # make too large for the JVM to compile.
+    values = ", ".join(f"{_value(field, strict)} AS {quote_name(field.column)}" for field in fields)
+    flat = rows.selectExpr(f"inline(transform(array(0), unused -> struct({values})))", "*")
     if not strict:
-        failed = ", ".join(_key_if_failed(field, "_texts") for field in sorted(fields, key=lambda field: field.key))
+        failed = ", ".join(map(_key_if_failed, sorted(fields, key=lambda field: field.key)))
         flat = flat.withColumn(BAD_KEYS, F.expr(f"concat_ws(',', {failed})"))
-    return flat.drop("_texts")
-
-
-def _with_texts(df: DataFrame, payload: str, keys: Sequence[str], required_key: str | None) -> DataFrame:
-    """The rows that have the required key, with ``_texts``: a struct of the text under each key."""
-    if _is_variant(df, payload):
-        # Right above a scan, Spark reads only these keys of a stored variant.
-        rows = require_json_key(df, required_key, payload) if required_key else df
-        as_texts = "struct<" + ", ".join(f"{quote_name(key)}: string" for key in keys) + ">"
-        return rows.withColumn("_texts", F.try_variant_get(named(payload), "$", as_texts))
-    rows = spread(df).withColumn("_texts", once(object_texts(named(payload), keys)))
-    if not required_key:
-        return rows
-    # Only a missing text needs a second parse, to tell JSON null from an absent key.
-    return rows.where(F.col("_texts")[required_key].isNotNull() | has_key(parse_document(named(payload)), required_key))
+    return flat.drop("_payload", "_typed", "_texts")
 
 
-def _is_variant(df: DataFrame, payload: str) -> bool:
-    return isinstance(df.select(named(payload)).schema[0].dataType, VariantType)
+def _text_to_cast(field: JsonField) -> str:
+    """The field's text in SQL, or null where the typed parse has settled its value."""
+    key = quote_name(field.key)
+    return f"_texts.{key}" if field.data_type in _PARSED_TYPES else f"coalesce(_typed.{key}, _texts.{key})"
 
 
-def _text(field: JsonField, texts: str) -> str:
-    return f"{texts}.{quote_name(field.key)}"
+def _value(field: JsonField, strict: bool) -> str:
+    text = _text_to_cast(field)
+    choices = [f"_typed.{quote_name(field.key)}"] if field.data_type in _PARSED_TYPES else []
+    choices.append(_CASTS.get(field.data_type, _OTHER_CAST).format(text=text, data_type=field.data_type))
+    if strict and field.data_type != "string":
+        complaint = quote_text(f"payload key {field.key} does not convert to {field.data_type}: ")
+        choices.append(f"IF({text} IS NULL, NULL, raise_error({complaint} || {text}))")
+    return f"coalesce({', '.join(choices)})"
 
 
-def _converted(field: JsonField, texts: str) -> str:
-    conversion = _CONVERSIONS.get(field.data_type, _OTHER_CONVERSION)
-    return conversion.format(text=_text(field, texts), data_type=field.data_type)
-
-
-def _key_if_failed(field: JsonField, texts: str) -> str:
-    failed = f"{quote_name(field.column)} IS NULL AND {_text(field, texts)} IS NOT NULL"
+def _key_if_failed(field: JsonField) -> str:
+    failed = f"{quote_name(field.column)} IS NULL AND {_text_to_cast(field)} IS NOT NULL"
     return f"IF({failed}, {quote_text(field.key)}, NULL)"
-
-
-def _converted_or_error(field: JsonField, texts: str) -> str:
-    text = _text(field, texts)
-    if field.data_type == "string":
-        return text
-    complaint = quote_text(f"payload key {field.key} does not convert to {field.data_type}: ")
-    return f"coalesce({_converted(field, texts)}, IF({text} IS NULL, NULL, raise_error({complaint} || {text})))"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.json_values import text_under
 from marketlake.operators.joins import join_null_safe
 from marketlake.operators.payloads import JsonField, flatten_payload
 from marketlake.plans import refresh
@@ -26,11 +27,6 @@ RESPONSE_RECORDS_SQL = f"""(
     FROM (SELECT * FROM api_responses WHERE http_status = 200 AND {model_sql.is_array("response_body")}))"""
 
 
-def payload_id() -> Column:
-    """The text of a stored payload's ``id``; null if it has none."""
-    return F.try_variant_get("raw_payload", "$.id", "string")
-
-
 def preview(raw: DataFrame) -> DataFrame:
     """Raw rows with a few of their payloads' values, to see what landed. What doesn't convert is null."""
     return flatten_payload(raw, PREVIEW_FIELDS, strict=False)
@@ -94,7 +90,7 @@ def append_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     append_raw(read_table(spark, data_dir, "raw_backfill"), warehouse.raw)
     landed = warehouse.scan_layer("raw", "raw_crypto_market")
     return landed.groupBy("load_date", "source_api").agg(
-        F.count("*").alias("n_rows"), F.count_distinct(payload_id()).alias("n_ids")
+        F.count("*").alias("n_rows"), F.count_distinct(text_under("raw_payload", "id")).alias("n_ids")
     )
 
 

@@ -92,7 +92,7 @@ def replay_transport(request_log: DataFrame) -> Transport:
 
 def succeeded() -> Column:
     """Whether a response has status 200 and one complete JSON array as its body, ``[]`` included."""
-    return F.col("http_status").eqNullSafe(HTTP_OK) & is_json_array(parse_document("response_body"))
+    return F.col("http_status").eqNullSafe(HTTP_OK) & is_json_array("response_body")
 
 
 def read_paged_json(

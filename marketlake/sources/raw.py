@@ -1,4 +1,8 @@
-"""The landing table: every payload as it came, stamped with when and from where."""
+"""The landing table: every payload as it came, stamped with when and from where.
+
+Payloads are kept as JSON text. That preserves them to the byte, and typing text takes far less
+work than building a variant at load time and casting it afterwards.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,16 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from marketlake.functions.arguments import literal
-from marketlake.functions.json_values import parse_document
 from marketlake.functions.times import utc_now
-from marketlake.session import spread, unique_name
+from marketlake.operators.payloads import payload_text
+from marketlake.session import unique_name
 from marketlake.sources.tables import Table
 
 DEFAULT_SOURCE = "marketfeed"
 RAW_SCHEMA = (
-    "ingestion_timestamp timestamp_ntz, source_api string, raw_payload variant, source_file string, "
+    "ingestion_timestamp timestamp_ntz, source_api string, raw_payload string, source_file string, "
     "load_id string, load_date date"
 )
 
@@ -43,21 +46,16 @@ def append_raw(
 
     A row keeps its own ``ingestion_timestamp``, ``source_api`` and ``source_file`` if it has
     them; the first two default to ``now`` and the argument. Each load is a partition of its own,
-    so repeating a ``load_id`` replaces that load's rows instead of doubling them. Payload text
-    that isn't JSON is kept as a JSON string.
+    so repeating a ``load_id`` replaces that load's rows instead of doubling them.
     """
 
     def own(name: str, default: Column) -> Column:
         return (F.coalesce(name, default) if name in df.columns else default).alias(name)
 
-    loaded_at, payload = own("ingestion_timestamp", literal(now or utc_now())), F.col("raw_payload")
-    if not isinstance(df.schema["raw_payload"].dataType, VariantType):
-        df = spread(df, loaded_at.cast("date"))
-        payload = F.coalesce(parse_document(payload), payload.cast("variant"))
     rows = df.select(
-        loaded_at,
+        own("ingestion_timestamp", literal(now or utc_now())),
         own("source_api", F.lit(source_api)),
-        payload.alias("raw_payload"),
+        payload_text(df).alias("raw_payload"),
         own("source_file", F.lit(None).cast("string")),
     )
     load_id = load_id or unique_name("append")

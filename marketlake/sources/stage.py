@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.arguments import ColumnLike, as_column, once
-from marketlake.functions.json_values import has_key, parse_document
+from marketlake.functions.json_values import has_key, is_document, parse_document
 from marketlake.session import SMALLEST_SPLIT_BYTES, small_table, spread
 from marketlake.sources import files
 from marketlake.sources.raw import DEFAULT_SOURCE, append_raw, create_raw_table
@@ -65,19 +65,21 @@ def located_lines(text: DataFrame) -> DataFrame:
     return text.select("value", F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("source_file"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def valid_lines(lines: DataFrame) -> DataFrame:
     """Raw rows from :func:`located_lines`: one per line that is one complete JSON value. Arrays aren't split."""
     folder = F.nullif(F.regexp_extract("source_file", f"^.*/{STAGED_AT}=([^/]+)/", 1), F.lit(""))
-    return lines.select(
+    # A plain filter would be moved ahead of any shuffle that is there to share the parsing out.
+    valid = lines.withColumn("_valid", once(is_document("value"))).where("_valid")
+    return valid.select(
         F.to_timestamp_ntz(folder, F.lit(STAGED_AT_FORMAT)).alias("ingestion_timestamp"),
         "source_file",
-        once(parse_document("value")).alias("raw_payload"),
-    ).where("raw_payload IS NOT NULL")
+        F.col("value").alias("raw_payload"),
+    )
 
 
 def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     """The JSON values in all files below ``path``, one per line, going on past bad lines."""
-    return parse_lines(located_lines(spark.read.text(path, recursiveFileLookup=True)))
+    return valid_lines(located_lines(spark.read.text(path, recursiveFileLookup=True)))
 
 
 def load_stage(
@@ -137,7 +139,7 @@ def _load(
     if large:
         bulk = _lines(spark, list(large))
         lines, to_parse = others.union(bulk), others.union(bulk.hint("rebalance"))
-    rows = parse_lines(to_parse)
+    rows = valid_lines(to_parse)
     load_id = append_raw(rows, warehouse.raw, source_api, now, f"stage_{load_no:08d}")
 
     # Loaded rows are counted in the table itself, which also spares a second parse.

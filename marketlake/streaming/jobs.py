@@ -13,7 +13,7 @@ from marketlake.plans.marts import publish_dominance
 from marketlake.plans.staging import SURROGATE_KEY, WINNER_FIRST, as_staging_rows, create_staging_table, typed_quotes
 from marketlake.quality.suite import Check, row_check_counts
 from marketlake.sources.raw import DEFAULT_SOURCE, append_raw, create_raw_table
-from marketlake.sources.stage import located_lines, parse_lines
+from marketlake.sources.stage import located_lines, valid_lines
 from marketlake.sources.tables import Table
 from marketlake.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def ingest_new_files(
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         append_raw(batch, raw, source_api, load_id=f"stream_{query_id}_{batch_id:08d}")
 
-    return _start(parse_lines(located_lines(text)), append, checkpoint, every)
+    return _start(valid_lines(located_lines(text)), append, checkpoint, every)
 
 
 def stream_staging_upsert(raw: DataFrame, staging: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:

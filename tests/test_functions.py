@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marketlake import functions as fn
 from marketlake.functions.arguments import literal, split_sort_order
-from marketlake.functions.json_values import object_texts
 from marketlake.functions.names import quote_text
 
 
@@ -155,16 +154,30 @@ def test_only_one_complete_value_is_a_document(frame):
     rows = frame("text string", *((text,) for text in [*good, " 7 ", *NOT_ONE_VALUE, *NOT_STANDARD]))
     parsed = values(rows, F.to_json(fn.parse_document("text")))
     assert parsed == [*good, "7", *[None] * len(NOT_ONE_VALUE + NOT_STANDARD)]
+    assert values(rows, fn.is_document("text")) == [text is not None for text in parsed]
 
 
-def test_only_one_complete_object_has_texts(frame):
-    texts = ['{"id":"a","x":[1]}', '[{"id":"a"}]', '"a"', *NOT_ONE_VALUE, *NOT_STANDARD]
-    ids = values(frame("text string", *((text,) for text in texts)), object_texts("text", ["id"])["id"])
-    assert ids == ["a", *[None] * (len(texts) - 1)]
+def test_only_one_complete_object_has_fields(frame):
+    texts = ['{"id":"a","x":[1]}', '{"id":"a","n":"1"}', '[{"id":"a"}]', '"a"', "null", *NOT_ONE_VALUE, *NOT_STANDARD]
+    fields = fn.object_fields("text", {"id": "string", "n": "double"})
+    assert values(frame("text string", *((text,) for text in texts)), fields["id"]) == ["a", *[None] * (len(texts) - 1)]
 
 
-def test_keys_and_arrays(frame):
-    texts = ['{"id":null}', '{"ID":1}', '[{"id":1}]', "[]", "null"]
-    rows = frame("text string", *((text,) for text in texts)).select(fn.parse_document("text").alias("v"))
-    assert values(rows, fn.has_key("v", "id")) == [True, False, False, False, False]
-    assert values(rows, fn.is_json_array("v")) == [False, False, True, True, False]
+@pytest.mark.parametrize(
+    "text, document, array, with_id",
+    [
+        ('{"id":null}', True, False, True),
+        (' {"id":1,"id":2} ', True, False, True),
+        ('{"ID":1,"x":{"id":1}}', True, False, False),
+        ('[{"id":1}]', True, True, False),
+        ("\t[]", True, True, False),
+        ("[] []", False, False, False),
+        ("null", True, False, False),
+        ('1,"id":2', False, False, False),
+        ('{"id":1,"x":"\\q"}', False, False, False),
+        (None, False, False, False),
+    ],
+)
+def test_probes(frame, text, document, array, with_id):
+    probes = fn.is_document("text"), fn.is_json_array("text"), fn.has_key("text", "id")
+    assert tuple(frame("text string", (text,)).select(*probes).first()) == (document, array, with_id)

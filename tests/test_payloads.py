@@ -1,4 +1,4 @@
-"""Flattening behaves alike for payloads kept as text, as variants and as stored variants."""
+"""Flattening behaves alike for payloads kept as text and as variants."""
 
 from datetime import datetime
 
@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import JsonField, flatten_payload, require_json_key
-from marketlake.session import freeze
 from tests.support import assert_rows, quote
 
 FIELDS = [
@@ -18,14 +17,11 @@ FIELDS = [
 ]
 
 
-@pytest.fixture(params=["text", "variant", "stored"])
+@pytest.fixture(params=["text", "variant"])
 def payloads(request, frame):
     def build(*texts):
         rows = frame("raw_payload string", *((text,) for text in texts))
-        if request.param == "text":
-            return rows
-        variants = rows.select(F.parse_json("raw_payload").alias("raw_payload"))
-        return variants if request.param == "variant" else freeze(variants, "payloads")
+        return rows if request.param == "text" else rows.select(F.parse_json("raw_payload").alias("raw_payload"))
 
     return build
 

@@ -7,7 +7,7 @@ import pytest
 
 from marketlake.operators import incremental_filter, rank_both_ways
 from marketlake.plans import marts
-from marketlake.plans.staging import adopt_history, stg_crypto_market
+from marketlake.plans.staging import adopt_history, stg_crypto_market, typed_quotes
 from marketlake.queries import checks, comparisons, derived_columns, shaping
 from marketlake.queries.inputs import read_table
 from marketlake.sources.raw import append_raw
@@ -27,12 +27,18 @@ def scans(plan):
     return [line for line in plan.splitlines() if "FileScan" in line]
 
 
-def test_staging_parses_once_and_prunes_before_its_only_shuffle(spark, folder):
+def test_staging_prunes_before_its_only_shuffle(spark, folder):
     plan = plan_of(stg_crypto_market(read_table(spark, folder, "raw_market")))
-    assert plan.count("from_json(") == 1 and shuffles(plan) == 1
+    assert shuffles(plan) == 1
     assert "Partial" in plan.partition("Exchange")[2] and "Python" not in plan
 
 
+def test_filters_on_typed_columns_repeat_no_parse(spark, folder):
+    quotes = typed_quotes(read_table(spark, folder, "raw_backfill"), strict=False)
+    filtered = quotes.where("bad_keys = '' AND current_price_usd > 0")
+    assert plan_of(filtered).count("from_json(") == plan_of(quotes).count("from_json(") > 0
+
+
 def test_an_incremental_run_skips_old_raw_partitions(warehouse, frame):
     start = datetime(2025, 3, 1, 6)
     append_raw(frame(RAW_ROWS, *((start + timedelta(days=day), quote("a")) for day in range(3))), warehouse.raw)
@@ -41,12 +47,6 @@ def test_an_incremental_run_skips_old_raw_partitions(warehouse, frame):
     assert re.search(r"PartitionFilters: \[[^\]]*load_date#\d+ >= 2025-03-02", plan)
 
 
-def test_staging_reads_only_the_known_keys_of_stored_payloads(warehouse, frame):
-    append_raw(frame(RAW_ROWS, (datetime(2025, 3, 1), quote("a", notice="long " * 1000))), warehouse.raw)
-    leaf = stg_crypto_market(warehouse.raw.read())._jdf.queryExecution().sparkPlan().collectLeaves().head()
-    assert "raw_payload:struct<0:struct<id:string,symbol:string," in leaf.requiredSchema().catalogString()
-
-
 def test_a_huge_tie_in_the_ranks_is_split_between_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")

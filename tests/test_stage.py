@@ -30,7 +30,7 @@ def put(folder, name, *lines):
 
 
 def loaded_ids(warehouse):
-    return sorted(row[0] for row in warehouse.raw.read().selectExpr("raw_payload:id::string").collect())
+    return sorted(row[0] for row in warehouse.raw.read().selectExpr("get_json_object(raw_payload, '$.id')").collect())
 
 
 def test_each_file_is_reported(warehouse, landing):
@@ -124,7 +124,7 @@ def test_staged_responses_come_back_whole_with_their_time(spark, frame, landing,
     stage.stage_ndjson(frame("run_at timestamp_ntz, response_body string", *bodies), str(landing))
 
     assert all(file.path.endswith(".gz") for file in files.list_data_files(spark, str(landing)))
-    rows = stage.read_raw_json(spark, str(landing)).selectExpr("ingestion_timestamp", "to_json(raw_payload)").collect()
+    rows = stage.read_raw_json(spark, str(landing)).selectExpr("ingestion_timestamp", "raw_payload").collect()
     assert_rows(
         [(moment, json.loads(text)) for moment, text in rows], [(NOW, 7), *((skipped_hour, item) for item in elements)]
     )
@@ -135,6 +135,6 @@ def test_appending_keeps_every_row_and_a_repeated_load_id_replaces(warehouse, fr
     for coin in ("b", "c"):
         append_raw(frame("raw_payload string", (quote(coin),)), warehouse.raw, "other", NOW, load_id="retried")
     assert_rows(
-        warehouse.raw.read().selectExpr("day(load_date)", "source_api", "to_json(raw_payload)"),
-        [(1, "marketfeed", '"{bad"'), (2, "marketfeed", '{"id":"a"}'), (1, "other", '{"id":"c"}')],
+        warehouse.raw.read().selectExpr("day(load_date)", "source_api", "raw_payload"),
+        [(1, "marketfeed", "{bad"), (2, "marketfeed", quote("a")), (1, "other", quote("c"))],
     )

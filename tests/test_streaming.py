@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlake import streaming
+from marketlake.functions.json_values import text_under
 from marketlake.plans.marts import market_dominance
 from marketlake.plans.staging import stg_crypto_market
 from marketlake.plans.standing_checks import STAGING_CHECKS
@@ -53,7 +54,7 @@ def crash_once_after(monkeypatch, step):
 def test_each_file_is_ingested_once(warehouse, inbox, checkpoint, monkeypatch):
     def run():
         streaming.ingest_new_files(str(inbox), warehouse.raw, checkpoint).awaitTermination()
-        return sorted(row[0] for row in warehouse.raw.read().selectExpr("raw_payload:id::string").collect())
+        return sorted(row[0] for row in warehouse.raw.read().select(text_under("raw_payload", "id")).collect())
 
     (inbox / "a.json").write_text(f"{quote('a')}\n{quote('a')}\n{{bad\n")
     assert run() == run() == ["a", "a"]
