@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.catalog import files
 from marketlake.functions.names import named, quote_name, quote_text
-from marketlake.sources import files
 
 # The values of a partition's columns, as text.
 Partition = tuple[str | None, ...]

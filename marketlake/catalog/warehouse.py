@@ -7,10 +7,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.catalog import files
+from marketlake.catalog.tables import Table
 from marketlake.functions.names import quote_name
 from marketlake.session import shared_folder, unique_name
-from marketlake.sources import files
-from marketlake.sources.tables import Table
 
 LAYERS = ("raw", "staging", "marts", "audit")
 

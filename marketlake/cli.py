@@ -15,6 +15,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.times import as_datetime, utc_now
 from marketlake.plans import refresh
 from marketlake.plans.marts import publish_marts, publish_movers
@@ -23,7 +24,6 @@ from marketlake.plans.standing_checks import run_standing_checks
 from marketlake.quality.suite import Check, audit
 from marketlake.session import build_session
 from marketlake.sources import api
-from marketlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.catalog import files
+from marketlake.catalog.tables import Partition, Table
 from marketlake.functions.arguments import Columns, as_list
 from marketlake.functions.names import named
 from marketlake.operators.joins import join_null_safe
 from marketlake.operators.ranking import deduplicate
-from marketlake.sources import files
-from marketlake.sources.tables import Partition, Table
 
 # Empty files in a journal entry that say what it is for. Finishing renames the marker to DONE.
 MERGE, REPLACE, FIRST_BUILD, DONE = "MERGE", "REPLACE", "FIRST_BUILD", "DONE"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.names import named
 from marketlake.session import freeze, shuffle_partitions
 
-# While no group is larger than this, a plain window is the cheaper plan.
-SMALL_GROUP_ROWS = 100_000
+# A group this small is never worth cutting, and neither is one within a task's fair share of the rows.
+SMALL_GROUP_ROWS = 20_000
 
 
 def with_previous(
@@ -37,13 +37,15 @@ def _with_neighbour(
     groups = [named(column) for column in by]
     order = [named(column).asc_nulls_last() for column in order_by]
     values = F.struct(*map(named, order_by))
-    total, largest = df.groupBy(*groups).agg(F.count("*").alias("_n")).agg(F.sum("_n"), F.max("_n")).first()
-    if groups and (largest or 0) <= small_group_rows:
+    sizes = df.groupBy(*groups).agg(F.count("*").alias("_n"))
+    total, largest = sizes.selectExpr("coalesce(sum(_n), 0)", "coalesce(max(_n), 0)").first()
+    tasks = shuffle_partitions(df.sparkSession)
+    if groups and largest <= max(small_group_rows, total // tasks):
         return df.withColumn(name, F.lead(values, step).over(Window.partitionBy(*groups).orderBy(*order)))
 
     # A row's neighbour is in its own slice of the sort order, or else it is the nearest row of
     # the adjacent slice. Those edge rows are one per slice, which bounds the window and the broadcast.
-    count = min(shuffle_partitions(df.sparkSession), 2 + total // small_group_rows)
+    count = min(tasks, 2 + total // small_group_rows)
     sliced = _slices(df, [*groups, *order], count)
     group = F.struct(F.lit(0), *groups)
     edge = F.struct(group.alias("group"), values.alias("values"))

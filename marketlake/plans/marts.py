@@ -12,13 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.catalog.tables import Partition, Table, materialize_view
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.arithmetic import percent_of
 from marketlake.operators.aggregates import join_group_total
 from marketlake.operators.columns import filter_not_null
 from marketlake.operators.ranking import rank_both_ways, rank_both_ways_sql
 from marketlake.session import run_concurrently, small_table
-from marketlake.sources.tables import Partition, Table, materialize_view
-from marketlake.sources.warehouse import Warehouse
 
 CHANGE = "price_change_pct_24h"
 IDENTITY_COLUMNS = ["report_date", "coin_id", "symbol", "coin_name"]

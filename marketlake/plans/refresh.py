@@ -16,6 +16,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.catalog.files import WorkFolder
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.times import utc_now
 from marketlake.plans.marts import publish_marts
 from marketlake.plans.staging import update_staging
@@ -23,10 +25,8 @@ from marketlake.plans.standing_checks import run_standing_checks
 from marketlake.quality.freshness import ERROR_AFTER, StaleDataError, source_freshness, verify_ingestion
 from marketlake.session import run_concurrently
 from marketlake.sources.api import HTTP_OK, failed_responses
-from marketlake.sources.files import WorkFolder
 from marketlake.sources.raw import DEFAULT_SOURCE, create_raw_table, loads_from
 from marketlake.sources.stage import load_stage, stage_ndjson
-from marketlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.catalog.tables import Partition, Table
 from marketlake.functions.keys import generate_surrogate_key
 from marketlake.operators.incremental import incremental_filter, recover, upsert
 from marketlake.operators.payloads import BAD_KEYS, JsonField, flatten_payload
 from marketlake.operators.ranking import deduplicate
-from marketlake.sources.tables import Partition, Table
 
 # The keys of a market payload, with the column and type that each becomes.
 MARKET_FIELDS = (

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.quality.suite import Check, audit
-from marketlake.sources.warehouse import Warehouse
 
 STAGING = "stg_crypto_market"
 SUMMARY = "daily_market_summary"

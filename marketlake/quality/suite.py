@@ -12,12 +12,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.catalog.tables import Table, materialize_table
 from marketlake.functions.arguments import Columns, as_columns
 from marketlake.functions.names import named, quote_text, slugify
 from marketlake.operators.unions import stack
 from marketlake.quality import comparisons, freshness, groups, rows, sequences
 from marketlake.session import run_concurrently, small_table
-from marketlake.sources.tables import Table, materialize_table
 
 log = logging.getLogger(__name__)
 

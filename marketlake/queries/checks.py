@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import quality
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.quality import Check
 from marketlake.quality.rows import is_empty_string
 from marketlake.queries.inputs import read_table
-from marketlake.sources.warehouse import Warehouse
 
 # An open listing period counts as ending on this far-off day.
 PERIOD_END = "coalesce(valid_to, DATE '2099-01-01')"

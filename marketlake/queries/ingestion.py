@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.catalog.files import WorkFolder
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.json_values import text_under
 from marketlake.operators.joins import join_null_safe
 from marketlake.operators.payloads import JsonField, flatten_payload
 from marketlake.plans import refresh
 from marketlake.queries import model_sql
 from marketlake.queries.inputs import read_table
-from marketlake.sources import api
+from marketlake.session import shared_folder
+from marketlake.sources import api, stage
 from marketlake.sources.raw import append_raw
-from marketlake.sources.warehouse import Warehouse
 
 PREVIEW_FIELDS = (
     JsonField("id", "coin_id", "string"),
@@ -67,6 +69,22 @@ FAILED_RESPONSES_SQL = f"""
     FROM api_responses WHERE http_status IS DISTINCT FROM 200 OR NOT {model_sql.is_array("response_body")}"""
 
 
+def staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the successful responses as compressed JSON lines, and count what the stage then holds per run."""
+    folder = WorkFolder(spark, shared_folder(spark), "stage").path
+    stage.stage_ndjson(read_table(spark, data_dir, "api_responses").where(F.col("http_status") == api.HTTP_OK), folder)
+    records = stage.read_raw_json(spark, folder)
+    return records.groupBy(F.col("ingestion_timestamp").alias("run_at")).agg(
+        F.count("*").alias("n_records"), F.count_distinct(text_under("raw_payload", "id")).alias("n_ids")
+    )
+
+
+STAGED_RECORDS_SQL = f"""
+    SELECT ingestion_timestamp AS run_at, count(*) AS n_records,
+           count(DISTINCT {model_sql.text_at("raw_payload", "id")}) AS n_ids
+    FROM {RESPONSE_RECORDS_SQL} GROUP BY 1"""
+
+
 def ingest_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the responses into records, stage, load and verify them, and show the raw table."""
     warehouse = Warehouse.scratch(spark)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.sources.warehouse import Warehouse, link
+from marketlake.catalog.warehouse import Warehouse, link
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.catalog.tables import materialize_table
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.operators.unions import union_relations
 from marketlake.plans.marts import CHANGE
 from marketlake.plans.reconciliation import missing_days, reconcile_layers
 from marketlake.quality import freshness, profiling
 from marketlake.queries import model_sql
 from marketlake.queries.inputs import read_table
-from marketlake.sources.tables import materialize_table
-from marketlake.sources.warehouse import Warehouse
 
 RAW_TABLES = ("raw_market", "raw_backfill")
 

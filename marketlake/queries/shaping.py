@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import operators
+from marketlake.catalog.tables import materialize_table
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.queries.inputs import read_table
-from marketlake.sources.tables import materialize_table
-from marketlake.sources.warehouse import Warehouse
 
 
 def _visit_date() -> Column:
@@ -175,6 +177,23 @@ LATEST_REPLICA_ROWS_SQL = """
              market_cap_usd DESC NULLS LAST, market_cap_rank DESC NULLS LAST, sync_zone DESC NULLS LAST"""
 
 
+def replica_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the deduplicated replica, then upsert the history into it: drift is undone and lost rows return."""
+    key = ["coin_id", "ingestion_date"]
+    columns = ["coin_id", "symbol", "current_price_usd", "market_cap_usd", "ingestion_date"]
+    table = replace(Warehouse.scratch(spark).table("staging", "replica"), partition_by=("ingestion_date",))
+    operators.upsert(latest_replica_rows(spark, data_dir).select(*columns), table, key)
+    operators.upsert(read_table(spark, data_dir, "market_snapshots").select(*columns), table, key)
+    return table.read()
+
+
+REPLICA_REPAIRED_SQL = f"""
+    SELECT DISTINCT ON (coin_id, ingestion_date) coin_id, symbol, current_price_usd, market_cap_usd, ingestion_date
+    FROM (SELECT *, 1 AS priority FROM market_snapshots
+          UNION ALL BY NAME SELECT *, 2 AS priority FROM ({LATEST_REPLICA_ROWS_SQL}))
+    ORDER BY priority"""
+
+
 def replica_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced rows of the replica and the history in one table, labelled with their source."""
     return operators.union_relations(

@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.operators.incremental import incremental_filter
 from marketlake.operators.joins import join_null_safe
-from marketlake.operators.payloads import BAD_KEYS
+from marketlake.operators.payloads import BAD_KEYS, require_json_key
 from marketlake.operators.unions import stack
 from marketlake.plans import refresh
 from marketlake.plans.staging import (
@@ -27,7 +28,6 @@ from marketlake.queries import model_sql
 from marketlake.queries.inputs import read_table, warehouse_on_raw
 from marketlake.session import freeze, run_concurrently
 from marketlake.sources.raw import append_raw
-from marketlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,19 @@ def warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def identified_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and source, how many payloads have an id and so can be staged. A dip shows a broken feed."""
+    identified = require_json_key(read_table(spark, data_dir, "raw_market"), "id")
+    return identified.groupBy(F.col("ingestion_timestamp").cast("date").alias("load_date"), "source_api").agg(
+        F.count("*").alias("n_payloads")
+    )
+
+
+IDENTIFIED_PAYLOADS_SQL = f"""
+    SELECT CAST(ingestion_timestamp AS DATE) AS load_date, source_api, count(*) AS n_payloads
+    FROM raw_market WHERE {model_sql.has_id("raw_payload")} GROUP BY ALL"""
+
+
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw payload that has an id, as typed columns. A value that doesn't convert fails the job."""
     return typed_quotes(read_table(spark, data_dir, "raw_market")).select(*QUOTE_COLUMNS)

@@ -1 +1 @@
-"""Getting data in and out: the paged API, the stage of JSON-lines files, CSV files and the warehouse's tables."""
+"""Getting data in: the paged API, the stage of JSON-lines files, the raw table and CSV files."""

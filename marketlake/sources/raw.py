@@ -11,11 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.catalog.tables import Table
 from marketlake.functions.arguments import literal
 from marketlake.functions.times import utc_now
 from marketlake.operators.payloads import payload_text
 from marketlake.session import unique_name
-from marketlake.sources.tables import Table
 
 DEFAULT_SOURCE = "marketfeed"
 RAW_SCHEMA = (

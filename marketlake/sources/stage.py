@@ -15,12 +15,13 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.catalog import files
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.arguments import ColumnLike, as_column, once
 from marketlake.functions.json_values import has_key, is_document, parse_document
-from marketlake.session import SMALLEST_SPLIT_BYTES, small_table, spread
-from marketlake.sources import files
+from marketlake.functions.times import utc_now
+from marketlake.session import SMALLEST_SPLIT_BYTES, small_table, spread, unique_name
 from marketlake.sources.raw import DEFAULT_SOURCE, append_raw, create_raw_table
-from marketlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +98,7 @@ def load_stage(
     files that are in the log are never loaded again.
 
     With ``archive``, a folder on the same file system, the stage is then cleared by moving its
-    files there. Nothing is deleted.
+    files to a new subfolder there. Nothing is deleted.
     """
     spark = warehouse.spark
     if archive and f"{files.qualified(spark, archive)}/".startswith(f"{files.qualified(spark, stage)}/"):
@@ -106,7 +107,7 @@ def load_stage(
     warehouse.load_log.create(LOAD_LOG_SCHEMA)
     (loads_before,) = warehouse.load_log.read().agg(F.coalesce(F.max("load_no"), F.lit(0))).first()
 
-    load_no = loads_before
+    load_no, shelf = loads_before, unique_name(f"{utc_now():%Y%m%d}")
     for staged in batched(files.list_data_files(spark, stage), FILES_PER_LOAD):
         new = _not_in_log(staged, warehouse) if loads_before else staged
         if new:
@@ -114,7 +115,7 @@ def load_stage(
             _load(new, load_no, warehouse, source_api, now)
         if archive:
             for file in staged:
-                files.move(spark, file.uri, f"{archive}/{file.modified_ms}/{file.relative_path}")
+                files.move(spark, file.uri, f"{archive}/{shelf}/{file.relative_path}")
     return warehouse.load_log.read().where(F.col("load_no").between(loads_before + 1, load_no))
 
 

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.catalog.tables import Table
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.arguments import Columns
 from marketlake.operators.incremental import upsert
 from marketlake.plans.marts import publish_dominance
@@ -14,8 +16,6 @@ from marketlake.plans.staging import SURROGATE_KEY, WINNER_FIRST, as_staging_row
 from marketlake.quality.suite import Check, row_check_counts
 from marketlake.sources.raw import DEFAULT_SOURCE, append_raw, create_raw_table
 from marketlake.sources.stage import located_lines, valid_lines
-from marketlake.sources.tables import Table
-from marketlake.sources.warehouse import Warehouse
 
 # By default Spark ignores a new file whose modification time is a week behind the newest one.
 MAX_FILE_AGE = "36500d"

@@ -3,8 +3,8 @@ from __future__ import annotations
 import pytest
 from hypothesis import HealthCheck, settings
 
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.session import build_session, small_table, unique_name
-from marketlake.sources.warehouse import Warehouse
 
 # Every example runs Spark jobs, so there are few of them, and the same ones on every run.
 settings.register_profile(

@@ -4,9 +4,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.catalog import files
+from marketlake.catalog.tables import Table
 from marketlake.operators import incremental, incremental_filter, upsert
-from marketlake.sources import files
-from marketlake.sources.tables import Table
 from tests.support import assert_rows
 
 SCHEMA = "key string, version int, day string"

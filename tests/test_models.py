@@ -6,11 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.plans import marts
 from marketlake.plans.staging import backfill_staging, stg_crypto_market, update_staging
 from marketlake.plans.standing_checks import STANDING_CHECKS, run_standing_checks
 from marketlake.sources.raw import append_raw
-from marketlake.sources.warehouse import Warehouse
 from tests.support import RAW_ROWS, assert_rows, quote
 
 MORNING, NOON, EVENING = (datetime(2024, 1, 1, hour) for hour in (6, 12, 18))

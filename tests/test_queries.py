@@ -54,6 +54,7 @@ QUERIES_AND_SQL = [
     (ingestion.daily_market_run, ingestion.DAILY_MARKET_SQL),
     (ingestion.read_paged_json, ingestion.PAGE_OUTCOMES_SQL),
     (ingestion.failed_responses, ingestion.FAILED_RESPONSES_SQL),
+    (ingestion.staged_records, ingestion.STAGED_RECORDS_SQL),
     (ingestion.ingest_api_responses, ingestion.LANDED_RECORDS_SQL),
     (ingestion.append_archives, ingestion.APPENDED_ARCHIVES_SQL),
     (marts.daily_market_summary, marts.SUMMARY_SQL),
@@ -84,11 +85,13 @@ QUERIES_AND_SQL = [
     (shaping.visitors_per_device_class, shaping.VISITORS_PER_DEVICE_CLASS_SQL),
     (shaping.market_cap_by_category, shaping.MARKET_CAP_BY_CATEGORY_SQL),
     (shaping.latest_replica_rows, shaping.LATEST_REPLICA_ROWS_SQL),
+    (shaping.replica_repaired, shaping.REPLICA_REPAIRED_SQL),
     (shaping.replica_and_history, shaping.REPLICA_AND_HISTORY_SQL),
     (shaping.raw_row_numbers, shaping.RAW_ROW_NUMBERS_SQL),
     (shaping.load_minutes, shaping.LOAD_MINUTES_SQL),
     (staging.refresh_gate_outcomes, staging.GATE_OUTCOMES_SQL),
     (staging.transform_and_test, staging.STANDING_CHECKS_SQL),
+    (staging.identified_payloads, staging.IDENTIFIED_PAYLOADS_SQL),
     (staging.flatten_payload, staging.TYPED_QUOTES_SQL),
     (staging.flatten_payload_lenient, staging.LENIENT_QUOTES_SQL),
     (staging.pending_loads, staging.PENDING_LOADS_SQL),

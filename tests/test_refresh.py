@@ -8,8 +8,9 @@ from functools import partial
 import pytest
 
 from marketlake import cli
+from marketlake.catalog import files
 from marketlake.plans import refresh
-from marketlake.sources import api, files
+from marketlake.sources import api
 from marketlake.sources.raw import append_raw
 from tests.support import RAW_ROWS, assert_rows, quote
 

@@ -2,13 +2,15 @@
 
 import gzip
 import json
+import shutil
 from datetime import datetime
 
 import pytest
 
-from marketlake.sources import files, stage
+from marketlake.catalog import files
+from marketlake.catalog.tables import Table
+from marketlake.sources import stage
 from marketlake.sources.raw import append_raw
-from marketlake.sources.tables import Table
 from tests.support import RAW_ROWS, assert_rows, quote
 
 NOW = datetime(2025, 3, 1, 6)
@@ -70,6 +72,9 @@ def test_the_stage_is_cleared_into_the_archive(spark, warehouse, landing, tmp_pa
     assert not any(files.list_data_files(spark, str(landing)))
     assert [path.read_text() for path in (tmp_path / "archive").rglob("a.json")] == [quote("a") + "\n"]
 
+    shutil.copy2(next((tmp_path / "archive").rglob("a.json")), landing / "day")
+    assert stage.load_stage(str(landing), warehouse, archive=str(tmp_path / "archive")).isEmpty()
+
     put(landing, "day/a.json", quote("same name, new content"))
     stage.load_stage(str(landing), warehouse, archive=str(tmp_path / "archive"))
     assert loaded_ids(warehouse) == ["a", "same name, new content"]

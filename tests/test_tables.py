@@ -4,10 +4,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.catalog import files
+from marketlake.catalog.tables import materialize_table, materialize_view
+from marketlake.catalog.warehouse import Warehouse, link
 from marketlake.session import unique_name
-from marketlake.sources import files
-from marketlake.sources.tables import materialize_table, materialize_view
-from marketlake.sources.warehouse import Warehouse, link
 from tests.support import assert_rows
 
 SCHEMA = "n int, part string"
