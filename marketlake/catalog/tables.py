@@ -43,24 +43,21 @@ class Table:
         return self.spark.catalog.tableExists(self.identifier)
 
     def create(self, schema: StructType | str) -> None:
-        """Register the table if the catalog lacks it, with any rows that are already at its location."""
-        if self.is_registered():
-            return
-        self._create_database()
-        if isinstance(schema, StructType):
-            schema = schema.toNullable().toDDL()
-        layout = f"PARTITIONED BY ({', '.join(map(quote_name, self.partition_by))})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema}) USING parquet {layout} "
-            f"LOCATION {quote_text(self.location)}"
-        )
-        if self.partition_by and files.exists(self.spark, self.location):
-            self.spark.catalog.recoverPartitions(self.identifier)
+        """Create the table if it is absent, and catch up with whatever other sessions have written to it.
+
+        A job calls this before it bases a write on the table's content.
+        """
+        if not self._register(schema):
+            self.spark.catalog.refreshTable(self.identifier)
+            names = files.list_names(self.spark, self.location) if self.partition_by else []
+            folders = {name for name in names if "=" in name}
+            if folders and folders - {path.split("/")[0] for path in self._partition_paths()}:
+                self.spark.catalog.recoverPartitions(self.identifier)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
         if not self.is_registered():
-            self.create(self.spark.read.parquet(self.location).schema)
+            self._register(self.spark.read.parquet(self.location).schema)
         rows = self.spark.table(self.identifier)
         if partitions is None:
             return rows
@@ -73,8 +70,7 @@ class Table:
         """The partitions that hold rows. A table without partition columns has at most one, ``()``."""
         if not self.partition_by:
             return self.partitions_of(self.read())
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        values = ([unquote(part.split("=", 1)[1]) for part in row[0].split("/")] for row in listed)
+        values = ([unquote(part.split("=", 1)[1]) for part in path.split("/")] for path in self._partition_paths())
         return {tuple(None if value == NULL_PARTITION else value for value in partition) for partition in values}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
@@ -100,12 +96,12 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self.create(rows.schema)
+        self._register(rows.schema)
         self._insert(rows, f"INTO {self.identifier}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and keep the others."""
-        self.create(rows.schema)
+        self._register(rows.schema)
         self._insert(rows, self._overwrite("dynamic"))
 
     def replace_slice(self, values: Mapping[str, str | None], rows: DataFrame) -> None:
@@ -120,7 +116,7 @@ class Table:
         """
         if self.is_registered() and dict(self.read().dtypes) != dict(rows.dtypes):
             self.spark.sql(f"DROP TABLE {self.identifier}")
-        self.create(rows.schema)
+        self._register(rows.schema)
         if not self.partition_by:
             self._insert(rows, self._overwrite("static"))
             return
@@ -146,6 +142,25 @@ class Table:
         self._create_database()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier} AS {query}")
 
+    def _register(self, schema: StructType | str) -> bool:
+        """Put the table into the catalog, with any rows at its location, and say whether it was missing."""
+        if self.is_registered():
+            return False
+        self._create_database()
+        if isinstance(schema, StructType):
+            schema = schema.toNullable().toDDL()
+        layout = f"PARTITIONED BY ({', '.join(map(quote_name, self.partition_by))})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema}) USING parquet {layout} "
+            f"LOCATION {quote_text(self.location)}"
+        )
+        if self.partition_by and files.exists(self.spark, self.location):
+            self.spark.catalog.recoverPartitions(self.identifier)
+        return True
+
+    def _partition_paths(self) -> list[str]:
+        return [path for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()]
+
     def _create_database(self) -> None:
         folder = quote_text(self.location.rpartition("/")[0])
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.database)} LOCATION {folder}")

@@ -55,27 +55,30 @@ def upsert(
     The key must determine a row's partition, and null equals null in it. ``updates`` must hold
     each key once, unless ``prefer`` gives an order: then, of all arriving and stored rows with
     a key, the first in that order stays, which makes the order of arrival irrelevant.
-    ``full_refresh`` discards all stored rows. If ``updates`` can't be computed, nothing changes.
+    Updates take the table's columns and types; only ``full_refresh``, which discards all stored
+    rows, can change those. If ``updates`` can't be computed, nothing changes.
     """
     key = as_list(unique_key)
     target.create(updates.schema)
     recover(target)
     if prefer is not None:
         updates = deduplicate(updates, [named(name) for name in key], prefer)
+    if not full_refresh:
+        updates = updates.to(target.read().schema)
     stored = target.partitions()
     entry = files.WorkFolder(target.spark, _journal(target), "write")
 
     if not stored:
         # There is nothing to lose yet, so a first build, the largest write of all, goes straight in.
         files.touch(target.spark, f"{entry.path}/{FIRST_BUILD}")
-        target.replace_partitions(target.clustered(updates))
+        target.replace(target.clustered(updates))
         _mark_done(target, entry.path, FIRST_BUILD)
         entry.remove()
         return target.partitions()
 
     try:
         updates.write.parquet(f"{entry.path}/{INCOMING}")
-        incoming = _read(target, f"{entry.path}/{INCOMING}")
+        incoming = target.spark.read.schema(updates.schema).parquet(f"{entry.path}/{INCOMING}")
         touched = target.partitions_of(incoming)
         if touched & stored and not full_refresh:
             _journal_survivors(target.read(touched & stored), incoming, key, prefer, entry.path)
@@ -114,14 +117,12 @@ def _journal_survivors(
 def _finish(target: Table, entry: str, marker: str) -> None:
     if marker == FIRST_BUILD:
         target.truncate()
+    elif marker == REPLACE:
+        target.replace(target.clustered(target.spark.read.parquet(f"{entry}/{INCOMING}")))
     else:
         present = set(files.list_names(target.spark, entry))
-        folders = present & {WINNERS} or present & {INCOMING, KEPT}
-        rows = target.clustered(_read(target, *(f"{entry}/{folder}" for folder in folders)))
-        if marker == REPLACE:
-            target.replace(rows)
-        else:
-            target.replace_partitions(rows)
+        folders = [f"{entry}/{folder}" for folder in present & {WINNERS} or present & {INCOMING, KEPT}]
+        target.replace_partitions(target.clustered(target.spark.read.schema(target.read().schema).parquet(*folders)))
     _mark_done(target, entry, marker)
 
 
@@ -129,9 +130,5 @@ def _mark_done(target: Table, entry: str, marker: str) -> None:
     files.move(target.spark, f"{entry}/{marker}", f"{entry}/{DONE}")
 
 
-def _read(target: Table, *folders: str) -> DataFrame:
-    return target.spark.read.schema(target.read().schema).parquet(*folders)
-
-
 def _journal(target: Table) -> str:
     return f"{target.location}.journal"

@@ -94,10 +94,10 @@ def ingest_responses(
 def transform_and_test(warehouse: Warehouse, now: Now = None, full_refresh: bool = False) -> DataFrame:
     """Bring staging and the marts up to date with a fresh raw table, and return the report of the standing checks."""
     with step("freshness"):
+        create_raw_table(warehouse.raw)
         present = _present(warehouse, now)
-        grade = source_freshness(
-            loads_from(warehouse.raw.read(), present - ERROR_AFTER), LOAD_TIME, now=present
-        ).first()
+        recent = loads_from(warehouse.raw.read(), present - ERROR_AFTER)
+        grade = source_freshness(recent, LOAD_TIME, now=present).first()
         if grade.status == "error":
             raise StaleDataError(f"nothing was loaded since {present - ERROR_AFTER}")
         level = logging.WARNING if grade.status == "warn" else logging.INFO

@@ -118,8 +118,7 @@ def _age_micros() -> Column:
 
 
 def _status(warn_after: timedelta, error_after: timedelta) -> Column:
-    micro = timedelta(microseconds=1)
-    age = _age_micros()
-    return F.when(
-        age <= min(warn_after, error_after) // micro, "pass"
-    ).when(age <= error_after // micro, "warn").otherwise("error")
+    def within(limit: timedelta) -> Column:
+        return _age_micros() <= limit // timedelta(microseconds=1)
+
+    return F.when(within(min(warn_after, error_after)), "pass").when(within(error_after), "warn").otherwise("error")

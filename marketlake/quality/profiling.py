@@ -55,11 +55,11 @@ def fit_ranges(
     Null keys and keys with fewer than ``min_rows`` values get no bounds.
     """
     value, keys = as_column(column), [named(key) for key in as_list(by)]
-    spread = F.stddev_samp(value) * deviations
+    reach = F.stddev_samp(value) * deviations
     fitted = history.dropna(subset=[quote_name(key) for key in as_list(by)]).groupBy(*keys).agg(
-        F.count(value).alias("_n"), (
-            F.avg(value) - spread
-        ).alias("lower_bound"), (F.avg(value) + spread).alias("upper_bound")
+        F.count(value).alias("_n"),
+        (F.avg(value) - reach).alias("lower_bound"),
+        (F.avg(value) + reach).alias("upper_bound"),
     )
     return fitted.where(F.col("_n") >= min_rows).drop("_n")
 

@@ -146,7 +146,9 @@ def require_all_pages(attempts: DataFrame) -> None:
 def failed_responses(responses: DataFrame) -> DataFrame:
     """The responses that didn't succeed, without their bodies and with a ``reason``."""
     status = F.col("http_status")
-    reason = F.when(status.isNull(), "no answer").when(
-        status != HTTP_OK, "HTTP error"
-    ).otherwise("body is not a JSON array")
+    reason = (
+        F.when(status.isNull(), "no answer")
+        .when(status != HTTP_OK, "HTTP error")
+        .otherwise("body is not a JSON array")
+    )
     return responses.where(~succeeded()).select("response_id", *PAGE_KEY, "http_status", reason.alias("reason"))

@@ -26,18 +26,10 @@ def load_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | N
     Empty fields are null. A header that differs, a line with the wrong number of fields or a
     value that doesn't fit its type fails the read.
     """
-    overrides = {name.lower(): data_type for name, data_type in (column_types or {}).items()}
-    header = spark.read.options(**CSV_OPTIONS).csv(path).schema
-    unknown = without(overrides, header.names)
+    overrides = {name.lower(): DataType.fromDDL(data_type) for name, data_type in (column_types or {}).items()}
+    inferred = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True).schema
+    unknown = without(overrides, inferred.names)
     if unknown:
         raise ValueError(f"the files have no columns {unknown}")
-    inferred = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True).schema if without(
-        header.names, overrides
-    ) else header
-    fields = [
-        StructField(
-            field.name, DataType.fromDDL(overrides[field.name.lower()])
-        ) if field.name.lower() in overrides else field
-        for field in inferred
-    ]
+    fields = [StructField(field.name, overrides.get(field.name.lower(), field.dataType)) for field in inferred]
     return spark.read.options(**CSV_OPTIONS).csv(path, StructType(fields))

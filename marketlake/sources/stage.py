@@ -30,8 +30,8 @@ STAGED_AT_FORMAT = "yyyy-MM-dd'T'HH-mm-ss[.SSSSSS]"
 
 # A stage with more files than this is loaded in several turns.
 FILES_PER_LOAD = 10_000
-# One task must unpack a file with one of these endings, however large it is.
-UNSPLITTABLE_ENDINGS = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
+# The compression formats that Spark can't split, and the size from which such a file always holds up a load.
+UNSPLITTABLE_NAME = r"\.(gz|deflate|lz4|snappy|zst)$"
 LARGE_FILE_BYTES = 128 * 1024 * 1024
 
 # A file is known by all three, so a name that is used again for new content is loaded again.
@@ -60,10 +60,20 @@ def stage_ndjson(
     text.write.mode("append").partitionBy(STAGED_AT).text(path, compression="gzip")
 
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """The lines of a text source, batch or stream, with their ``source_file`` as a plain path."""
+def located_lines(text: DataFrame, large_bytes: int | None = None) -> DataFrame:
+    """The lines of a text source, batch or stream, with their ``source_file`` as a plain path.
+
+    One task must unpack a compressed file however large it is. The lines of those larger than
+    ``large_bytes`` are dealt out afterwards, so that all cores share the parsing.
+    """
     uri = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    return text.select("value", F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("source_file"))
+    columns = ["value", F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("source_file")]
+    if large_bytes is None:
+        return text.select(*columns)
+    # Filters on file metadata choose files, so each file is still read only once.
+    large = (F.col("_metadata.file_size") > large_bytes) & F.col("_metadata.file_name").rlike(UNSPLITTABLE_NAME)
+    dealt_out = text.where(large).select(*columns).repartition(text.sparkSession.sparkContext.defaultParallelism)
+    return text.where(~large).select(*columns).union(dealt_out)
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -80,7 +90,7 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
 def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     """The JSON values in all files below ``path``, one per line, going on past bad lines."""
-    return valid_lines(located_lines(spark.read.text(path, recursiveFileLookup=True)))
+    return valid_lines(located_lines(spark.read.text(path, recursiveFileLookup=True), LARGE_FILE_BYTES))
 
 
 def load_stage(
@@ -134,19 +144,15 @@ def _load(
     staged: Sequence[files.DataFile], load_no: int, warehouse: Warehouse, source_api: str, now: datetime | None
 ) -> None:
     spark = warehouse.spark
-    large = _too_large_for_one_task(spark, staged)
-    others = _lines(spark, [file for file in staged if file not in large])
-    lines, to_parse = others, others
-    if large:
-        bulk = _lines(spark, list(large))
-        lines, to_parse = others.union(bulk), others.union(bulk.hint("rebalance"))
-    rows = valid_lines(to_parse)
+    without_wildcards = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.uri) for file in staged]
+    text = spark.read.text(without_wildcards)
+    rows = valid_lines(located_lines(text, _straggler_size(spark, staged)))
     load_id = append_raw(rows, warehouse.raw, source_api, now, f"stage_{load_no:08d}")
 
-    # Loaded rows are counted in the table itself, which also spares a second parse.
+    # Loaded rows are counted in the table itself, so the log tells what really arrived.
     loaded = warehouse.raw.read().where(F.col("load_id") == load_id)
     tallies = [
-        lines.groupBy("source_file").agg(F.count("*").alias("rows_parsed")),
+        located_lines(text).groupBy("source_file").agg(F.count("*").alias("rows_parsed")),
         loaded.groupBy("source_file").agg(
             F.count("*").alias("rows_loaded"), F.count_if(has_key("raw_payload", "id")).alias("rows_with_id")
         ),
@@ -162,13 +168,8 @@ def _load(
     log.info("load %s took in %d file(s)", load_id, len(staged))
 
 
-def _lines(spark: SparkSession, staged: Sequence[files.DataFile]) -> DataFrame:
-    without_wildcards = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.uri) for file in staged]
-    return located_lines(spark.read.text(without_wildcards))
-
-
-def _too_large_for_one_task(spark: SparkSession, staged: Sequence[files.DataFile]) -> set[files.DataFile]:
-    """The compressed files that exceed a task's fair share, whose lines are best dealt out for parsing."""
+def _straggler_size(spark: SparkSession, staged: Sequence[files.DataFile]) -> int | None:
+    """The size beyond which a file exceeds one task's fair share of this load, if any file does."""
     share = sum(file.size for file in staged) // spark.sparkContext.defaultParallelism
     limit = min(max(share, SMALLEST_SPLIT_BYTES), LARGE_FILE_BYTES)
-    return {file for file in staged if file.size > limit and file.path.endswith(UNSPLITTABLE_ENDINGS)}
+    return limit if any(file.size > limit for file in staged) else None

@@ -19,6 +19,8 @@ from marketlake.sources.stage import located_lines, valid_lines
 
 # By default Spark ignores a new file whose modification time is a week behind the newest one.
 MAX_FILE_AGE = "36500d"
+# A batch has few files, so a compressed one of this size would already hold it up.
+LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 
 def ingest_new_files(
@@ -34,7 +36,7 @@ def ingest_new_files(
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         append_raw(batch, raw, source_api, load_id=f"stream_{query_id}_{batch_id:08d}")
 
-    return _start(valid_lines(located_lines(text)), append, checkpoint, every)
+    return _start(valid_lines(located_lines(text, LARGE_FILE_BYTES)), append, checkpoint, every)
 
 
 def stream_staging_upsert(raw: DataFrame, staging: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:

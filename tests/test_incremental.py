@@ -73,6 +73,23 @@ def test_full_refresh_discards_all_stored_rows(table, frame, rows):
     assert_rows(table.read(), rows)
 
 
+def test_only_a_full_refresh_changes_the_columns(table, frame):
+    upsert(frame(SCHEMA, *STORED), table, KEY)
+    other = frame("day string, key string, version double, note string", ("sun", "a", 2.0, "new"))
+    upsert(other, table, KEY)
+    assert_rows(table.read({("sun",)}), [("a", 2, "sun")])
+    upsert(other, table, KEY, full_refresh=True)
+    assert_rows(table.read(), [("a", 2.0, "new", "sun")])
+
+
+def test_rows_that_another_session_wrote_are_kept(table, frame):
+    upsert(frame(SCHEMA, *STORED), table, KEY)
+    table.read().collect()
+    upsert(frame(SCHEMA, *UPDATES), replace(table, database=f"{table.database}_other"), KEY)
+    upsert(frame(SCHEMA, ("z", 1, "mon"), ("z", 1, "tue")), table, KEY)
+    assert_rows(table.read(), [*MERGED, ("z", 1, "mon"), ("z", 1, "tue")])
+
+
 @pytest.mark.parametrize("full_refresh", [False, True])
 def test_updates_that_fail_change_nothing(table, frame, full_refresh):
     upsert(frame(SCHEMA, *STORED), table, KEY)

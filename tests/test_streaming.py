@@ -1,5 +1,6 @@
 """The streaming jobs, stopped and restarted between deliveries. The broken lines are made up."""
 
+import gzip
 import os
 from datetime import date, datetime
 
@@ -67,6 +68,15 @@ def test_each_file_is_ingested_once(warehouse, inbox, checkpoint, monkeypatch):
     assert run() == ["a", "a", "b"]
 
 
+def test_the_lines_of_a_large_file_are_shared_out(warehouse, inbox, checkpoint, monkeypatch):
+    monkeypatch.setattr(jobs, "LARGE_FILE_BYTES", 100)
+    (inbox / "large.json.gz").write_bytes(gzip.compress("\n".join(map(quote, range(200))).encode()))
+    (inbox / "small.json.gz").write_bytes(gzip.compress(quote("a").encode()))
+    streaming.ingest_new_files(str(inbox), warehouse.raw, checkpoint).awaitTermination()
+    assert warehouse.raw.read().count() == warehouse.raw.read().distinct().count() == 201
+    assert len(warehouse.raw.read().inputFiles()) == 1 + warehouse.spark.sparkContext.defaultParallelism
+
+
 def test_a_new_checkpoint_overwrites_no_earlier_load(warehouse, inbox, tmp_path):
     (inbox / "a.json").write_text(quote("a"))
     for name in ("first", "second"):
