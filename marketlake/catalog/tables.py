@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -59,12 +59,7 @@ class Table:
         if not self.is_registered():
             self._register(self.spark.read.parquet(self.location).schema)
         rows = self.spark.table(self.identifier)
-        if partitions is None:
-            return rows
-        if not partitions:
-            return rows.limit(0)
-        types = dict(rows.dtypes)
-        return rows.where(" OR ".join(f"({self._matches(partition, types)})" for partition in partitions))
+        return rows if partitions is None else rows.where(partition_filter(rows, self.partition_by, partitions))
 
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows. A table without partition columns has at most one, ``()``."""
@@ -182,14 +177,17 @@ class Table:
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.identifier)
 
-    def _matches(self, partition: Partition, types: Mapping[str, str]) -> str:
-        tests = (
-            f"{quote_name(name)} IS NULL"
-            if value is None
-            else f"{quote_name(name)} = CAST({quote_text(value)} AS {types[name]})"
-            for name, value in zip(self.partition_by, partition)
-        )
-        return " AND ".join(tests) or "true"
+
+def partition_filter(rows: DataFrame, columns: Sequence[str], partitions: Collection[Partition]) -> str:
+    """The SQL condition for those of ``rows`` whose ``columns`` hold the values of one of ``partitions``."""
+    types = dict(rows.dtypes)
+
+    def holds(name: str, value: str | None) -> str:
+        test = "IS NULL" if value is None else f"= CAST({quote_text(value)} AS {types[name]})"
+        return f"{quote_name(name)} {test}"
+
+    matches = (" AND ".join(map(holds, columns, partition)) or "true" for partition in partitions)
+    return " OR ".join(f"({match})" for match in matches) or "false"
 
 
 def materialize_table(df: DataFrame, table: Table) -> DataFrame:

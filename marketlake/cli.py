@@ -50,11 +50,15 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
         responses = api.read_paged_json(pages, transport, retry_delay=timedelta(seconds=options.retry_seconds))
         if not options.allow_missing_pages:
             api.require_all_pages(responses)
-    return _show(refresh.daily_market_run(responses, warehouse, full_refresh=options.full_refresh))
+    return _show(refresh.daily_market_run(responses, warehouse, **_scope(options)))
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    return _show(refresh.refresh_market(warehouse, options.landing, options.archive, options.now, options.full_refresh))
+    return _show(refresh.refresh_market(warehouse, options.landing, options.archive, options.now, **_scope(options)))
+
+
+def _scope(options: argparse.Namespace) -> dict[str, bool]:
+    return {"full_refresh": options.full_refresh, "check_history": not options.check_changed_only}
 
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -124,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     landed.set_defaults(command=_refresh)
     for command in (run, landed):
         command.add_argument("--full-refresh", action="store_true", help="rebuild everything from all raw rows")
+        command.add_argument("--check-changed-only", action="store_true", help="check only the dates that are written")
 
     backfill = commands.add_parser("backfill", help="upsert archived payloads into staging, however old")
     backfill.add_argument("archives", help="Parquet data with ingestion_timestamp and raw_payload")

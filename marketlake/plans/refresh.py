@@ -52,11 +52,11 @@ def newest_load(warehouse: Warehouse) -> datetime:
 
 
 def daily_market_run(
-    responses: DataFrame, warehouse: Warehouse, now: Now = None, full_refresh: bool = False
+    responses: DataFrame, warehouse: Warehouse, now: Now = None, full_refresh: bool = False, check_history: bool = True
 ) -> DataFrame:
     """Run the whole job on API responses, and return the report of the standing checks."""
     _load_responses(responses, warehouse, DEFAULT_SOURCE)
-    return transform_and_test(warehouse, _verify(warehouse, now), full_refresh)
+    return transform_and_test(warehouse, _verify(warehouse, now), full_refresh, check_history)
 
 
 def refresh_market(
@@ -65,6 +65,7 @@ def refresh_market(
     archive: str | None = None,
     now: Now = None,
     full_refresh: bool = False,
+    check_history: bool = True,
 ) -> DataFrame:
     """Run the whole job on the files in ``landing``, and return the report of the standing checks.
 
@@ -76,7 +77,7 @@ def refresh_market(
         if landing:
             stamp = now if isinstance(now, datetime) else None
             load_stage(landing, warehouse, now=stamp, archive=archive or warehouse.folder("archive"))
-    return transform_and_test(warehouse, _verify(warehouse, now), full_refresh)
+    return transform_and_test(warehouse, _verify(warehouse, now), full_refresh, check_history)
 
 
 def ingest_responses(
@@ -91,8 +92,14 @@ def ingest_responses(
     return failures
 
 
-def transform_and_test(warehouse: Warehouse, now: Now = None, full_refresh: bool = False) -> DataFrame:
-    """Bring staging and the marts up to date with a fresh raw table, and return the report of the standing checks."""
+def transform_and_test(
+    warehouse: Warehouse, now: Now = None, full_refresh: bool = False, check_history: bool = True
+) -> DataFrame:
+    """Bring staging and the marts up to date with a fresh raw table, and return the report of the standing checks.
+
+    ``full_refresh`` rebuilds everything from all raw rows. With ``check_history=False`` the
+    checks cover only the dates that this run wrote, so their cost doesn't grow with the history.
+    """
     with step("freshness"):
         create_raw_table(warehouse.raw)
         present = _present(warehouse, now)
@@ -105,9 +112,9 @@ def transform_and_test(warehouse: Warehouse, now: Now = None, full_refresh: bool
     with step("staging"):
         update_staging(warehouse.raw.read(), warehouse.staging, full_refresh)
     with step("marts"):
-        publish_marts(warehouse, rebuild=full_refresh)
+        written = publish_marts(warehouse, rebuild=full_refresh)
     with step("checks"):
-        return run_standing_checks(warehouse)
+        return run_standing_checks(warehouse, None if check_history else written)
 
 
 @contextmanager

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
+from marketlake.catalog.tables import Partition, partition_filter
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.quality.suite import Check, audit
 
@@ -11,7 +14,6 @@ STAGING = "stg_crypto_market"
 SUMMARY = "daily_market_summary"
 DOMINANCE = "market_dominance"
 MOVERS = "top_movers_daily"
-MODEL_LAYERS = {STAGING: "staging", SUMMARY: "marts", DOMINANCE: "marts", MOVERS: "marts"}
 
 
 def _filled(table: str, *columns: str) -> list[Check]:
@@ -39,7 +41,16 @@ MART_CHECKS = [
 STANDING_CHECKS = [*STAGING_CHECKS, *MART_CHECKS]
 
 
-def run_standing_checks(warehouse: Warehouse) -> DataFrame:
-    """Check the four stored models, with one aggregate each, and keep the report as ``audit.check_results``."""
-    models = {name: warehouse.scan_layer(layer, name) for name, layer in MODEL_LAYERS.items()}
+def run_standing_checks(warehouse: Warehouse, dates: Collection[Partition] | None = None) -> DataFrame:
+    """Check the four stored models, with one aggregate each, and keep the report as ``audit.check_results``.
+
+    With ``dates``, only those partitions are read and reported on.
+    """
+
+    def rows_of(model: str) -> DataFrame:
+        layer, date_column = ("staging", "ingestion_date") if model == STAGING else ("marts", "report_date")
+        rows = warehouse.scan_layer(layer, model)
+        return rows if dates is None else rows.where(partition_filter(rows, [date_column], dates))
+
+    models = {model: rows_of(model) for model in (STAGING, SUMMARY, DOMINANCE, MOVERS)}
     return audit(models, STANDING_CHECKS, warehouse.table("audit", "check_results"))

@@ -1,4 +1,4 @@
-"""Checks that judge each row on its own.
+"""Checks that look at each row on its own.
 
 Each comes as a condition too, which is true for a violating row, so that a suite can count all
 of a table's row checks in one scan.

@@ -132,7 +132,7 @@ def daily_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store each asset's usual 24-hour change before 20 February 2025, and judge later snapshots by it."""
+    """Fit and store each asset's usual 24-hour change before 20 February 2025, and test later snapshots on it."""
     changes = read_table(spark, data_dir, "market_snapshots").select("coin_id", "ingestion_date", CHANGE)
     earlier = F.expr("ingestion_date < DATE '2025-02-20'")
     fitted = profiling.fit_ranges(changes.where(earlier), CHANGE, "coin_id")

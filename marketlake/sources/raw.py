@@ -1,7 +1,7 @@
 """The landing table: every payload as it came, stamped with when and from where.
 
-Payloads are kept as JSON text. That preserves them to the byte, and typing text takes far less
-work than building a variant at load time and casting it afterwards.
+Payloads are kept as JSON text. That preserves each line to the byte, and loading and typing text
+is quicker than building a variant and casting it afterwards, though the files are larger.
 """
 
 from __future__ import annotations

@@ -66,7 +66,7 @@ def test_estimates_on_the_sample_history(spark, folder):
     )
 
 
-def test_fitted_ranges_judge_held_out_rows(frame):
+def test_fitted_ranges_flag_held_out_rows(frame):
     noisy = [math.sin(step) for step in range(10)]
     history = [
         *(("noisy", x)
@@ -78,5 +78,5 @@ def test_fitted_ranges_judge_held_out_rows(frame):
 
     later = [("noisy", 1.0, False), ("noisy", -9.0, True), ("flat", 0.1, False), ("flat", 0.1001, True)]
     later += [("flat", None, False), ("short", 99.0, False), (None, 99.0, False)]
-    judged = profiling.apply_ranges(frame("k string, x double", *(row[:2] for row in later)), bounds, "x", "k")
-    assert_rows(judged.select("k", "x", "out_of_range"), later)
+    flagged = profiling.apply_ranges(frame("k string, x double", *(row[:2] for row in later)), bounds, "x", "k")
+    assert_rows(flagged.select("k", "x", "out_of_range"), later)

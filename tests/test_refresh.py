@@ -82,6 +82,17 @@ def test_a_stopped_refresh_leaves_the_published_tables_alone(warehouse, landing,
         assert failure.step == "staging" and "current_price does not convert" in str(failure)
 
 
+def test_checks_can_be_narrowed_to_the_dates_written(warehouse, frame):
+    def nameless_rows(day, coin, **options):
+        append_raw(frame(RAW_ROWS, (NOW + timedelta(days=day), quote(coin))), warehouse.raw)
+        report = refresh.transform_and_test(warehouse, now=refresh.newest_load, **options)
+        return report.where("column_name = 'coin_name'").first().failures
+
+    assert nameless_rows(0, "a", check_history=False) == 1
+    assert nameless_rows(1, "b", check_history=False) == 1
+    assert nameless_rows(2, "c") == 3
+
+
 def test_a_day_old_load_only_warns(warehouse, frame, caplog):
     append_raw(frame(RAW_ROWS, (NOW, healthy("a"))), warehouse.raw)
     refresh.transform_and_test(warehouse, now=NOW + timedelta(hours=48))
@@ -105,7 +116,7 @@ def command(spark, warehouse, monkeypatch):
 
 def test_command_line_from_files_to_sql(command, landing, frame, tmp_path, capsys):
     assert command("refresh", landing, "--now", "2025-03-01T07:00:00+01:00") == cli.OK
-    assert command("refresh", landing) == cli.STEP_FAILED
+    assert command("refresh", landing, "--check-changed-only") == cli.STEP_FAILED
     assert command("check") == cli.OK
 
     frame(
