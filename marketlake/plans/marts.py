@@ -119,13 +119,15 @@ def publish_marts(warehouse: Warehouse, rebuild: bool = False) -> set[Partition]
     whole = rebuild or not before or not before.keys() <= current.keys()
     dates = {day for day, fingerprint in current.items() if whole or before.get(day) != fingerprint}
 
+    if rebuild and before:
+        # Should this run stop, the next one must not take any date as finished.
+        built_from.truncate()
     tables = (publish_summary, publish_dominance) if whole or dates else ()
     jobs = [partial(publish, warehouse, None if whole else dates) for publish in tables]
     run_concurrently(warehouse.spark, [*jobs, partial(publish_movers, warehouse)])
     if tables:
-        built_from.replace(
-            small_table(warehouse.spark, [(*day, mark) for day, mark in current.items()], BUILT_FROM_SCHEMA)
-        )
+        built = [(*day, fingerprint) for day, fingerprint in current.items()]
+        built_from.replace(small_table(warehouse.spark, built, BUILT_FROM_SCHEMA))
     return dates
 
 

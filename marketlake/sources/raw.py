@@ -25,7 +25,7 @@ RAW_SCHEMA = (
 
 
 def create_raw_table(table: Table) -> None:
-    """Create the landing table if it is absent."""
+    """Create the landing table if it is absent, or catch up with the loads of other sessions."""
     table.create(RAW_SCHEMA)
 
 
@@ -59,6 +59,7 @@ def append_raw(
         own("source_file", F.lit(None).cast("string")),
     )
     load_id = load_id or unique_name("append")
-    create_raw_table(table)
+    if not table.is_registered():
+        create_raw_table(table)
     table.replace_slice({"load_id": load_id}, rows.withColumn("load_date", F.col("ingestion_timestamp").cast("date")))
     return load_id

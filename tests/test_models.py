@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketlake.catalog.warehouse import Warehouse
-from marketlake.plans import marts
+from marketlake.operators import JsonField
+from marketlake.plans import marts, staging
 from marketlake.plans.staging import backfill_staging, stg_crypto_market, update_staging
 from marketlake.plans.standing_checks import STANDING_CHECKS, run_standing_checks
 from marketlake.sources.raw import append_raw
@@ -96,6 +97,24 @@ def test_only_changed_dates_of_the_marts_are_rebuilt(loaded, frame):
     assert caps(loaded, "marts", "market_dominance") == [0]
 
 
+def test_a_stopped_rebuild_of_the_marts_is_completed_by_the_next_run(loaded, monkeypatch):
+    every_date = marts.publish_marts(loaded)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(marts, "publish_dominance", lambda *_: 1 / 0)
+        marts.publish_marts(loaded, rebuild=True)
+    assert marts.publish_marts(loaded) == every_date
+
+
+def test_a_new_field_arrives_with_a_full_refresh(loaded, frame, monkeypatch):
+    marts.publish_marts(loaded)
+    monkeypatch.setattr(staging, "MARKET_FIELDS", (*staging.MARKET_FIELDS, JsonField("image", "image_url", "string")))
+    monkeypatch.setattr(staging, "QUOTE_COLUMNS", [*staging.QUOTE_COLUMNS, "image_url"])
+    load(loaded, frame, [(NEXT_MORNING, asset("e", 5, 1.0, image="e.png"))], full_refresh=True)
+    marts.publish_marts(loaded, rebuild=True)
+    assert_rows(loaded.staging.read().where("image_url IS NOT NULL").select("coin_id"), [("e",)])
+    assert loaded.scan_layer("marts", "top_movers_daily").count() == 5
+
+
 def test_backfill_replaces_later_loads_and_sets_bad_rows_aside(loaded, frame):
     bad = asset("c", "n/a", 1.0)
     archives = frame(
