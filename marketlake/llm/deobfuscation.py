@@ -25,10 +25,10 @@ LEETSPEAK = {
 }
 SPACERS = " .-_*"
 
-# Penalties in nats.
-LETTER_FOR_SIGN = 1.0
-SIGN_INSIDE_WORD = 4.0
-SPACER_IN_CHAIN = 1.0
+# Penalties in nats. The model knows all signs as a gap and all digits as one, so a literal one pays to be told apart.
+LETTER_FOR_SIGN = 0.5
+LITERAL_SIGN = 4.0
+WORD_BREAK_IN_CHAIN = 3.0
 SPACER_INSIDE_WORD = 5.0
 STRETCHED_SECOND = 3.0
 STRETCHED_LATER = 0.5
@@ -163,9 +163,10 @@ class CharacterModel:
         penalties = np.full((len(places), 4), np.inf, np.float32)
         penalties[:, LITERAL] = 0
         at_signs = np.searchsorted(places, signs)
-        penalties[at_signs, LITERAL] = SIGN_INSIDE_WORD * (letter[signs + 1] & ~IS_LETTER_OR_DIGIT[codes[signs]])
+        penalties[at_signs, LITERAL] = LITERAL_SIGN
+        penalties[np.searchsorted(places, gaps), LITERAL] = WORD_BREAK_IN_CHAIN
         penalties[at_signs, FIRST_LETTER:DROPPED] = np.where(LETTERS_OF[codes[signs]] > 0, LETTER_FOR_SIGN, np.inf)
-        for droppable, penalty in ((breaks, SPACER_INSIDE_WORD), (gaps, SPACER_IN_CHAIN), (repeats, skipping)):
+        for droppable, penalty in ((breaks, SPACER_INSIDE_WORD), (gaps, 0), (repeats, skipping)):
             penalties[np.searchsorted(places, droppable), DROPPED] = penalty
         return places, penalties
 

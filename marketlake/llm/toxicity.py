@@ -63,7 +63,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_terms: int = 2000,
-    penalty: float = 10.0,
+    penalty: float = 2.0,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",

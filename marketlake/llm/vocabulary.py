@@ -86,7 +86,7 @@ class Vocabulary:
         found: list[str] = []
         text_offsets = [0]
         for text in texts.to_pylist():
-            for place, part in enumerate(special.split(text)):
+            for place, part in enumerate(special.split(text, concurrent=False)):
                 found += [part] if place % 2 else self._words(part)
             text_offsets.append(len(found))
 
@@ -106,7 +106,7 @@ class Vocabulary:
     def _words(self, text: str) -> list[str]:
         for normalise in self.normalisers:
             text = normalise(text)
-        return self.word_pattern.findall(text)
+        return self.word_pattern.findall(text, concurrent=False)
 
 
 def _require(supported: bool, part: str) -> None:
@@ -129,7 +129,7 @@ def _normaliser(step: dict) -> Callable[[str], str]:
         return partial(unicodedata.normalize, step["type"])
     if step["type"] == "Replace":
         pattern = step["pattern"].get("Regex") or regex.escape(step["pattern"]["String"])
-        return partial(regex.compile(pattern).sub, step["content"].replace("\\", r"\\"))
+        return partial(regex.compile(pattern).sub, step["content"].replace("\\", r"\\"), concurrent=False)
     _require(step["type"] == "Lowercase", "normalizer")
     # The format lowers each character on its own, without Python's rule for a sigma at the end of a word.
     return lambda text: text.replace("Σ", "σ").lower()
