@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import join_null_safe
 from marketlake.session import unique_name
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -39,6 +40,15 @@ def with_fields(rows: DataFrame, record: Column, fields: Callable[[Column], Mapp
     return rows.withColumn(name, record).withColumns(dict(fields(F.col(name)))).drop(name)
 
 
+def join_growing(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join with a table that grows with the corpus: by a merge join at every size, never by a broadcast.
+
+    Comparing keys null-safely also gives each side a shuffle of its own, even one that was just grouped by ``key``.
+    Only then can adaptive execution split a hot key of ``rows`` between tasks.
+    """
+    return join_null_safe(rows, table.hint("merge"), [key], how)
+
+
 def with_match(
     rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], fields: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -46,10 +56,11 @@ def with_match(
 
     ``keys`` maps the key columns of ``table``, in which it must be unique, to expressions over ``rows``.
     Null keys match each other. ``fields`` gets the match as a struct, which is null if there is none.
+    The join is like that of ``join_growing``.
     """
     found = unique_name("match")
     own = {key: unique_name(key) for key in keys}
     keyed = rows.withColumns({own[key]: value for key, value in keys.items()})
-    packed = table.select(F.struct(*table.columns).alias(found))
+    packed = table.select(F.struct(*table.columns).alias(found)).hint("merge")
     joined = keyed.join(packed, [F.col(own[key]).eqNullSafe(F.col(found)[key]) for key in keys], "left")
     return joined.withColumns(dict(fields(F.col(found)))).drop(found, *own.values())

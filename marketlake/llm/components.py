@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.columns import join_growing
 from marketlake.session import freeze
 
 LINKS = "node long, other long"
@@ -43,13 +44,13 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every link on from its parent to that parent's least parent."""
     above = _least_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    return join_growing(edges, above, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node with its least parent, and hang its other parents below that one."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    joined = edges.join(_least_parents(edges), "node")
+    joined = join_growing(edges, _least_parents(edges), "node")
     return joined.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.columns import id_of, text_of, with_match
+from marketlake.llm.columns import id_of, join_growing, text_of, with_match
 from marketlake.llm.components import LINKS, connected_components
 from marketlake.llm.order_minhash import SKETCHED, OrderMinHash
 from marketlake.llm.ragged import owners
@@ -41,13 +41,14 @@ def near_duplicate_classes(
     sketched = texts.select("id", per_text(method.sketch, SKETCHED, F.col("text")).alias("sketched"))
     sketched = freeze(sketched.select("id", "sketched.*"), "sketches")
     originals = sketched.groupBy("fingerprint").agg(F.min("id").alias("original"))
-    copies = sketched.select("id", "fingerprint").join(originals, "fingerprint").where("id != original")
-    copies = freeze(copies, "copies")
-    groups = freeze(_candidate_groups(sketched.join(copies, ["id", "fingerprint"], "anti")), "groups")
-    candidates = texts.join(groups, "id", "semi").withColumn("bytes", F.octet_length("text") + BYTES_PER_TEXT)
-    candidates = freeze(candidates, "candidates")
+    copies = join_growing(sketched.select("id", "fingerprint"), originals, "fingerprint")
+    copies = freeze(copies.where(F.col("id") != F.col("original")), "copies")
+    distinct_texts = sketched.join(copies.hint("merge"), ["id", "fingerprint"], "anti")
+    groups = freeze(_candidate_groups(distinct_texts), "groups")
+    candidates = join_growing(texts, groups.select("id").distinct(), "id")
+    candidates = freeze(candidates.withColumn("bytes", F.octet_length("text") + BYTES_PER_TEXT), "candidates")
     members = groups.join(candidates.select("id", "bytes"), "id")
-    blocks = freeze(members.groupBy("pivot").agg(_blocks(F.col("bytes"), block_bytes).alias("blocks")), "blocks")
+    blocks = freeze(members.groupBy("pivot").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks")), "blocks")
 
     near_links = _compare(_first_tiles(groups.join(blocks, "pivot")), candidates, method)
     copy_links = copies.select(F.col("id").alias("node"), F.col("original").alias("other"))
@@ -74,11 +75,7 @@ def _candidate_groups(sketched: DataFrame) -> DataFrame:
     """
     entries = sketched.select("id", F.explode("sketches").alias("sketch"))
     shared = entries.groupBy("sketch").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
-    return entries.join(shared, "sketch").select("pivot", "id").distinct()
-
-
-def _blocks(size: Column, block_bytes: int) -> Column:
-    return F.coalesce(F.ceil(F.sum(size) / block_bytes), F.lit(0))
+    return join_growing(entries, shared, "sketch").select("pivot", "id").distinct()
 
 
 def _block_of(blocks: Column) -> Column:
@@ -99,7 +96,7 @@ def _remaining_tiles(
 
     Members of a group's largest class needn't meet each other again. The others, its strays, meet everyone.
     """
-    linkable = _linkable(candidates.join(members, "id", "semi"), method)
+    linkable = _linkable(join_growing(candidates, members.select("id").distinct(), "id"), method)
     members = members.join(linkable, "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
     members = freeze(members.select("pivot", "id", "bytes", F.coalesce("component", "id").alias("class")), "members")
     per_class = members.groupBy("pivot", "class").agg(F.sum("bytes").alias("bytes"))
@@ -155,5 +152,6 @@ def _compare(tiles: DataFrame, candidates: DataFrame, method: OrderMinHash) -> D
         after = method.merge_near_copies(tile["text"].combine_chunks(), before, tile["probe"].to_numpy())
         return pa.table({"node": before[before != after], "other": after[before != after]})
 
-    filled = tiles.select("pivot", "row", "column", "id", "class", "probe").join(candidates.select("id", "text"), "id")
+    places = tiles.select("pivot", "row", "column", "id", "class", "probe")
+    filled = join_growing(places, candidates.select("id", "text"), "id")
     return filled.groupBy("pivot", "row", "column").applyInArrow(link, LINKS)
