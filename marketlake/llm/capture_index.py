@@ -20,7 +20,11 @@ from marketlake.session import freeze, shuffle_partitions
 CAPTURE = pa.schema([pa.field("url_key", pa.string()), *(field for field in RECORD if field.name != "payload")])
 # The place of a record breaks ties, and lets a range end within the history of a URL that was captured very often.
 INDEX_ORDER = ("url_key", "captured_at", "archive", "offset")
-WEB_URL = re.compile(r"https?://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?", re.S)
+WEB_URL = re.compile(
+    r"https?://(?:[^/?#]*@)?(?:www\d*\.)?(?P<host>[^/?#]*?)\.?(?::(?P<port>\d*))?"
+    r"(?P<path>/[^?#]*)?(?:\?(?P<query>[^#]*))?(?:#.*)?",
+    re.DOTALL,
+)
 DEFAULT_PORTS = (None, "", "80", "443")
 
 
@@ -88,7 +92,8 @@ def loser_tree_merge(runs: Sequence[Iterable]) -> Iterator:
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, content in archive_files(batches):
-        captures = [{**record, "url_key": url_key(record["url"]), "payload": None} for record in parse_archive(path, content)]
+        records = parse_archive(path, content)
+        captures = [{**record, "url_key": url_key(record["url"]), "payload": None} for record in records]
         run = pa.RecordBatch.from_pylist(captures, CAPTURE).sort_by([(name, "ascending") for name in INDEX_ORDER])
         yield run.append_column("position", pa.array(np.arange(len(run))))
 

@@ -189,7 +189,8 @@ def train_character_model(docs: DataFrame, text_column: str = "text") -> Charact
 
 def restore_texts(docs: DataFrame, model: CharacterModel, text_column: str = "text") -> DataFrame:
     """``docs`` with ``restored``: the text in lower case and without disguises, and empty for a null text."""
-    return docs.withColumn("restored", per_text(lambda texts: model.restore(texts).texts(), "string", text_of(text_column)))
+    restored = per_text(lambda texts: model.restore(texts).texts(), "string", text_of(text_column))
+    return docs.withColumn("restored", restored)
 
 
 def _trigrams(characters: Characters) -> np.ndarray:

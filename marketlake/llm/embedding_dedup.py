@@ -89,7 +89,7 @@ def embedding_duplicates(
     found = freeze(found, "neighbours")
 
     members = freeze(usable.join(points, "vector").select("id", "point", "weight").distinct(), "members")
-    links = found.select(F.col("point").alias("node"), "other").unionByName(members.select(F.col("id").alias("node"), F.col("point").alias("other")))
+    links = found.select("point", "other").union(members.select("id", "point")).toDF("node", "other")
     components = connected_components(links).withColumnRenamed("node", "id")
     degrees = members.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
     per_id = degrees.groupBy("id").agg(F.max(F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
@@ -136,7 +136,8 @@ def _tiles(points: DataFrame, cells: Cells, block_values: int) -> DataFrame:
 
     assigned = points.withColumn("cells", F.arrow_udf(assign, "home int, visits array<int>")("vector"))
     assigned = freeze(assigned.withColumn("length", F.size("vector")), "cells")
-    placed = assigned.select("*", F.posexplode(F.array_prepend("cells.visits", F.col("cells.home"))).alias("stop", "cell"))
+    stops = F.array_prepend("cells.visits", F.col("cells.home"))
+    placed = assigned.select("*", F.posexplode(stops).alias("stop", "cell"))
     resident = F.col("stop") == 0
     sizes = placed.groupBy("cell", "length").agg(
         F.ceil(F.count_if(resident) * F.col("length") / block_values).alias("resident_blocks"),
@@ -164,7 +165,9 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         for left in range(top if row == column else 0, len(columns), CHUNK_VECTORS):
             lower = columns[left : left + CHUNK_VECTORS]
             close = matrix[upper] @ matrix[lower].T >= min_cosine - COSINE_ROUNDING
-            first, second = np.divmod(np.flatnonzero(np.triu(close, 1) if row == column and top == left else close), len(lower))
+            if row == column and top == left:
+                close = np.triu(close, 1)
+            first, second = np.divmod(np.flatnonzero(close), len(lower))
             first, second = upper[first], lower[second]
             np.add.at(links, first, weights[second])
             np.add.at(links, second, weights[first])

@@ -22,7 +22,8 @@ def row_key(id_column: str, text_column: str, *others: Column) -> dict[str, Colu
 
 def numbered_lines(docs: DataFrame, key: Mapping[str, Column], text_column: str, *carried: Column) -> DataFrame:
     """One row per line, with the ``key`` of its document, the ``carried`` columns, ``line_no`` from 0 and ``line``."""
-    keyed = docs.select(*(value.alias(name) for name, value in key.items()), *carried, text_of(text_column).alias("text"))
+    keys = (value.alias(name) for name, value in key.items())
+    keyed = docs.select(*keys, *carried, text_of(text_column).alias("text"))
     return keyed.select("*", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line")).drop("text")
 
 

@@ -169,6 +169,7 @@ def _with_last_draws(quotas: DataFrame, drawn: DataFrame) -> DataFrame:
     places = counted.withColumn("place", F.col("extra") - (up_to - F.col("count")))
     wanted = places.where(F.col("place").between(1, F.col("count"))).select(*keys, "range", "place")
     inside = with_match(ranged, wanted, {**keys, "range": F.col("range")}, lambda found: {"place": found["place"]})
-    numbered = inside.dropna(subset="place").withColumn("no", F.row_number().over(Window.partitionBy(*keys).orderBy("draw")))
-    last_draws = numbered.where("no = place").select(*keys, "draw")
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
+    numbered = inside.dropna(subset="place").withColumn("number", number)
+    last_draws = numbered.where("number = place").select(*keys, "draw")
     return with_match(quotas, last_draws, keys, lambda found: {"last_draw": found["draw"]})

@@ -84,8 +84,9 @@ def _block_of(blocks: Column) -> Column:
 
 def _first_tiles(members: DataFrame) -> DataFrame:
     """Each block of a group on its own, with the pivot added. This is linear work and links most copies."""
-    blocks = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = members.select("pivot", "id", F.explode(F.coalesce(blocks, F.array(_block_of(F.col("blocks"))))).alias("row"))
+    every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_of(F.col("blocks")))
+    blocks = F.when(F.col("id") == F.col("pivot"), every_block).otherwise(own_block)
+    dealt = members.select("pivot", "id", F.explode(blocks).alias("row"))
     return dealt.withColumns({"column": F.col("row"), "class": F.col("id"), "probe": F.lit(True)})
 
 

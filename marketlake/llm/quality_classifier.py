@@ -86,6 +86,6 @@ def quality_features(texts: pa.Array) -> Features:
     stutters[1:] = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
     earlier_windows = occurrence_numbers(words.windows(hashes, REPEATED_WINDOW_WORDS), words.offsets)
     kinds = (hashes, shapes, words.windows(shapes, 2), 2 * np.minimum(earlier_windows, 3) + stutters)
-    columns = [(kind % BUCKETS_PER_KIND).astype(np.int64) + number * BUCKETS_PER_KIND for number, kind in enumerate(kinds)]
+    columns = [(kind % BUCKETS_PER_KIND).astype(np.int64) + n * BUCKETS_PER_KIND for n, kind in enumerate(kinds)]
     counts = Features.counted(len(texts), np.tile(rows, len(kinds)), np.concatenate(columns))
     return replace(counts, values=counts.values / np.diff(words.offsets)[counts.rows])

@@ -125,7 +125,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and give each one's entry in the capture index that is built by reading the archives."""
     folder = scratch_path(spark, "warc")
     write_warc(read_table(spark, data_dir, "pages"), folder, captured_at=F.lit(CRAWL_TIME))
-    return build_capture_index(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    index = build_capture_index(spark, folder)
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 ARCHIVED_PAGES_SQL = """

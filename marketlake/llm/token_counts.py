@@ -22,12 +22,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, text_co
     A special token's string inside a text counts as one token. A null or empty text has no bytes and no tokens.
     Each row is counted on its own, repeated or not, and nothing is shuffled.
     """
-    text = text_of(text_column)
+    text, count = text_of(text_column), partial(surviving_symbols, Vocabulary.load(tokenizer_path))
 
     def columns(tokens: Column) -> dict[str, Column]:
         return {"n_bytes": F.octet_length(text).cast("long"), "n_tokens": tokens, "over_limit": tokens > limit}
 
-    return with_fields(docs, per_text(partial(surviving_symbols, Vocabulary.load(tokenizer_path)), "long", text), columns)
+    return with_fields(docs, per_text(count, "long", text), columns)
 
 
 def surviving_symbols(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:

@@ -86,7 +86,9 @@ def train_toxicity_model(
     return ToxicityModel(characters, lexicon, regression)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text"
+) -> DataFrame:
     """``docs`` with ``score``, the probability of being toxic, and ``predicted``, 1 from ``threshold`` on and else 0.
 
     The score depends on the whole text and on nothing else. A null or empty text scores like any text without
@@ -130,7 +132,8 @@ def _lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     evidence = toxic * F.log(share / usual) + (texts - toxic) * F.log((1 - share) / (1 - usual))
     strength = F.log(share / (1 - share)) - float(np.log(usual / (1 - usual)))
     leaning = counts.where((toxic >= MIN_TOXIC_TEXTS) & (share > usual))
-    chosen = leaning.orderBy(evidence.desc(), "term").limit(max_terms).select("term", strength.alias("strength")).toArrow()
+    surest = leaning.orderBy(evidence.desc(), "term").limit(max_terms)
+    chosen = surest.select("term", strength.alias("strength")).toArrow()
     terms = chosen["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
     return Lexicon(terms[order], chosen["strength"].to_numpy()[order])
