@@ -47,9 +47,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its token ids and what they decode to. A null or empty text gives no ids."""
+    """Replace each row's text with its token ids and a digest of their decoding. A null or empty text has no ids."""
     encoded = encode_documents(docs, ENCODING_TOKENIZER, with_decoded=True)
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    decoded = F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", decoded)
 
 
 STAGES = [
