@@ -2,7 +2,14 @@
 
 from marketlake.functions.arithmetic import percent_of, safe_add, safe_divide, safe_subtract, width_bucket
 from marketlake.functions.geo import haversine_distance
-from marketlake.functions.json_values import has_key, is_document, is_json_array, object_fields, parse_document
+from marketlake.functions.json_values import (
+    array_elements,
+    has_key,
+    is_document,
+    is_json_array,
+    object_fields,
+    parse_document,
+)
 from marketlake.functions.keys import generate_surrogate_key
 from marketlake.functions.names import slug, slugify
 from marketlake.functions.times import add_units, boundaries_between
@@ -10,6 +17,7 @@ from marketlake.functions.urls import get_url_host, get_url_parameter, get_url_p
 
 __all__ = [
     "add_units",
+    "array_elements",
     "boundaries_between",
     "generate_surrogate_key",
     "get_url_host",

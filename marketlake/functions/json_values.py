@@ -1,8 +1,8 @@
 """Parsing and probing JSON text.
 
 Spark's JSON parsers stop after the first value of a text, so they would accept two records that
-ran together and lose the second. The parsers here read the text as the head of an array instead,
-whose second element, a hash of the text, must then be found in its place.
+ran together and lose the second. The parsers here read the text as the middle of an array instead,
+between two seals that hold a hash of it. Exactly those three elements must then be found.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ PARSER_OPTIONS = {
 }
 JSON_WHITESPACE = " \t\r\n"
 _SEAL = "__seal"
+_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_document(text: ColumnLike) -> Column:
@@ -31,11 +32,12 @@ def parse_document(text: ColumnLike) -> Column:
     """
     text = as_column(text)
 
-    def head(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, f"$[1].{_SEAL}", "string") == _seal(text)
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+    def middle(three: Column) -> Column:
+        parts = F.try_variant_get(three, "$", "array<variant>")
+        intact = _is_intact(parts, lambda part: F.try_variant_get(part, f"$.{_SEAL}", "string") == _seal(text))
+        return F.when(intact, F.try_variant_get(three, "$[1]", "variant"))
 
-    return _with_value(F.try_parse_json(_sealed(text)), head)
+    return _with_value(F.try_parse_json(_sealed(text)), middle)
 
 
 def object_fields(text: ColumnLike, types: Mapping[str, str]) -> Column:
@@ -46,23 +48,41 @@ def object_fields(text: ColumnLike, types: Mapping[str, str]) -> Column:
     """
     text = as_column(text)
     fields = ", ".join(f"{quote_name(key)}: {data_type}" for key, data_type in {**types, _SEAL: "string"}.items())
-    wrapped = F.concat(F.lit('{"pair":'), _sealed(text), F.lit("}"))
+    wrapped = F.concat(F.lit('{"parts":'), _sealed(text), F.lit("}"))
 
-    def head(parsed: Column) -> Column:
-        intact = parsed["damage"].isNull() & (F.get(parsed["pair"], 1)[_SEAL] == _seal(text))
-        return F.when(intact, F.get(parsed["pair"], 0))
+    def middle(parsed: Column) -> Column:
+        intact = parsed["damage"].isNull() & _is_intact(parsed["parts"], lambda part: part[_SEAL] == _seal(text))
+        return F.when(intact, F.get(parsed["parts"], 1))
 
-    return _with_value(F.from_json(wrapped, f"pair array<struct<{fields}>>, damage string", PARSER_OPTIONS), head)
+    return _with_value(F.from_json(wrapped, f"parts array<struct<{fields}>>, damage string", PARSER_OPTIONS), middle)
 
 
 def is_document(text: ColumnLike) -> Column:
-    """Whether the text is exactly one complete JSON value."""
-    return object_fields(text, {}).isNotNull() | parse_document(text).isNotNull()
+    """Whether the text is exactly one complete JSON value. Its objects may repeat keys."""
+    text = as_column(text)
+
+    def is_whole(parts: Column) -> Column:
+        return F.coalesce(_is_intact(parts, lambda part: part == _seal_object(text)), F.lit(False))
+
+    return _with_value(_as_texts(_sealed(text)), is_whole)
 
 
 def is_json_array(text: ColumnLike) -> Column:
     """Whether the text is exactly one complete JSON array, the empty one included."""
-    return parse_document(text).isNotNull() & F.ltrim(as_column(text), F.lit(JSON_WHITESPACE)).startswith("[")
+    return is_document(text) & F.ltrim(as_column(text), F.lit(JSON_WHITESPACE)).startswith("[")
+
+
+def array_elements(text: ColumnLike) -> Column:
+    """Each element of a JSON array as one line of JSON text. Null unless the text is exactly one complete array."""
+    text = as_column(text)
+    # Reading an element as text takes the quotes off a string. With all strings emptied, just those come out empty.
+    outlines = _as_texts(F.regexp_replace(text, _STRING_TOKEN, '""'))
+
+    def as_json(element: Column, outline: Column) -> Column:
+        quoted = F.regexp_extract(F.to_json(F.array(element)), r"(?s)^\[(.*)\]$", 1)
+        return F.when(element.isNull(), "null").when(outline == "", quoted).otherwise(element)
+
+    return F.when(is_json_array(text), F.zip_with(_as_texts(text), outlines, as_json))
 
 
 def text_under(text: ColumnLike, key: str) -> Column:
@@ -72,17 +92,35 @@ def text_under(text: ColumnLike, key: str) -> Column:
 
 def has_key(text: ColumnLike, key: str) -> Column:
     """Whether the text is a JSON object with this case-sensitive key, even if its value is JSON null."""
-    # Only a variant tells JSON null from an absent key, so the costlier parse is left for those two cases.
-    in_variant = F.try_variant_get(parse_document(text), f"$['{key}']", "variant")
-    return text_under(text, key).isNotNull() | in_variant.isNotNull()
+    text = as_column(text)
+    return _with_value(object_fields(text, {key: "string"}), lambda fields: holds_key(text, fields, key))
+
+
+def holds_key(text: Column, fields: Column, key: str) -> Column:
+    """:func:`has_key` for a text whose :func:`object_fields` are at hand and include ``key``."""
+    # The fields don't tell JSON null from an absent key, so only in those two cases are the keys listed.
+    listed = fields.isNotNull() & F.array_contains(F.json_object_keys(text), key)
+    return fields[key].isNotNull() | F.coalesce(listed, F.lit(False))
+
+
+def _as_texts(array: Column) -> Column:
+    return F.from_json(array, "array<string>", PARSER_OPTIONS)
 
 
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
+def _seal_object(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_SEAL}":"'), _seal(text), F.lit('"}'))
+
+
 def _sealed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), _seal(text), F.lit('"}]'))
+    return F.concat(F.lit("["), _seal_object(text), F.lit(","), text, F.lit(","), _seal_object(text), F.lit("]"))
+
+
+def _is_intact(parts: Column, is_seal: Callable[[Column], Column]) -> Column:
+    return (F.array_size(parts) == 3) & is_seal(F.get(parts, 0)) & is_seal(F.get(parts, 2))
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:

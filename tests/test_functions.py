@@ -1,4 +1,6 @@
+import json
 import math
+import random
 from datetime import date, datetime, timedelta, timezone
 from hashlib import md5
 
@@ -175,9 +177,41 @@ def test_only_one_complete_object_has_fields(frame):
         ("null", True, False, False),
         ('1,"id":2', False, False, False),
         ('{"id":1,"x":"\\q"}', False, False, False),
+        ('[{"id":"a","x":1,"x":2}]', True, True, False),
+        ('{"id":null,"a":1,"a":2}', True, False, True),
+        ('{"id":"a"}],"pair":[{"id":"b"}', False, False, False),
+        ('{"id":"a"}],"parts":[{"id":"b"},{"id":"b"}', False, False, False),
         (None, False, False, False),
     ],
 )
 def test_probes(frame, text, document, array, with_id):
     probes = fn.is_document("text"), fn.is_json_array("text"), fn.has_key("text", "id")
     assert tuple(frame("text string", (text,)).select(*probes).first()) == (document, array, with_id)
+
+
+def test_the_probes_agree_with_a_strict_parser_on_damaged_texts(frame):
+    draw = random.Random(0)
+    tokens = [*"{}[],:", '"id"', '"a\\"]"', "null", "1", "-0.5e1", "01", "true", " ", "\n", "'", '"', "NaN"]
+    whole = [
+        '{ "id" : null , "a" : [ 1 , { "a" : 1 , "a" : "" } ] }',
+        '[ { "id" : "x" , "id" : 2 } , "{}" , "" , null , [ ] ]',
+    ]
+    texts = ["".join(draw.choices(tokens, k=draw.randint(1, 4))) for _ in range(1500)]
+    for _ in range(2500):
+        parts = draw.choice(whole).split()
+        at = draw.randrange(len(parts))
+        parts[at : at + draw.randint(0, 3)] = draw.choices(tokens, k=draw.randint(0, 2))
+        texts.append("".join(parts))
+
+    def strictly(text):
+        try:
+            value = json.loads(text, parse_constant=int)
+        except ValueError:
+            return False, False, False, None
+        is_array = isinstance(value, list)
+        return True, is_array, isinstance(value, dict) and "id" in value, value if is_array else None
+
+    probes = fn.is_document("text"), fn.is_json_array("text"), fn.has_key("text", "id"), fn.array_elements("text")
+    for text, *flags, elements in frame("text string", *zip(texts)).select("text", *probes).collect():
+        assert (*flags, elements and list(map(json.loads, elements))) == strictly(text), text
+        assert "\n" not in "".join(elements or [])
