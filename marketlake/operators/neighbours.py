@@ -10,42 +10,28 @@ from pyspark.sql import functions as F
 from marketlake.functions.names import named
 from marketlake.session import freeze, shuffle_partitions
 
-# A group this small is never worth cutting, and neither is one within a task's fair share of the rows.
-SMALL_GROUP_ROWS = 20_000
 
-
-def with_previous(
-    df: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str, small_group_rows: int = SMALL_GROUP_ROWS
-) -> DataFrame:
+def with_previous(df: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: a struct of the ``order_by`` values of the row before, or null for a group's first row.
 
     The order is ascending with nulls last, and equal rows each take a place.
     """
-    return _with_neighbour(df, by, order_by, name, -1, small_group_rows)
+    return _with_neighbour(df, by, order_by, name, -1)
 
 
-def with_next(
-    df: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str, small_group_rows: int = SMALL_GROUP_ROWS
-) -> DataFrame:
+def with_next(df: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
     """Like :func:`with_previous`, for the row after."""
-    return _with_neighbour(df, by, order_by, name, 1, small_group_rows)
+    return _with_neighbour(df, by, order_by, name, 1)
 
 
-def _with_neighbour(
-    df: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str, step: int, small_group_rows: int
-) -> DataFrame:
+def _with_neighbour(df: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str, step: int) -> DataFrame:
     groups = [named(column) for column in by]
     order = [named(column).asc_nulls_last() for column in order_by]
     values = F.struct(*map(named, order_by))
-    sizes = df.groupBy(*groups).agg(F.count("*").alias("_n"))
-    total, largest = sizes.selectExpr("coalesce(sum(_n), 0)", "coalesce(max(_n), 0)").first()
-    tasks = shuffle_partitions(df.sparkSession)
-    if groups and largest <= max(small_group_rows, total // tasks):
-        return df.withColumn(name, F.lead(values, step).over(Window.partitionBy(*groups).orderBy(*order)))
 
     # A row's neighbour is in its own slice of the sort order, or else it is the nearest row of
     # the adjacent slice. Those edge rows are one per slice, which bounds the window and the broadcast.
-    count = min(tasks, 2 + total // small_group_rows)
+    count = shuffle_partitions(df.sparkSession)
     sliced = _slices(df, [*groups, *order], count)
     group = F.struct(F.lit(0), *groups)
     edge = F.struct(group.alias("group"), values.alias("values"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.arguments import Columns, as_columns, as_list, as_sort_orders
@@ -12,9 +12,6 @@ from marketlake.functions.names import named, quote_name
 from marketlake.operators.joins import join_null_safe
 from marketlake.session import freeze
 
-# Up to this many rows per group, Spark prunes a top-k window before it shuffles.
-PRUNED_WINDOW_LIMIT = 1000
-
 # Ranks are counted through two levels of cells on a logarithmic scale. There are 2**31 fine cells
 # to each doubling of the value, and 2**21 fine cells to a coarse one. So for any doubles at all,
 # a fine cell spans under 2**23 values and a group has under 2**23 coarse cells.
@@ -64,23 +61,19 @@ def top_k_per_group(
     """The rows whose ``metric`` ranks ``k`` or better in their group, greatest first, with that rank.
 
     Ties share a rank, so a group may give more than ``k`` rows; rows without a metric give none.
-    Equal values are counted together first, so even a huge tie never passes through one task.
+    Any ``k`` first rows of a group hold all its leading values with their true ranks. They are found
+    per task and then per group, so even a huge group or tie never passes through one task.
     """
-    keys = as_list(partition_by)
-    if k > PRUNED_WINDOW_LIMIT:
-        ranked = rank_both_ways(df, keys, metric).where(F.col("rank_by_gain") <= k)
-        return ranked.drop("rank_by_loss").withColumnRenamed("rank_by_gain", rank)
-    best_first = Window.partitionBy(*map(named, keys)).orderBy(named(metric).desc())
-    leaders = (
-        df.where(named(metric).isNotNull())
-        .groupBy(*map(named, [*keys, metric]))
-        .agg(F.count("*").alias("_tied"))
-        .withColumn("_place", F.row_number().over(best_first))
-        .where(F.col("_place") <= k)
-        .withColumn(rank, F.sum("_tied").over(best_first) - F.col("_tied") + 1)
-        .where(named(rank) <= k)
-        .drop("_tied", "_place")
-    )
+    keys, best_first = as_list(partition_by), named(metric).desc()
+    groups = [named(key) for key in keys]
+
+    def first_k(rows: DataFrame, *within: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(best_first))
+        return rows.withColumn("_place", place).where(F.col("_place") <= k)
+
+    values = df.select(*groups, named(metric)).where(named(metric).isNotNull())
+    per_task = first_k(values.withColumn("_task", F.spark_partition_id()), F.col("_task"), *groups)
+    leaders = first_k(per_task, *groups).groupBy(*groups, named(metric)).agg(F.min("_place").cast("long").alias(rank))
     return join_null_safe(df, freeze(leaders, "leaders"), [*keys, metric])
 
 

@@ -25,15 +25,15 @@ def neighbours_by_sorting(rows, grouped, step):
 
 
 @pytest.mark.parametrize(
-    "operator, step, by, small_group_rows",
-    [(with_next, 1, ["g"], 2), (with_previous, -1, ["g"], 2), (with_next, 1, [], 2), (with_previous, -1, ["g"], 1000)],
+    "operator, step, by",
+    [(with_next, 1, ["g"]), (with_previous, -1, ["g"]), (with_next, 1, []), (with_previous, -1, [])],
 )
 @given(rows=ROWS)
 @example(rows=[])
 @example(rows=[("a", 1, 1)] * 30)
-def test_neighbours_are_those_of_a_sorted_list(frame, operator, step, by, small_group_rows, rows):
+def test_neighbours_are_those_of_a_sorted_list(frame, operator, step, by, rows):
     df = frame("g string, x int, y int", *rows, partitions=3)
-    found = operator(df, by, ["x", "y"], "other", small_group_rows).collect()
+    found = operator(df, by, ["x", "y"], "other").collect()
     actual = [(row.x, row.y, row.other and tuple(row.other)) for row in found]
     assert_rows(actual, neighbours_by_sorting(rows, bool(by), step))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake import operators as op
 from marketlake.operators import ranking
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 GROUPS = st.sampled_from(["a", "b", None])
 CLOSE_TOGETHER = [1.0, math.nextafter(1, 2), math.nextafter(1, 0), 1 + 2**-31, 1 + 2**-10, 2.0, -1.0, 0.0, -0.0]
@@ -46,13 +46,27 @@ def test_nan_ranks_above_infinity(frame):
 
 
 @pytest.mark.parametrize("pruning_limit", [1000, 0])
-def test_top_k_per_group_keeps_ties(frame, monkeypatch, pruning_limit):
-    monkeypatch.setattr(ranking, "PRUNED_WINDOW_LIMIT", pruning_limit)
+def test_top_k_per_group_keeps_ties(frame, setting, pruning_limit):
+    setting("spark.sql.optimizer.windowGroupLimitThreshold", pruning_limit)
     rows = [("a", 9.0), *[("a", 5.0)] * 4, ("a", 1.0), (None, -1.0), (None, None), ("b", 0.0), ("b", -0.0), ("b", -2.0)]
     top = op.top_k_per_group(frame("g string, x double", *rows, partitions=3), "g", "x", k=2)
     assert_rows(top, [(g, x, gain) for g, x, gain, _ in ranked_by_counting(rows) if gain and gain <= 2])
 
 
+@pytest.mark.parametrize("k", [1000, 1001])
+def test_top_k_per_group_takes_any_k_on_dates(spark, k):
+    days = spark.range(1200).selectExpr("'a' AS g", "date_add(DATE '2020-01-01', int(id)) AS day")
+    top = op.top_k_per_group(days, "g", "day", k).selectExpr("datediff(day, DATE '2020-01-01')", "rank")
+    assert_rows(top, [(1200 - rank, rank) for rank in range(1, k + 1)])
+
+
+def test_top_k_per_group_prunes_before_its_first_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ranking, "freeze", lambda leaders, _: plans.append(plan_of(leaders)) or leaders)
+    op.top_k_per_group(spark.range(100).selectExpr("id % 3 AS g", "id"), "g", "id")
+    assert "WindowGroupLimit" in plans[0].rpartition("Exchange")[2]
+
+
 def test_deduplicate_keeps_whole_rows_with_nulls(frame):
     rows = frame(
         "k string, version int, note string",
