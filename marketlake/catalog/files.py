@@ -5,14 +5,20 @@ They go through the session's Hadoop file systems, so every path that Spark can
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.session import unique_name
 
+CONCURRENT_MOVES = 32
+SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+
 
 @dataclass(frozen=True)
 class DataFile:
@@ -25,6 +31,12 @@ class DataFile:
     modified_ms: int
 
 
+def plain_path() -> Column:
+    """For each row of a file source, the ``path`` of its :class:`DataFile`."""
+    encoded = F.regexp_replace("_metadata.file_path", SCHEME_AND_HOST, "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -42,6 +54,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in ``folder``; none if it is missing."""
     filesystem, hadoop_path = _resolve(spark, folder)
@@ -50,6 +68,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
 
 
+def without_wildcards(path: str) -> str:
+    """``path`` for a reader that would otherwise take some of its characters as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that a pattern with wildcards stands for."""
+    filesystem, hadoop_path = _resolve(spark, f"{without_wildcards(folder)}/{pattern}")
+    return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or []]
+
+
 def list_data_files(spark: SparkSession, folder: str) -> Iterator[DataFile]:
     """The files at any depth below ``folder``, less those that Spark hides for a leading ``_`` or ``.``."""
     filesystem, root = _resolve(spark, folder)
@@ -89,14 +118,48 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise failure
 
 
+def move_into(spark: SparkSession, sources: Mapping[str, str], folder: str) -> None:
+    """Move files, many at a time, into a new ``folder`` on their file system. Each maps to its relative path."""
+    if not sources:
+        return
+    filesystem, root = _resolve(spark, folder)
+    if filesystem.exists(root):
+        raise FileExistsError(folder)
+    as_path, rename, make_folder = spark._jvm.org.apache.hadoop.fs.Path, filesystem.rename, filesystem.mkdirs
+    targets = {source: f"{folder}/{relative}" for source, relative in sources.items()}
+    failure = OSError(f"could not move all files to {folder}")
+    try:
+        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+            parents = {target.rpartition("/")[0] for target in targets.values()}
+            made = all(pool.map(lambda parent: make_folder(as_path(parent)), parents))
+            moved = made and all(pool.map(lambda source: rename(as_path(source), as_path(targets[source])), targets))
+    except Py4JJavaError as cause:
+        raise failure from cause
+    if not moved:
+        raise failure
+
+
 class WorkFolder:
     """A new folder with a name of its own. It is the only kind of path that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{unique_name(label)}"
+        self.name = unique_name(label)
+        self.path = f"{parent}/{self.name}"
         self._filesystem, self._hadoop_path = _resolve(spark, self.path)
         self._filesystem.mkdirs(self._hadoop_path)
 
+    def __enter__(self) -> WorkFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into this folder, and return them as read from there."""
+        path = f"{self.path}/{unique_name('rows')}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def remove(self) -> None:
         """Remove the folder with all that this run put into it."""
         self._filesystem.delete(self._hadoop_path, True)

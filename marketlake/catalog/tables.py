@@ -54,6 +54,10 @@ class Table:
             if folders and folders - {path.split("/")[0] for path in self._partition_paths()}:
                 self.spark.catalog.recoverPartitions(self.identifier)
 
+    def attach(self) -> None:
+        """Let SQL find the rows at the table's location."""
+        self.read()
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
         if not self.is_registered():
@@ -61,6 +65,15 @@ class Table:
         rows = self.spark.table(self.identifier)
         return rows if partitions is None else rows.where(partition_filter(rows, self.partition_by, partitions))
 
+    def read_latest(self, date_column: str) -> DataFrame:
+        """The rows of the latest date that has any, by one of the partition columns."""
+        rows, place = self.read(), self.partition_by.index(date_column)
+        for day in sorted({partition[place] for partition in self.partitions()} - {None}, reverse=True):
+            latest = rows.where(partition_filter(rows, [date_column], [(day,)]))
+            if not latest.isEmpty():
+                return latest
+        return rows
+
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows. A table without partition columns has at most one, ``()``."""
         if not self.partition_by:
@@ -106,24 +119,19 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, and their columns its columns.
 
-        A partitioned table whose columns stay the same keeps its old rows until the new ones
-        are all computed, so a failing query leaves it as it was.
+        The old rows stay until the new ones are all computed, so a failing query leaves the table as it was.
         """
-        if self.is_registered() and dict(self.read().dtypes) != dict(rows.dtypes):
-            self.spark.sql(f"DROP TABLE {self.identifier}")
-        self._register(rows.schema)
-        if not self.partition_by:
-            self._insert(rows, self._overwrite("static"))
+        exists = self.is_registered() or files.exists(self.spark, self.location)
+        changes_columns = self.is_registered() and dict(self.read().dtypes) != dict(rows.dtypes)
+        # Spark stages the new partitions of a table by itself, but empties an unpartitioned one before it starts.
+        if not exists or (self.partition_by and not changes_columns):
+            self._swap(rows)
             return
-        stale = self.partitions()
-        if stale:
-            stale -= self.partitions_of(rows)
-        self.replace_partitions(rows)
-        nothing = rows.drop(*self.partition_by).limit(0)
-        for partition in stale:
-            values = dict(zip(self.partition_by, partition))
-            self.replace_slice(values, nothing)
-            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {self._partition_clause(values)}")
+        with files.WorkFolder(self.spark, f"{self.location}.work", "replace") as work:
+            computed = work.store(rows)
+            if changes_columns:
+                self.spark.sql(f"DROP TABLE {self.identifier}")
+            self._swap(computed)
 
     def truncate(self) -> None:
         """Leave the table without rows."""
@@ -137,6 +145,21 @@ class Table:
         self._create_database()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier} AS {query}")
 
+    def _swap(self, rows: DataFrame) -> None:
+        self._register(rows.schema)
+        if not self.partition_by:
+            self._insert(rows, self._overwrite("static"))
+            return
+        stale = self.partitions()
+        if stale:
+            stale -= self.partitions_of(rows)
+        self.replace_partitions(rows)
+        nothing = rows.drop(*self.partition_by).limit(0)
+        for partition in stale:
+            values = dict(zip(self.partition_by, partition))
+            self.replace_slice(values, nothing)
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {self._partition_clause(values)}")
+
     def _register(self, schema: StructType | str) -> bool:
         """Put the table into the catalog, with any rows at its location, and say whether it was missing."""
         if self.is_registered():

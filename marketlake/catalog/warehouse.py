@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.catalog import files
+from marketlake.catalog.raw_table import RawTable
 from marketlake.catalog.tables import Table
-from marketlake.functions.names import quote_name
+from marketlake.functions.names import quote_name, slugify
 from marketlake.session import shared_folder, unique_name
 
 LAYERS = ("raw", "staging", "marts", "audit")
+RAW_TABLE = "raw_crypto_market"
+MAX_SLUG_LENGTH = 100
 
 # Parquet statistics skip nothing on zone-less timestamps, so every large table is partitioned by date.
 PARTITION_COLUMNS = {
-    ("raw", "raw_crypto_market"): ("load_id", "load_date"),
     ("staging", "stg_crypto_market"): ("ingestion_date",),
     ("marts", "daily_market_summary"): ("report_date",),
     ("marts", "market_dominance"): ("report_date",),
@@ -57,6 +60,8 @@ class Warehouse:
             raise ValueError(f"layer must be one of {LAYERS}, got {layer!r}")
         if not name.isidentifier():
             raise ValueError(f"a table's name may hold only letters, digits and underscores, got {name!r}")
+        if (layer, name) == ("raw", RAW_TABLE):
+            return self.raw
         partition_by = PARTITION_COLUMNS.get((layer, name), ())
         return Table(self.spark, f"{self.name}_{layer}", name, self.folder(layer, name), partition_by)
 
@@ -64,23 +69,34 @@ class Warehouse:
         """The rows of a table or view, by its logical name."""
         return self.table(layer, name).read()
 
+    def failures(self, check_name: str) -> Table:
+        """The table for a check's failing rows. Any name will do, and none leads to a table of another kind."""
+        slug = slugify(check_name)[:MAX_SLUG_LENGTH]
+        suffix = "" if slug == check_name else f"_{zlib.crc32(check_name.encode()):08x}"
+        return self.table("audit", f"failures_{slug}{suffix}")
+
     def attach(self) -> None:
         """Register every table that has rows below the root, so that SQL finds it in a session without a metastore."""
         for layer in LAYERS:
             for name in filter(str.isidentifier, files.list_names(self.spark, self.folder(layer))):
                 if any(files.list_data_files(self.spark, self.folder(layer, name))):
-                    self.scan_layer(layer, name)
+                    self.table(layer, name).attach()
 
     @property
-    def raw(self) -> Table:
+    def raw(self) -> RawTable:
         """The append-only landing table: one JSON payload per asset and load."""
-        return self.table("raw", "raw_crypto_market")
+        return RawTable(self.spark, f"{self.name}_raw", RAW_TABLE, self.folder("raw", RAW_TABLE))
 
     @property
     def load_log(self) -> Table:
         """One row for each file that was loaded into the raw table."""
         return self.table("raw", "load_log")
 
+    @property
+    def response_log(self) -> Table:
+        """One row for each API response that a load set out to take, with the name of that load's stage."""
+        return self.table("raw", "response_log")
+
     @property
     def staging(self) -> Table:
         """The typed history: one row per asset and load date."""

@@ -1,16 +1,14 @@
 """The command line, for a scheduler to call.
 
-The exit status is 0 on success, 1 if a data check ends in an error, and 2 if a step fails.
+The exit status is 0 on success, 1 if a data check ends in an error, and 2 if a step fails or a check can't run.
 """
 
 from __future__ import annotations
 
 import argparse
-import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -20,8 +18,9 @@ from marketlake.functions.times import as_datetime, utc_now
 from marketlake.plans import refresh
 from marketlake.plans.marts import publish_marts, publish_movers
 from marketlake.plans.staging import backfill_staging
-from marketlake.plans.standing_checks import run_standing_checks
-from marketlake.quality.suite import Check, audit
+from marketlake.plans.standing_checks import run_standing_checks, update_standing_checks
+from marketlake.quality.freshness import ERROR_AFTER, WARN_AFTER
+from marketlake.quality.suite import FAULT, audit, checks_from_json
 from marketlake.session import build_session
 from marketlake.sources import api
 
@@ -44,21 +43,27 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    pages = api.listing_pages(warehouse.spark, utc_now(), options.pages)
+    pages = api.listing_pages(warehouse.spark, options.run_at or utc_now(), options.pages)
     transport = api.http_transport(options.url, connections=options.connections)
     with refresh.step("fetch"):
         responses = api.read_paged_json(pages, transport, retry_delay=timedelta(seconds=options.retry_seconds))
         if not options.allow_missing_pages:
             api.require_all_pages(responses)
-    return _show(refresh.daily_market_run(responses, warehouse, **_scope(options)))
+    return _show(refresh.daily_market_run(responses, warehouse, options.run_at, **_scope(options)))
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _show(refresh.refresh_market(warehouse, options.landing, options.archive, options.now, **_scope(options)))
 
 
-def _scope(options: argparse.Namespace) -> dict[str, bool]:
-    return {"full_refresh": options.full_refresh, "check_history": not options.check_changed_only}
+def _scope(options: argparse.Namespace) -> dict[str, object]:
+    return {
+        "full_refresh": options.full_refresh,
+        "check_history": not options.check_changed_only,
+        "store_failures": options.store_failures,
+        "warn_after": options.warn_after,
+        "error_after": options.error_after,
+    }
 
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -68,18 +73,21 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> int:
         log.info("%d date(s) written, %d row(s) set aside", len(dates), quarantine.read().count())
     with refresh.step("marts"):
         publish_marts(warehouse)
-    return _show(run_standing_checks(warehouse))
+    with refresh.step("checks"):
+        return _show(update_standing_checks(warehouse))
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    _attach(warehouse)
-    if not options.config:
-        return _show(run_standing_checks(warehouse))
-    checks = [Check(**entry) for entry in json.loads(options.config.read_text(encoding="utf-8"))]
-    tables = {name: warehouse.scan_layer(*name.split(".")) for check in checks for name in check.tables}
-    audit_table = partial(warehouse.table, "audit")
-    failures_to = audit_table if options.store_failures else None
-    return _show(audit(tables, checks, audit_table("custom_check_results"), failures_to))
+    with refresh.step("checks"):
+        _attach(warehouse)
+        if not options.config:
+            return _show(run_standing_checks(warehouse, store_failures=options.store_failures))
+        checks = checks_from_json(options.config.read_text(encoding="utf-8"))
+        # A table that doesn't exist is a fault of the checks that name it, and stops no other.
+        named = {name: warehouse.table(*name.split(".")) for check in checks for name in check.tables}
+        tables = {name: table.read() for name, table in named.items() if table.is_registered()}
+        failures_to = warehouse.failures if options.store_failures else None
+        return _show(audit(tables, checks, warehouse.table("audit", "custom_check_results"), failures_to))
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -98,12 +106,21 @@ def _attach(warehouse: Warehouse) -> None:
 def _show(report: DataFrame) -> int:
     outcomes = report.orderBy("table_name", "check_name").collect()
     for outcome in outcomes:
-        print(f"{outcome.status:<5} {outcome.failures!s:>12}  {outcome.check_name}")
-    return CHECKS_FAILED if any(outcome.status == "error" for outcome in outcomes) else OK
+        print(f"{outcome.status:<5} {outcome.failures!s:>12}  {outcome.check_name}  {outcome.cause or ''}".rstrip())
+    statuses = {outcome.status for outcome in outcomes}
+    return STEP_FAILED if FAULT in statuses else CHECKS_FAILED if "error" in statuses else OK
+
+
+def _time(text: str) -> datetime:
+    return as_datetime(datetime.fromisoformat(text))
 
 
 def _moment(text: str) -> refresh.Now:
-    return refresh.newest_load if text == "newest-load" else as_datetime(datetime.fromisoformat(text))
+    return refresh.newest_load if text == "newest-load" else _time(text)
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -119,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--connections", type=int, default=4, help="how many requests may be open at once")
     run.add_argument("--retry-seconds", type=float, default=300, help="the wait before failed pages are asked again")
     run.add_argument("--allow-missing-pages", action="store_true", help="go on if some pages never succeed")
+    run.add_argument("--run-at", type=_time, help="the scheduled ISO time, so that a retry loads no page twice")
     run.set_defaults(command=_run)
 
     landed = commands.add_parser("refresh", help="run the daily job on a folder of JSON-lines files")
@@ -128,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     landed.set_defaults(command=_refresh)
     for command in (run, landed):
         command.add_argument("--full-refresh", action="store_true", help="rebuild everything from all raw rows")
-        command.add_argument("--check-changed-only", action="store_true", help="check only the dates that are written")
+        command.add_argument("--check-changed-only", action="store_true", help="report only on the dates written")
+        command.add_argument("--warn-after", type=_hours, default=WARN_AFTER, help="hours since a load that warn")
+        command.add_argument("--error-after", type=_hours, default=ERROR_AFTER, help="hours since a load that stop")
 
     backfill = commands.add_parser("backfill", help="upsert archived payloads into staging, however old")
     backfill.add_argument("archives", help="Parquet data with ingestion_timestamp and raw_payload")
@@ -136,8 +156,9 @@ def _parser() -> argparse.ArgumentParser:
 
     check = commands.add_parser("check", help="run the standing checks, or those in a JSON file")
     check.add_argument("config", nargs="?", type=Path, help="a list of checks on tables named layer.table")
-    check.add_argument("--store-failures", action="store_true", help="keep the failing rows of a file's checks")
     check.set_defaults(command=_check)
+    for command in (run, landed, check):
+        command.add_argument("--store-failures", action="store_true", help="keep each check's failing rows")
 
     sql = commands.add_parser("sql", help="query the warehouse")
     sql.add_argument("query")

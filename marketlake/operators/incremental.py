@@ -49,6 +49,7 @@ def upsert(
     unique_key: str | Sequence[str],
     full_refresh: bool = False,
     prefer: Columns | None = None,
+    skip_unchanged: bool = False,
 ) -> set[Partition]:
     """Replace the stored rows that share a key with an update, add the rest, and return the partitions written.
 
@@ -57,6 +58,8 @@ def upsert(
     a key, the first in that order stays, which makes the order of arrival irrelevant.
     Updates take the table's columns and types; only ``full_refresh``, which discards all stored
     rows, can change those. If ``updates`` can't be computed, nothing changes.
+    ``skip_unchanged`` first drops the updates that equal their stored rows, so that a partition
+    with no others isn't written at all.
     """
     key = as_list(unique_key)
     target.create(updates.schema)
@@ -77,6 +80,9 @@ def upsert(
         return target.partitions()
 
     try:
+        if skip_unchanged and not full_refresh:
+            arrived = entry.store(updates)
+            updates = join_null_safe(arrived, target.read(target.partitions_of(arrived)), arrived.columns, "left_anti")
         updates.write.parquet(f"{entry.path}/{INCOMING}")
         incoming = target.spark.read.schema(updates.schema).parquet(f"{entry.path}/{INCOMING}")
         touched = target.partitions_of(incoming)

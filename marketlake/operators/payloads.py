@@ -12,7 +12,6 @@ from pyspark.sql.types import VariantType
 from marketlake.functions.arguments import once
 from marketlake.functions.json_values import has_key, object_fields
 from marketlake.functions.names import named, quote_name, quote_text
-from marketlake.session import spread
 
 PAYLOAD = "raw_payload"
 BAD_KEYS = "bad_keys"
@@ -77,8 +76,7 @@ def flatten_payload(
     text = F.col("_payload")
     texts = F.when(F.col("_typed").isNull(), object_fields(text, dict.fromkeys(types, "string")))
     rows = (
-        spread(df)
-        .withColumn("_payload", payload_text(df, payload))
+        df.withColumn("_payload", payload_text(df, payload))
         .withColumn("_typed", once(object_fields(text, types)))
         .withColumn("_texts", once(texts))
     )

@@ -18,7 +18,7 @@ from marketlake.functions.arithmetic import percent_of
 from marketlake.operators.aggregates import join_group_total
 from marketlake.operators.columns import filter_not_null
 from marketlake.operators.ranking import rank_both_ways, rank_both_ways_sql
-from marketlake.session import run_concurrently, small_table
+from marketlake.session import run_concurrently, small_table, unique_name
 
 CHANGE = "price_change_pct_24h"
 IDENTITY_COLUMNS = ["report_date", "coin_id", "symbol", "coin_name"]
@@ -55,7 +55,7 @@ MOVER_COLUMNS = [
     "rank_by_gain",
     "rank_by_loss",
 ]
-BUILT_FROM_SCHEMA = "ingestion_date string, fingerprint bigint"
+BUILT_FROM_SCHEMA = "ingestion_date string, fingerprint bigint, build string"
 
 
 def daily_market_summary(staging: DataFrame) -> DataFrame:
@@ -112,9 +112,9 @@ def publish_marts(warehouse: Warehouse, rebuild: bool = False) -> set[Partition]
     only dates whose files have changed since are built again, whichever job changed them. So a
     daily run costs one day however long the history is. ``rebuild`` writes every date anyway.
     """
-    built_from = warehouse.table("audit", "marts_built_from")
-    built_from.create(BUILT_FROM_SCHEMA)
-    before = {(day,): fingerprint for day, fingerprint in built_from.read().collect()}
+    built_from = _built_from(warehouse)
+    earlier = built_from.read().collect()
+    before = {(row.ingestion_date,): row.fingerprint for row in earlier}
     current = warehouse.staging.fingerprints()
     whole = rebuild or not before or not before.keys() <= current.keys()
     dates = {day for day, fingerprint in current.items() if whole or before.get(day) != fingerprint}
@@ -126,11 +126,23 @@ def publish_marts(warehouse: Warehouse, rebuild: bool = False) -> set[Partition]
     jobs = [partial(publish, warehouse, None if whole else dates) for publish in tables]
     run_concurrently(warehouse.spark, [*jobs, partial(publish_movers, warehouse)])
     if tables:
-        built = [(*day, fingerprint) for day, fingerprint in current.items()]
+        builds = {(row.ingestion_date,): row.build for row in earlier} | dict.fromkeys(dates, unique_name("build"))
+        built = [(*day, fingerprint, builds[day]) for day, fingerprint in current.items()]
         built_from.replace(small_table(warehouse.spark, built, BUILT_FROM_SCHEMA))
     return dates
 
 
+def mart_builds(warehouse: Warehouse) -> dict[Partition, str]:
+    """For each date in the marts, a name for the run of :func:`publish_marts` that last wrote it."""
+    return {(row.ingestion_date,): row.build for row in _built_from(warehouse).read().collect()}
+
+
+def _built_from(warehouse: Warehouse) -> Table:
+    table = warehouse.table("audit", "marts_built_from")
+    table.create(BUILT_FROM_SCHEMA)
+    return table
+
+
 def _by_report_date(staging: DataFrame) -> DataFrame:
     return staging.withColumnRenamed("ingestion_date", "report_date")
 

@@ -11,22 +11,20 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
-from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.catalog.files import WorkFolder
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.times import utc_now
 from marketlake.plans.marts import publish_marts
 from marketlake.plans.staging import update_staging
-from marketlake.plans.standing_checks import run_standing_checks
-from marketlake.quality.freshness import ERROR_AFTER, StaleDataError, source_freshness, verify_ingestion
-from marketlake.session import run_concurrently
-from marketlake.sources.api import HTTP_OK, failed_responses
-from marketlake.sources.raw import DEFAULT_SOURCE, create_raw_table, loads_from
-from marketlake.sources.stage import load_stage, stage_ndjson
+from marketlake.plans.standing_checks import run_standing_checks, update_standing_checks
+from marketlake.quality.freshness import ERROR_AFTER, WARN_AFTER, StaleDataError, source_freshness, verify_ingestion
+from marketlake.sources.raw import DEFAULT_SOURCE, loads_from
+from marketlake.sources.responses import load_responses
+from marketlake.sources.stage import load_stage
 
 log = logging.getLogger(__name__)
 
@@ -47,37 +45,33 @@ class StepFailed(RuntimeError):
 
 def newest_load(warehouse: Warehouse) -> datetime:
     """The ``now`` for replaying old data: the time of the raw table's newest load, if it has one."""
-    (newest,) = warehouse.raw.read().agg(F.max(LOAD_TIME)).first()
+    (newest,) = warehouse.raw.read_latest().agg(F.max(LOAD_TIME)).first()
     return newest or utc_now()
 
 
-def daily_market_run(
-    responses: DataFrame, warehouse: Warehouse, now: Now = None, full_refresh: bool = False, check_history: bool = True
-) -> DataFrame:
-    """Run the whole job on API responses, and return the report of the standing checks."""
-    _load_responses(responses, warehouse, DEFAULT_SOURCE)
-    return transform_and_test(warehouse, _verify(warehouse, now), full_refresh, check_history)
+def daily_market_run(responses: DataFrame, warehouse: Warehouse, now: Now = None, **options: Any) -> DataFrame:
+    """Run the whole job on API responses, and return the report of the standing checks.
+
+    Responses that an earlier run loaded aren't loaded again. ``options`` go to :func:`transform_and_test`.
+    """
+    with step("load"):
+        load_responses(responses, warehouse)
+    return transform_and_test(warehouse, _verify(warehouse, now), **options)
 
 
 def refresh_market(
-    warehouse: Warehouse,
-    landing: str | None = None,
-    archive: str | None = None,
-    now: Now = None,
-    full_refresh: bool = False,
-    check_history: bool = True,
+    warehouse: Warehouse, landing: str | None = None, archive: str | None = None, now: Now = None, **options: Any
 ) -> DataFrame:
     """Run the whole job on the files in ``landing``, and return the report of the standing checks.
 
     Loaded files move to ``archive``, by default a folder of the warehouse. Without ``landing``,
-    something else is expected to have filled the raw table.
+    something else is expected to have filled the raw table. ``options`` go to :func:`transform_and_test`.
     """
-    with step("load"):
-        create_raw_table(warehouse.raw)
-        if landing:
+    if landing:
+        with step("load"):
             stamp = now if isinstance(now, datetime) else None
             load_stage(landing, warehouse, now=stamp, archive=archive or warehouse.folder("archive"))
-    return transform_and_test(warehouse, _verify(warehouse, now), full_refresh, check_history)
+    return transform_and_test(warehouse, _verify(warehouse, now), **options)
 
 
 def ingest_responses(
@@ -87,34 +81,45 @@ def ingest_responses(
 
     The failed responses are kept as ``audit.failed_responses`` and returned.
     """
-    failures = _load_responses(responses, warehouse, source_api)
+    with step("load"):
+        failures = load_responses(responses, warehouse, source_api)
     _verify(warehouse, now)
     return failures
 
 
 def transform_and_test(
-    warehouse: Warehouse, now: Now = None, full_refresh: bool = False, check_history: bool = True
+    warehouse: Warehouse,
+    now: Now = None,
+    full_refresh: bool = False,
+    check_history: bool = True,
+    store_failures: bool = False,
+    warn_after: timedelta = WARN_AFTER,
+    error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
     """Bring staging and the marts up to date with a fresh raw table, and return the report of the standing checks.
 
-    ``full_refresh`` rebuilds everything from all raw rows. With ``check_history=False`` the
-    checks cover only the dates that this run wrote, so their cost doesn't grow with the history.
+    A newest load older than ``warn_after`` is logged, and one older than ``error_after`` stops the run.
+    ``full_refresh`` rebuilds everything from all raw rows. The report covers the whole history, or with
+    ``check_history=False`` the dates that this run wrote; either way only changed dates are read.
+    ``store_failures`` keeps the failing rows too, and reads all that the report covers.
     """
     with step("freshness"):
-        create_raw_table(warehouse.raw)
         present = _present(warehouse, now)
-        recent = loads_from(warehouse.raw.read(), present - ERROR_AFTER)
-        grade = source_freshness(recent, LOAD_TIME, now=present).first()
+        recent = loads_from(warehouse.raw, present - error_after)
+        grade = source_freshness(recent, LOAD_TIME, warn_after, error_after, present).first()
         if grade.status == "error":
-            raise StaleDataError(f"nothing was loaded since {present - ERROR_AFTER}")
+            raise StaleDataError(f"nothing was loaded since {present - error_after}")
         level = logging.WARNING if grade.status == "warn" else logging.INFO
         log.log(level, "the newest load is from %s, and it is %s", grade.max_loaded_at, present)
     with step("staging"):
-        update_staging(warehouse.raw.read(), warehouse.staging, full_refresh)
+        update_staging(warehouse.raw, warehouse.staging, full_refresh)
     with step("marts"):
         written = publish_marts(warehouse, rebuild=full_refresh)
     with step("checks"):
-        return run_standing_checks(warehouse, None if check_history else written)
+        dates = None if check_history else written
+        if store_failures:
+            return run_standing_checks(warehouse, dates, store_failures=True)
+        return update_standing_checks(warehouse, dates)
 
 
 @contextmanager
@@ -131,25 +136,11 @@ def _present(warehouse: Warehouse, now: Now) -> datetime:
     return now(warehouse) if callable(now) else now or utc_now()
 
 
-def _load_responses(responses: DataFrame, warehouse: Warehouse, source_api: str) -> DataFrame:
-    """Load through a stage of this run's own, which is removed afterwards."""
-    failures = warehouse.table("audit", "failed_responses")
-    with step("load"):
-        stage = WorkFolder(warehouse.spark, warehouse.folder("stage"), "responses")
-        try:
-            stage_records = partial(stage_ndjson, responses.where(F.col("http_status") == HTTP_OK), stage.path)
-            run_concurrently(warehouse.spark, [stage_records, partial(failures.replace, failed_responses(responses))])
-            load_stage(stage.path, warehouse, source_api)
-        finally:
-            stage.remove()
-    return failures.read()
-
-
 def _verify(warehouse: Warehouse, now: Now) -> datetime:
     """Pass the load gate, and return the time at which it was passed."""
     with step("verify"):
         present = _present(warehouse, now)
-        last_hour = loads_from(warehouse.raw.read(), present - timedelta(hours=1))
+        last_hour = loads_from(warehouse.raw, present - timedelta(hours=1))
         _, recent = verify_ingestion(last_hour, LOAD_TIME, now=present)
         log.info("%d rows were loaded in the last hour", recent)
         return present

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.catalog.raw_table import RawTable
 from marketlake.catalog.tables import Partition, Table
 from marketlake.functions.keys import generate_surrogate_key
 from marketlake.operators.incremental import incremental_filter, recover, upsert
@@ -73,7 +76,7 @@ def create_staging_table(staging: Table) -> None:
     staging.create(f"{SURROGATE_KEY} string, {typed}, ingestion_timestamp timestamp_ntz, ingestion_date date")
 
 
-def update_staging(raw: DataFrame, staging: Table, full_refresh: bool = False) -> set[Partition]:
+def update_staging(raw: RawTable | DataFrame, staging: Table, full_refresh: bool = False) -> set[Partition]:
     """Merge the raw rows loaded after staging's newest load, and return the dates written.
 
     Late rows, loaded at or before that mark, only get in with ``full_refresh``, which rebuilds
@@ -81,9 +84,10 @@ def update_staging(raw: DataFrame, staging: Table, full_refresh: bool = False) -
     """
     create_staging_table(staging)
     recover(staging)
-    if not full_refresh:
-        load_date = "load_date" if "load_date" in raw.columns else None
-        raw = incremental_filter(raw, staging.read(), "ingestion_timestamp", load_date)
+    if full_refresh:
+        raw = raw.read() if isinstance(raw, RawTable) else raw
+    else:
+        raw = _past_the_mark(raw, staging)
     return upsert(stg_crypto_market(raw), staging, SURROGATE_KEY, full_refresh)
 
 
@@ -95,10 +99,20 @@ def adopt_history(history: DataFrame, staging: Table) -> set[Partition]:
 def backfill_staging(raw: DataFrame, staging: Table, quarantine: Table) -> set[Partition]:
     """Upsert archived payloads however old they are, and return the dates written.
 
-    Archives hold values that don't convert. Those rows go to ``quarantine`` with their payloads
-    and ``bad_keys``, in place of the last backfill's, and take no further part.
+    A date whose rows all stay as they are isn't written. Archives hold values that don't convert. Those
+    rows go to ``quarantine`` with their payloads and ``bad_keys``, in place of the last backfill's,
+    and take no further part.
     """
     quotes = typed_quotes(raw, strict=False)
     convertible = F.col(BAD_KEYS) == ""
     quarantine.replace(quotes.where(~convertible).select(*raw.columns, BAD_KEYS))
-    return upsert(latest_quotes(quotes.where(convertible)), staging, SURROGATE_KEY)
+    return upsert(latest_quotes(quotes.where(convertible)), staging, SURROGATE_KEY, skip_unchanged=True)
+
+
+def _past_the_mark(raw: RawTable | DataFrame, staging: Table) -> DataFrame:
+    """The newest load lies in staging's latest date, so neither table's earlier dates are read."""
+    latest = staging.read_latest("ingestion_date")
+    if isinstance(raw, RawTable):
+        (day,) = latest.select("ingestion_date").first() or [None]
+        raw = raw.read_since(day or date.min)
+    return incremental_filter(raw, latest, "ingestion_timestamp", "load_date" if "load_date" in raw.columns else None)

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Collection
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from marketlake.catalog.tables import Partition, partition_filter
 from marketlake.catalog.warehouse import Warehouse
-from marketlake.quality.suite import Check, audit
+from marketlake.plans.marts import mart_builds
+from marketlake.quality.suite import Check, audit, report_of_counts, require_no_faults, row_check_counts
+from marketlake.session import run_concurrently, small_table
 
 STAGING = "stg_crypto_market"
 SUMMARY = "daily_market_summary"
 DOMINANCE = "market_dominance"
 MOVERS = "top_movers_daily"
+MODELS = (STAGING, SUMMARY, DOMINANCE, MOVERS)
+COUNTS_SCHEMA = "day string, version string, check_name string, failures bigint"
 
 
 def _filled(table: str, *columns: str) -> list[Check]:
@@ -41,16 +49,55 @@ MART_CHECKS = [
 STANDING_CHECKS = [*STAGING_CHECKS, *MART_CHECKS]
 
 
-def run_standing_checks(warehouse: Warehouse, dates: Collection[Partition] | None = None) -> DataFrame:
-    """Check the four stored models, with one aggregate each, and keep the report as ``audit.check_results``.
+def run_standing_checks(
+    warehouse: Warehouse, dates: Collection[Partition] | None = None, store_failures: bool = False
+) -> DataFrame:
+    """Check the four stored models afresh, with one aggregate each, and keep the report as ``audit.check_results``.
 
-    With ``dates``, only those partitions are read and reported on.
+    With ``dates``, only those partitions are read and reported on. ``store_failures`` also keeps each
+    check's failing rows, in ``warehouse.failures(check_name)``. If a check can't run, the others
+    still do, and then this raises.
     """
+    models = {model: _rows_of(warehouse, model, dates) for model in MODELS}
+    failures_to = warehouse.failures if store_failures else None
+    return require_no_faults(audit(models, STANDING_CHECKS, warehouse.table("audit", "check_results"), failures_to))
 
-    def rows_of(model: str) -> DataFrame:
-        layer, date_column = ("staging", "ingestion_date") if model == STAGING else ("marts", "report_date")
-        rows = warehouse.scan_layer(layer, model)
-        return rows if dates is None else rows.where(partition_filter(rows, [date_column], dates))
 
-    models = {model: rows_of(model) for model in (STAGING, SUMMARY, DOMINANCE, MOVERS)}
-    return audit(models, STANDING_CHECKS, warehouse.table("audit", "check_results"))
+def update_standing_checks(warehouse: Warehouse, dates: Collection[Partition] | None = None) -> DataFrame:
+    """The report of :func:`run_standing_checks` for freshly published marts, at the cost of the changed dates.
+
+    ``audit.check_counts`` keeps each check's failures per date. Only dates that were built anew since they were
+    counted are read again, or all if the checks themselves have changed. The report adds up ``dates``, or all.
+    """
+    stored = warehouse.table("audit", "check_counts")
+    stored.create(COUNTS_SCHEMA)
+    definitions = zlib.crc32(repr(STANDING_CHECKS).encode())
+    versions = {day: f"{build}/{definitions}" for day, build in mart_builds(warehouse).items()}
+    counts = [row for row in stored.read().collect() if versions.get((row.day,)) == row.version]
+    stale = versions.keys() - {(row.day,) for row in counts}
+    if stale:
+        scope = None if stale == versions.keys() else stale
+        per_model = run_concurrently(warehouse.spark, [partial(_count, warehouse, model, scope) for model in MODELS])
+        counts += [(day, versions[day,], name, failures) for rows in per_model for day, name, failures in rows]
+        stored.replace(small_table(warehouse.spark, counts, COUNTS_SCHEMA))
+
+    totals: Counter[str] = Counter()
+    for day, _, name, failures in counts:
+        totals[name] += failures if dates is None or (day,) in dates else 0
+    return report_of_counts(warehouse.table("audit", "check_results"), STANDING_CHECKS, totals)
+
+
+def date_column(model: str) -> str:
+    """The column with the date of a model's rows."""
+    return "ingestion_date" if model == STAGING else "report_date"
+
+
+def _rows_of(warehouse: Warehouse, model: str, dates: Collection[Partition] | None) -> DataFrame:
+    rows = warehouse.scan_layer("staging" if model == STAGING else "marts", model)
+    return rows if dates is None else rows.where(partition_filter(rows, [date_column(model)], dates))
+
+
+def _count(warehouse: Warehouse, model: str, dates: Collection[Partition] | None) -> list[Row]:
+    checks = [check for check in STANDING_CHECKS if check.table == model]
+    counts = row_check_counts(_rows_of(warehouse, model, dates), checks, date_column(model))
+    return counts.select(F.col(date_column(model)).cast("string"), "check_name", "failures").collect()

@@ -24,16 +24,18 @@ from marketlake.quality.groups import (
 )
 from marketlake.quality.rows import accepted_range, expression_is_true, not_empty_string, not_null
 from marketlake.quality.sequences import mutually_exclusive_ranges, sequential_values
-from marketlake.quality.suite import Check, audit, check_report
+from marketlake.quality.suite import Check, CheckFault, audit, check_report, checks_from_json, require_no_faults
 
 __all__ = [
     "Check",
+    "CheckFault",
     "accepted_range",
     "accepted_values",
     "at_least_one",
     "audit",
     "cardinality_equality",
     "check_report",
+    "checks_from_json",
     "equal_rowcount",
     "equality",
     "expression_is_true",
@@ -46,6 +48,7 @@ __all__ = [
     "not_null_proportion",
     "recency",
     "relationships_where",
+    "require_no_faults",
     "sequential_values",
     "source_freshness",
     "unique",

@@ -78,6 +78,17 @@ def source_freshness(
     )
 
 
+def stale_source(
+    df: DataFrame,
+    loaded_at_field: ColumnLike,
+    warn_after: timedelta = WARN_AFTER,
+    error_after: timedelta = ERROR_AFTER,
+    now: datetime | None = None,
+) -> DataFrame:
+    """:func:`source_freshness` as a check: its row is a violation unless it passes."""
+    return source_freshness(df, loaded_at_field, warn_after, error_after, now).where("status <> 'pass'")
+
+
 def freshness_history(
     df: DataFrame,
     loaded_at_field: ColumnLike,

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from functools import partial
 from typing import Any
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from marketlake.catalog.tables import Table, materialize_table
 from marketlake.functions.arguments import Columns, as_columns
 from marketlake.functions.names import named, quote_text, slugify
+from marketlake.functions.times import as_datetime
 from marketlake.operators.unions import stack
 from marketlake.quality import comparisons, freshness, groups, rows, sequences
 from marketlake.session import run_concurrently, small_table
@@ -36,6 +39,7 @@ TABLE_TESTS: dict[str, Callable[..., DataFrame]] = {
     "not_constant": groups.not_constant,
     "not_null_proportion": groups.not_null_proportion,
     "recency": freshness.recency,
+    "source_freshness": freshness.stale_source,
     "sequential_values": sequences.sequential_values,
     "mutually_exclusive_ranges": sequences.mutually_exclusive_ranges,
     "relationships_where": comparisons.relationships_where,
@@ -51,8 +55,22 @@ FAILURE_COUNTS = {
 }
 # Arguments that name a second table.
 TABLE_ARGUMENTS = ("to", "other")
+# Arguments that JSON has no type for: a time is ISO text, and a duration is an object such as {"hours": 24}.
+FROM_JSON: dict[str, Callable[[Any], Any]] = {
+    "now": lambda text: as_datetime(datetime.fromisoformat(text)),
+    "warn_after": lambda parts: timedelta(**parts),
+    "error_after": lambda parts: timedelta(**parts),
+}
+
+FAULT = "fault"
+REPORT_SCHEMA = (
+    "check_name string, table_name string, column_name string, test string, "
+    "failures bigint, status string, cause string"
+)
+
 
-REPORT_SCHEMA = "check_name string, table_name string, column_name string, test string, failures bigint, status string"
+class CheckFault(RuntimeError):
+    """Some checks could not be evaluated, so nothing is known about what they test."""
 
 
 @dataclass(frozen=True)
@@ -63,7 +81,7 @@ class Check:
     violations; either gets ``arguments``. ``where`` narrows the table first. ``failure_count``
     is an SQL aggregate over the violations, by default the test's own or ``count(*)``.
     ``error_if`` and ``warn_if`` are comparisons that follow that number. With severity ``warn``
-    a check never gives an error.
+    a check never gives an error. ``source_freshness`` takes its status from its own limits instead.
     """
 
     table: str
@@ -125,6 +143,15 @@ class Check:
         return test(table.where(self.where) if self.where else table, **arguments)
 
 
+def checks_from_json(text: str) -> list[Check]:
+    """The checks in a JSON list of objects with the fields of :class:`Check`."""
+
+    def typed(arguments: Mapping[str, Any]) -> dict[str, Any]:
+        return {name: FROM_JSON[name](value) if name in FROM_JSON else value for name, value in arguments.items()}
+
+    return [Check(**{**entry, "arguments": typed(entry.get("arguments", {}))}) for entry in json.loads(text)]
+
+
 def check_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check: what it tested, its ``failures``, and ``status`` as pass, warn or error.
 
@@ -137,8 +164,14 @@ def row_check_counts(df: DataFrame, checks: Sequence[Check], by: Columns = ()) -
     """The report of row checks per group, with ``rows_checked``. It is one aggregate, so ``df`` may be a stream."""
     counts = [F.count_if(check.condition()).alias(f"_failures_{place}") for place, check in enumerate(checks)]
     totals = df.groupBy(*as_columns(by)).agg(F.count("*").alias("rows_checked"), *counts)
-    outcomes = ", ".join(_outcome(check, f"_failures_{place}") for place, check in enumerate(checks))
-    return totals.select(*map(named, totals.columns[: -len(checks)]), F.expr(f"inline(array({outcomes}))"))
+    return _outcomes(totals, checks)
+
+
+def report_of_counts(results: Table, checks: Sequence[Check], failures: Mapping[str, int]) -> DataFrame:
+    """Store and return the report of row checks whose ``failures`` were counted elsewhere, by check name."""
+    counts = [F.lit(failures.get(check.name, 0)).cast("long").alias(f"_failures_{n}") for n, check in enumerate(checks)]
+    report = _outcomes(results.spark.range(1, numPartitions=1).select(*counts), checks)
+    return materialize_table(report.withColumn("cause", F.lit(None).cast("string")), results)
 
 
 def audit(
@@ -149,22 +182,26 @@ def audit(
 ) -> DataFrame:
     """Run the checks now, store their report in ``results`` and return it.
 
-    ``failures_to`` gives the table for a check's name in which its violations are kept. A check
-    that can't be evaluated stops no other: it is logged, and reported as an error with null failures.
+    ``failures_to`` gives the table for a check's name in which its violations are kept, in place of
+    its earlier ones. A check that can't be evaluated stops no other. That is no finding about the data:
+    it gets the status ``fault``, null failures and a ``cause``, and :func:`require_no_faults` raises on it.
     """
 
     def evaluate(batch: Sequence[Check]) -> list[tuple]:
         try:
             if failures_to is None:
-                return _report(tables, batch).collect()
-            (check,) = batch
-            return _count(materialize_table(check.violations(tables), failures_to(check.name)), check).collect()
-        except Exception:
+                report = _report(tables, batch)
+            else:
+                (check,) = batch
+                report = _count(materialize_table(check.violations(tables), failures_to(check.name)), check)
+            return [(*outcome, None) for outcome in report.collect()]
+        except Exception as cause:
             if len(batch) > 1:
                 return [outcome for check in batch for outcome in evaluate([check])]
             (check,) = batch
             log.exception("check %s could not be evaluated", check.name)
-            return [(check.name, check.table, check.column, check.test_name, None, "error")]
+            reason = f"{type(cause).__name__}: {cause}".splitlines()[0]
+            return [(check.name, check.table, check.column, check.test_name, None, FAULT, reason)]
 
     batches = _batches(checks, share_scans=failures_to is None)
     outcomes = run_concurrently(results.spark, [partial(evaluate, batch) for batch in batches])
@@ -172,6 +209,14 @@ def audit(
     return materialize_table(report, results)
 
 
+def require_no_faults(report: DataFrame) -> DataFrame:
+    """Return the report of an :func:`audit`, or raise :class:`CheckFault` if any of its checks could not run."""
+    faults = report.where(F.col("status") == FAULT).select("check_name", "cause").collect()
+    if faults:
+        raise CheckFault("; ".join(f"check {name} could not run: {cause}" for name, cause in faults))
+    return report
+
+
 def _batches(checks: Sequence[Check], share_scans: bool = True) -> list[list[Check]]:
     """The checks in groups that one query answers."""
     if not checks:
@@ -195,14 +240,22 @@ def _report(tables: Mapping[str, DataFrame], batch: Sequence[Check]) -> DataFram
 
 def _count(violations: DataFrame, check: Check) -> DataFrame:
     aggregate = check.failure_count or FAILURE_COUNTS.get(check.test, "count(*)")
-    total = violations.selectExpr(f"CAST(coalesce({aggregate}, 0) AS bigint) AS _failures")
-    return total.selectExpr(f"inline(array({_outcome(check, '_failures')}))")
+    grade = ["min(status) AS _grade"] if check.test == "source_freshness" else []
+    total = violations.selectExpr(*grade, f"CAST(coalesce({aggregate}, 0) AS bigint) AS _failures_0")
+    return _outcomes(total, [check]).drop("_grade")
+
+
+def _outcomes(totals: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """A line of the report for each check, from a row whose last columns are their numbered failures."""
+    outcomes = ", ".join(_outcome(check, f"_failures_{place}") for place, check in enumerate(checks))
+    return totals.select(*map(named, totals.columns[: -len(checks)]), F.expr(f"inline(array({outcomes}))"))
 
 
 def _outcome(check: Check, failures: str) -> str:
     """A check's line of the report as an SQL struct, given the column with its failures."""
     column = quote_text(check.column) if check.column else "CAST(NULL AS string)"
-    error = f"WHEN {failures} {check.error_if} THEN 'error'" if check.severity == "error" else ""
+    is_error = "_grade = 'error'" if check.test == "source_freshness" else f"{failures} {check.error_if}"
+    error = f"WHEN {is_error} THEN 'error'" if check.severity == "error" else ""
     return f"""struct(
         {quote_text(check.name)} AS check_name, {quote_text(check.table)} AS table_name, {column} AS column_name,
         {quote_text(check.test_name)} AS test, {failures} AS failures,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -250,9 +248,9 @@ HISTORY_CHECKS = [
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the history and its replica with ``HISTORY_CHECKS``, keeping each check's failing rows."""
     tables = {name: read_table(spark, data_dir, name) for name in ("market_snapshots", "snapshot_replica", "assets")}
-    audit_table = partial(Warehouse.scratch(spark).table, "audit")
-    report = quality.audit(tables, HISTORY_CHECKS, audit_table("check_results"), failures_to=audit_table)
-    return report.select("check_name", "failures", "status")
+    warehouse = Warehouse.scratch(spark)
+    report = quality.audit(tables, HISTORY_CHECKS, warehouse.table("audit", "check_results"), warehouse.failures)
+    return quality.require_no_faults(report).select("check_name", "failures", "status")
 
 
 HISTORY_AUDIT_SQL = f"""

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.catalog import files
 from marketlake.catalog.warehouse import Warehouse, link
+from marketlake.session import SMALLEST_SPLIT_BYTES
+
+# Parsing is worth a task of its own from this many compressed bytes on.
+BYTES_PER_PARSING_TASK = 192 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of JSON text. One that Spark would give to a few tasks is dealt out evenly over the cores."""
+    size, cores = files.total_size(spark, table_path(data_dir, name)), spark.sparkContext.defaultParallelism
+    tasks, rows = min(cores, size // BYTES_PER_PARSING_TASK), read_table(spark, data_dir, name)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
+
+
 def warehouse_on_raw(spark: SparkSession, data_dir: str, name: str = "raw_market") -> Warehouse:
     """A scratch warehouse whose raw table is an input table."""
     warehouse = Warehouse.scratch(spark)

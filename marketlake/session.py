@@ -12,7 +12,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,9 +20,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 4
-# Spark cuts files into splits of at least the first size; parsing is worth a task from the second.
+# Spark cuts files into splits of at least this size.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-SPREAD_BYTES_PER_TASK = 192 * 1024
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -85,20 +84,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame, *by: Column) -> DataFrame:
-    """Deal a small input out over the cores, ahead of costly work per row such as parsing.
-
-    Spark gives a few megabytes of compressed text to a single task. An input that is large
-    enough to keep all cores busy, or is a stream, is returned as it is and never shuffled.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
-    return df.repartition(tasks, *by) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else df
-
-
 def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str | StructType) -> DataFrame:
     """A few rows of metadata as a DataFrame. Going through Arrow spares every use a Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

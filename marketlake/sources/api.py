@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.arguments import literal, once
-from marketlake.functions.json_values import is_json_array, parse_document
+from marketlake.functions.json_values import array_elements, is_json_array, text_under
 from marketlake.operators.series import generate_series
 from marketlake.operators.unions import stack
 from marketlake.session import freeze
@@ -75,7 +75,8 @@ def http_transport(
         responses = requests.mapInArrow(
             answer, "run_at timestamp_ntz, page_no bigint, http_status int, response_body string"
         )
-        return responses.withColumn("response_id", F.xxhash64(*PAGE_KEY, F.lit(attempt_no)))
+        # A page's good answer has the same id at whichever attempt it comes, so a repeated run doesn't load it again.
+        return responses.withColumn("response_id", F.xxhash64(*PAGE_KEY, F.when(~succeeded(), attempt_no)))
 
     return attempt
 
@@ -95,6 +96,12 @@ def succeeded() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK) & is_json_array("response_body")
 
 
+def with_records(responses: DataFrame) -> DataFrame:
+    """The responses with ``records``, lines of JSON, in place of their bodies. That is null unless they succeeded."""
+    records = F.when(F.col("http_status") == HTTP_OK, array_elements("response_body"))
+    return responses.withColumn("records", once(records)).drop("response_body")
+
+
 def read_paged_json(
     pages: DataFrame, transport: Transport, max_attempts: int = MAX_ATTEMPTS, retry_delay: timedelta = timedelta(0)
 ) -> DataFrame:
@@ -121,17 +128,15 @@ def page_outcomes(attempts: DataFrame) -> DataFrame:
 
     The last three columns are null for a failed page, so that it never passes for an empty one.
     """
-    listing = once(F.when(F.col("succeeded"), parse_document("response_body")))
-    records = F.try_variant_get("listing", "$", "array<variant>")
     return (
-        attempts.withColumn("listing", listing)
+        with_records(attempts)
         .groupBy(*PAGE_KEY)
         .agg(
             F.count("*").alias("attempts"),
             F.bool_or("succeeded").alias("fetched"),
             F.max(F.when(F.col("succeeded"), F.col("response_id"))).alias("response_id"),
-            F.max(F.array_size(records)).cast("long").alias("n_records"),
-            F.max(F.try_variant_get("listing", "$[0].id", "string")).alias("first_coin_id"),
+            F.max(F.array_size("records")).cast("long").alias("n_records"),
+            F.max(text_under(F.get("records", 0), "id")).alias("first_coin_id"),
         )
     )
 
@@ -144,11 +149,12 @@ def require_all_pages(attempts: DataFrame) -> None:
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
-    """The responses that didn't succeed, without their bodies and with a ``reason``."""
+    """The responses that didn't succeed, with a ``reason``. They may have bodies or come :func:`with_records`."""
+    failed = F.col("records").isNull() if "records" in responses.columns else ~succeeded()
     status = F.col("http_status")
     reason = (
         F.when(status.isNull(), "no answer")
         .when(status != HTTP_OK, "HTTP error")
         .otherwise("body is not a JSON array")
     )
-    return responses.where(~succeeded()).select("response_id", *PAGE_KEY, "http_status", reason.alias("reason"))
+    return responses.where(failed).select("response_id", *PAGE_KEY, "http_status", reason.alias("reason"))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from marketlake.catalog import files
+from marketlake.catalog.tables import Table, materialize_table
 from marketlake.functions.names import without
 
 CSV_OPTIONS = {
@@ -19,17 +22,42 @@ CSV_OPTIONS = {
 }
 
 
-def load_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None) -> DataFrame:
+def load_csv(
+    spark: SparkSession,
+    path: str,
+    column_types: Mapping[str, str] | None = None,
+    expected: StructType | str | None = None,
+) -> DataFrame:
     """Read the headed CSV files below ``path``, inferring each column's type unless ``column_types`` gives it.
 
     An override applies to the text itself, so a code read as ``string`` keeps its leading zeros.
-    Empty fields are null. A header that differs, a line with the wrong number of fields or a
-    value that doesn't fit its type fails the read.
+    Empty fields are null. A header that differs, a line with the wrong number of fields, a line
+    of only white space or a value that doesn't fit its type fails the read.
+
+    Inference alone would answer one bad date by making its whole column text. So where an ``expected``
+    schema has another type for a column than inference finds, the values must fit the expected one.
     """
     overrides = {name.lower(): DataType.fromDDL(data_type) for name, data_type in (column_types or {}).items()}
     inferred = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True).schema
     unknown = without(overrides, inferred.names)
     if unknown:
         raise ValueError(f"the files have no columns {unknown}")
-    fields = [StructField(field.name, overrides.get(field.name.lower(), field.dataType)) for field in inferred]
+    # Spark's CSV reader would skip such a line without a word.
+    if not spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"^[\x00-\x20]+$")).isEmpty():
+        raise ValueError(f"a file below {path} has a line of only white space")
+    expected = StructType.fromDDL(expected) if isinstance(expected, str) else expected or StructType()
+    types = {field.name.lower(): field.dataType for field in (*inferred, *expected)} | overrides
+    fields = [StructField(name, types[name.lower()]) for name in inferred.names]
     return spark.read.options(**CSV_OPTIONS).csv(path, StructType(fields))
+
+
+def load_csv_table(
+    path: str, table: Table, column_types: Mapping[str, str] | None = None, expected: StructType | str | None = None
+) -> DataFrame:
+    """Replace a table with the result of :func:`load_csv`, and return it. A failed load leaves it as it was.
+
+    Unless ``expected`` says otherwise, the types that the table already has are expected again.
+    """
+    if expected is None and any(files.list_data_files(table.spark, table.location)):
+        expected = table.read().schema
+    return materialize_table(load_csv(table.spark, path, column_types, expected), table)

@@ -11,33 +11,23 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.catalog.tables import Table
+from marketlake.catalog.raw_table import RawTable
 from marketlake.functions.arguments import literal
-from marketlake.functions.times import utc_now
+from marketlake.functions.times import as_datetime, utc_now
 from marketlake.operators.payloads import payload_text
 from marketlake.session import unique_name
 
 DEFAULT_SOURCE = "marketfeed"
-RAW_SCHEMA = (
-    "ingestion_timestamp timestamp_ntz, source_api string, raw_payload string, source_file string, "
-    "load_id string, load_date date"
-)
 
 
-def create_raw_table(table: Table) -> None:
-    """Create the landing table if it is absent, or catch up with the loads of other sessions."""
-    table.create(RAW_SCHEMA)
-
-
-def loads_from(raw: DataFrame, moment: datetime) -> DataFrame:
-    """The raw rows loaded at or after ``moment``, without listing the partitions of earlier dates."""
-    recent = raw.where(F.col("ingestion_timestamp") >= literal(moment))
-    return recent.where(F.col("load_date") >= literal(moment).cast("date")) if "load_date" in raw.columns else recent
+def loads_from(raw: RawTable, moment: datetime) -> DataFrame:
+    """The raw rows loaded at or after ``moment``, without listing the loads of earlier dates."""
+    return raw.read_since(as_datetime(moment).date()).where(F.col("ingestion_timestamp") >= literal(moment))
 
 
 def append_raw(
     df: DataFrame,
-    table: Table,
+    table: RawTable,
     source_api: str = DEFAULT_SOURCE,
     now: datetime | None = None,
     load_id: str | None = None,
@@ -59,7 +49,5 @@ def append_raw(
         own("source_file", F.lit(None).cast("string")),
     )
     load_id = load_id or unique_name("append")
-    if not table.is_registered():
-        create_raw_table(table)
-    table.replace_slice({"load_id": load_id}, rows.withColumn("load_date", F.col("ingestion_timestamp").cast("date")))
+    table.replace_load(load_id, rows.withColumn("load_date", F.col("ingestion_timestamp").cast("date")))
     return load_id

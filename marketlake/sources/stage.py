@@ -7,21 +7,23 @@ makes replays and late loads land on the right day. Any other file gets the time
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from itertools import batched
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.catalog import files
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.arguments import ColumnLike, as_column, once
-from marketlake.functions.json_values import has_key, is_document, parse_document
+from marketlake.functions.json_values import array_elements, holds_key, is_document, object_fields
 from marketlake.functions.times import utc_now
-from marketlake.session import SMALLEST_SPLIT_BYTES, small_table, spread, unique_name
-from marketlake.sources.raw import DEFAULT_SOURCE, append_raw, create_raw_table
+from marketlake.session import SMALLEST_SPLIT_BYTES, small_table, unique_name
+from marketlake.sources.damage import find_damaged
+from marketlake.sources.raw import DEFAULT_SOURCE, append_raw
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,7 @@ LARGE_FILE_BYTES = 128 * 1024 * 1024
 FILE_IDENTITY = "source_file string, file_bytes bigint, modified_ms bigint"
 LOAD_LOG_SCHEMA = (
     f"load_no bigint, {FILE_IDENTITY}, "
-    "rows_parsed bigint, rows_loaded bigint, errors_seen bigint, rows_with_id bigint, status string"
+    "rows_parsed bigint, rows_loaded bigint, errors_seen bigint, rows_with_id bigint, status string, damage string"
 )
 
 
@@ -54,10 +56,13 @@ def stage_ndjson(
 
     Bodies that aren't one complete array give no lines.
     """
-    elements = F.explode(F.try_variant_get(parse_document(body), "$", "array<variant>"))
-    lines = spread(responses, as_column(staged_at)).select(staged_at_folder(staged_at), elements.alias("element"))
-    text = lines.select(STAGED_AT, F.coalesce(F.to_json("element"), F.lit("null")))
-    text.write.mode("append").partitionBy(STAGED_AT).text(path, compression="gzip")
+    stage_records(responses.select(as_column(staged_at).alias("run_at"), array_elements(body).alias("records")), path)
+
+
+def stage_records(listings: DataFrame, path: str) -> None:
+    """Add the ``records`` of each row, lines of JSON, to the stage under its ``run_at``, without a shuffle."""
+    lines = listings.select(staged_at_folder("run_at"), F.explode("records"))
+    lines.write.mode("append").partitionBy(STAGED_AT).text(path, compression="gzip")
 
 
 def located_lines(text: DataFrame, large_bytes: int | None = None) -> DataFrame:
@@ -66,8 +71,7 @@ def located_lines(text: DataFrame, large_bytes: int | None = None) -> DataFrame:
     One task must unpack a compressed file however large it is. The lines of those larger than
     ``large_bytes`` are dealt out afterwards, so that all cores share the parsing.
     """
-    uri = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    columns = ["value", F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("source_file")]
+    columns = ["value", files.plain_path().alias("source_file")]
     if large_bytes is None:
         return text.select(*columns)
     # Filters on file metadata choose files, so each file is still read only once.
@@ -76,12 +80,19 @@ def located_lines(text: DataFrame, large_bytes: int | None = None) -> DataFrame:
     return text.where(~large).select(*columns).union(dealt_out)
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """Raw rows from :func:`located_lines`: one per line that is one complete JSON value. Arrays aren't split."""
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """:func:`located_lines` with whether each ``is_valid`` as one complete JSON value, and whether it ``has_id``."""
+    text, fields = F.col("value"), F.col("_fields")
+    # Nearly every line is an object, and is settled by this one parse.
+    parsed = lines.withColumn("_fields", once(object_fields(text, {"id": "string"})))
+    verdicts = {"is_valid": fields.isNotNull() | is_document(text), "has_id": holds_key(text, fields, "id")}
+    return parsed.withColumns(verdicts).drop("_fields")
+
+
+def raw_rows(judged: DataFrame) -> DataFrame:
+    """A raw row for each valid one of :func:`judged_lines`. Arrays aren't split."""
     folder = F.nullif(F.regexp_extract("source_file", f"^.*/{STAGED_AT}=([^/]+)/", 1), F.lit(""))
-    # A plain filter would be moved ahead of any shuffle that is there to share the parsing out.
-    valid = lines.withColumn("_valid", once(is_document("value"))).where("_valid")
-    return valid.select(
+    return judged.where("is_valid").select(
         F.to_timestamp_ntz(folder, F.lit(STAGED_AT_FORMAT)).alias("ingestion_timestamp"),
         "source_file",
         F.col("value").alias("raw_payload"),
@@ -90,7 +101,7 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
 def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
     """The JSON values in all files below ``path``, one per line, going on past bad lines."""
-    return valid_lines(located_lines(spark.read.text(path, recursiveFileLookup=True), LARGE_FILE_BYTES))
+    return raw_rows(judged_lines(located_lines(spark.read.text(path, recursiveFileLookup=True), LARGE_FILE_BYTES)))
 
 
 def load_stage(
@@ -99,6 +110,7 @@ def load_stage(
     source_api: str = DEFAULT_SOURCE,
     now: datetime | None = None,
     archive: str | None = None,
+    at_once: bool = False,
 ) -> DataFrame:
     """Append each staged file to the raw table exactly once, and return the load log's new rows.
 
@@ -107,28 +119,41 @@ def load_stage(
     run that stopped before then is overwritten by the next one, which gets the same number, and
     files that are in the log are never loaded again.
 
-    With ``archive``, a folder on the same file system, the stage is then cleared by moving its
-    files to a new subfolder there. Nothing is deleted.
+    A compressed file that can't be unpacked gives no row at all. It is logged as ``LOAD_FAILED``
+    with the cause in ``damage``, and the other files load. When it comes again intact, it is taken.
+
+    All files without a time of their own get the same ``now``. A very large stage is loaded in
+    turns, unless ``at_once`` asks for all or nothing. With ``archive``, a folder on the same file
+    system, the stage is cleared by moving its files to new subfolders there. Nothing is deleted.
     """
-    spark = warehouse.spark
-    if archive and f"{files.qualified(spark, archive)}/".startswith(f"{files.qualified(spark, stage)}/"):
-        raise ValueError("the archive must lie outside the stage")
-    create_raw_table(warehouse.raw)
+    spark, now = warehouse.spark, now or utc_now()
+    if archive:
+        require_outside(spark, archive, stage)
     warehouse.load_log.create(LOAD_LOG_SCHEMA)
     (loads_before,) = warehouse.load_log.read().agg(F.coalesce(F.max("load_no"), F.lit(0))).first()
 
-    load_no, shelf = loads_before, unique_name(f"{utc_now():%Y%m%d}")
-    for staged in batched(files.list_data_files(spark, stage), FILES_PER_LOAD):
+    load_no, listing = loads_before, files.list_data_files(spark, stage)
+    for staged in [list(listing)] if at_once else batched(listing, FILES_PER_LOAD):
         new = _not_in_log(staged, warehouse) if loads_before else staged
         if new:
             load_no += 1
             _load(new, load_no, warehouse, source_api, now)
         if archive:
-            for file in staged:
-                files.move(spark, file.uri, f"{archive}/{shelf}/{file.relative_path}")
+            files.move_into(spark, {file.uri: file.relative_path for file in staged}, new_shelf(archive))
     return warehouse.load_log.read().where(F.col("load_no").between(loads_before + 1, load_no))
 
 
+def require_outside(spark: SparkSession, archive: str, stage: str) -> None:
+    """Raise if files moved to ``archive`` would still be in the stage."""
+    if f"{files.qualified(spark, archive)}/".startswith(f"{files.qualified(spark, stage)}/"):
+        raise ValueError("the archive must lie outside the stage")
+
+
+def new_shelf(archive: str) -> str:
+    """An unused folder in the archive, named for today."""
+    return f"{archive}/{unique_name(f'{utc_now():%Y%m%d}')}"
+
+
 def _identities(spark: SparkSession, staged: Sequence[files.DataFile]) -> DataFrame:
     return small_table(spark, [(file.path, file.size, file.modified_ms) for file in staged], FILE_IDENTITY)
 
@@ -140,34 +165,47 @@ def _not_in_log(staged: Sequence[files.DataFile], warehouse: Warehouse) -> list[
     return [file for file in staged if file.path not in known]
 
 
-def _load(
-    staged: Sequence[files.DataFile], load_no: int, warehouse: Warehouse, source_api: str, now: datetime | None
-) -> None:
+def _load(staged: Sequence[files.DataFile], load_no: int, warehouse: Warehouse, source_api: str, now: datetime) -> None:
+    """Unpack and parse the files once, into a work folder that serves both the append and the log's counts."""
     spark = warehouse.spark
-    without_wildcards = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.uri) for file in staged]
-    text = spark.read.text(without_wildcards)
-    rows = valid_lines(located_lines(text, _straggler_size(spark, staged)))
-    load_id = append_raw(rows, warehouse.raw, source_api, now, f"stage_{load_no:08d}")
-
-    # Loaded rows are counted in the table itself, so the log tells what really arrived.
-    loaded = warehouse.raw.read().where(F.col("load_id") == load_id)
-    tallies = [
-        located_lines(text).groupBy("source_file").agg(F.count("*").alias("rows_parsed")),
-        loaded.groupBy("source_file").agg(
-            F.count("*").alias("rows_loaded"), F.count_if(has_key("raw_payload", "id")).alias("rows_with_id")
-        ),
-    ]
-    report = _identities(spark, staged)
-    for tally in tallies:
-        report = report.join(F.broadcast(tally), "source_file", "left")
-    errors = F.col("rows_parsed") - F.col("rows_loaded")
-    status = F.when(errors == 0, "LOADED").when(F.col("rows_loaded") == 0, "LOAD_FAILED").otherwise("PARTIALLY_LOADED")
-    warehouse.load_log.append(
-        report.fillna(0).withColumns({"load_no": F.lit(load_no), "errors_seen": errors, "status": status})
-    )
+    with files.WorkFolder(spark, warehouse.folder("work"), "lines") as work:
+        try:
+            lines, damage = work.store(_lines_of(spark, staged)), {}
+        except (PySparkException, Py4JJavaError):
+            # Only the files themselves can show whether they are at fault, and not the storage or an executor.
+            damage = find_damaged(spark, {files.without_wildcards(file.uri): file for file in staged})
+            if not damage:
+                raise
+            log.warning("%d file(s) can't be unpacked and are left out", len(damage))
+            lines = work.store(_lines_of(spark, [file for file in staged if file not in damage]))
+        load_id = append_raw(raw_rows(lines), warehouse.raw, source_api, now, f"stage_{load_no:08d}")
+        warehouse.load_log.append(_file_report(staged, damage, lines).withColumn("load_no", F.lit(load_no)))
     log.info("load %s took in %d file(s)", load_id, len(staged))
 
 
+def _lines_of(spark: SparkSession, staged: Sequence[files.DataFile]) -> DataFrame:
+    if not staged:
+        return judged_lines(small_table(spark, [], "value string, source_file string"))
+    reader = spark.read.option("ignoreCorruptFiles", False)
+    text = reader.text([files.without_wildcards(file.uri) for file in staged])
+    return judged_lines(located_lines(text, _straggler_size(spark, staged)))
+
+
+def _file_report(staged: Sequence[files.DataFile], damage: Mapping[files.DataFile, str], lines: DataFrame) -> DataFrame:
+    tallies = lines.groupBy("source_file").agg(
+        F.count("*").alias("rows_parsed"),
+        F.count_if("is_valid").alias("rows_loaded"),
+        F.count_if("has_id").alias("rows_with_id"),
+    )
+    taken = [(file.path, file.size, file.modified_ms, damage.get(file)) for file in staged]
+    report = small_table(lines.sparkSession, taken, f"{FILE_IDENTITY}, damage string")
+    errors = F.col("rows_parsed") - F.col("rows_loaded")
+    whole = (errors == 0) & F.col("damage").isNull()
+    status = F.when(whole, "LOADED").when(F.col("rows_loaded") == 0, "LOAD_FAILED").otherwise("PARTIALLY_LOADED")
+    counted = report.join(F.broadcast(tallies), "source_file", "left").fillna(0)
+    return counted.withColumns({"errors_seen": errors, "status": status})
+
+
 def _straggler_size(spark: SparkSession, staged: Sequence[files.DataFile]) -> int | None:
     """The size beyond which a file exceeds one task's fair share of this load, if any file does."""
     share = sum(file.size for file in staged) // spark.sparkContext.defaultParallelism

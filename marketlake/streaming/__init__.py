@@ -9,7 +9,14 @@ from marketlake.streaming.jobs import (
     ingest_new_files,
     stream_market_dominance,
     stream_row_checks,
+    stream_stage_to_marts,
     stream_staging_upsert,
 )
 
-__all__ = ["ingest_new_files", "stream_market_dominance", "stream_row_checks", "stream_staging_upsert"]
+__all__ = [
+    "ingest_new_files",
+    "stream_market_dominance",
+    "stream_row_checks",
+    "stream_stage_to_marts",
+    "stream_staging_upsert",
+]

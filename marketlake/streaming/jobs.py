@@ -1,21 +1,24 @@
-"""Streaming jobs for the raw table, staging, the dominance mart and the row checks."""
+"""Streaming jobs for the raw table, staging, the marts and the row checks."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.catalog import files
+from marketlake.catalog.raw_table import RawTable
 from marketlake.catalog.tables import Table
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.arguments import Columns
 from marketlake.operators.incremental import upsert
-from marketlake.plans.marts import publish_dominance
+from marketlake.plans.marts import publish_dominance, publish_marts
 from marketlake.plans.staging import SURROGATE_KEY, WINNER_FIRST, as_staging_rows, create_staging_table, typed_quotes
 from marketlake.quality.suite import Check, row_check_counts
-from marketlake.sources.raw import DEFAULT_SOURCE, append_raw, create_raw_table
-from marketlake.sources.stage import located_lines, valid_lines
+from marketlake.sources.raw import DEFAULT_SOURCE, append_raw
+from marketlake.sources.stage import FILES_PER_LOAD, judged_lines, located_lines, new_shelf, raw_rows, require_outside
 
 # By default Spark ignores a new file whose modification time is a week behind the newest one.
 MAX_FILE_AGE = "36500d"
@@ -24,19 +27,62 @@ LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 
 def ingest_new_files(
-    stage: str, raw: Table, checkpoint: str, source_api: str = DEFAULT_SOURCE, every: str | None = None
+    stage: str,
+    raw: RawTable,
+    checkpoint: str,
+    source_api: str = DEFAULT_SOURCE,
+    every: str | None = None,
+    archive: str | None = None,
+    after_load: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Append each file that arrives in the stage to the raw table exactly once, skipping bad lines."""
+    """Append each file that arrives in the stage to the raw table exactly once, skipping bad lines.
+
+    ``after_load`` gets each batch's raw rows, and gets them again if the job stops before the batch is done.
+    With ``archive``, a folder on the same file system, each batch then moves its files there, so that the
+    stage stays short to list. A file without a single line stays. Every file needs a path of its own.
+    """
     spark = raw.spark
-    create_raw_table(raw)
-    text = spark.readStream.option("maxFileAge", MAX_FILE_AGE).text(stage, recursiveFileLookup=True)
+    if archive:
+        require_outside(spark, archive, stage)
+    options = {"maxFileAge": MAX_FILE_AGE, "maxFilesPerTrigger": FILES_PER_LOAD}
+    text = spark.readStream.options(**options).text(stage, recursiveFileLookup=True)
+    receipt = f"{checkpoint}/loaded_files"
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
         # The query's id lives in the checkpoint, so a replay overwrites its own load and no other.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        append_raw(batch, raw, source_api, load_id=f"stream_{query_id}_{batch_id:08d}")
+        load_id = f"stream_{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}_{batch_id:08d}"
+        # Once a batch has its receipt, some of its files may be gone, and a replay must not read them again.
+        if not _receipt_for(spark, receipt, load_id):
+            with files.WorkFolder(spark, f"{raw.location}.work", "lines") as work:
+                lines = work.store(batch)
+                append_raw(raw_rows(lines), raw, source_api, load_id=load_id)
+                if after_load:
+                    after_load(raw.read_load(load_id))
+                loaded = lines.select(F.lit(load_id).alias("load_id"), "source_file").distinct()
+                loaded.coalesce(1).write.parquet(receipt, mode="overwrite")
+        if archive:
+            _clear(spark, stage, _receipt_for(spark, receipt, load_id), archive)
+
+    return _start(judged_lines(located_lines(text, LARGE_FILE_BYTES)), load, checkpoint, every)
+
+
+def stream_stage_to_marts(
+    stage: str, warehouse: Warehouse, checkpoint: str, archive: str | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Keep the raw table, staging and all marts current with the files that arrive in the stage, in any order.
+
+    Loaded files move to ``archive``, by default a folder of the warehouse. A batch revises only its own dates.
+    """
+    create_staging_table(warehouse.staging)
+    if not warehouse.table("marts", "top_movers_daily").is_registered():
+        publish_marts(warehouse)
 
-    return _start(valid_lines(located_lines(text, LARGE_FILE_BYTES)), append, checkpoint, every)
+    def revise(raw: DataFrame) -> None:
+        upsert(as_staging_rows(typed_quotes(raw)), warehouse.staging, SURROGATE_KEY, prefer=WINNER_FIRST)
+        publish_marts(warehouse)
+
+    archive = archive or warehouse.folder("archive")
+    return ingest_new_files(stage, warehouse.raw, checkpoint, every=every, archive=archive, after_load=revise)
 
 
 def stream_staging_upsert(raw: DataFrame, staging: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -79,6 +125,19 @@ def stream_row_checks(
     return _start(report, lambda batch, _: results.replace(batch), checkpoint, every, "complete")
 
 
+def _receipt_for(spark: SparkSession, receipt: str, load_id: str) -> set[str]:
+    """The files of a load that has been written in full; none for any other."""
+    if not files.exists(spark, f"{receipt}/_SUCCESS"):
+        return set()
+    loaded = spark.read.schema("load_id string, source_file string").parquet(receipt)
+    return {row.source_file for row in loaded.where(F.col("load_id") == load_id).collect()}
+
+
+def _clear(spark: SparkSession, stage: str, loaded: set[str], archive: str) -> None:
+    waiting = (file for file in files.list_data_files(spark, stage) if file.path in loaded)
+    files.move_into(spark, {file.uri: file.relative_path for file in waiting}, new_shelf(archive))
+
+
 def _start(
     rows: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from marketlake.sources.csv_files import load_csv
+from marketlake.sources.csv_files import load_csv, load_csv_table
 from tests.support import assert_rows
 
 HEADER = "day,amount,share,checked,code,note\n"
@@ -37,3 +37,15 @@ def test_an_override_must_name_a_column(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a\n1\n")
     with pytest.raises(ValueError, match="no columns"):
         load_csv(spark, str(tmp_path), {"b": "int"})
+
+
+@pytest.mark.parametrize("line", ["2025-02-30,1.5,true", "2025-02-03,n/a,true", "2025-02-03,1.5,maybe", "   "])
+def test_a_bad_value_fails_the_load_and_leaves_the_earlier_table(warehouse, tmp_path, line):
+    folder, table = tmp_path / "csv", warehouse.table("raw", "figures")
+    folder.mkdir()
+    (folder / "good.csv").write_text("day,share,checked\n2025-01-02,0.5,TRUE\n")
+    load_csv_table(str(folder), table)
+    (folder / "bad.csv").write_text(f"day,share,checked\n{line}\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|white space"):
+        load_csv_table(str(folder), table)
+    assert_rows(table.read(), [(date(2025, 1, 2), 0.5, True)])

@@ -2,17 +2,22 @@
 
 import io
 import json
+import re
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from marketlake import cli
 from marketlake.catalog import files
-from marketlake.plans import refresh
+from marketlake.catalog.tables import Table
+from marketlake.plans import refresh, standing_checks
+from marketlake.plans.marts import publish_marts
+from marketlake.plans.staging import backfill_staging
 from marketlake.sources import api
 from marketlake.sources.raw import append_raw
-from tests.support import RAW_ROWS, assert_rows, quote
+from tests.support import RAW_ROWS, assert_rows, plan_of, quote
 
 NOW = datetime(2025, 3, 1, 6)
 RESPONSES = "response_id bigint, run_at timestamp_ntz, page_no bigint, http_status int, response_body string"
@@ -47,6 +52,18 @@ def test_responses_become_checked_marts(spark, warehouse, frame):
     assert files.list_names(spark, warehouse.folder("stage")) == []
 
 
+def test_a_retried_run_loads_no_response_twice(warehouse, frame, monkeypatch):
+    page = f"[{healthy('a')}, {healthy('a')}]"
+    first, both = [(1, NOW, 1, 200, page)], [(1, NOW, 1, 200, page), (2, NOW, 1, 200, page)]
+    append = Table.append
+    with monkeypatch.context() as patch, pytest.raises(refresh.StepFailed):
+        patch.setattr(Table, "append", lambda table, rows: 1 / 0 if table.name == "load_log" else append(table, rows))
+        refresh.ingest_responses(frame(RESPONSES, *first), warehouse, now=NOW)
+    for responses, raw_rows in ((first, 2), (both, 4), (both, 4)):
+        refresh.ingest_responses(frame(RESPONSES, *responses), warehouse, now=NOW)
+        assert warehouse.raw.read().count() == raw_rows
+
+
 def test_a_run_without_records_stops_at_the_load_gate(warehouse, frame):
     with pytest.raises(refresh.StepFailed, match="verify") as failure:
         refresh.ingest_responses(frame(RESPONSES, (1, NOW, 1, 200, "[]")), warehouse, now=refresh.newest_load)
@@ -93,6 +110,64 @@ def test_checks_can_be_narrowed_to_the_dates_written(warehouse, frame):
     assert nameless_rows(2, "c") == 3
 
 
+def test_a_daily_run_reads_one_day_and_reports_on_all(warehouse, frame, monkeypatch):
+    def run(day, *payloads):
+        append_raw(frame(RAW_ROWS, *((NOW + timedelta(days=day), payload) for payload in payloads)), warehouse.raw)
+        return refresh.transform_and_test(warehouse, now=refresh.newest_load).collect()
+
+    run(0, quote("a"), healthy("b", -5), healthy("c"))
+    run(1, quote("a"))
+    counted, count = [], standing_checks._count
+    monkeypatch.setattr(standing_checks, "_count", lambda *given: counted.append(given[-1]) or count(*given))
+    report = run(1.1, healthy("a"), quote(None))
+    assert counted == [{("2025-03-02",)}] * 4
+    assert_rows(standing_checks.run_standing_checks(warehouse), report)
+    mark = plan_of(warehouse.staging.read_latest("ingestion_date"))
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2025-03-02", mark)
+
+
+def test_a_daily_run_never_opens_the_loads_of_earlier_days(warehouse, frame):
+    append_raw(frame(RAW_ROWS, (NOW, healthy("a"))), warehouse.raw)
+    refresh.transform_and_test(warehouse, now=NOW)
+    # A made-up folder that breaks any listing which reaches it.
+    trap = Path(warehouse.raw.location.removeprefix("file:")) / "load_date=2025-01-01" / "other=1"
+    trap.mkdir(parents=True)
+    (trap / "part-0.parquet").write_text("not Parquet")
+    append_raw(frame(RAW_ROWS, (NOW + timedelta(days=1), healthy("b"))), warehouse.raw, load_id="next_day")
+    refresh.refresh_market(warehouse, now=refresh.newest_load)
+    assert_rows(shares(warehouse), [("a", 100.0), ("b", 100.0)])
+
+
+def test_a_backfill_that_changes_nothing_rebuilds_nothing(warehouse, frame):
+    def rebuilt(*caps):
+        archives = frame(RAW_ROWS, *((NOW + timedelta(days=day), healthy("a", cap)) for day, cap in enumerate(caps)))
+        backfill_staging(archives, warehouse.staging, warehouse.table("audit", "quarantine"))
+        return publish_marts(warehouse)
+
+    assert (len(rebuilt(1, 2)), rebuilt(1, 2), rebuilt(1, 3)) == (2, set(), {("2025-03-02",)})
+
+
+def test_stored_failures_are_replaced_by_each_run(warehouse, frame):
+    failures = warehouse.failures("not_null_stg_crypto_market_coin_name")
+    for hour, payload, expected in ((0, quote("a"), [("a",)]), (1, healthy("a"), [])):
+        append_raw(frame(RAW_ROWS, (NOW + timedelta(hours=hour), payload)), warehouse.raw)
+        report = refresh.transform_and_test(warehouse, now=refresh.newest_load, store_failures=True)
+        assert report.count() == 19
+        assert_rows(failures.read().select("coin_id"), expected)
+
+
+def test_the_freshness_gate_takes_other_limits(warehouse, frame):
+    append_raw(frame(RAW_ROWS, (NOW, healthy("a"))), warehouse.raw)
+    with pytest.raises(refresh.StepFailed, match="freshness"):
+        refresh.transform_and_test(warehouse, now=NOW + timedelta(hours=3), error_after=timedelta(hours=2))
+
+
+def test_the_example_in_the_readme_runs(spark, landing, tmp_path, capsys):
+    example = re.search(r"```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.S)[1]
+    exec(example.replace("/data/", f"{tmp_path}/"), {"spark": spark})
+    assert "75.0" in capsys.readouterr().out
+
+
 def test_a_day_old_load_only_warns(warehouse, frame, caplog):
     append_raw(frame(RAW_ROWS, (NOW, healthy("a"))), warehouse.raw)
     refresh.transform_and_test(warehouse, now=NOW + timedelta(hours=48))
@@ -126,6 +201,8 @@ def test_command_line_from_files_to_sql(command, landing, frame, tmp_path, capsy
     capsys.readouterr()
     assert command("sql", "SELECT coin_id, rank_by_gain FROM {db}_marts.top_movers_daily") == cli.OK
     assert "|old    |1 " in capsys.readouterr().out
+    assert command("sql", "SELECT count(*) AS loaded FROM {db}_raw.raw_crypto_market") == cli.OK
+    assert "|2     |" in capsys.readouterr().out
 
     config = tmp_path / "checks.json"
     config.write_text(
@@ -133,6 +210,8 @@ def test_command_line_from_files_to_sql(command, landing, frame, tmp_path, capsy
     )
     assert command("check", config, "--store-failures") == cli.OK
     assert "unique_staging_stg_crypto_market_coin_id" in capsys.readouterr().out
+    config.write_text(json.dumps([{"table": "staging.missing", "test": "unique", "arguments": {"column": "coin_id"}}]))
+    assert command("check", config) == cli.STEP_FAILED
 
 
 def test_command_line_from_the_api(command, warehouse, monkeypatch):
@@ -150,3 +229,6 @@ def test_command_line_from_the_api(command, warehouse, monkeypatch):
     assert command(*arguments) == cli.STEP_FAILED
     assert command(*arguments, "--allow-missing-pages") == cli.OK
     assert warehouse.raw.read().count() == 2
+    for _ in range(2):
+        assert command(*arguments, "--allow-missing-pages", "--run-at", "2025-03-01T06:00") == cli.OK
+    assert warehouse.spark.read.parquet(warehouse.raw.location).count() == 4

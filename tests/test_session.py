@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from marketlake import session
-from marketlake.queries.inputs import read_table
+from marketlake.queries import inputs
 from tests.support import data_dir
 
 
@@ -31,7 +31,10 @@ def test_concurrent_jobs_inherit_properties_but_do_not_share_them(spark):
     assert session.run_concurrently(spark, [partial(job, "a"), partial(job, "b")]) == [("yes", "a"), ("yes", "b")]
 
 
-def test_only_small_inputs_are_spread(spark):
-    small, large = read_table(spark, data_dir("sf0.1"), "staged_lines"), spark.range(10**10)
-    assert session.spread(large) is large
-    assert (session.spread(small) is not small) == (spark.sparkContext.defaultParallelism > 1)
+def test_only_small_inputs_are_dealt_out(spark, monkeypatch):
+    def tasks():
+        return inputs.read_payloads(spark, data_dir("sf0.1"), "staged_lines").rdd.getNumPartitions()
+
+    assert (tasks() > 1) == (spark.sparkContext.defaultParallelism > 1)
+    monkeypatch.setattr(inputs.files, "total_size", lambda *_: 10**12)
+    assert tasks() == 1

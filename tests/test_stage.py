@@ -3,13 +3,14 @@
 import gzip
 import json
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from marketlake.catalog import files
 from marketlake.catalog.tables import Table
-from marketlake.sources import stage
+from marketlake.plans.staging import stg_crypto_market
+from marketlake.sources import raw, stage
 from marketlake.sources.raw import append_raw
 from tests.support import RAW_ROWS, assert_rows, quote
 
@@ -110,6 +111,54 @@ def test_many_and_large_files_are_all_loaded(warehouse, landing, monkeypatch):
     assert loaded_ids(warehouse) == ["a", "b", "c"]
 
 
+@pytest.mark.parametrize("files_per_load", [1, 10_000])
+def test_the_newer_quote_wins_however_many_turns_a_load_takes(warehouse, landing, monkeypatch, files_per_load):
+    ticks = (NOW + timedelta(seconds=second) for second in range(100))
+    for module in (stage, raw):
+        monkeypatch.setattr(module, "utc_now", lambda: next(ticks))
+    monkeypatch.setattr(stage, "FILES_PER_LOAD", files_per_load)
+    for name, prices in (("a.json", (2, 1)), ("b.json", (1, 2))):
+        put(landing, name, *(quote(n, current_price=p, last_updated=f"2025-03-0{p}") for n, p in zip("xy", prices)))
+    stage.load_stage(str(landing), warehouse)
+    assert_rows(stg_crypto_market(warehouse.raw.read()).select("current_price_usd"), [(2.0,), (2.0,)])
+
+
+def test_damaged_files_give_no_row_and_are_taken_when_they_come_intact(spark, warehouse, landing, tmp_path):
+    def load():
+        report = stage.load_stage(str(landing), warehouse, archive=str(tmp_path / "archive"))
+        assert not any(files.list_data_files(spark, str(landing)))
+        return report.selectExpr("substring_index(source_file, '/', -1)", "rows_loaded", "status", "damage IS NOT NULL")
+
+    many = [quote(number) for number in range(20_000)]
+    put(landing, "good.json.gz", quote("a"))
+    put(landing, "cut [1].json.gz", *many)
+    (landing / "cut [1].json.gz").write_bytes((landing / "cut [1].json.gz").read_bytes()[:30_000])
+    (landing / "plain.json.gz").write_text(quote("not compressed at all"))
+    failed = [(name, 0, "LOAD_FAILED", True) for name in ("cut [1].json.gz", "plain.json.gz")]
+    assert_rows(load(), [("good.json.gz", 1, "LOADED", False), *failed])
+    assert loaded_ids(warehouse) == ["a"]
+
+    put(landing, "cut [1].json.gz", *many)
+    assert_rows(load(), [("cut [1].json.gz", 20_000, "LOADED", False)])
+    assert warehouse.raw.read().count() == 20_001
+
+
+def test_a_read_fault_that_is_not_the_files_fails_the_load(warehouse, landing, monkeypatch):
+    put(landing, "a.json.gz", quote("a"))
+    monkeypatch.setattr(stage, "judged_lines", lambda lines: lines.selectExpr("string(raise_error('lost'))"))
+    with pytest.raises(Exception, match="lost"):
+        stage.load_stage(str(landing), warehouse)
+    assert warehouse.load_log.read().isEmpty()
+
+
+def test_one_run_is_staged_by_several_tasks_and_keeps_repeated_keys(spark, frame, landing):
+    body = '[\n{"id":"a"},\r\n {"id":"b","roi":{"x":1,\n"x":2}}]'
+    responses = frame("run_at timestamp_ntz, response_body string", *[(NOW, body)] * 8, partitions=4)
+    stage.stage_ndjson(responses, str(landing))
+    assert len(list(files.list_data_files(spark, str(landing)))) == 4
+    assert stage.read_raw_json(spark, str(landing)).count() == 16
+
+
 def test_a_missing_stage_loads_nothing(warehouse, tmp_path):
     assert stage.load_stage(str(tmp_path / "nowhere"), warehouse).isEmpty()
 

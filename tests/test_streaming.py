@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlake import streaming
+from marketlake.catalog import files
 from marketlake.functions.json_values import text_under
 from marketlake.plans.marts import market_dominance
 from marketlake.plans.staging import stg_crypto_market
@@ -69,12 +70,18 @@ def test_each_file_is_ingested_once(warehouse, inbox, checkpoint, monkeypatch):
 
 
 def test_the_lines_of_a_large_file_are_shared_out(warehouse, inbox, checkpoint, monkeypatch):
+    def note_parsing_tasks(lines):
+        parsing_tasks.append(len(lines.inputFiles()))
+        return raw_rows(lines)
+
+    parsing_tasks, raw_rows = [], jobs.raw_rows
+    monkeypatch.setattr(jobs, "raw_rows", note_parsing_tasks)
     monkeypatch.setattr(jobs, "LARGE_FILE_BYTES", 100)
     (inbox / "large.json.gz").write_bytes(gzip.compress("\n".join(map(quote, range(200))).encode()))
     (inbox / "small.json.gz").write_bytes(gzip.compress(quote("a").encode()))
     streaming.ingest_new_files(str(inbox), warehouse.raw, checkpoint).awaitTermination()
     assert warehouse.raw.read().count() == warehouse.raw.read().distinct().count() == 201
-    assert len(warehouse.raw.read().inputFiles()) == 1 + warehouse.spark.sparkContext.defaultParallelism
+    assert parsing_tasks == [1 + warehouse.spark.sparkContext.defaultParallelism]
 
 
 def test_a_new_checkpoint_overwrites_no_earlier_load(warehouse, inbox, tmp_path):
@@ -127,3 +134,23 @@ def test_check_counts_resume_after_a_stop(warehouse, frame, deliver, checkpoint)
         ),
         [(date(2025, 3, 1), 3, 0, "pass"), (date(2025, 3, 1), 3, 2, "error")],
     )
+
+
+def test_a_stop_while_clearing_the_stage_loses_and_doubles_nothing(spark, warehouse, inbox, checkpoint, monkeypatch):
+    def run():
+        streaming.stream_stage_to_marts(str(inbox), warehouse, checkpoint).awaitTermination()
+
+    def move_one_and_crash(spark, sources, folder):
+        move_into(spark, dict([min(sources.items())]), folder)
+        raise RuntimeError("crash")
+
+    for name, text in (("a", quote("a", market_cap=3)), ("b", quote("b", market_cap=1)), ("c", "{bad")):
+        (inbox / f"{name}.json").write_text(text)
+    move_into = files.move_into
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "move_into", move_one_and_crash)
+        run()
+    run()
+    assert not any(files.list_data_files(spark, str(inbox))) and warehouse.raw.read().count() == 2
+    shares = warehouse.scan_layer("marts", "market_dominance").select("coin_id", "market_dominance_pct")
+    assert_rows(shares, [("a", 75.0), ("b", 25.0)])

@@ -1,8 +1,9 @@
-from functools import partial
+import json
+from datetime import datetime
 
 import pytest
 
-from marketlake.quality import Check, audit, check_report
+from marketlake.quality import Check, CheckFault, audit, check_report, checks_from_json, require_no_faults
 from tests.support import assert_rows, plan_of
 
 
@@ -76,18 +77,39 @@ def test_row_checks_of_a_table_share_one_scan(spark):
 
 @pytest.mark.parametrize("store", [False, True])
 def test_a_broken_check_stops_no_other(tables, warehouse, store):
-    audit_table = partial(warehouse.table, "audit")
+    results = warehouse.table("audit", "results")
     checks = [
         Check("orders", "not_null", {"column": "no_such_column"}, name="misspelt"),
         Check("orders", "expression_is_true", {"expression": "CAST(note AS int) > 0"}, name="crashes"),
         Check("missing", "unique", {"column": "id"}, name="no_table"),
         negative("negative"),
     ]
-    report = audit(tables, checks, audit_table("results"), audit_table if store else None)
-    broken = dict.fromkeys(["misspelt", "crashes", "no_table"], (None, "error"))
-    assert outcomes(report) == outcomes(audit_table("results").read()) == {**broken, "negative": (2, "error")}
+    report = audit(tables, checks, results, warehouse.failures if store else None)
+    broken = dict.fromkeys(["misspelt", "crashes", "no_table"], (None, "fault"))
+    assert outcomes(report) == outcomes(results.read()) == {**broken, "negative": (2, "error")}
+    with pytest.raises(CheckFault, match="misspelt could not run: .*no_such_column"):
+        require_no_faults(report)
     if store:
-        assert_rows(audit_table("negative").read(), [(1, -1, ""), (9, -7, None)])
+        assert_rows(warehouse.failures("negative").read(), [(1, -1, ""), (9, -7, None)])
+
+
+def test_any_name_can_store_failures_and_none_hits_another_table(tables, warehouse):
+    names = ["price-present", "price present", "marts_built_from", "3 × größer?"]
+    report = audit(tables, [*map(negative, names)], warehouse.table("audit", "results"), warehouse.failures)
+    assert outcomes(report) == dict.fromkeys(names, (2, "error"))
+    assert len({warehouse.failures(name).name for name in names} - {"marts_built_from"}) == 4
+
+
+def test_freshness_limits_come_from_the_configuration(frame):
+    def entry(name, warn_days, error_days, **fields):
+        limits = {"warn_after": {"days": warn_days}, "error_after": {"days": error_days}}
+        arguments = {"loaded_at_field": "at", "now": "2025-03-04T01:00:00+01:00", **limits}
+        return {"name": name, "table": "loads", "test": "source_freshness", "arguments": arguments, **fields}
+
+    config = [entry("fresh", 3, 4), entry("late", 2, 3), entry("stale", 1, 2), entry("mild", 1, 2, severity="warn")]
+    loads = frame("at timestamp_ntz", (datetime(2025, 3, 1),))
+    report = check_report({"loads": loads}, checks_from_json(json.dumps(config)))
+    assert outcomes(report) == {"fresh": (0, "pass"), "late": (1, "warn"), "stale": (1, "error"), "mild": (1, "warn")}
 
 
 def test_bad_configuration_is_rejected(tables):
