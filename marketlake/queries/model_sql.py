@@ -3,10 +3,37 @@
 from __future__ import annotations
 
 from marketlake.functions.keys import NULL_PLACEHOLDER
-from marketlake.plans.staging import MARKET_FIELDS, QUOTE_COLUMNS
 
+# Each payload key with its column and type, stated apart from the code that the SQL is to test.
+FIELDS = [
+    line.split()
+    for line in """
+        id coin_id VARCHAR
+        symbol symbol VARCHAR
+        name coin_name VARCHAR
+        current_price current_price_usd DOUBLE
+        high_24h high_24h_usd DOUBLE
+        low_24h low_24h_usd DOUBLE
+        price_change_24h price_change_24h_usd DOUBLE
+        price_change_percentage_24h price_change_pct_24h DOUBLE
+        market_cap market_cap_usd DOUBLE
+        market_cap_rank market_cap_rank BIGINT
+        total_volume total_volume_usd DOUBLE
+        circulating_supply circulating_supply DOUBLE
+        total_supply total_supply DOUBLE
+        max_supply max_supply DOUBLE
+        ath ath_usd DOUBLE
+        ath_change_percentage ath_change_pct DOUBLE
+        ath_date ath_date TIMESTAMP
+        atl atl_usd DOUBLE
+        atl_change_percentage atl_change_pct DOUBLE
+        atl_date atl_date TIMESTAMP
+        last_updated coin_last_updated_at TIMESTAMP
+    """.strip().splitlines()
+]
+TYPED_COLUMNS = [column for _, column, _ in FIELDS]
+QUOTE_COLUMNS_SQL = ", ".join([*TYPED_COLUMNS, "ingestion_timestamp", "ingestion_date"])
 KEY_SQL = f"md5(coalesce(coin_id, '{NULL_PLACEHOLDER}') || '-' || strftime(ingestion_date, '%Y-%m-%d'))"
-QUOTE_COLUMNS_SQL = ", ".join(QUOTE_COLUMNS)
 # The nine staging checks: column, kind of check, and what is true of a violating row.
 STAGING_VIOLATIONS = [
     *(
@@ -44,17 +71,17 @@ def rounded(number: str, *places: int) -> str:
 
 def _converted(key: str, data_type: str) -> str:
     text = text_at("raw_payload", key)
-    if data_type == "timestamp_ntz":
+    if data_type == "TIMESTAMP":
         return rf"TRY_CAST(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)"
     return f"TRY_CAST({text} AS {data_type})"
 
 
 def typed(raw: str) -> str:
     """The raw rows that have an id, with the typed fields, ``ingestion_date`` and ``bad_keys``."""
-    columns = ", ".join(f"{_converted(field.key, field.data_type)} AS {field.column}" for field in MARKET_FIELDS)
+    columns = ", ".join(f"{_converted(key, data_type)} AS {column}" for key, column, data_type in FIELDS)
     failures = ", ".join(
-        f"CASE WHEN {text_at('raw_payload', field.key)} IS NOT NULL AND {field.column} IS NULL THEN '{field.key}' END"
-        for field in sorted(MARKET_FIELDS, key=lambda field: field.key)
+        f"CASE WHEN {text_at('raw_payload', key)} IS NOT NULL AND {column} IS NULL THEN '{key}' END"
+        for key, column, _ in sorted(FIELDS)
     )
     return f"""(
         SELECT *, concat_ws(',', {failures}) AS bad_keys
@@ -64,7 +91,7 @@ def typed(raw: str) -> str:
 
 def winners(quotes: str) -> str:
     """The winning quote per asset and load date, in the columns of ``market_snapshots``."""
-    order = ["ingestion_timestamp", "coin_last_updated_at", *(field.column for field in MARKET_FIELDS)]
+    order = ["ingestion_timestamp", "coin_last_updated_at", *TYPED_COLUMNS]
     return f"""(
         SELECT {QUOTE_COLUMNS_SQL} FROM {quotes}
         QUALIFY row_number() OVER (
@@ -78,11 +105,11 @@ def after_snapshots(raw: str) -> str:
     return f"(SELECT * FROM {raw} WHERE ingestion_timestamp > {mark})"
 
 
-def over_snapshots(updates: str) -> str:
-    """``market_snapshots`` with some rows replaced or added."""
+def over_snapshots(updates: str, stored: str = "market_snapshots") -> str:
+    """The ``stored`` snapshots with some rows replaced or added."""
     return f"""(
         SELECT {QUOTE_COLUMNS_SQL}
-        FROM (SELECT *, 1 AS priority FROM {updates} UNION ALL BY NAME SELECT *, 2 AS priority FROM market_snapshots)
+        FROM (SELECT *, 1 AS priority FROM {updates} UNION ALL BY NAME SELECT *, 2 AS priority FROM {stored})
         QUALIFY row_number() OVER (PARTITION BY coin_id, ingestion_date ORDER BY priority) = 1)"""
 
 

@@ -15,6 +15,7 @@ from marketlake.operators.joins import join_null_safe
 from marketlake.operators.payloads import BAD_KEYS, require_json_key
 from marketlake.operators.unions import stack
 from marketlake.plans import refresh
+from marketlake.plans.marts import publish_marts
 from marketlake.plans.staging import (
     NATURAL_KEY,
     QUOTE_COLUMNS,
@@ -24,9 +25,10 @@ from marketlake.plans.staging import (
     typed_quotes,
     update_staging,
 )
+from marketlake.plans.standing_checks import STANDING_CHECKS, date_column, run_standing_checks
 from marketlake.queries import model_sql
-from marketlake.queries.inputs import read_table, warehouse_on_raw
-from marketlake.session import freeze, run_concurrently
+from marketlake.queries.inputs import read_payloads, read_table, warehouse_on_raw
+from marketlake.session import freeze, run_concurrently, small_table
 from marketlake.sources.raw import append_raw
 
 log = logging.getLogger(__name__)
@@ -67,7 +69,7 @@ IDENTIFIED_PAYLOADS_SQL = f"""
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw payload that has an id, as typed columns. A value that doesn't convert fails the job."""
-    return typed_quotes(read_table(spark, data_dir, "raw_market")).select(*QUOTE_COLUMNS)
+    return typed_quotes(read_payloads(spark, data_dir, "raw_market")).select(*QUOTE_COLUMNS)
 
 
 TYPED_QUOTES_SQL = f"SELECT {model_sql.QUOTE_COLUMNS_SQL} FROM {model_sql.typed('raw_market')}"
@@ -75,7 +77,7 @@ TYPED_QUOTES_SQL = f"SELECT {model_sql.QUOTE_COLUMNS_SQL} FROM {model_sql.typed(
 
 def flatten_payload_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untrusted archive payloads as typed columns, naming the keys whose values don't convert."""
-    return typed_quotes(read_table(spark, data_dir, "raw_backfill"), strict=False).select(*QUOTE_COLUMNS, BAD_KEYS)
+    return typed_quotes(read_payloads(spark, data_dir, "raw_backfill"), strict=False).select(*QUOTE_COLUMNS, BAD_KEYS)
 
 
 LENIENT_QUOTES_SQL = f"SELECT {model_sql.QUOTE_COLUMNS_SQL}, bad_keys FROM {model_sql.typed('raw_backfill')}"
@@ -98,7 +100,7 @@ PENDING_LOADS_SQL = f"""
 def stg_crypto_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging table from all raw payloads, and read it back."""
     staging = Warehouse.scratch(spark).staging
-    update_staging(read_table(spark, data_dir, "raw_market"), staging, full_refresh=True)
+    update_staging(read_payloads(spark, data_dir, "raw_market"), staging, full_refresh=True)
     return staging.read()
 
 
@@ -108,7 +110,7 @@ STAGING_SQL = f"SELECT {model_sql.KEY_SQL} AS surrogate_key, * FROM {FULL_BUILD_
 def staging_merge_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily incremental step: merge the newly loaded raw rows into the existing history."""
     staging = warehouse_with_history(spark, data_dir).staging
-    update_staging(read_table(spark, data_dir, "raw_market"), staging)
+    update_staging(read_payloads(spark, data_dir, "raw_market"), staging)
     return staging.read()
 
 
@@ -121,7 +123,7 @@ def staging_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     create_staging_table(warehouse.staging)
     for delivery in _deliveries(read_table(spark, data_dir, "raw_market")):
         append_raw(delivery, warehouse.raw)
-        update_staging(warehouse.raw.read(), warehouse.staging)
+        update_staging(warehouse.raw, warehouse.staging)
     return warehouse.staging.read().select(*WINNER_COLUMNS)
 
 
@@ -130,7 +132,7 @@ INCREMENTAL_STAGING_SQL = f"SELECT {WINNER_COLUMNS_SQL} FROM {INCREMENTAL_BUILD_
 
 def staging_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging after incremental runs, and show beside each row what it was without the late rows."""
-    raw, staging = read_table(spark, data_dir, "raw_market"), Warehouse.scratch(spark).staging
+    raw, staging = read_payloads(spark, data_dir, "raw_market"), Warehouse.scratch(spark).staging
     create_staging_table(staging)
     for delivery in _deliveries(raw):
         update_staging(delivery, staging)
@@ -156,7 +158,7 @@ def staging_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the archives into the existing history, setting aside the payloads that can't be typed."""
     warehouse = warehouse_with_history(spark, data_dir)
     quarantine = warehouse.table("audit", "backfill_quarantine")
-    backfill_staging(read_table(spark, data_dir, "raw_backfill"), warehouse.staging, quarantine)
+    backfill_staging(read_payloads(spark, data_dir, "raw_backfill"), warehouse.staging, quarantine)
     return warehouse.staging.read().select(*WINNER_COLUMNS)
 
 
@@ -165,6 +167,38 @@ BACKFILLED_STAGING_SQL = f"""
     SELECT {WINNER_COLUMNS_SQL} FROM {model_sql.over_snapshots(model_sql.winners(_CLEAN_ARCHIVES_SQL))}"""
 
 
+def marts_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the new raw rows and then the archives, and show the marts with the run that last rebuilt each date."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    rebuilt_by = dict.fromkeys(publish_marts(warehouse), "initial")
+    update_staging(read_payloads(spark, data_dir, "raw_market"), warehouse.staging)
+    rebuilt_by |= dict.fromkeys(publish_marts(warehouse), "merge")
+    quarantine = warehouse.table("audit", "backfill_quarantine")
+    backfill_staging(read_payloads(spark, data_dir, "raw_backfill"), warehouse.staging, quarantine)
+    rebuilt_by |= dict.fromkeys(publish_marts(warehouse), "backfill")
+
+    key = ["report_date", "coin_id"]
+    runs = small_table(spark, [(*day, run) for day, run in rebuilt_by.items()], "report_date string, rebuilt_by string")
+    runs = runs.withColumn("report_date", F.col("report_date").cast("date"))
+    summary = warehouse.scan_layer("marts", "daily_market_summary").select(*key, "current_price_usd", "price_range_usd")
+    shares = warehouse.scan_layer("marts", "market_dominance").select(
+        *key, "market_cap_usd", "total_market_cap_usd", "market_dominance_pct"
+    )
+    return join_null_safe(join_null_safe(summary, shares, key), F.broadcast(runs), ["report_date"])
+
+
+REBUILT_MARTS_SQL = f"""
+    WITH merged AS MATERIALIZED {MERGED_SQL},
+    backfilled AS MATERIALIZED {model_sql.over_snapshots(model_sql.winners(_CLEAN_ARCHIVES_SQL), "merged")}
+    SELECT report_date, coin_id, current_price_usd, price_range_usd, market_cap_usd, total_market_cap_usd,
+           market_dominance_pct,
+           CASE WHEN report_date IN (SELECT ingestion_date FROM (FROM backfilled EXCEPT FROM merged)) THEN 'backfill'
+                WHEN report_date IN (SELECT ingestion_date FROM (
+                    FROM merged EXCEPT SELECT {model_sql.QUOTE_COLUMNS_SQL} FROM market_snapshots)) THEN 'merge'
+                ELSE 'initial' END AS rebuilt_by
+    FROM {model_sql.marts("backfilled")}"""
+
+
 def transform_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build staging and the marts from the raw table, and report the 19 standing checks."""
     report = refresh.transform_and_test(warehouse_on_raw(spark, data_dir), now=refresh.newest_load)
@@ -199,6 +233,37 @@ STANDING_CHECKS_SQL = f"WITH models AS MATERIALIZED (FROM {model_sql.marts(FULL_
 )
 
 
+def standing_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts from the history, keep the rows that fail a standing check, and list their assets and days."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    publish_marts(warehouse)
+    run_standing_checks(warehouse, store_failures=True)
+    findings = [
+        warehouse.failures(check.name)
+        .read()
+        .select(
+            F.lit(check.table).alias("model_name"),
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.test_name).alias("check_name"),
+            F.col(date_column(check.table)).alias("report_date"),
+            "coin_id",
+            (F.lit(None) if check.test == "not_null" else F.col(check.column)).cast("double").alias("failing_value"),
+        )
+        for check in STANDING_CHECKS
+    ]
+    return stack(findings)
+
+
+_HISTORY_MARTS_SQL = model_sql.marts("market_snapshots")
+STANDING_FAILURES_SQL = f"WITH models AS MATERIALIZED (FROM {_HISTORY_MARTS_SQL})" + " UNION ALL ".join(
+    f"""SELECT '{model}' AS model_name, '{column}' AS column_name, '{check}' AS check_name, report_date, coin_id,
+               CAST({"NULL" if check == "not_null" else column} AS DOUBLE) AS failing_value
+        FROM models WHERE {violates}"""
+    for model, violations in _STANDING_VIOLATIONS.items()
+    for column, check, violates in violations
+)
+
+
 def refresh_gate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the history on time, a week late, and from the untyped archives, and tell where each run stops."""
 

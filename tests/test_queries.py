@@ -5,6 +5,7 @@ import pytest
 from marketlake.queries import (
     checks,
     comparisons,
+    configured_suite,
     derived_columns,
     ingestion,
     marts,
@@ -42,6 +43,7 @@ QUERIES_AND_SQL = [
     (comparisons.replica_differences_beyond_noise, comparisons.REPLICA_DIFFERENCES_BEYOND_NOISE_SQL),
     (comparisons.symbol_frequency_differences, comparisons.SYMBOL_FREQUENCY_DIFFERENCES_SQL),
     (comparisons.replica_reconciliation, comparisons.REPLICA_RECONCILIATION_SQL),
+    (configured_suite.configured_audit, configured_suite.CONFIGURED_AUDIT_SQL),
     (derived_columns.replica_keys, derived_columns.REPLICA_KEYS_SQL),
     (derived_columns.withheld_supply, derived_columns.WITHHELD_SUPPLY_SQL),
     (derived_columns.free_supply, derived_columns.FREE_SUPPLY_SQL),
@@ -100,6 +102,8 @@ QUERIES_AND_SQL = [
     (staging.staging_incremental_runs, staging.INCREMENTAL_STAGING_SQL),
     (staging.staging_full_refresh, staging.REFRESHED_STAGING_SQL),
     (staging.staging_backfill, staging.BACKFILLED_STAGING_SQL),
+    (staging.marts_changed_dates, staging.REBUILT_MARTS_SQL),
+    (staging.standing_check_failures, staging.STANDING_FAILURES_SQL),
 ]
 
 
