@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.catalog import files
-from marketlake.llm.columns import WHITE_SPACE, text_of
+from marketlake.llm.columns import WHITE_SPACE, join_growing, text_of
 from marketlake.llm.lines import lines_of, numbered_lines, row_key, without_lines
 from marketlake.session import freeze, scratch_path, shuffle_partitions, unique_name
 
@@ -131,8 +131,8 @@ def deduplicate_lines(
 
     copies = freeze(index.copies(hashed), "copies")
     other_holders = copies.select("line_hash", "id").distinct().groupBy("line_hash").count()
-    repeated = other_holders.where(F.col("count") + 1 >= min_documents)
-    removed = copies.join(repeated, "line_hash", "semi").select(*key, "line_no")
+    repeated = other_holders.where(F.col("count") + 1 >= min_documents).select("line_hash")
+    removed = join_growing(copies, repeated, "line_hash").select(*key, "line_no")
 
     def counts(gone: Column) -> dict[str, Column]:
         return {"n_lines": F.size(lines_of(text_of(text_column))).cast("long"), "n_dropped": F.size(gone).cast("long")}
