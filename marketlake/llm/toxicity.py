@@ -71,7 +71,7 @@ def train_toxicity_model(
     """Learn the character model from all of ``docs``, and the rest from ``labels`` of 0 or 1.
 
     At most ``max_examples`` labelled ids are used, chosen by hash. Their terms are counted on the executors, and
-    only the ``max_terms`` most telling reach the driver. Labels with a null id or value, or without a document,
+    only the ``max_terms`` most telling are collected. Labels with a null id or value, or without a document,
     are ignored. Of several for one id the lowest counts, and equal texts count once. Without any label,
     every text scores 0.5.
     """
