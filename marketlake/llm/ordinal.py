@@ -77,12 +77,10 @@ def fit_on_sample(
     """Featurize a ``labelled_sample`` on the executors and fit a model to it. Equal texts count once per grade."""
     features = per_text(lambda texts: featurize(texts).to_arrow(), FEATURES, F.col("text"))
     examples = sample.select(F.xxhash64("text").alias("text_hash"), "grade", features.alias("features"))
-    table = examples.dropDuplicates(["text_hash", "grade"]).select("text_hash", "grade", "features.*").toArrow()
-    table = table.sort_by([("text_hash", "ascending"), ("grade", "ascending")])
-    rows = owners(offsets_of(pc.list_value_length(table["columns"]).to_numpy()))
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    matrix = Features(len(table), rows, columns.astype(np.int64), values)
-    return fit_ordinal(matrix, table["grade"].to_numpy(), dimensions, grades, penalty)
+    matrix, labels = _collect(examples.dropDuplicates(["text_hash", "grade"]))
+    # Arrow would otherwise hold on to the memory of the collected table, on top of what the fit needs.
+    pa.default_memory_pool().release_unused()
+    return fit_ordinal(matrix, labels, dimensions, grades, penalty)
 
 
 def fit_ordinal(features: Features, labels: np.ndarray, dimensions: int, grades: int, penalty: float) -> OrdinalModel:
@@ -116,6 +114,15 @@ def fit_ordinal(features: Features, labels: np.ndarray, dimensions: int, grades:
     return unpack(_minimize(loss_and_gradient, np.zeros(dimensions + grades - 1)))
 
 
+def _collect(examples: DataFrame) -> tuple[Features, np.ndarray]:
+    """The features and grades of a bounded sample, in an order that is the same on every run."""
+    table = examples.select("text_hash", "grade", "features.*").toArrow()
+    table = table.sort_by([("text_hash", "ascending"), ("grade", "ascending")])
+    rows = owners(offsets_of(pc.list_value_length(table["columns"]).to_numpy()))
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
+    return Features(len(table), rows, columns.astype(np.int64), values.copy()), table["grade"].to_numpy().copy()
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
