@@ -5,6 +5,7 @@ Everything here is built-in Spark SQL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from marketlake.session import freeze
 
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 3
+START_BITS = 32
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -106,24 +108,43 @@ def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorts a text's windows within its row, which brings equal ones together without any shuffle."""
+    """Sorts a text's windows within its row, which brings equal ones together without any shuffle.
+
+    Plain numbers sort fastest, so each window is first a hash with its start in the low bits. Only the few
+    windows whose hash recurs are then spelled out, and their words decide what is equal.
+    """
     count = F.size(words) - WINDOW_WORDS + 1
 
-    def window(_: Column, start: Column) -> Column:
-        text = F.concat_ws(" ", *(F.get(words, start + shift) for shift in range(WINDOW_WORDS)))
-        # The hash leads because numbers compare faster. The text itself decides what is equal.
-        return let(text, lambda text: F.struct(F.hash(text).alias("hash"), text.alias("text"), start.alias("start")))
+    def places(start: Column) -> list[Column]:
+        return [start + shift for shift in range(WINDOW_WORDS)]
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, place) for place in places(start)]
+
+    def packed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), START_BITS).bitwiseOR(start.cast("long"))
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    numbers = F.transform(F.slice(words, 1, count), packed)
+    suspects = _recurring(numbers, lambda number: F.shiftright(number, START_BITS))
+    starts = _recurring(F.transform(suspects, spelled), lambda suspect: suspect["text"])["start"]
+    covered = F.flatten(F.transform(starts, lambda start: F.array(*places(start))))
+    return F.when(count > 1, F.size(F.array_distinct(covered))).otherwise(0)
+
+
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, which must lead their sort order, with another item."""
 
-    def covered(ordered: Column) -> Column:
+    def beside_an_equal(ordered: Column) -> Column:
         def repeats(this: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (this["text"] == before["text"]) | (this["text"] == after["text"])
+            return (key(this) == key(F.get(ordered, place - 1))) | (key(this) == key(F.get(ordered, place + 1)))
 
-        starts = F.filter(ordered, repeats)["start"]
-        spans = F.transform(starts, lambda start: F.array(*(start + shift for shift in range(WINDOW_WORDS))))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, repeats)
 
-    return F.when(count > 1, let(F.sort_array(F.transform(F.slice(words, 1, count), window)), covered)).otherwise(0)
+    return let(F.sort_array(items), beside_an_equal)
 
 
 def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:

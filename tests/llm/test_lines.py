@@ -34,6 +34,12 @@ def test_measures_equal_plain_counting(frame):
     assert_rows(found, [(doc_id, *measures(text or "")) for doc_id, text in enumerate(texts)])
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(frame):
+    # Among this many different windows, about ten pairs have the same 32-bit hash.
+    text = " ".join(map(str, range(300_000)))
+    assert_rows(text_measures(frame(DOCS, (1, text))).select("n_words", "n_repeat_words"), [(300_000, 0)])
+
+
 def test_boilerplate_is_counted_per_host_and_depleted_documents_go(frame):
     menu = prose(0, 55)
     rows = [
