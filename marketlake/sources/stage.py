@@ -66,7 +66,7 @@ def stage_records(listings: DataFrame, path: str) -> None:
 
 
 def located_lines(text: DataFrame, large_bytes: int | None = None) -> DataFrame:
-    """The lines of a text source, batch or stream, with their ``source_file`` as a plain path.
+    """The lines of a text source with their ``source_file`` as a plain path.
 
     One task must unpack a compressed file however large it is. The lines of those larger than
     ``large_bytes`` are dealt out afterwards, so that all cores share the parsing.
@@ -154,6 +154,22 @@ def new_shelf(archive: str) -> str:
     return f"{archive}/{unique_name(f'{utc_now():%Y%m%d}')}"
 
 
+def unpack_lines(
+    spark: SparkSession, staged: Sequence[files.DataFile], work: files.WorkFolder
+) -> tuple[DataFrame, dict[files.DataFile, str]]:
+    """The :func:`judged_lines` of the intact files, stored in ``work``, and why each other file can't be unpacked."""
+    try:
+        return work.store(_lines_of(spark, staged)), {}
+    except (PySparkException, Py4JJavaError):
+        # Only the files themselves can show whether they are at fault, and not the storage or an executor.
+        damage = find_damaged(spark, {files.without_wildcards(file.uri): file for file in staged})
+        if not damage:
+            raise
+    for file, cause in damage.items():
+        log.warning("%s can't be unpacked and is left out: %s", file.uri, cause)
+    return work.store(_lines_of(spark, [file for file in staged if file not in damage])), damage
+
+
 def _identities(spark: SparkSession, staged: Sequence[files.DataFile]) -> DataFrame:
     return small_table(spark, [(file.path, file.size, file.modified_ms) for file in staged], FILE_IDENTITY)
 
@@ -169,15 +185,7 @@ def _load(staged: Sequence[files.DataFile], load_no: int, warehouse: Warehouse,
     """Unpack and parse the files once, into a work folder that serves both the append and the log's counts."""
     spark = warehouse.spark
     with files.WorkFolder(spark, warehouse.folder("work"), "lines") as work:
-        try:
-            lines, damage = work.store(_lines_of(spark, staged)), {}
-        except (PySparkException, Py4JJavaError):
-            # Only the files themselves can show whether they are at fault, and not the storage or an executor.
-            damage = find_damaged(spark, {files.without_wildcards(file.uri): file for file in staged})
-            if not damage:
-                raise
-            log.warning("%d file(s) can't be unpacked and are left out", len(damage))
-            lines = work.store(_lines_of(spark, [file for file in staged if file not in damage]))
+        lines, damage = unpack_lines(spark, staged, work)
         load_id = append_raw(raw_rows(lines), warehouse.raw, source_api, now, f"stage_{load_no:08d}")
         warehouse.load_log.append(_file_report(staged, damage, lines).withColumn("load_no", F.lit(load_no)))
     log.info("load %s took in %d file(s)", load_id, len(staged))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,15 @@ from marketlake.operators.incremental import upsert
 from marketlake.plans.marts import publish_dominance, publish_marts
 from marketlake.plans.staging import SURROGATE_KEY, WINNER_FIRST, as_staging_rows, create_staging_table, typed_quotes
 from marketlake.quality.suite import Check, row_check_counts
+from marketlake.session import small_table
 from marketlake.sources.raw import DEFAULT_SOURCE, append_raw
-from marketlake.sources.stage import FILES_PER_LOAD, judged_lines, located_lines, new_shelf, raw_rows, require_outside
+from marketlake.sources.stage import FILES_PER_LOAD, new_shelf, raw_rows, require_outside, unpack_lines
 
 # By default Spark ignores a new file whose modification time is a week behind the newest one.
 MAX_FILE_AGE = "36500d"
-# A batch has few files, so a compressed one of this size would already hold it up.
-LARGE_FILE_BYTES = 8 * 1024 * 1024
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+RECEIPT_SCHEMA = "load_id string, source_file string, damage string"
+DAMAGED_FOLDER = "damaged"
 
 
 def ingest_new_files(
@@ -39,13 +41,18 @@ def ingest_new_files(
 
     ``after_load`` gets each batch's raw rows, and gets them again if the job stops before the batch is done.
     With ``archive``, a folder on the same file system, each batch then moves its files there, so that the
-    stage stays short to list. A file without a single line stays. Every file needs a path of its own.
+    stage stays short to list. A file of no bytes stays. Every file needs a path of its own.
+
+    A compressed file that can't be unpacked gives no row and a warning, and the others load. It moves to
+    the archive's ``damaged`` folder. To load it after all, send it again under a new name.
     """
     spark = raw.spark
     if archive:
         require_outside(spark, archive, stage)
-    options = {"maxFileAge": MAX_FILE_AGE, "maxFilesPerTrigger": FILES_PER_LOAD}
-    text = spark.readStream.options(**options).text(stage, recursiveFileLookup=True)
+    reader = spark.readStream.options(maxFileAge=MAX_FILE_AGE, maxFilesPerTrigger=FILES_PER_LOAD)
+    # The stream only names the files. Reading them within the batch lets it go on past a damaged one.
+    arrivals = reader.load(stage, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    listing = arrivals.select("path", files.plain_path(), "length", F.unix_millis("modificationTime"))
     receipt = f"{checkpoint}/loaded_files"
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -53,17 +60,18 @@ def ingest_new_files(
         load_id = f"stream_{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}_{batch_id:08d}"
         # Once a batch has its receipt, some of its files may be gone, and a replay must not read them again.
         if not _receipt_for(spark, receipt, load_id):
+            staged = _listed_files(batch, stage)
             with files.WorkFolder(spark, f"{raw.location}.work", "lines") as work:
-                lines = work.store(batch)
+                lines, damage = unpack_lines(spark, staged, work)
                 append_raw(raw_rows(lines), raw, source_api, load_id=load_id)
-                if after_load:
-                    after_load(raw.read_load(load_id))
-                loaded = lines.select(F.lit(load_id).alias("load_id"), "source_file").distinct()
-                loaded.coalesce(1).write.parquet(receipt, mode="overwrite")
+            if after_load:
+                after_load(raw.read_load(load_id))
+            taken = [(load_id, file.path, damage.get(file)) for file in staged]
+            small_table(spark, taken, RECEIPT_SCHEMA).write.parquet(receipt, mode="overwrite")
         if archive:
             _clear(spark, stage, _receipt_for(spark, receipt, load_id), archive)
 
-    return _start(judged_lines(located_lines(text, LARGE_FILE_BYTES)), load, checkpoint, every)
+    return _start(listing, load, checkpoint, every)
 
 
 def stream_stage_to_marts(
@@ -125,17 +133,25 @@ def stream_row_checks(
     return _start(report, lambda batch, _: results.replace(batch), checkpoint, every, "complete")
 
 
-def _receipt_for(spark: SparkSession, receipt: str, load_id: str) -> set[str]:
-    """The files of a load that has been written in full; none for any other."""
+def _listed_files(listing: DataFrame, stage: str) -> list[files.DataFile]:
+    """The files of one batch, which has ``FILES_PER_LOAD`` at most."""
+    root = f"{files.qualified(listing.sparkSession, stage)}/"
+    return [files.DataFile(uri, path, uri.removeprefix(root), *facts) for uri, path, *facts in listing.collect()]
+
+
+def _receipt_for(spark: SparkSession, receipt: str, load_id: str) -> dict[str, str | None]:
+    """The files of a load that has been written in full, each with its damage; none for any other load."""
     if not files.exists(spark, f"{receipt}/_SUCCESS"):
-        return set()
-    loaded = spark.read.schema("load_id string, source_file string").parquet(receipt)
-    return {row.source_file for row in loaded.where(F.col("load_id") == load_id).collect()}
+        return {}
+    taken = spark.read.schema(RECEIPT_SCHEMA).parquet(receipt).where(F.col("load_id") == load_id)
+    return {row.source_file: row.damage for row in taken.collect()}
 
 
-def _clear(spark: SparkSession, stage: str, loaded: set[str], archive: str) -> None:
-    waiting = (file for file in files.list_data_files(spark, stage) if file.path in loaded)
-    files.move_into(spark, {file.uri: file.relative_path for file in waiting}, new_shelf(archive))
+def _clear(spark: SparkSession, stage: str, taken: Mapping[str, str | None], archive: str) -> None:
+    waiting = [file for file in files.list_data_files(spark, stage) if file.path in taken]
+    for folder, damaged in ((archive, False), (f"{archive}/{DAMAGED_FOLDER}", True)):
+        sources = {file.uri: file.relative_path for file in waiting if (taken[file.path] is not None) == damaged}
+        files.move_into(spark, sources, new_shelf(folder))
 
 
 def _start(

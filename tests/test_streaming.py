@@ -13,6 +13,7 @@ from marketlake.functions.json_values import text_under
 from marketlake.plans.marts import market_dominance
 from marketlake.plans.staging import stg_crypto_market
 from marketlake.plans.standing_checks import STAGING_CHECKS
+from marketlake.sources import stage
 from marketlake.streaming import jobs
 from tests.support import RAW_ROWS, assert_rows, quote
 
@@ -76,7 +77,7 @@ def test_the_lines_of_a_large_file_are_shared_out(warehouse, inbox, checkpoint,
 
     parsing_tasks, raw_rows = [], jobs.raw_rows
     monkeypatch.setattr(jobs, "raw_rows", note_parsing_tasks)
-    monkeypatch.setattr(jobs, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(stage, "LARGE_FILE_BYTES", 100)
     (inbox / "large.json.gz").write_bytes(gzip.compress("\n".join(map(quote, range(200))).encode()))
     (inbox / "small.json.gz").write_bytes(gzip.compress(quote("a").encode()))
     streaming.ingest_new_files(str(inbox), warehouse.raw, checkpoint).awaitTermination()
@@ -84,6 +85,25 @@ def test_the_lines_of_a_large_file_are_shared_out(warehouse, inbox, checkpoint,
     assert parsing_tasks == [1 + warehouse.spark.sparkContext.defaultParallelism]
 
 
+def test_a_damaged_file_is_set_aside_whole_and_the_stream_goes_on(warehouse, inbox, checkpoint, tmp_path):
+    def run():
+        streaming.ingest_new_files(str(inbox), warehouse.raw, checkpoint, archive=str(archive)).awaitTermination()
+        return warehouse.raw.read().count()
+
+    archive, packed = tmp_path / "archive", gzip.compress("\n".join(map(quote, range(5000))).encode())
+    # Deliberately corrupted for the test: the file ends in the middle.
+    (inbox / "cut.json.gz").write_bytes(packed[: len(packed) // 2])
+    (inbox / "odd [name] 100%+.json").write_text(quote("a"))
+    (inbox / "no_lines.json.gz").write_bytes(gzip.compress(b""))
+    assert run() == 1 and not any(inbox.iterdir())
+    assert [path.name for path in archive.glob("damaged/*/*")] == ["cut.json.gz"]
+
+    (inbox / "only_damage.json.gz").write_bytes(packed[:-10])
+    assert run() == 1
+    (inbox / "sent_again.json.gz").write_bytes(packed)
+    assert run() == run() == 5001
+
+
 def test_a_new_checkpoint_overwrites_no_earlier_load(warehouse, inbox, tmp_path):
     (inbox / "a.json").write_text(quote("a"))
     for name in ("first", "second"):
