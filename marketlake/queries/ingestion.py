@@ -12,7 +12,7 @@ from marketlake.operators.joins import join_null_safe
 from marketlake.operators.payloads import JsonField, flatten_payload
 from marketlake.plans import refresh
 from marketlake.queries import model_sql
-from marketlake.queries.inputs import read_payloads, read_table
+from marketlake.queries.inputs import read_table, read_texts
 from marketlake.session import shared_folder
 from marketlake.sources import api, stage
 from marketlake.sources.raw import append_raw
@@ -72,7 +72,7 @@ FAILED_RESPONSES_SQL = f"""
 def staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the successful responses as compressed JSON lines, and count what the stage then holds per run."""
     folder = WorkFolder(spark, shared_folder(spark), "stage").path
-    responses = read_payloads(spark, data_dir, "api_responses")
+    responses = read_texts(spark, data_dir, "api_responses")
     stage.stage_ndjson(responses.where(F.col("http_status") == api.HTTP_OK), folder)
     records = stage.read_raw_json(spark, folder)
     return records.groupBy(F.col("ingestion_timestamp").alias("run_at")).agg(
@@ -89,7 +89,7 @@ STAGED_RECORDS_SQL = f"""
 def ingest_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the responses into records, stage, load and verify them, and show the raw table."""
     warehouse = Warehouse.scratch(spark)
-    refresh.ingest_responses(read_payloads(spark, data_dir, "api_responses"), warehouse, now=refresh.newest_load)
+    refresh.ingest_responses(read_texts(spark, data_dir, "api_responses"), warehouse, now=refresh.newest_load)
     shown = [field.column for field in PREVIEW_FIELDS]
     return preview(warehouse.raw.read()).select("ingestion_timestamp", "source_api", *shown)
 
@@ -122,7 +122,7 @@ APPENDED_ARCHIVES_SQL = f"""
 def daily_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job on the API responses, and show each asset and day as the three marts have it."""
     warehouse = Warehouse.scratch(spark)
-    refresh.daily_market_run(read_payloads(spark, data_dir, "api_responses"), warehouse, now=refresh.newest_load)
+    refresh.daily_market_run(read_texts(spark, data_dir, "api_responses"), warehouse, now=refresh.newest_load)
 
     key = ["report_date", "coin_id"]
     summary = warehouse.scan_layer("marts", "daily_market_summary")

@@ -22,8 +22,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of JSON text. One that Spark would give to a few tasks is dealt out evenly over the cores."""
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of costly texts. One that Spark would give to a few tasks is dealt out evenly over the cores."""
     size, cores = files.total_size(spark, table_path(data_dir, name)), spark.sparkContext.defaultParallelism
     tasks, rows = min(cores, size // BYTES_PER_PARSING_TASK), read_table(spark, data_dir, name)
     return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows

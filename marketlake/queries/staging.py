@@ -27,7 +27,7 @@ from marketlake.plans.staging import (
 )
 from marketlake.plans.standing_checks import STANDING_CHECKS, date_column, run_standing_checks
 from marketlake.queries import model_sql
-from marketlake.queries.inputs import read_payloads, read_table, warehouse_on_raw
+from marketlake.queries.inputs import read_table, read_texts, warehouse_on_raw
 from marketlake.session import freeze, run_concurrently, small_table
 from marketlake.sources.raw import append_raw
 
@@ -69,7 +69,7 @@ IDENTIFIED_PAYLOADS_SQL = f"""
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw payload that has an id, as typed columns. A value that doesn't convert fails the job."""
-    return typed_quotes(read_payloads(spark, data_dir, "raw_market")).select(*QUOTE_COLUMNS)
+    return typed_quotes(read_texts(spark, data_dir, "raw_market")).select(*QUOTE_COLUMNS)
 
 
 TYPED_QUOTES_SQL = f"SELECT {model_sql.QUOTE_COLUMNS_SQL} FROM {model_sql.typed('raw_market')}"
@@ -77,7 +77,7 @@ TYPED_QUOTES_SQL = f"SELECT {model_sql.QUOTE_COLUMNS_SQL} FROM {model_sql.typed(
 
 def flatten_payload_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untrusted archive payloads as typed columns, naming the keys whose values don't convert."""
-    return typed_quotes(read_payloads(spark, data_dir, "raw_backfill"), strict=False).select(*QUOTE_COLUMNS, BAD_KEYS)
+    return typed_quotes(read_texts(spark, data_dir, "raw_backfill"), strict=False).select(*QUOTE_COLUMNS, BAD_KEYS)
 
 
 LENIENT_QUOTES_SQL = f"SELECT {model_sql.QUOTE_COLUMNS_SQL}, bad_keys FROM {model_sql.typed('raw_backfill')}"
@@ -100,7 +100,7 @@ PENDING_LOADS_SQL = f"""
 def stg_crypto_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging table from all raw payloads, and read it back."""
     staging = Warehouse.scratch(spark).staging
-    update_staging(read_payloads(spark, data_dir, "raw_market"), staging, full_refresh=True)
+    update_staging(read_texts(spark, data_dir, "raw_market"), staging, full_refresh=True)
     return staging.read()
 
 
@@ -110,7 +110,7 @@ STAGING_SQL = f"SELECT {model_sql.KEY_SQL} AS surrogate_key, * FROM {FULL_BUILD_
 def staging_merge_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily incremental step: merge the newly loaded raw rows into the existing history."""
     staging = warehouse_with_history(spark, data_dir).staging
-    update_staging(read_payloads(spark, data_dir, "raw_market"), staging)
+    update_staging(read_texts(spark, data_dir, "raw_market"), staging)
     return staging.read()
 
 
@@ -132,7 +132,7 @@ INCREMENTAL_STAGING_SQL = f"SELECT {WINNER_COLUMNS_SQL} FROM {INCREMENTAL_BUILD_
 
 def staging_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging after incremental runs, and show beside each row what it was without the late rows."""
-    raw, staging = read_payloads(spark, data_dir, "raw_market"), Warehouse.scratch(spark).staging
+    raw, staging = read_texts(spark, data_dir, "raw_market"), Warehouse.scratch(spark).staging
     create_staging_table(staging)
     for delivery in _deliveries(raw):
         update_staging(delivery, staging)
@@ -158,7 +158,7 @@ def staging_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the archives into the existing history, setting aside the payloads that can't be typed."""
     warehouse = warehouse_with_history(spark, data_dir)
     quarantine = warehouse.table("audit", "backfill_quarantine")
-    backfill_staging(read_payloads(spark, data_dir, "raw_backfill"), warehouse.staging, quarantine)
+    backfill_staging(read_texts(spark, data_dir, "raw_backfill"), warehouse.staging, quarantine)
     return warehouse.staging.read().select(*WINNER_COLUMNS)
 
 
@@ -171,10 +171,10 @@ def marts_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new raw rows and then the archives, and show the marts with the run that last rebuilt each date."""
     warehouse = warehouse_with_history(spark, data_dir)
     rebuilt_by = dict.fromkeys(publish_marts(warehouse), "initial")
-    update_staging(read_payloads(spark, data_dir, "raw_market"), warehouse.staging)
+    update_staging(read_texts(spark, data_dir, "raw_market"), warehouse.staging)
     rebuilt_by |= dict.fromkeys(publish_marts(warehouse), "merge")
     quarantine = warehouse.table("audit", "backfill_quarantine")
-    backfill_staging(read_payloads(spark, data_dir, "raw_backfill"), warehouse.staging, quarantine)
+    backfill_staging(read_texts(spark, data_dir, "raw_backfill"), warehouse.staging, quarantine)
     rebuilt_by |= dict.fromkeys(publish_marts(warehouse), "backfill")
 
     key = ["report_date", "coin_id"]

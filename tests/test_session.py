@@ -33,7 +33,7 @@ def test_concurrent_jobs_inherit_properties_but_do_not_share_them(spark):
 
 def test_only_small_inputs_are_dealt_out(spark, monkeypatch):
     def tasks():
-        return inputs.read_payloads(spark, data_dir("sf0.1"), "staged_lines").rdd.getNumPartitions()
+        return inputs.read_texts(spark, data_dir("sf0.1"), "staged_lines").rdd.getNumPartitions()
 
     assert (tasks() > 1) == (spark.sparkContext.defaultParallelism > 1)
     monkeypatch.setattr(inputs.files, "total_size", lambda *_: 10**12)
