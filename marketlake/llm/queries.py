@@ -21,7 +21,7 @@ from marketlake.llm.quality_rules import MEASURES, apply_quality_rules
 from marketlake.llm.token_counts import count_tokens
 from marketlake.llm.toxicity import score_toxicity, train_toxicity_model
 from marketlake.llm.warc import write_warc
-from marketlake.queries.inputs import read_table
+from marketlake.queries.inputs import read_table, read_texts
 from marketlake.session import scratch_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -37,12 +37,12 @@ CRAWL_TIME = "2025-01-01 00:00:00"
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one that stays."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
+    return near_duplicate_classes(read_texts(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and its verdict under the quality rules, with its source as its host."""
-    judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
+    judged = apply_quality_rules(read_texts(spark, data_dir, "documents"))
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "n_lines_removed", "n_words_left")
 
 
@@ -96,7 +96,7 @@ def mix_by_source_order(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a weighted mix of one and a half times the corpus."""
-    mixed = mix_by_source_order(read_table(spark, data_dir, "documents"))
+    mixed = mix_by_source_order(read_texts(spark, data_dir, "documents"))
     taken = F.col("size") * F.col("copies")
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
@@ -106,18 +106,18 @@ def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel:
     readable = F.when(F.col("toxic") == 1, READABLE_BUT_TOXIC).otherwise(CLEAN)
     grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable)
     ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
-    return train_quality_model(read_table(spark, data_dir, "documents"), ratings, grades=CLEAN + 1)
+    return train_quality_model(read_texts(spark, data_dir, "documents"), ratings, grades=CLEAN + 1)
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade and its probability of being better than junk, by which it is kept."""
-    graded = grade_documents(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    graded = grade_documents(read_texts(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 512 tokens."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), COUNTING_TOKENIZER)
+    counted = count_tokens(read_texts(spark, data_dir, "documents"), COUNTING_TOKENIZER)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
@@ -167,7 +167,7 @@ FROM reached GROUP BY vec_id
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to line deduplication, with a digest of the text that is left."""
-    cleaned = deduplicate_lines(read_table(spark, data_dir, "documents"))
+    cleaned = deduplicate_lines(read_texts(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text_of("text"), 256).alias("kept_sha256"))
 
 
@@ -191,7 +191,7 @@ FROM judged GROUP BY doc_id
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), ENCODING_TOKENIZER, with_decoded=True)
+    encoded = encode_documents(read_texts(spark, data_dir, "documents"), ENCODING_TOKENIZER, with_decoded=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select(
         "doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
@@ -205,6 +205,6 @@ def is_held_out(doc_id: Column) -> Column:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has seen no label of the held-out fold."""
-    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
+    docs, held_out = read_texts(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
