@@ -16,7 +16,7 @@ from marketlake.llm.mixing import repeat_by_copies
 from marketlake.llm.near_duplicates import near_duplicate_classes
 from marketlake.llm.quality_classifier import grade_documents
 from marketlake.llm.queries import ENCODING_TOKENIZER, mix_by_source_order, quality_model
-from marketlake.queries.inputs import read_table
+from marketlake.queries.inputs import read_texts
 from marketlake.session import freeze
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -64,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``. Each one's result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = freeze(stage(spark, docs, sf_dir), name)
     return docs
