@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.catalog import files
 from marketlake.llm.columns import id_of, text_of, with_match
 
 ARCHIVE_BYTES = 16 << 20
+ARCHIVE_SUFFIX = ".warc.gz"
 COMPRESSION_LEVEL = 3
 GZIP_FRAMING = 31
 READ_BYTES = 16 << 10
@@ -54,16 +56,18 @@ def write_warc(
     url_column: str = "url",
     html_column: str = "html",
 ) -> None:
-    """Write one record per row into archives of about ``archive_bytes`` in ``folder``, which must be new.
+    """Write one record per row into ``.warc.gz`` files of about ``archive_bytes`` in ``folder``, which must be new.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the largest id is a response and
     the others are revisits of it. Each record is a gzip member of its own, so it can be read from its offset.
-    Spark's writer commits the files, so a retried task leaves nothing twice; it also gives them its usual names.
+    Spark's writer commits the files, so a retried task leaves nothing twice, and ``folder`` appears only then.
 
     The payload is the html in UTF-8, and empty if that is null. A null URL is written as ``about:blank``, and
     spaces and control characters in one are percent-encoded. Times mean UTC, and a null one is the Unix epoch.
     Repeated rows each give a record. A row without an id is always a response and is never referred to.
     """
+    if files.exists(pages.sparkSession, folder):
+        raise FileExistsError(folder)
     payload = text_of(html_column).cast("binary")
     moment = F.coalesce(captured_at.cast("timestamp_ntz"), F.lit("1970-01-01").cast("timestamp_ntz"))
     captures = pages.select(
@@ -95,16 +99,15 @@ def write_warc(
             yield _as_line(archive)
 
     records = with_match(captures, originals.where("copies > 1"), {"content": content}, original)
-    lines = records.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
-    lines.write.options(maxRecordsPerFile=1, lineSep="\0", compression="none").text(folder)
+    _publish(records.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string")), folder)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of the archives in ``folder``, in the order of each archive.
 
     The columns are those of ``RECORD``. A response's size and hex SHA-1 are computed from its payload. A revisit
-    has no payload, and gives the size and digest that it records for the original. Archives must have one gzip
-    member per record, and each is read by one task. A cut or damaged archive raises.
+    has no payload, and gives the size and digest that it records for the original, or null where it has none.
+    Archives must have one gzip member per record, and each is read by one task. A cut or damaged archive raises.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,17 +146,17 @@ def parse_archive(path: str, content: memoryview) -> Iterator[dict]:
         if fields.get("warc-type") not in ("response", "revisit"):
             continue
         http_head, _, payload = rest[: -len(BLANK_LINE)].partition(BLANK_LINE)
-        is_response = fields["warc-type"] == "response"
+        is_response, recorded_digest = fields["warc-type"] == "response", fields.get("warc-payload-digest")
         yield {
             "archive": path,
             "offset": offset,
             "length": length,
             "record_type": fields["warc-type"],
             "page_id": _number(fields.get("warc-page-id")),
-            "url": fields["warc-target-uri"],
+            "url": _target(fields["warc-target-uri"], head),
             "captured_at": datetime.fromisoformat(fields["warc-date"]).replace(tzinfo=None),
             "payload_bytes": len(payload) if is_response else _number(_fields(http_head).get("content-length")),
-            "payload_digest": hashlib.sha1(payload).hexdigest() if is_response else _hex(fields["warc-payload-digest"]),
+            "payload_digest": hashlib.sha1(payload).hexdigest() if is_response else _hex(recorded_digest),
             "refers_to": _number(fields.get("warc-refers-to-page-id")),
             "payload": payload if is_response else None,
         }
@@ -194,6 +197,19 @@ def _as_line(archive: bytearray) -> pa.RecordBatch:
     return pa.record_batch({"archive": pa.array([memoryview(archive)[:-1]], pa.binary())})
 
 
+def _publish(lines: DataFrame, folder: str) -> None:
+    """Write each line as a file in a work folder beside ``folder``, name the files as archives, and move them in."""
+    spark = lines.sparkSession
+    with files.WorkFolder(spark, files.qualified(spark, folder).rpartition("/")[0], "_warc") as work:
+        written, named = f"{work.path}/written", f"{work.path}/named"
+        lines.write.options(maxRecordsPerFile=1, lineSep="\0", compression="none").text(written)
+        parts = (part for part in files.list_data_files(spark, written) if part.size)
+        names = {part.uri: part.relative_path.removesuffix(".txt") + ARCHIVE_SUFFIX for part in parts}
+        files.move_into(spark, names, named)
+        files.touch(spark, f"{named}/_SUCCESS")
+        files.move(spark, named, folder)
+
+
 def _gzip_members(path: str, content: memoryview) -> Iterator[tuple[int, int, bytes]]:
     position = 0
     while position < len(content):
@@ -216,6 +232,13 @@ def _number(value: str | None) -> int | None:
     return None if value is None else int(value)
 
 
-def _hex(labelled_digest: str) -> str:
+def _target(uri: str, head: bytes) -> str:
+    """WARC 1.0 put a record's target in angle brackets."""
+    return uri[1:-1] if head.startswith(b"WARC/1.0") and uri.startswith("<") and uri.endswith(">") else uri
+
+
+def _hex(labelled_digest: str | None) -> str | None:
+    if labelled_digest is None:
+        return None
     value = labelled_digest.partition(":")[2]
     return base64.b32decode(value).hex() if len(value) == 32 else value.lower()

@@ -39,7 +39,9 @@ def test_odd_pages_come_back_whole_and_copies_are_revisits(spark, frame, tmp_pat
 
     records = read_warc(spark, str(tmp_path / "out")).drop("archive", "offset", "length")
     assert_rows(records.withColumn("payload", F.sha1("payload")), [expected(*page) for page in pages])
-    for archive in (tmp_path / "out").glob("part-*"):
+    archives = list((tmp_path / "out").glob("[!._]*"))
+    assert archives and all(archive.name.endswith(".warc.gz") for archive in archives)
+    for archive in archives:
         assert gzip.decompress(archive.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: ")
         with pytest.raises(ValueError, match="ends inside"):
             list(parse_archive("cut", memoryview(archive.read_bytes()[:-3])))
@@ -66,6 +68,38 @@ def test_the_index_is_globally_ordered_and_leads_to_each_record(spark, frame, tm
 def test_no_pages(spark, frame, tmp_path):
     write_warc(frame(PAGES), str(tmp_path / "out"), F.col("fetched"))
     assert build_capture_index(spark, str(tmp_path / "out")).isEmpty()
+    assert not list((tmp_path / "out").glob("*.warc.gz"))
+
+
+def test_the_folder_appears_whole_and_is_never_replaced(spark, frame, tmp_path):
+    pages, folder = frame(PAGES, (1, "http://a.example/", "one", NOON)), str(tmp_path / "out")
+    with pytest.raises(Exception, match="no clock"):
+        write_warc(pages, folder, F.raise_error("no clock"))
+    assert not (tmp_path / "out").exists()
+
+    write_warc(pages, folder, F.col("fetched"))
+    with pytest.raises(FileExistsError):
+        write_warc(pages.withColumn("html", F.lit("two")), folder, F.col("fetched"))
+    assert_rows(read_warc(spark, folder).select(F.col("payload").cast("string")), [("one",)])
+
+
+def test_archives_of_other_crawlers_are_read(spark, tmp_path):
+    # Made-up records in the manner of WARC 1.0, whose targets are bracketed and whose revisits may have no digest.
+    def member(kind, block):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Target-URI: <http://a.example/>\r\n"
+        head += f"WARC-Date: 2025-03-09T12:00:00Z\r\nContent-Length: {len(block)}"
+        return gzip.compress(f"{head}\r\n\r\n{block}\r\n\r\n".encode())
+
+    blocks = {"request": "GET / HTTP/1.1\r\n\r\n", "response": "HTTP/1.1 200 OK\r\n\r\nhello", "revisit": ""}
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(member(kind, block) for kind, block in blocks.items()))
+    index = build_capture_index(spark, str(tmp_path))
+    assert_rows(
+        index.select("url_key", "captured_at", "record_type", "payload_bytes", "payload_digest"),
+        [
+            ("example,a)/", NOON, "response", 5, hashlib.sha1(b"hello").hexdigest()),
+            ("example,a)/", NOON, "revisit", None, None),
+        ],
+    )
 
 
 @settings(max_examples=200)
