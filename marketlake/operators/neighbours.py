@@ -1,62 +1,90 @@
-"""Each row's neighbour in sort order: ``lag`` and ``lead`` for groups too large for one task."""
+"""Each row's neighbour in sort order: ``lag`` and ``lead`` for groups too large for one task.
+
+A sample of the sort keys gives cuts that divide the order into even slices, and the rows are shuffled
+once, by slice. Each cut is the key of a real row, and ends its slice. So the row that comes first in a
+slice has the cut before it as its neighbour, and the slices needn't look at each other.
+"""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.names import named
-from marketlake.session import freeze, shuffle_partitions
+from marketlake.functions.names import quote_name
+from marketlake.session import shuffle_partitions
+
+SAMPLED_PER_SLICE = 128
+# Equal rows are dealt over several slices at random, and the first of these must get one. Where this
+# many rows were sampled per slice, the chance that it doesn't is below 2 ** -64; fewer rows need no dealing.
+LEAST_SAMPLED_TO_DEAL = 64
+# Keys travel to the plan as JSON, whose default formats would round times to milliseconds.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def with_previous(df: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: a struct of the ``order_by`` values of the row before, or null for a group's first row.
 
-    The order is ascending with nulls last, and equal rows each take a place.
+    The order is ascending with nulls last, and equal rows each take a place. The keys are sampled
+    during the call, so ``df`` must give the same rows whenever it is read, as any table does.
     """
-    return _with_neighbour(df, by, order_by, name, -1)
+    return _with_neighbour(df, by, order_by, name, backwards=False)
 
 
 def with_next(df: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
     """Like :func:`with_previous`, for the row after."""
-    return _with_neighbour(df, by, order_by, name, 1)
-
+    return _with_neighbour(df, by, order_by, name, backwards=True)
 
-def _with_neighbour(df: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str, step: int) -> DataFrame:
-    groups = [named(column) for column in by]
-    order = [named(column).asc_nulls_last() for column in order_by]
-    values = F.struct(*map(named, order_by))
 
-    # A row's neighbour is in its own slice of the sort order, or else it is the nearest row of
-    # the adjacent slice. Those edge rows are one per slice, which bounds the window and the broadcast.
+def _with_neighbour(df: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str, backwards: bool) -> DataFrame:
+    """The row after is the row before in the reversed order."""
+    groups, values = list(map(quote_name, by)), list(map(quote_name, order_by))
+    fields = [f"{column} AS group_{place}" for place, column in enumerate(groups)]
+    fields += [f"{column} IS NULL AS lacks_{place}, {column} AS value_{place}" for place, column in enumerate(values)]
     count = shuffle_partitions(df.sparkSession)
-    sliced = _slices(df, [*groups, *order], count)
-    group = F.struct(F.lit(0), *groups)
-    edge = F.struct(group.alias("group"), values.alias("values"))
-    position = F.struct(group, *(part for column in order_by for part in (named(column).isNull(), named(column))))
-    edges = (
-        sliced.groupBy("_slice")
-        .agg((F.min_by if step > 0 else F.max_by)(edge, position).alias("_edge"))
-        .withColumn("_edge", F.lead("_edge", step).over(Window.orderBy("_slice")))
-    )
-    within = F.lead(values, step).over(Window.partitionBy("_slice", *groups).orderBy(*order))
-    across = F.when(F.col("_edge.group") == group, F.col("_edge.values"))
-    return (
-        sliced.repartitionById(count, "_slice")
-        .withColumn(name, within)
-        .join(F.broadcast(edges), "_slice")
-        .withColumn(name, F.coalesce(named(name), across))
-        .drop("_slice", "_edge")
-    )
-
-
-def _slices(df: DataFrame, order: list[Column], count: int) -> DataFrame:
-    """``df`` with ``_slice``, the number of one of ``count`` even, consecutive stretches of the sort order.
-
-    The input partition breaks ties, so that copies of one row spread over several slices too.
-    The cuts come from a sample, so the result is frozen before anything reads it twice.
+    sliced = _slices(df, f"struct({', '.join(fields)})", count, backwards)
+
+    order = ", ".join(f"{column} {'DESC NULLS FIRST' if backwards else 'ASC NULLS LAST'}" for column in values)
+    within = f"lag(struct({', '.join(values)})) OVER (PARTITION BY {', '.join(['_slice', *groups])} ORDER BY {order})"
+    same_group = ["_slice > 0", *(f"_cut.group_{place} <=> {column}" for place, column in enumerate(groups))]
+    cut_values = ", ".join(f"_cut.value_{place} AS {column}" for place, column in enumerate(values))
+    neighbour = f"coalesce({within}, IF({' AND '.join(same_group)}, struct({cut_values}), NULL))"
+    return sliced.withColumn(name, F.expr(neighbour)).drop("_slice", "_cut")
+
+
+def _slices(df: DataFrame, key: str, count: int, backwards: bool = False) -> DataFrame:
+    """``df`` shuffled into ``count`` consecutive stretches of an SQL ``key``, with ``_slice`` and the ``_cut`` before.
+
+    A key that fills several slices is several cuts, and its rows are dealt over these slices.
     """
-    cut = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(count, *order, "_origin")
-    return freeze(cut.drop("_origin").withColumn("_slice", F.spark_partition_id()), "slices")
+    sample = _sorted_sample(df, key, count * SAMPLED_PER_SLICE, backwards)
+    cuts = [sample[len(sample) * place // count] for place in range(1, count) if sample]
+    widths = Counter(cuts if len(sample) >= count * LEAST_SAMPLED_TO_DEAL else set(cuts))
+    entries = ",".join(f'{{"key":{cut},"width":{widths[cut]}}}' for cut in cuts)
+    table_type = df.selectExpr(f"array(struct({key} AS key, 0 AS width))").schema[0].dataType
+    table = F.from_json(F.lit(f"[{entries}]"), table_type, EXACT_TIMES)
+
+    # A binary search for the number of cuts before the row's key.
+    rows = df.withColumns({"_cuts": table, "_key": F.expr(key), "_slice": F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        is_before = f"get(_cuts, _slice + {2**power - 1}).key {'>' if backwards else '<'} _key"
+        rows = rows.withColumn("_slice", F.expr(f"_slice + IF({is_before}, {2**power}, 0)"))
+    if max(widths.values(), default=1) > 1:
+        # Sorted first, a task that is run again deals the same keys to the same slices.
+        dealt = "_slice + IF(get(_cuts, _slice).key = _key, int(rand(0) * get(_cuts, _slice).width), 0)"
+        rows = rows.sortWithinPartitions("_key").withColumn("_slice", F.expr(dealt))
+    shuffled = rows.drop("_cuts", "_key").repartitionById(count, "_slice")
+    return shuffled.withColumn("_cut", F.get(table, F.col("_slice") - 1)["key"])
+
+
+def _sorted_sample(df: DataFrame, key: str, size: int, backwards: bool) -> list[str]:
+    """About ``size`` keys of random rows as JSON texts, in Spark's order."""
+    sampled = df.selectExpr(f"{key} AS key").sample(min(1.0, size / max(df.count(), 1)), seed=0)
+    in_order = F.sort_array(F.collect_list("key"), asc=not backwards)
+    ((texts,),) = sampled.agg(F.transform(in_order, lambda own: F.to_json(own, EXACT_TIMES))).collect()
+    return texts

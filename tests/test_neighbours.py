@@ -3,11 +3,12 @@ from itertools import groupby
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import with_next, with_previous
 from marketlake.operators.neighbours import _slices
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 SMALL = st.one_of(st.none(), st.integers(0, 4))
 ROWS = st.lists(st.tuples(st.sampled_from(["a", "a", "b", None]), SMALL, SMALL), min_size=15, max_size=50)
@@ -42,5 +43,39 @@ def test_copies_of_one_row_are_spread_over_slices(spark):
     rows = spark.range(0, 9000, numPartitions=9).select(
         F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(7).alias("x")
     )
-    sizes = _slices(rows, [F.col("x")], 8).groupBy("_slice").count().collect()
+    sizes = _slices(rows, "struct(x)", 8).groupBy("_slice").count().collect()
     assert max(row["count"] for row in sizes) < 9000 / 4
+
+
+def test_copies_within_one_input_partition_are_spread_too(spark):
+    rows = spark.range(0, 9000, numPartitions=1).select(F.lit(7).alias("x"))
+    assert max(row["count"] for row in _slices(rows, "struct(x)", 8).groupBy("_slice").count().collect()) < 9000 / 4
+
+
+@pytest.mark.parametrize("operator, plain", [(with_previous, F.lag), (with_next, F.lead)])
+@pytest.mark.parametrize(
+    "value",
+    [
+        "n",
+        "IF(n = 7, double('NaN'), n / 7)",
+        "CAST(n / 7 AS decimal(30, 12))",
+        "concat('é\"', n)",
+        "timestamp_micros(1741500000000000 + n * 700001)",
+        "timestampadd(MICROSECOND, n * 700001, TIMESTAMP_NTZ '2025-03-09 01:59:00')",
+    ],
+)
+def test_a_hot_key_with_long_ties_gives_what_the_plain_window_gives(spark, setting, operator, plain, value):
+    setting("spark.sql.session.timeZone", "America/New_York")
+    numbers = spark.range(0, 6000, numPartitions=3).selectExpr(
+        "id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 4 > 0 THEN id END AS n"
+    )
+    rows = numbers.selectExpr("IF(id % 5 > 0, NULL, string(id % 50)) AS `a.b`", f"{value} AS x", "nullif(n % 2, 0) AS y")
+    window = Window.partitionBy("`a.b`").orderBy(F.asc_nulls_last("x"), F.asc_nulls_last("y"))
+    expected = rows.withColumn("other", plain(F.struct("x", "y")).over(window))
+    found = operator(rows, ["a.b"], ["x", "y"], "other")
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_the_rows_are_shuffled_once_and_never_stored(spark):
+    plan = plan_of(with_previous(spark.range(5000), [], ["id"], "other"))
+    assert plan.count("Exchange") == plan.count("Range (") == 1 and "Join" not in plan and "FileScan" not in plan
