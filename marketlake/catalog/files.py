@@ -6,12 +6,14 @@ They go through the session's Hadoop file systems, so every path that Spark can
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.session import unique_name
@@ -22,14 +24,23 @@ SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 @dataclass(frozen=True)
 class DataFile:
-    """A file as a listing shows it: in full, without scheme and host, and from the listed folder."""
+    """A file as a listing shows it: in full, and from the listed folder."""
 
     uri: str
-    path: str
     relative_path: str
     size: int
     modified_ms: int
 
+    @property
+    def path(self) -> str:
+        """The file's address without scheme and host."""
+        return without_host(self.uri)
+
+
+def without_host(uri: str) -> str:
+    """An address without its scheme and host."""
+    return re.sub(SCHEME_AND_HOST, "", uri)
+
 
 def plain_path() -> Column:
     """For each row of a file source, the ``path`` of its :class:`DataFile`."""
@@ -37,11 +48,6 @@ def plain_path() -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, so that two spellings of one place compare equal."""
     filesystem, hadoop_path = _resolve(spark, path)
@@ -60,23 +66,27 @@ def total_size(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(hadoop_path).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of what lies directly in ``folder``; none if it is missing."""
-    filesystem, hadoop_path = _resolve(spark, folder)
-    if not filesystem.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
-
-
 def without_wildcards(path: str) -> str:
     """``path`` for a reader that would otherwise take some of its characters as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that a pattern with wildcards stands for."""
+    """The sorted paths, from ``folder`` on, that a pattern with wildcards stands for."""
     filesystem, hadoop_path = _resolve(spark, f"{without_wildcards(folder)}/{pattern}")
-    return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or []]
+    found = filesystem.globStatus(hadoop_path)
+    if not found:
+        return []
+    # Joined in the JVM, the listing costs two calls and not several per entry.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    depth = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in ``folder``; none if it is missing."""
+    return matching(spark, folder, "*")
 
 
 def list_data_files(spark: SparkSession, folder: str) -> Iterator[DataFile]:
@@ -87,26 +97,39 @@ def list_data_files(spark: SparkSession, folder: str) -> Iterator[DataFile]:
         parent, prefix = pending.pop()
         for status in filesystem.listStatus(parent):
             location = status.getPath()
-            name = location.getName()
-            if name.startswith(("_", ".")):
+            uri = location.toString()
+            name = uri.rpartition("/")[2]
+            if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
                 continue
             if status.isDirectory():
                 pending.append((location, f"{prefix}{name}/"))
             else:
-                uri, path = location.toString(), location.toUri().getPath()
-                yield DataFile(uri, path, prefix + name, status.getLen(), status.getModificationTime())
+                yield DataFile(uri, prefix + name, status.getLen(), status.getModificationTime())
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
+    write_text(spark, path, "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. An existing one is an error."""
     filesystem, hadoop_path = _resolve(spark, path)
-    filesystem.create(hadoop_path, False).close()
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file within its file system. An existing target is an error and is never replaced."""
+    """Move a file or folder within its file system. An existing target is an error and is never replaced."""
     filesystem, source_path = _resolve(spark, source)
-    _, target_path = _resolve(spark, target)
+    target_path = _java(spark, "org.apache.hadoop.fs.Path")(target)
     if filesystem.exists(target_path):
         raise FileExistsError(target)
     failure = OSError(f"could not move {source} to {target}")
@@ -118,25 +141,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise failure
 
 
+def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> int:
+    """Do many a :func:`move` at a time, taking sources and targets as they come, and return how many there were."""
+    with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+        turns = batched(moves, CONCURRENT_MOVES)
+        return sum(len(list(pool.map(lambda pair: move(spark, *pair), turn))) for turn in turns)
+
+
 def move_into(spark: SparkSession, sources: Mapping[str, str], folder: str) -> None:
-    """Move files, many at a time, into a new ``folder`` on their file system. Each maps to its relative path."""
-    if not sources:
-        return
-    filesystem, root = _resolve(spark, folder)
-    if filesystem.exists(root):
-        raise FileExistsError(folder)
-    as_path, rename, make_folder = spark._jvm.org.apache.hadoop.fs.Path, filesystem.rename, filesystem.mkdirs
-    targets = {source: f"{folder}/{relative}" for source, relative in sources.items()}
-    failure = OSError(f"could not move all files to {folder}")
-    try:
-        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
-            parents = {target.rpartition("/")[0] for target in targets.values()}
-            made = all(pool.map(lambda parent: make_folder(as_path(parent)), parents))
-            moved = made and all(pool.map(lambda source: rename(as_path(source), as_path(targets[source])), targets))
-    except Py4JJavaError as cause:
-        raise failure from cause
-    if not moved:
-        raise failure
+    """Move files below a ``folder`` on their file system. Each maps to its relative path there."""
+    move_all(spark, ((source, f"{folder}/{relative}") for source, relative in sources.items()))
 
 
 class WorkFolder:
@@ -154,12 +168,15 @@ class WorkFolder:
     def __exit__(self, *_: object) -> None:
         self.remove()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once into this folder, and return them as read from there."""
-        path = f"{self.path}/{unique_name('rows')}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
     def remove(self) -> None:
         """Remove the folder with all that this run put into it."""
         self._filesystem.delete(self._hadoop_path, True)
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

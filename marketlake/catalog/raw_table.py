@@ -1,90 +1,191 @@
-"""The storage of the landing table, which gains a partition with every load and so can't be listed on every run."""
+"""The landing table and its logs, which only ever grow, and only by whole loads.
+
+A load writes its raw rows and its log rows to a hidden folder, is entered in the raw table's ledger, and
+then moves each date's folder into place. A load that stops before the entry never shows. One that stops
+after it is finished by the next writer. The ledger's numbers also tell a consumer which loads are new to it.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.catalog import files
-from marketlake.catalog.tables import Partition, Table, partition_filter
+from marketlake.catalog.ledger import Ledger
+from marketlake.catalog.relations import Relation
 from marketlake.functions.names import quote_name
 from marketlake.session import small_table
 
-RAW_SCHEMA = (
-    "ingestion_timestamp timestamp_ntz, source_api string, raw_payload string, source_file string, "
-    "load_date date, load_id string"
+RAW_COLUMNS = "ingestion_timestamp timestamp_ntz, source_api string, raw_payload string, source_file string"
+LOAD_LOG_COLUMNS = (
+    "source_file string, file_bytes bigint, modified_ms bigint, "
+    "rows_parsed bigint, rows_loaded bigint, errors_seen bigint, rows_with_id bigint, status string, damage string"
 )
+RESPONSE_LOG_COLUMNS = "response_id bigint, run_at timestamp_ntz, page_no bigint, n_records bigint"
+TABLE_COLUMN = "table"
 
 
 @dataclass(frozen=True)
-class RawTable(Table):
-    """A folder per load date with a folder per load in it, read by path and never through the catalog's partitions.
+class LoadTable(Relation):
+    """A folder per date with a folder per load in it. A read lists only the loads of the dates that it needs."""
+
+    columns: str = RAW_COLUMNS
+    date_column: str = "load_date"
+
+    @property
+    def schema(self) -> str:
+        """The table's own columns, then its date and the load's id."""
+        return f"{self.columns}, {self.date_column} date, load_id string"
+
+    def days(self) -> list[date]:
+        """The dates that have rows, in order."""
+        folders = [name.split("=", 1) for name in files.list_names(self.spark, self.location) if name[0] not in "_."]
+        if any(folder[0] != self.date_column for folder in folders):
+            raise ValueError(f"{self.location} isn't partitioned by date first; load its rows into a new warehouse")
+        return [date.fromisoformat(day) for _, day in folders]
 
-    A run lists the dates, and then only the loads of those it needs. Without files of its own,
-    the table reads the view of its name if there is one, such as a link to data elsewhere.
-    """
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of some dates, or all. Without files of its own, the table reads the view of its name."""
+        stored = self.days()
+        if not stored and self.is_registered():
+            return self.spark.table(self.identifier)
+        return self.scan([f"{self.date_column}={day}" for day in stored if days is None or day in days])
 
-    partition_by: tuple[str, ...] = ("load_date", "load_id")
+    def read_since(self, day: date) -> DataFrame:
+        """The rows of the dates from ``day`` on; all rows of a linked view."""
+        return self.read({own for own in self.days() if own >= day})
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. This lists every load."""
-        rows = self.read_since(date.min)
-        return rows if partitions is None else rows.where(partition_filter(rows, self.partition_by, partitions))
+    def read_latest(self) -> DataFrame:
+        """The rows of the latest date; all rows of a linked view."""
+        return self.read(self.days()[-1:])
 
-    def read_since(self, day: date) -> DataFrame:
-        """The rows of the load dates from ``day`` on; all rows of a linked view."""
-        days = self._days()
-        if not days and self.is_registered():
-            return self.spark.table(self.identifier)
-        return self._scan([self._folder(own) for own in days if own >= day])
-
-    def read_latest(self, date_column: str = "load_date") -> DataFrame:
-        """The rows of the latest load date that has any; all rows of a linked view."""
-        for day in reversed(self._days()):
-            if not (rows := self._scan([self._folder(day)])).isEmpty():
-                return rows
-        return self.read()
-
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows of one load."""
-        return self._scan(self._folders_of(load_id))
-
-    def replace_load(self, load_id: str, rows: DataFrame) -> None:
-        """Make ``rows``, which have a ``load_date``, the content of one load, whichever dates it had before."""
-        for folder in self._folders_of(load_id):
-            rows.drop("load_date").limit(0).write.parquet(folder, mode="overwrite")
-        writer = rows.withColumn("load_id", F.lit(load_id)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location, mode="overwrite", partitionBy=list(self.partition_by))
-
-    def partitions(self) -> set[Partition]:
-        """The dates and loads that hold rows."""
-        return self.partitions_of(self.read())
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders below the table's location."""
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
+        return reader.parquet(*(files.without_wildcards(f"{self.location}/{folder}") for folder in folders))
 
     def attach(self) -> None:
-        """Let SQL find the table, as a view that lists the files anew for each query."""
-        self.define_as(f"SELECT * FROM parquet.{quote_name(self.location)}")
-
-    def _days(self) -> list[date]:
-        folders = [name.split("=", 1) for name in files.list_names(self.spark, self.location) if "=" in name]
-        if any(column != "load_date" for column, _ in folders):
-            raise ValueError(f"{self.location} isn't partitioned by date first; append its rows to a new raw table")
-        return [date.fromisoformat(day) for _, day in folders]
+        """Let SQL find the table if it has rows, as a view that lists the files anew for each query."""
+        if self.days():
+            columns = ", ".join(StructType.fromDDL(self.schema).names)
+            self.define_as(f"SELECT {columns} FROM parquet.{quote_name(self.location)}")
 
-    def _folder(self, day: date) -> str:
-        return f"{self.location}/load_date={day}"
 
-    def _folders_of(self, load_id: str) -> list[str]:
+@dataclass(frozen=True)
+class RawTable(LoadTable):
+    """The landing table, with the logs that lie beside it and the ledger of their loads."""
+
+    @property
+    def load_log(self) -> LoadTable:
+        """One row per loaded file. It is filed by the day the file was last changed, which is how it is looked up."""
+        return self._beside("load_log", LOAD_LOG_COLUMNS, "modified_date")
+
+    @property
+    def response_log(self) -> LoadTable:
+        """One row per loaded API response, by the date of its run."""
+        return self._beside("response_log", RESPONSE_LOG_COLUMNS, "run_date")
+
+    @property
+    def rejected_lines(self) -> LoadTable:
+        """The lines of loaded files that aren't JSON, in the columns of the raw table."""
+        return self._beside("rejected_lines", RAW_COLUMNS, "load_date")
+
+    @property
+    def ledger(self) -> Ledger:
+        """The completed loads, in order."""
+        return Ledger(self.spark, f"{self.location}/_loads")
+
+    def settle(self) -> int:
+        """Finish the moves of a load that stopped after its entry, and return the ledger's last number."""
+        number = self.ledger.last_number()
+        entry = self.ledger.entry(number) if number else None
+        if entry and not self.has_load(entry["load_ids"][-1]):
+            pending, layer = f"{self.location}/{entry['pending']}", self.location.rpartition("/")[0]
+            waiting = _folders_in(self.spark, pending)
+            files.move_all(self.spark, ((f"{pending}/{TABLE_COLUMN}={own}", f"{layer}/{own}") for own in waiting))
+            for load_id in entry["load_ids"]:
+                if not self.has_load(load_id):
+                    files.touch(self.spark, f"{self._receipt(load_id)}/{number}")
+        return number
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether a load is in the table. Call :meth:`settle` first."""
+        return self.number_of(load_id) > 0
+
+    def number_of(self, load_id: str) -> int:
+        """The number of a load's entry in the ledger, or 0. It takes one look, however many loads there are."""
         if not re.fullmatch(r"[\w-]+", load_id):
             raise ValueError(f"a load's id may hold only letters, digits, underscores and dashes, got {load_id!r}")
-        return files.matching(self.spark, self.location, f"load_date=*/load_id={load_id}")
+        return max(map(int, files.list_names(self.spark, self._receipt(load_id))), default=0)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], RAW_SCHEMA)
-        reader = self.spark.read.schema(RAW_SCHEMA).option("basePath", self.location)
-        return reader.parquet(*map(files.without_wildcards, folders))
+    def folders_of(self, numbers: Iterable[int], table: LoadTable | None = None) -> list[str]:
+        """The folders that some of the ledger's entries added to this table, or to one of its logs."""
+        prefix = f"{(table or self).name}/"
+        added = (folder for number in numbers for folder in self.ledger.entry(number)["folders"])
+        return [folder.removeprefix(prefix) for folder in added if folder.startswith(prefix)]
+
+    def _beside(self, name: str, columns: str, date_column: str) -> LoadTable:
+        location = f"{self.location.rpartition('/')[0]}/{name}"
+        return LoadTable(self.spark, self.database, name, location, columns, date_column)
+
+    def _receipt(self, load_id: str) -> str:
+        return f"{self.ledger.folder}/by_id/{load_id}"
+
+
+class Load:
+    """Rows for the raw table and its logs, which count together or not at all.
+
+    Leaving its ``with`` block before :meth:`commit` discards what was written.
+    """
+
+    def __init__(self, raw: RawTable):
+        self.raw, self._number, self._committing = raw, raw.settle() + 1, False
+        self._folder = files.WorkFolder(raw.spark, raw.location, "_pending")
+
+    def __enter__(self) -> Load:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if not self._committing:
+            self._folder.remove()
+
+    def write(self, table: LoadTable, rows: DataFrame) -> None:
+        """Add rows in a table's columns, its date and ``load_id`` included."""
+        rows.write.parquet(self._root_of(table), partitionBy=[table.date_column, "load_id"])
+
+    def write_lines(self, lines: DataFrame, accepted: Column) -> None:
+        """Add the ``accepted`` lines to the raw table and the others to its rejected lines, in one pass."""
+        table = F.when(accepted, self.raw.name).otherwise(self.raw.rejected_lines.name)
+        layout = [TABLE_COLUMN, self.raw.date_column, "load_id"]
+        lines.withColumn(TABLE_COLUMN, table).write.parquet(self._folder.path, mode="append", partitionBy=layout)
+
+    def read_lines(self, columns: str) -> DataFrame:
+        """Some columns of what :meth:`write_lines` was given."""
+        roots = [self._root_of(table) for table in (self.raw, self.raw.rejected_lines)]
+        written = [files.without_wildcards(root) for root in roots if files.exists(self.raw.spark, root)]
+        lines = self.raw.spark.read.schema(columns).option("basePath", self._folder.path).parquet(*written)
+        return lines.drop(TABLE_COLUMN, self.raw.date_column)
+
+    def commit(self, load_ids: Sequence[str]) -> None:
+        """Make all that was written count, as the loads with these ids."""
+        self._committing = True
+        entry = {"load_ids": list(load_ids), "pending": self._folder.name}
+        self.raw.ledger.add(self._number, entry | {"folders": _folders_in(self.raw.spark, self._folder.path)})
+        self.raw.settle()
+        self._folder.remove()
+
+    def _root_of(self, table: LoadTable) -> str:
+        return f"{self._folder.path}/{TABLE_COLUMN}={table.name}"
+
+
+def _folders_in(spark: SparkSession, pending: str) -> list[str]:
+    """What waits in a load's folder, as table, date and load."""
+    return [path.partition("=")[2] for path in files.matching(spark, pending, f"{TABLE_COLUMN}=*/*=*/load_id=*")]

@@ -1,85 +1,94 @@
-"""Parquet tables and views in Spark's catalog."""
+"""Parquet tables that change all at once or not at all.
+
+No write touches a published file. New rows go to a new folder below the table, and are published by
+one entry in the table's ledger, which names the folder of each partition. So a stop at any point leaves
+all the old rows or all the new ones, a partition is written only once, and its folder tells its version.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.catalog import files
-from marketlake.functions.names import named, quote_name, quote_text
-
-# The values of a partition's columns, as text.
-Partition = tuple[str | None, ...]
+from marketlake.catalog.ledger import Ledger
+from marketlake.catalog.relations import Partition, Relation, partition_filter
+from marketlake.functions.names import named
+from marketlake.session import small_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Each write's folder is named like a partition, so that one scan can read partitions of several writes.
+WRITE_COLUMN = "_write"
 
 
 @dataclass(frozen=True)
-class Table:
-    """An external Parquet table. Its first write creates it, and its database if need be.
+class Version:
+    """What a table holds after some number of writes. Before the first, that number is 0.
 
-    The files are the truth: a session whose catalog doesn't know the table yet adopts those at
-    ``location``, so no metastore is needed. One writer at a time is assumed.
+    ``folders`` start at the table's location. ``notes`` are facts that must change together with
+    the rows, such as which input they reflect.
     """
 
-    spark: SparkSession
-    database: str
-    name: str
-    location: str
-    partition_by: tuple[str, ...] = ()
-
-    @property
-    def identifier(self) -> str:
-        """The table's name in SQL."""
-        return f"{quote_name(self.database)}.{quote_name(self.name)}"
+    number: int = 0
+    schema: StructType = field(default_factory=StructType)
+    folders: Mapping[Partition, str] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
-    def is_registered(self) -> bool:
-        """Whether the session's catalog knows the table."""
-        return self.spark.catalog.tableExists(self.identifier)
 
-    def create(self, schema: StructType | str) -> None:
-        """Create the table if it is absent, and catch up with whatever other sessions have written to it.
+@dataclass(frozen=True)
+class Table(Relation):
+    """A stored table, which its first write creates. Without files of its own, it reads the view of its name.
 
-        A job calls this before it bases a write on the table's content.
-        """
-        if not self._register(schema):
-            self.spark.catalog.refreshTable(self.identifier)
-            names = files.list_names(self.spark, self.location) if self.partition_by else []
-            folders = {name for name in names if "=" in name}
-            if folders and folders - {path.split("/")[0] for path in self._partition_paths()}:
-                self.spark.catalog.recoverPartitions(self.identifier)
+    The files are the truth, so no metastore is needed. Of two writers at once, the later one fails.
+    """
 
-    def attach(self) -> None:
-        """Let SQL find the rows at the table's location."""
-        self.read()
+    partition_by: tuple[str, ...] = ()
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The table's rows, or only those of some partitions."""
-        if not self.is_registered():
-            self._register(self.spark.read.parquet(self.location).schema)
-        rows = self.spark.table(self.identifier)
-        return rows if partitions is None else rows.where(partition_filter(rows, self.partition_by, partitions))
-
-    def read_latest(self, date_column: str) -> DataFrame:
-        """The rows of the latest date that has any, by one of the partition columns."""
-        rows, place = self.read(), self.partition_by.index(date_column)
-        for day in sorted({partition[place] for partition in self.partitions()} - {None}, reverse=True):
-            latest = rows.where(partition_filter(rows, [date_column], [(day,)]))
-            if not latest.isEmpty():
-                return latest
-        return rows
+    @property
+    def ledger(self) -> Ledger:
+        """The table's published versions."""
+        return Ledger(self.spark, f"{self.location}/_versions")
+
+    def version(self) -> Version:
+        """The newest published version."""
+        number = self.ledger.last_number()
+        if not number:
+            if any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.location)):
+                raise ValueError(f"{self.location} holds files without a version; write their rows to a new table")
+            return Version()
+        entry = self.ledger.entry(number)
+        folders = {_partition_in(folder): folder for folder in entry["folders"]}
+        return Version(number, StructType.fromJson(entry["schema"]), folders, entry["notes"])
+
+    def read(self, partitions: Collection[Partition] | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of the newest or a given version, or only those of some partitions. Only these are listed.
+
+        The result keeps showing that version, whatever is published later.
+        """
+        version = version or self.version()
+        if not version.number:
+            rows = self.spark.table(self.identifier)
+            return rows if partitions is None else rows.where(partition_filter(rows, self.partition_by, partitions))
+        wanted = [folder for values, folder in version.folders.items() if partitions is None or values in partitions]
+        paths = [files.without_wildcards(f"{self.location}/{folder}") for folder in wanted]
+        if not paths:
+            return small_table(self.spark, [], version.schema)
+        reader = self.spark.read.schema(version.schema).option("basePath", self.location)
+        return reader.parquet(*paths).drop(WRITE_COLUMN)
 
     def partitions(self) -> set[Partition]:
-        """The partitions that hold rows. A table without partition columns has at most one, ``()``."""
-        if not self.partition_by:
-            return self.partitions_of(self.read())
-        values = ([unquote(part.split("=", 1)[1]) for part in path.split("/")] for path in self._partition_paths())
-        return {tuple(None if value == NULL_PARTITION else value for value in partition) for partition in values}
+        """The stored partitions. A table without partition columns has at most one, ``()``."""
+        return set(self.version().folders)
+
+    def fingerprints(self) -> dict[Partition, str]:
+        """For each partition, a text that changes whenever it is written. No folder is listed for this."""
+        return dict(self.version().folders)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` would be written to."""
@@ -89,132 +98,120 @@ class Table:
         as_text = values.select(*(F.nullif(named(name).cast("string"), F.lit("")) for name in self.partition_by))
         return {tuple(row) for row in as_text.collect()}
 
-    def fingerprints(self) -> dict[Partition, int]:
-        """For each partition, a number that changes whenever it is written. Only file names are read."""
-        if not self.partitions():
-            return {}
-        listing = self.spark.read.format("binaryFile").load(self.location)
-        values = [named(name).cast("string") for name in self.partition_by]
-        prints = listing.groupBy(*values).agg(F.bit_xor(F.xxhash64("_metadata.file_name")))
-        return {tuple(partition): fingerprint for *partition, fingerprint in prints.collect()}
-
     def clustered(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled so that each partition gets few, well-sized files; large ones are split."""
         return rows.hint("rebalance", *map(named, self.partition_by))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._register(rows.schema)
-        self._insert(rows, f"INTO {self.identifier}")
+    def create(self, schema: StructType | str) -> None:
+        """Create the table without rows if it is absent."""
+        if not self.ledger.last_number():
+            Draft(self, StructType.fromDDL(schema) if isinstance(schema, str) else schema).publish()
+
+    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows`` the table's whole content, their columns its columns, and ``notes`` its only notes."""
+        Draft(self, rows.schema).write(rows).publish(notes)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into and keep the others."""
-        self._register(rows.schema)
-        self._insert(rows, self._overwrite("dynamic"))
+    def replace_partitions(
+        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, dropped: Collection[Partition] = ()
+    ) -> None:
+        """Replace the partitions that ``rows`` fall into, and keep all others but the ``dropped`` ones."""
+        Draft(self).write(rows).publish(notes, dropped)
 
-    def replace_slice(self, values: Mapping[str, str | None], rows: DataFrame) -> None:
-        """Replace all rows that have these values in the leading partition columns, which ``rows`` lack."""
-        self._insert(rows, f"{self._overwrite('static')} {self._partition_clause(values)}")
+    def attach(self) -> None:
+        """Let SQL find the newest version under the table's name, whichever session wrote it."""
+        version = self.version()
+        if version.number:
+            # The partition columns come last, and a table that is opened by its name alone doesn't know them.
+            depth = max(map(len, version.folders), default=len(self.partition_by))
+            folders = {partition: f"{self.location}/{folder}" for partition, folder in version.folders.items()}
+            self.point_at(version.schema, version.schema.names[len(version.schema) - depth :], folders)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of overtaken, stopped writes. They may go once no reader is left on them."""
+        version = self.version()
+        used, unused = set(version.folders.values()), []
+        depths = {folder.split("/")[0]: folder.count("/") for folder in used}
+        for write in files.matching(self.spark, self.location, f"{WRITE_COLUMN}=*"):
+            if write in depths:
+                unused += set(files.matching(self.spark, self.location, write + "/*=*" * depths[write])) - used
+            elif int(write.partition("=")[2].partition("_")[0]) <= version.number:
+                unused.append(write)
+        return sorted(f"{self.location}/{folder}" for folder in unused)
+
+
+class Draft:
+    """A table's next version while it is written. No reader sees any of it before :meth:`publish`.
+
+    Given a ``schema``, it starts from nothing. Otherwise it starts as the table's newest version, and
+    keeps its notes, its columns and the partitions that it doesn't write.
+    """
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content, and their columns its columns.
+    def __init__(self, table: Table, schema: StructType | None = None):
+        newest = table.version()
+        if not newest.number and table.is_registered():
+            raise ValueError(f"{table.identifier} is a view or table of data elsewhere, and can't be written")
+        self.table = table
+        self.base = newest if schema is None else Version(newest.number, self._stored_form(schema))
+        self.schema = self.base.schema
+        self.written: dict[Partition, str] = {}
+        self._folder: files.WorkFolder | None = None
+
+    def write(self, rows: DataFrame) -> Draft:
+        """Add rows to those written so far. If they can't be computed, the whole draft is discarded."""
+        self.schema = self.schema or self._stored_form(rows.schema)
+        table, folder = self.table, self._own_folder()
+        try:
+            rows.to(self.schema).write.parquet(folder.path, mode="append", partitionBy=list(table.partition_by))
+        except Exception:
+            folder.remove()
+            raise
+        found = files.matching(table.spark, table.location, folder.name + "/*=*" * len(table.partition_by))
+        self.written = {_partition_in(path): path for path in found}
+        return self
+
+    def take(self, source: str) -> Draft:
+        """Move in a folder of finished Parquet files as all the rows of a table without partitions."""
+        folder = self._own_folder()
+        folder.remove()
+        files.move(self.table.spark, source, folder.path)
+        self.written = {(): folder.name}
+        return self
 
-        The old rows stay until the new ones are all computed, so a failing query leaves the table as it was.
-        """
-        exists = self.is_registered() or files.exists(self.spark, self.location)
-        changes_columns = self.is_registered() and dict(self.read().dtypes) != dict(rows.dtypes)
-        # Spark stages the new partitions of a table by itself, but empties an unpartitioned one before it starts.
-        if not exists or (self.partition_by and not changes_columns):
-            self._swap(rows)
-            return
-        with files.WorkFolder(self.spark, f"{self.location}.work", "replace") as work:
-            computed = work.store(rows)
-            if changes_columns:
-                self.spark.sql(f"DROP TABLE {self.identifier}")
-            self._swap(computed)
-
-    def truncate(self) -> None:
-        """Leave the table without rows."""
-        nothing = self.spark.range(0).select(
-            *(F.lit(None).cast(field.dataType).alias(field.name) for field in self.read().schema)
-        )
-        self._insert(nothing, self._overwrite("static"))
-
-    def define_as(self, query: str) -> None:
-        """Make the name a view of an SQL query, with no files of its own."""
-        self._create_database()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier} AS {query}")
-
-    def _swap(self, rows: DataFrame) -> None:
-        self._register(rows.schema)
-        if not self.partition_by:
-            self._insert(rows, self._overwrite("static"))
-            return
-        stale = self.partitions()
-        if stale:
-            stale -= self.partitions_of(rows)
-        self.replace_partitions(rows)
-        nothing = rows.drop(*self.partition_by).limit(0)
-        for partition in stale:
-            values = dict(zip(self.partition_by, partition))
-            self.replace_slice(values, nothing)
-            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {self._partition_clause(values)}")
-
-    def _register(self, schema: StructType | str) -> bool:
-        """Put the table into the catalog, with any rows at its location, and say whether it was missing."""
-        if self.is_registered():
-            return False
-        self._create_database()
-        if isinstance(schema, StructType):
-            schema = schema.toNullable().toDDL()
-        layout = f"PARTITIONED BY ({', '.join(map(quote_name, self.partition_by))})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema}) USING parquet {layout} "
-            f"LOCATION {quote_text(self.location)}"
-        )
-        if self.partition_by and files.exists(self.spark, self.location):
-            self.spark.catalog.recoverPartitions(self.identifier)
-        return True
-
-    def _partition_paths(self) -> list[str]:
-        return [path for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()]
-
-    def _create_database(self) -> None:
-        folder = quote_text(self.location.rpartition("/")[0])
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.database)} LOCATION {folder}")
-
-    def _partition_clause(self, values: Mapping[str, str | None]) -> str:
-        columns = (
-            f"{quote_name(name)} = {_text_or_null(values[name])}" if name in values else quote_name(name)
-            for name in self.partition_by
-        )
-        return f"PARTITION ({', '.join(columns)})"
-
-    def _overwrite(self, mode: str) -> str:
-        return f"OVERWRITE {self.identifier} WITH ('partitionOverwriteMode' = '{mode}')"
-
-    def _insert(self, rows: DataFrame, target: str) -> None:
-        target = target.replace("{", "{{").replace("}", "}}")
-        rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
-        # A stream writes through a session of its own, which leaves this one's file listing stale.
-        if rows.sparkSession is not self.spark:
-            self.spark.catalog.refreshTable(self.identifier)
-
-
-def partition_filter(rows: DataFrame, columns: Sequence[str], partitions: Collection[Partition]) -> str:
-    """The SQL condition for those of ``rows`` whose ``columns`` hold the values of one of ``partitions``."""
-    types = dict(rows.dtypes)
-
-    def holds(name: str, value: str | None) -> str:
-        test = "IS NULL" if value is None else f"= CAST({quote_text(value)} AS {types[name]})"
-        return f"{quote_name(name)} {test}"
-
-    matches = (" AND ".join(map(holds, columns, partition)) or "true" for partition in partitions)
-    return " OR ".join(f"({match})" for match in matches) or "false"
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows written so far."""
+        return self.table.read(partitions, Version(self.base.number + 1, self.schema, self.written))
+
+    def publish(
+        self,
+        notes: Mapping[str, Any] | None = None,
+        dropped: Collection[Partition] = (),
+        only: Collection[Partition] | None = None,
+    ) -> None:
+        """Make the written partitions, or ``only`` some, part of the table, and take the ``dropped`` ones out."""
+        kept = {partition: folder for partition, folder in self.base.folders.items() if partition not in dropped}
+        new = {partition: folder for partition, folder in self.written.items() if only is None or partition in only}
+        entry = {
+            "schema": self.schema.jsonValue(),
+            "folders": sorted((kept | new).values()),
+            "notes": {**self.base.notes, **(notes or {})},
+        }
+        self.table.ledger.add(self.base.number + 1, entry)
+        self.table.attach()
+
+    def _own_folder(self) -> files.WorkFolder:
+        if not self._folder:
+            label = f"{WRITE_COLUMN}={self.base.number + 1}"
+            self._folder = files.WorkFolder(self.table.spark, self.table.location, label)
+        return self._folder
+
+    def _stored_form(self, schema: StructType) -> StructType:
+        """Files give back every column as nullable, and the partition columns last."""
+        schema, last = schema.toNullable(), self.table.partition_by
+        return StructType([*(column for column in schema if column.name not in last), *(schema[name] for name in last)])
 
 
 def materialize_table(df: DataFrame, table: Table) -> DataFrame:
-    """Replace a table with a query's result, and return the stored rows."""
+    """Replace a table with a query's result, all or nothing, and return the stored rows."""
     table.replace(df)
     return table.read()
 
@@ -225,5 +222,6 @@ def materialize_view(query: str, view: Table) -> DataFrame:
     return view.read()
 
 
-def _text_or_null(value: str | None) -> str:
-    return "NULL" if value is None else quote_text(value)
+def _partition_in(folder: str) -> Partition:
+    values = (unquote(part.partition("=")[2]) for part in folder.split("/")[1:])
+    return tuple(None if value == NULL_PARTITION else value for value in values)

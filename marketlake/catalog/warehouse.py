@@ -9,7 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.catalog import files
-from marketlake.catalog.raw_table import RawTable
+from marketlake.catalog.raw_table import LoadTable, RawTable
+from marketlake.catalog.relations import Relation
 from marketlake.catalog.tables import Table
 from marketlake.functions.names import quote_name, slugify
 from marketlake.session import shared_folder, unique_name
@@ -54,14 +55,15 @@ class Warehouse:
         """A path below the warehouse's root."""
         return "/".join([self.root, *parts])
 
-    def table(self, layer: str, name: str) -> Table:
+    def table(self, layer: str, name: str) -> Table | LoadTable:
         """A table or view of a layer, whether or not it exists yet."""
         if layer not in LAYERS:
             raise ValueError(f"layer must be one of {LAYERS}, got {layer!r}")
         if not name.isidentifier():
             raise ValueError(f"a table's name may hold only letters, digits and underscores, got {name!r}")
-        if (layer, name) == ("raw", RAW_TABLE):
-            return self.raw
+        for loaded in (self.raw, self.raw.load_log, self.raw.response_log, self.raw.rejected_lines):
+            if (layer, name) == ("raw", loaded.name):
+                return loaded
         partition_by = PARTITION_COLUMNS.get((layer, name), ())
         return Table(self.spark, f"{self.name}_{layer}", name, self.folder(layer, name), partition_by)
 
@@ -75,12 +77,19 @@ class Warehouse:
         suffix = "" if slug == check_name else f"_{zlib.crc32(check_name.encode()):08x}"
         return self.table("audit", f"failures_{slug}{suffix}")
 
+    def tables(self) -> list[Table | LoadTable]:
+        """Every table that has a folder below the root."""
+        folders = ((layer, name) for layer in LAYERS for name in files.list_names(self.spark, self.folder(layer)))
+        return [self.table(layer, name) for layer, name in folders if name.isidentifier()]
+
     def attach(self) -> None:
-        """Register every table that has rows below the root, so that SQL finds it in a session without a metastore."""
-        for layer in LAYERS:
-            for name in filter(str.isidentifier, files.list_names(self.spark, self.folder(layer))):
-                if any(files.list_data_files(self.spark, self.folder(layer, name))):
-                    self.table(layer, name).attach()
+        """Register every stored table, so that SQL finds it in a session without a metastore."""
+        for table in self.tables():
+            table.attach()
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no table reads any more. The library never deletes them; a clean-up job may."""
+        return [folder for table in self.tables() if isinstance(table, Table) for folder in table.unused_folders()]
 
     @property
     def raw(self) -> RawTable:
@@ -88,14 +97,9 @@ class Warehouse:
         return RawTable(self.spark, f"{self.name}_raw", RAW_TABLE, self.folder("raw", RAW_TABLE))
 
     @property
-    def load_log(self) -> Table:
+    def load_log(self) -> LoadTable:
         """One row for each file that was loaded into the raw table."""
-        return self.table("raw", "load_log")
-
-    @property
-    def response_log(self) -> Table:
-        """One row for each API response that a load set out to take, with the name of that load's stage."""
-        return self.table("raw", "response_log")
+        return self.raw.load_log
 
     @property
     def staging(self) -> Table:
@@ -103,6 +107,6 @@ class Warehouse:
         return self.table("staging", "stg_crypto_market")
 
 
-def link(table: Table, path: str) -> None:
+def link(table: Relation, path: str) -> None:
     """Let a table's name stand for Parquet data elsewhere, read-only and without a copy."""
     table.define_as(f"SELECT * FROM parquet.{quote_name(path)}")

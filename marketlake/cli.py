@@ -49,7 +49,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
         responses = api.read_paged_json(pages, transport, retry_delay=timedelta(seconds=options.retry_seconds))
         if not options.allow_missing_pages:
             api.require_all_pages(responses)
-    return _show(refresh.daily_market_run(responses, warehouse, options.run_at, **_scope(options)))
+    return _show(refresh.daily_market_run(responses, warehouse, options.run_at, options.archive, **_scope(options)))
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -63,9 +63,20 @@ def _scope(options: argparse.Namespace) -> dict[str, object]:
         "store_failures": options.store_failures,
         "warn_after": options.warn_after,
         "error_after": options.error_after,
+        "late_rows": not options.skip_late_rows,
     }
 
 
+def _restore(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    return _show(refresh.restore_warehouse(options.archive, warehouse))
+
+
+def _unused(warehouse: Warehouse, _: argparse.Namespace) -> int:
+    for folder in warehouse.unused_folders():
+        print(folder)
+    return OK
+
+
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> int:
     quarantine = warehouse.table("audit", "backfill_quarantine")
     with refresh.step("staging"):
@@ -141,15 +152,20 @@ def _parser() -> argparse.ArgumentParser:
 
     landed = commands.add_parser("refresh", help="run the daily job on a folder of JSON-lines files")
     landed.add_argument("landing")
-    landed.add_argument("--archive", help="where loaded files are moved; by default a folder of the warehouse")
     landed.add_argument("--now", type=_moment, help="for a replay: an ISO time, or newest-load")
     landed.set_defaults(command=_refresh)
     for command in (run, landed):
+        command.add_argument("--archive", help="where loaded files are moved; by default a folder of the warehouse")
+        command.add_argument("--skip-late-rows", action="store_true", help="stage no row at or before the newest load")
         command.add_argument("--full-refresh", action="store_true", help="rebuild everything from all raw rows")
         command.add_argument("--check-changed-only", action="store_true", help="report only on the dates written")
         command.add_argument("--warn-after", type=_hours, default=WARN_AFTER, help="hours since a load that warn")
         command.add_argument("--error-after", type=_hours, default=ERROR_AFTER, help="hours since a load that stop")
 
+    restore = commands.add_parser("restore", help="rebuild a lost warehouse from its archive")
+    restore.add_argument("archive", help="the folder that earlier runs moved their files to")
+    restore.set_defaults(command=_restore)
+
     backfill = commands.add_parser("backfill", help="upsert archived payloads into staging, however old")
     backfill.add_argument("archives", help="Parquet data with ingestion_timestamp and raw_payload")
     backfill.set_defaults(command=_backfill)
@@ -164,4 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
     sql.set_defaults(command=_sql)
+
+    unused = commands.add_parser("unused", help="list the folders of replaced rows, for a clean-up job")
+    unused.set_defaults(command=_unused)
     return parser

@@ -1,32 +1,24 @@
 """Keeping a stored table up to date with only the new rows.
 
-Plain Parquet tables have no ``MERGE``, so an upsert rewrites the partitions that it touches.
-Spark swaps those one by one, and a stop in between would leave the table half written, possibly
-with its high-water mark past rows that never arrived. So the new content is first written to a
-journal folder beside the table and marked complete. Whoever comes next finishes what a stopped
-run left there.
+Plain Parquet tables have no ``MERGE``, so an upsert writes the partitions that it touches anew, once,
+and publishes them in one step. A stop before that step leaves the table and its high-water mark as they were.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.catalog import files
-from marketlake.catalog.tables import Partition, Table
+from marketlake.catalog.relations import Partition
+from marketlake.catalog.tables import Draft, Table
 from marketlake.functions.arguments import Columns, as_list
 from marketlake.functions.names import named
 from marketlake.operators.joins import join_null_safe
 from marketlake.operators.ranking import deduplicate
 
-# Empty files in a journal entry that say what it is for. Finishing renames the marker to DONE.
-MERGE, REPLACE, FIRST_BUILD, DONE = "MERGE", "REPLACE", "FIRST_BUILD", "DONE"
-# Folders in a journal entry. The new content is the updates plus the stored rows that are kept,
-# or, where stored rows can beat updates, the winners of both.
-INCOMING, KEPT, WINNERS = "incoming", "kept", "winners"
-
 
 def incremental_filter(source: DataFrame, target: DataFrame, column: str, date_column: str | None = None) -> DataFrame:
     """The source rows strictly newer than the target's greatest ``column``; all if the target is empty.
@@ -50,91 +42,63 @@ def upsert(
     full_refresh: bool = False,
     prefer: Columns | None = None,
     skip_unchanged: bool = False,
+    within: Collection[Partition] | None = None,
+    notes: Mapping[str, Any] | None = None,
 ) -> set[Partition]:
-    """Replace the stored rows that share a key with an update, add the rest, and return the partitions written.
+    """Replace the stored rows that share a key with an update, add the rest, and return the partitions changed.
 
     The key must determine a row's partition, and null equals null in it. ``updates`` must hold
     each key once, unless ``prefer`` gives an order: then, of all arriving and stored rows with
-    a key, the first in that order stays, which makes the order of arrival irrelevant.
+    a key, the first in that order stays, which makes the order of arrival irrelevant. ``within``
+    names the partitions of such updates where the caller knows them, which saves a pass to find out.
+
     Updates take the table's columns and types; only ``full_refresh``, which discards all stored
-    rows, can change those. If ``updates`` can't be computed, nothing changes.
-    ``skip_unchanged`` first drops the updates that equal their stored rows, so that a partition
-    with no others isn't written at all.
+    rows, can change those. With ``skip_unchanged``, a partition whose rows all come out as they were
+    keeps its files and its version. ``notes`` are published in the same step as the rows.
+    Whenever the call fails or is stopped, the table has all the changes or none.
     """
     key = as_list(unique_key)
-    target.create(updates.schema)
-    recover(target)
-    if prefer is not None:
-        updates = deduplicate(updates, [named(name) for name in key], prefer)
-    if not full_refresh:
-        updates = updates.to(target.read().schema)
-    stored = target.partitions()
-    entry = files.WorkFolder(target.spark, _journal(target), "write")
-
-    if not stored:
-        # There is nothing to lose yet, so a first build, the largest write of all, goes straight in.
-        files.touch(target.spark, f"{entry.path}/{FIRST_BUILD}")
-        target.replace(target.clustered(updates))
-        _mark_done(target, entry.path, FIRST_BUILD)
-        entry.remove()
-        return target.partitions()
-
-    try:
-        if skip_unchanged and not full_refresh:
-            arrived = entry.store(updates)
-            updates = join_null_safe(arrived, target.read(target.partitions_of(arrived)), arrived.columns, "left_anti")
-        updates.write.parquet(f"{entry.path}/{INCOMING}")
-        incoming = target.spark.read.schema(updates.schema).parquet(f"{entry.path}/{INCOMING}")
-        touched = target.partitions_of(incoming)
-        if touched & stored and not full_refresh:
-            _journal_survivors(target.read(touched & stored), incoming, key, prefer, entry.path)
-    except Exception:
-        entry.remove()
-        raise
-    if touched or full_refresh:
-        marker = REPLACE if full_refresh else MERGE
-        files.touch(target.spark, f"{entry.path}/{marker}")
-        _finish(target, entry.path, marker)
-    entry.remove()
-    return touched
-
-
-def recover(target: Table) -> None:
-    """Finish an upsert that was stopped while it wrote to ``target``; a stopped first build is undone.
-
-    Call it before basing anything on the table's content, such as its high-water mark.
-    """
-    for name in files.list_names(target.spark, _journal(target)):
-        entry = f"{_journal(target)}/{name}"
-        for marker in {MERGE, REPLACE, FIRST_BUILD}.intersection(files.list_names(target.spark, entry)):
-            _finish(target, entry, marker)
-
-
-def _journal_survivors(
-    stored: DataFrame, incoming: DataFrame, key: list[str], prefer: Columns | None, entry: str
-) -> None:
-    columns = [named(name) for name in key]
+    draft = Draft(target, updates.schema if full_refresh else None)
     if prefer is None:
-        join_null_safe(stored, incoming.select(*columns), key, "left_anti").write.parquet(f"{entry}/{KEPT}")
+        changed = _write_over_stored(draft, updates, key, skip_unchanged)
     else:
-        deduplicate(stored.unionByName(incoming), columns, prefer).write.parquet(f"{entry}/{WINNERS}")
-
-
-def _finish(target: Table, entry: str, marker: str) -> None:
-    if marker == FIRST_BUILD:
-        target.truncate()
-    elif marker == REPLACE:
-        target.replace(target.clustered(target.spark.read.parquet(f"{entry}/{INCOMING}")))
+        _write_winners(draft, updates, key, prefer, within)
+        changed = _changed(draft) if skip_unchanged else set(draft.written)
+    if changed or notes or full_refresh or not draft.base.number:
+        draft.publish(notes, only=changed)
     else:
-        present = set(files.list_names(target.spark, entry))
-        folders = [f"{entry}/{folder}" for folder in present & {WINNERS} or present & {INCOMING, KEPT}]
-        target.replace_partitions(target.clustered(target.spark.read.schema(target.read().schema).parquet(*folders)))
-    _mark_done(target, entry, marker)
+        target.attach()
+    return changed
 
 
-def _mark_done(target: Table, entry: str, marker: str) -> None:
-    files.move(target.spark, f"{entry}/{marker}", f"{entry}/{DONE}")
+def _write_over_stored(draft: Draft, updates: DataFrame, key: list[str], skip_unchanged: bool) -> set[Partition]:
+    """Write the updates, which shows their partitions, and then add the stored rows that they leave."""
+    target = draft.table
+    draft.write(target.clustered(updates))
+    changed = _changed(draft) if skip_unchanged else set(draft.written)
+    shared = changed & draft.base.folders.keys()
+    if shared:
+        replaced = draft.read(shared).select(*map(named, key))
+        draft.write(target.clustered(join_null_safe(target.read(shared, draft.base), replaced, key, "left_anti")))
+    return changed
 
 
-def _journal(target: Table) -> str:
-    return f"{target.location}.journal"
+def _write_winners(
+    draft: Draft, updates: DataFrame, key: list[str], prefer: Columns, within: Collection[Partition] | None
+) -> None:
+    target, stored = draft.table, draft.base.folders.keys()
+    shared = stored & (target.partitions_of(updates) if within is None and stored else set(within or ()))
+    if shared:
+        updates = updates.to(draft.schema).unionByName(target.read(shared, draft.base))
+    draft.write(target.clustered(deduplicate(updates, [named(name) for name in key], prefer)))
+    if overlooked := (stored & draft.written.keys()) - shared:
+        raise ValueError(f"the updates reach partitions that they weren't expected in: {sorted(map(str, overlooked))}")
+
+
+def _changed(draft: Draft) -> set[Partition]:
+    """The written partitions with a row that isn't stored just so."""
+    shared = draft.written.keys() & draft.base.folders.keys()
+    if not shared:
+        return set(draft.written)
+    new_rows = join_null_safe(draft.read(shared), draft.table.read(shared, draft.base), draft.schema.names, "left_anti")
+    return (draft.written.keys() - shared) | draft.table.partitions_of(new_rows)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from marketlake.catalog.relations import SLOTS
 from marketlake.functions.arguments import ColumnLike, as_column
 from marketlake.functions.names import named, quote_name
 
@@ -71,7 +72,9 @@ def find_relations(
     catalog = quote_name(database or spark.catalog.currentCatalog())
     schemas = spark.sql(f"SHOW SCHEMAS IN {catalog}").toDF("name").where(F.col("name").ilike(schema_pattern))
     name = F.col("tableName")
-    wanted = ~F.col("isTemporary") & name.ilike(table_pattern) & ~name.ilike(exclude)
+    # The tables behind a published name would repeat its rows.
+    hidden = F.col("isTemporary") | name.rlike(f"({'|'.join(SLOTS)})$")
+    wanted = ~hidden & name.ilike(table_pattern) & ~name.ilike(exclude)
     found = {}
     for (schema,) in sorted(schemas.collect()):
         namespace = f"{catalog}.{quote_name(schema)}"

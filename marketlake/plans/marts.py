@@ -6,19 +6,20 @@ whole or for just the dates that changed.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.catalog.tables import Partition, Table, materialize_view
+from marketlake.catalog.relations import Partition
+from marketlake.catalog.tables import Draft, materialize_view
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.arithmetic import percent_of
 from marketlake.operators.aggregates import join_group_total
 from marketlake.operators.columns import filter_not_null
 from marketlake.operators.ranking import rank_both_ways, rank_both_ways_sql
-from marketlake.session import run_concurrently, small_table, unique_name
+from marketlake.session import run_concurrently
 
 CHANGE = "price_change_pct_24h"
 IDENTITY_COLUMNS = ["report_date", "coin_id", "symbol", "coin_name"]
@@ -55,7 +56,9 @@ MOVER_COLUMNS = [
     "rank_by_gain",
     "rank_by_loss",
 ]
-BUILT_FROM_SCHEMA = "ingestion_date string, fingerprint bigint, build string"
+SUMMARY, DOMINANCE, MOVERS = "daily_market_summary", "market_dominance", "top_movers_daily"
+# A mart table's note of the version of staging that each of its dates was built from.
+BUILT_FROM = "built_from"
 
 
 def daily_market_summary(staging: DataFrame) -> DataFrame:
@@ -81,16 +84,17 @@ def top_movers_daily(staging: DataFrame) -> DataFrame:
 
 
 def publish_summary(warehouse: Warehouse, dates: Collection[Partition] | None = None) -> DataFrame:
-    """Write the summary mart, whole or for some dates, and return the stored table."""
-    rows = daily_market_summary(warehouse.staging.read(dates))
-    return _publish(rows, warehouse.table("marts", "daily_market_summary"), dates)
+    """Write the summary mart, whole or for some dates, and return the rows written."""
+    return _publish(warehouse, SUMMARY, daily_market_summary, dates)
 
 
 def publish_dominance(warehouse: Warehouse, dates: Collection[Partition] | None = None) -> DataFrame:
-    """Write the dominance mart, whole or for some dates, and return the stored table."""
-    rows = market_dominance(warehouse.staging.read(dates))
-    by_rank = rows.sortWithinPartitions("report_date", F.asc_nulls_last("market_cap_rank"))
-    return _publish(by_rank, warehouse.table("marts", "market_dominance"), dates)
+    """Write the dominance mart, whole or for some dates, and return the rows written."""
+
+    def by_rank(staging: DataFrame) -> DataFrame:
+        return market_dominance(staging).sortWithinPartitions("report_date", F.asc_nulls_last("market_cap_rank"))
+
+    return _publish(warehouse, DOMINANCE, by_rank, dates)
 
 
 def publish_movers(warehouse: Warehouse) -> DataFrame:
@@ -98,58 +102,63 @@ def publish_movers(warehouse: Warehouse) -> DataFrame:
 
     A filter on ``report_date`` reaches staging's partitions, so one day costs one day's scan.
     """
+    warehouse.staging.attach()
     staging = warehouse.staging.identifier
     changed = f"(SELECT *, ingestion_date AS report_date FROM {staging} WHERE {CHANGE} IS NOT NULL)"
     ranked = rank_both_ways_sql(changed, ["report_date"], CHANGE, null_keys=False)
     query = f"SELECT {', '.join(MOVER_COLUMNS)} FROM ({ranked})"
-    return materialize_view(query, warehouse.table("marts", "top_movers_daily"))
+    return materialize_view(query, warehouse.table("marts", MOVERS))
 
 
 def publish_marts(warehouse: Warehouse, rebuild: bool = False) -> set[Partition]:
     """Bring the two mart tables and the view in line with staging, and return the dates written.
 
-    ``audit.marts_built_from`` remembers which staging files each date was last built from, and
-    only dates whose files have changed since are built again, whichever job changed them. So a
-    daily run costs one day however long the history is. ``rebuild`` writes every date anyway.
+    Each table knows which version of each staging date it was built from, and only dates that have changed
+    since are built again, whichever job changed them. No file is listed to find them, so a daily run costs
+    one day however long the history is. ``rebuild`` writes every date anyway.
     """
-    built_from = _built_from(warehouse)
-    earlier = built_from.read().collect()
-    before = {(row.ingestion_date,): row.fingerprint for row in earlier}
-    current = warehouse.staging.fingerprints()
-    whole = rebuild or not before or not before.keys() <= current.keys()
-    dates = {day for day, fingerprint in current.items() if whole or before.get(day) != fingerprint}
-
-    if rebuild and before:
-        # Should this run stop, the next one must not take any date as finished.
-        built_from.truncate()
-    tables = (publish_summary, publish_dominance) if whole or dates else ()
-    jobs = [partial(publish, warehouse, None if whole else dates) for publish in tables]
-    run_concurrently(warehouse.spark, [*jobs, partial(publish_movers, warehouse)])
-    if tables:
-        builds = {(row.ingestion_date,): row.build for row in earlier} | dict.fromkeys(dates, unique_name("build"))
-        built = [(*day, fingerprint, builds[day]) for day, fingerprint in current.items()]
-        built_from.replace(small_table(warehouse.spark, built, BUILT_FROM_SCHEMA))
-    return dates
+    current, written, jobs = warehouse.staging.fingerprints(), set(), [partial(publish_movers, warehouse)]
+    for name, publish in ((SUMMARY, publish_summary), (DOMINANCE, publish_dominance)):
+        table = warehouse.table("marts", name)
+        stored = table.version()
+        built_from = set() if rebuild else set(stored.notes.get(BUILT_FROM, ()))
+        if rebuild and stored.notes.get(BUILT_FROM):
+            # Should this run stop, the next one must not take any date as finished.
+            Draft(table).publish({BUILT_FROM: []})
+        dates = {day for day, fingerprint in current.items() if fingerprint not in built_from}
+        if not built_from:
+            jobs.append(partial(publish, warehouse))
+        elif dates or stored.folders.keys() - current.keys():
+            jobs.append(partial(publish, warehouse, dates))
+        else:
+            jobs.append(table.attach)
+        written |= dates
+    run_concurrently(warehouse.spark, jobs)
+    return written
 
 
 def mart_builds(warehouse: Warehouse) -> dict[Partition, str]:
-    """For each date in the marts, a name for the run of :func:`publish_marts` that last wrote it."""
-    return {(row.ingestion_date,): row.build for row in _built_from(warehouse).read().collect()}
-
-
-def _built_from(warehouse: Warehouse) -> Table:
-    table = warehouse.table("audit", "marts_built_from")
-    table.create(BUILT_FROM_SCHEMA)
-    return table
+    """For each date, a text that changes whenever staging or a mart table is written for it."""
+    tables = [warehouse.staging, warehouse.table("marts", SUMMARY), warehouse.table("marts", DOMINANCE)]
+    versions = [table.fingerprints() for table in tables]
+    return {day: " ".join(version.get(day, "") for version in versions) for day in versions[0]}
 
 
 def _by_report_date(staging: DataFrame) -> DataFrame:
     return staging.withColumnRenamed("ingestion_date", "report_date")
 
 
-def _publish(rows: DataFrame, table: Table, dates: Collection[Partition] | None) -> DataFrame:
+def _publish(
+    warehouse: Warehouse, name: str, model: Callable[[DataFrame], DataFrame], dates: Collection[Partition] | None
+) -> DataFrame:
+    table, source = warehouse.table("marts", name), warehouse.staging.version()
+    rows = model(warehouse.staging.read(dates, source))
     if dates is None:
-        table.replace(rows)
+        table.replace(rows, {BUILT_FROM: sorted(source.folders.values())})
     else:
-        table.replace_partitions(rows)
-    return table.read().select(*rows.columns)
+        stored = table.version()
+        earlier = set(stored.notes.get(BUILT_FROM, ()))
+        built_from = sorted(folder for day, folder in source.folders.items() if day in dates or folder in earlier)
+        gone = stored.folders.keys() - source.folders.keys() if source.number else set()
+        table.replace_partitions(rows, {BUILT_FROM: built_from}, dropped=gone | set(dates))
+    return table.read(dates).select(*rows.columns)

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.times import utc_now
 from marketlake.plans.marts import publish_marts
-from marketlake.plans.staging import update_staging
+from marketlake.plans.staging import merge_new_loads
 from marketlake.plans.standing_checks import run_standing_checks, update_standing_checks
 from marketlake.quality.freshness import ERROR_AFTER, WARN_AFTER, StaleDataError, source_freshness, verify_ingestion
+from marketlake.sources.archive import replay_archive
 from marketlake.sources.raw import DEFAULT_SOURCE, loads_from
 from marketlake.sources.responses import load_responses
 from marketlake.sources.stage import load_stage
@@ -49,13 +50,17 @@ def newest_load(warehouse: Warehouse) -> datetime:
     return newest or utc_now()
 
 
-def daily_market_run(responses: DataFrame, warehouse: Warehouse, now: Now = None, **options: Any) -> DataFrame:
+def daily_market_run(
+    responses: DataFrame, warehouse: Warehouse, now: Now = None, archive: str | None = None, **options: Any
+) -> DataFrame:
     """Run the whole job on API responses, and return the report of the standing checks.
 
-    Responses that an earlier run loaded aren't loaded again. ``options`` go to :func:`transform_and_test`.
+    Responses that an earlier run loaded aren't loaded again. The job goes on without pages that have no good
+    response, and lists them in ``audit.missing_pages``; when a later run brings them, it corrects the marts.
+    The staged records end up in ``archive``. ``options`` go to :func:`transform_and_test`.
     """
     with step("load"):
-        load_responses(responses, warehouse)
+        load_responses(responses, warehouse, archive=archive)
     return transform_and_test(warehouse, _verify(warehouse, now), **options)
 
 
@@ -87,6 +92,19 @@ def ingest_responses(
     return failures
 
 
+def restore_warehouse(archive: str, warehouse: Warehouse) -> DataFrame:
+    """Rebuild raw, staging and the marts from an archive alone, and return the report of the standing checks.
+
+    Every row gets the load time and source that it first had. No gate applies, as the loads may be of any
+    age. Loads that the warehouse has already are skipped, so the call also completes a partial one.
+    """
+    with step("load"):
+        log.info("%d load(s) restored", replay_archive(archive, warehouse.raw))
+        if not warehouse.raw.settle():
+            raise FileNotFoundError(f"{archive} holds no load")
+    return _build(warehouse)
+
+
 def transform_and_test(
     warehouse: Warehouse,
     now: Now = None,
@@ -95,31 +113,24 @@ def transform_and_test(
     store_failures: bool = False,
     warn_after: timedelta = WARN_AFTER,
     error_after: timedelta = ERROR_AFTER,
+    late_rows: bool = True,
 ) -> DataFrame:
     """Bring staging and the marts up to date with a fresh raw table, and return the report of the standing checks.
 
     A newest load older than ``warn_after`` is logged, and one older than ``error_after`` stops the run.
-    ``full_refresh`` rebuilds everything from all raw rows. The report covers the whole history, or with
+    Staging takes every load that it hasn't seen, or with ``late_rows=False`` only the rows after its newest
+    load time. ``full_refresh`` rebuilds everything from all raw rows. The report covers the whole history, or with
     ``check_history=False`` the dates that this run wrote; either way only changed dates are read.
     ``store_failures`` keeps the failing rows too, and reads all that the report covers.
     """
     with step("freshness"):
         present = _present(warehouse, now)
-        recent = loads_from(warehouse.raw, present - error_after)
-        grade = source_freshness(recent, LOAD_TIME, warn_after, error_after, present).first()
+        grade = source_freshness(warehouse.raw.read_latest(), LOAD_TIME, warn_after, error_after, present).first()
         if grade.status == "error":
             raise StaleDataError(f"nothing was loaded since {present - error_after}")
         level = logging.WARNING if grade.status == "warn" else logging.INFO
         log.log(level, "the newest load is from %s, and it is %s", grade.max_loaded_at, present)
-    with step("staging"):
-        update_staging(warehouse.raw, warehouse.staging, full_refresh)
-    with step("marts"):
-        written = publish_marts(warehouse, rebuild=full_refresh)
-    with step("checks"):
-        dates = None if check_history else written
-        if store_failures:
-            return run_standing_checks(warehouse, dates, store_failures=True)
-        return update_standing_checks(warehouse, dates)
+    return _build(warehouse, full_refresh, late_rows, check_history, store_failures)
 
 
 @contextmanager
@@ -132,6 +143,24 @@ def step(name: str) -> Iterator[None]:
         raise StepFailed(name, cause) from cause
 
 
+def _build(
+    warehouse: Warehouse,
+    full_refresh: bool = False,
+    late_rows: bool = True,
+    check_history: bool = True,
+    store_failures: bool = False,
+) -> DataFrame:
+    with step("staging"):
+        merge_new_loads(warehouse.raw, warehouse.staging, full_refresh, late_rows)
+    with step("marts"):
+        written = publish_marts(warehouse, rebuild=full_refresh)
+    with step("checks"):
+        dates = None if check_history else written
+        if store_failures:
+            return run_standing_checks(warehouse, dates, store_failures=True)
+        return update_standing_checks(warehouse, dates)
+
+
 def _present(warehouse: Warehouse, now: Now) -> datetime:
     return now(warehouse) if callable(now) else now or utc_now()
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.catalog.raw_table import RawTable
-from marketlake.catalog.tables import Partition, Table
+from marketlake.catalog.relations import Partition
+from marketlake.catalog.tables import Table
 from marketlake.functions.keys import generate_surrogate_key
-from marketlake.operators.incremental import incremental_filter, recover, upsert
+from marketlake.operators.incremental import incremental_filter, upsert
 from marketlake.operators.payloads import BAD_KEYS, JsonField, flatten_payload
 from marketlake.operators.ranking import deduplicate
 
@@ -41,6 +42,8 @@ MARKET_FIELDS = (
 QUOTE_COLUMNS = [*(field.column for field in MARKET_FIELDS), "ingestion_timestamp", "ingestion_date"]
 NATURAL_KEY = ["coin_id", "ingestion_date"]
 SURROGATE_KEY = "surrogate_key"
+# Staging's note of the last entry of the raw table's ledger that it reflects.
+LOADS_CONSUMED = "loads_consumed"
 
 # Of an asset's quotes on one date, the greatest in these columns wins, and null loses. The
 # trailing columns only settle ties, so that every rerun picks the same quote.
@@ -80,10 +83,8 @@ def update_staging(raw: RawTable | DataFrame, staging: Table, full_refresh: bool
     """Merge the raw rows loaded after staging's newest load, and return the dates written.
 
     Late rows, loaded at or before that mark, only get in with ``full_refresh``, which rebuilds
-    the table from all of ``raw``. A run that was stopped while writing is finished first.
+    the table from all of ``raw``. :func:`merge_new_loads` takes them too.
     """
-    create_staging_table(staging)
-    recover(staging)
     if full_refresh:
         raw = raw.read() if isinstance(raw, RawTable) else raw
     else:
@@ -91,6 +92,45 @@ def update_staging(raw: RawTable | DataFrame, staging: Table, full_refresh: bool
     return upsert(stg_crypto_market(raw), staging, SURROGATE_KEY, full_refresh)
 
 
+def merge_new_loads(
+    raw: RawTable, staging: Table, full_refresh: bool = False, late_rows: bool = True
+) -> set[Partition]:
+    """Merge the loads that staging hasn't consumed yet, and return the dates written.
+
+    Loads count in the order in which they were completed, whatever times their rows carry. So a page that a
+    retry recovers, or a file that comes a week late, gets in, and the better of a new and a stored quote stays.
+    Which loads are consumed is published in the same step as the rows, so no stop can skip one.
+
+    Without ``late_rows``, rows at or before staging's newest load are left out for good. ``full_refresh``
+    rebuilds the table from all loads. A raw table that is only a link has no loads, and goes by that mark.
+    """
+    last = raw.settle()
+    if not last:
+        return update_staging(raw, staging, full_refresh)
+    notes = {LOADS_CONSUMED: _ledger_position(raw, last)}
+    if full_refresh:
+        return upsert(stg_crypto_market(raw.read()), staging, SURROGATE_KEY, full_refresh=True, notes=notes)
+
+    consumed = consumed_loads(raw, staging)
+    if consumed == last:
+        return set()
+    whole_days = [f"{raw.date_column}={day}" for day in raw.days()] if not consumed else None
+    folders = whole_days or raw.folders_of(range(consumed + 1, last + 1))
+    rows = raw.scan(folders)
+    if not late_rows:
+        return upsert(stg_crypto_market(_past_the_mark(rows, staging)), staging, SURROGATE_KEY, notes=notes)
+    dates = {(folder.split("/")[0].partition("=")[2],) for folder in folders}
+    quotes = as_staging_rows(typed_quotes(rows))
+    return upsert(quotes, staging, SURROGATE_KEY, prefer=WINNER_FIRST, within=dates, notes=notes)
+
+
+def consumed_loads(raw: RawTable, staging: Table) -> int:
+    """How many entries of the raw table's ledger staging reflects; none if it was built from another raw table."""
+    position = staging.version().notes.get(LOADS_CONSUMED)
+    is_known = position and position[0] <= raw.ledger.last_number() and position == _ledger_position(raw, position[0])
+    return position[0] if is_known else 0
+
+
 def adopt_history(history: DataFrame, staging: Table) -> set[Partition]:
     """Take over typed snapshots from elsewhere, one per asset and date, giving them their keys."""
     return upsert(as_staging_rows(history), staging, SURROGATE_KEY)
@@ -109,10 +149,17 @@ def backfill_staging(raw: DataFrame, staging: Table, quarantine: Table) -> set[P
     return upsert(latest_quotes(quotes.where(convertible)), staging, SURROGATE_KEY, skip_unchanged=True)
 
 
+def _ledger_position(raw: RawTable, number: int) -> list:
+    """An entry's number with its unique name, so that a rebuilt raw table isn't taken for the old one."""
+    return [number, raw.ledger.entry(number)["pending"]]
+
+
 def _past_the_mark(raw: RawTable | DataFrame, staging: Table) -> DataFrame:
     """The newest load lies in staging's latest date, so neither table's earlier dates are read."""
-    latest = staging.read_latest("ingestion_date")
+    day = max((day for (day,) in staging.partitions() if day), default=None)
     if isinstance(raw, RawTable):
-        (day,) = latest.select("ingestion_date").first() or [None]
-        raw = raw.read_since(day or date.min)
-    return incremental_filter(raw, latest, "ingestion_timestamp", "load_date" if "load_date" in raw.columns else None)
+        raw = raw.read_since(date.fromisoformat(day) if day else date.min)
+    if not day:
+        return raw
+    date_column = "load_date" if "load_date" in raw.columns else None
+    return incremental_filter(raw, staging.read({(day,)}), "ingestion_timestamp", date_column)

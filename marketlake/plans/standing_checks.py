@@ -10,16 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from marketlake.catalog.tables import Partition, partition_filter
+from marketlake.catalog.relations import Partition, partition_filter
 from marketlake.catalog.warehouse import Warehouse
-from marketlake.plans.marts import mart_builds
+from marketlake.plans.marts import DOMINANCE, MOVERS, SUMMARY, mart_builds
 from marketlake.quality.suite import Check, audit, report_of_counts, require_no_faults, row_check_counts
 from marketlake.session import run_concurrently, small_table
 
 STAGING = "stg_crypto_market"
-SUMMARY = "daily_market_summary"
-DOMINANCE = "market_dominance"
-MOVERS = "top_movers_daily"
 MODELS = (STAGING, SUMMARY, DOMINANCE, MOVERS)
 COUNTS_SCHEMA = "day string, version string, check_name string, failures bigint"
 
@@ -52,7 +49,7 @@ STANDING_CHECKS = [*STAGING_CHECKS, *MART_CHECKS]
 def run_standing_checks(
     warehouse: Warehouse, dates: Collection[Partition] | None = None, store_failures: bool = False
 ) -> DataFrame:
-    """Check the four stored models afresh, with one aggregate each, and keep the report as ``audit.check_results``.
+    """Check the four stored models afresh, with one scan each, and keep the report as ``audit.check_results``.
 
     With ``dates``, only those partitions are read and reported on. ``store_failures`` also keeps each
     check's failing rows, in ``warehouse.failures(check_name)``. If a check can't run, the others
@@ -70,21 +67,23 @@ def update_standing_checks(warehouse: Warehouse, dates: Collection[Partition] |
     counted are read again, or all if the checks themselves have changed. The report adds up ``dates``, or all.
     """
     stored = warehouse.table("audit", "check_counts")
-    stored.create(COUNTS_SCHEMA)
     definitions = zlib.crc32(repr(STANDING_CHECKS).encode())
     versions = {day: f"{build}/{definitions}" for day, build in mart_builds(warehouse).items()}
-    counts = [row for row in stored.read().collect() if versions.get((row.day,)) == row.version]
+    earlier = stored.read().collect() if stored.version().number else []
+    counts = [row for row in earlier if versions.get((row.day,)) == row.version]
     stale = versions.keys() - {(row.day,) for row in counts}
     if stale:
         scope = None if stale == versions.keys() else stale
         per_model = run_concurrently(warehouse.spark, [partial(_count, warehouse, model, scope) for model in MODELS])
         counts += [(day, versions[day,], name, failures) for rows in per_model for day, name, failures in rows]
-        stored.replace(small_table(warehouse.spark, counts, COUNTS_SCHEMA))
 
     totals: Counter[str] = Counter()
     for day, _, name, failures in counts:
         totals[name] += failures if dates is None or (day,) in dates else 0
-    return report_of_counts(warehouse.table("audit", "check_results"), STANDING_CHECKS, totals)
+    jobs = [partial(report_of_counts, warehouse.table("audit", "check_results"), STANDING_CHECKS, totals)]
+    if stale:
+        jobs.append(lambda: stored.replace(small_table(warehouse.spark, counts, COUNTS_SCHEMA)))
+    return run_concurrently(warehouse.spark, jobs)[0]
 
 
 def date_column(model: str) -> str:
@@ -93,7 +92,9 @@ def date_column(model: str) -> str:
 
 
 def _rows_of(warehouse: Warehouse, model: str, dates: Collection[Partition] | None) -> DataFrame:
-    rows = warehouse.scan_layer("staging" if model == STAGING else "marts", model)
+    if model != MOVERS:
+        return warehouse.table("staging" if model == STAGING else "marts", model).read(dates)
+    rows = warehouse.scan_layer("marts", MOVERS)
     return rows if dates is None else rows.where(partition_filter(rows, [date_column(model)], dates))
 
 

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import json
 import logging
+import operator
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.catalog.tables import Table, materialize_table
+from marketlake.catalog.files import WorkFolder, without_wildcards
+from marketlake.catalog.tables import Draft, Table, materialize_table
 from marketlake.functions.arguments import Columns, as_columns
 from marketlake.functions.names import named, quote_text, slugify
 from marketlake.functions.times import as_datetime
 from marketlake.operators.unions import stack
 from marketlake.quality import comparisons, freshness, groups, rows, sequences
-from marketlake.session import run_concurrently, small_table
+from marketlake.session import run_concurrently, small_table, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -169,8 +171,7 @@ def row_check_counts(df: DataFrame, checks: Sequence[Check], by: Columns = ()) -
 
 def report_of_counts(results: Table, checks: Sequence[Check], failures: Mapping[str, int]) -> DataFrame:
     """Store and return the report of row checks whose ``failures`` were counted elsewhere, by check name."""
-    counts = [F.lit(failures.get(check.name, 0)).cast("long").alias(f"_failures_{n}") for n, check in enumerate(checks)]
-    report = _outcomes(results.spark.range(1, numPartitions=1).select(*counts), checks)
+    report = _outcomes_of_counts(results.spark, checks, [failures.get(check.name, 0) for check in checks])
     return materialize_table(report.withColumn("cause", F.lit(None).cast("string")), results)
 
 
@@ -183,14 +184,18 @@ def audit(
     """Run the checks now, store their report in ``results`` and return it.
 
     ``failures_to`` gives the table for a check's name in which its violations are kept, in place of
-    its earlier ones. A check that can't be evaluated stops no other. That is no finding about the data:
-    it gets the status ``fault``, null failures and a ``cause``, and :func:`require_no_faults` raises on it.
+    its earlier ones. Whether or not they are kept, all row checks of a table share one scan.
+
+    A check that can't be evaluated stops no other. That is no finding about the data: it gets the
+    status ``fault``, null failures and a ``cause``, and :func:`require_no_faults` raises on it.
     """
 
     def evaluate(batch: Sequence[Check]) -> list[tuple]:
         try:
             if failures_to is None:
                 report = _report(tables, batch)
+            elif batch[0].counts_rows:
+                report = _store_row_failures(tables[batch[0].table], batch, failures_to)
             else:
                 (check,) = batch
                 report = _count(materialize_table(check.violations(tables), failures_to(check.name)), check)
@@ -203,8 +208,7 @@ def audit(
             reason = f"{type(cause).__name__}: {cause}".splitlines()[0]
             return [(check.name, check.table, check.column, check.test_name, None, FAULT, reason)]
 
-    batches = _batches(checks, share_scans=failures_to is None)
-    outcomes = run_concurrently(results.spark, [partial(evaluate, batch) for batch in batches])
+    outcomes = run_concurrently(results.spark, [partial(evaluate, batch) for batch in _batches(checks)])
     report = small_table(results.spark, [outcome for batch in outcomes for outcome in batch], REPORT_SCHEMA)
     return materialize_table(report, results)
 
@@ -217,7 +221,7 @@ def require_no_faults(report: DataFrame) -> DataFrame:
     return report
 
 
-def _batches(checks: Sequence[Check], share_scans: bool = True) -> list[list[Check]]:
+def _batches(checks: Sequence[Check]) -> list[list[Check]]:
     """The checks in groups that one query answers."""
     if not checks:
         raise ValueError("expected at least one check")
@@ -226,8 +230,7 @@ def _batches(checks: Sequence[Check], share_scans: bool = True) -> list[list[Che
         raise ValueError(f"give these checks names of their own: {repeated}")
     batches: dict[tuple[str, str], list[Check]] = {}
     for check in checks:
-        shared = share_scans and check.counts_rows
-        batches.setdefault((check.table, "" if shared else check.name), []).append(check)
+        batches.setdefault((check.table, "" if check.counts_rows else check.name), []).append(check)
     return list(batches.values())
 
 
@@ -238,6 +241,29 @@ def _report(tables: Mapping[str, DataFrame], batch: Sequence[Check]) -> DataFram
     return _count(first.violations(tables), first)
 
 
+def _store_row_failures(table: DataFrame, checks: Sequence[Check], failures_to: Callable[[str], Table]) -> DataFrame:
+    """Write a table's failing rows into a folder per check in one scan, and publish each folder as that check's table.
+
+    The report counts the written rows, so it can't disagree with them.
+    """
+    spark, tag, targets = table.sparkSession, unique_name("check"), [failures_to(check.name) for check in checks]
+    conditions = [check.condition() for check in checks]
+    failed = F.array_compact(F.array(*(F.when(condition, place) for place, condition in enumerate(conditions))))
+    # The filter adds nothing to the result, but can reach the scan.
+    tagged = table.where(reduce(operator.or_, conditions)).withColumn(tag, F.explode(failed))
+    with WorkFolder(spark, targets[0].location.rpartition("/")[0], "failures.work") as work:
+        tagged.write.parquet(work.path, mode="append", partitionBy=tag)
+        written = spark.read.schema(tagged.schema).parquet(without_wildcards(work.path))
+        counts = dict(written.groupBy(tag).count().collect())
+
+        def publish(place: int) -> None:
+            draft = Draft(targets[place], table.schema)
+            (draft.take(f"{work.path}/{tag}={place}") if place in counts else draft).publish()
+
+        run_concurrently(spark, [partial(publish, place) for place in range(len(checks))])
+    return _outcomes_of_counts(spark, checks, [counts.get(place, 0) for place in range(len(checks))])
+
+
 def _count(violations: DataFrame, check: Check) -> DataFrame:
     aggregate = check.failure_count or FAILURE_COUNTS.get(check.test, "count(*)")
     grade = ["min(status) AS _grade"] if check.test == "source_freshness" else []
@@ -245,6 +271,11 @@ def _count(violations: DataFrame, check: Check) -> DataFrame:
     return _outcomes(total, [check]).drop("_grade")
 
 
+def _outcomes_of_counts(spark: SparkSession, checks: Sequence[Check], counts: Sequence[int]) -> DataFrame:
+    columns = [f"{count}L AS _failures_{place}" for place, count in enumerate(counts)]
+    return _outcomes(spark.range(1, numPartitions=1).selectExpr(*columns), checks)
+
+
 def _outcomes(totals: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """A line of the report for each check, from a row whose last columns are their numbered failures."""
     outcomes = ", ".join(_outcome(check, f"_failures_{place}") for place, check in enumerate(checks))

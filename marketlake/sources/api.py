@@ -149,8 +149,8 @@ def require_all_pages(attempts: DataFrame) -> None:
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
-    """The responses that didn't succeed, with a ``reason``. They may have bodies or come :func:`with_records`."""
-    failed = F.col("records").isNull() if "records" in responses.columns else ~succeeded()
+    """The responses that didn't succeed, with a ``reason``. They have bodies, or else ``n_records``."""
+    failed = F.col("n_records").isNull() if "n_records" in responses.columns else ~succeeded()
     status = F.col("http_status")
     reason = (
         F.when(status.isNull(), "no answer")

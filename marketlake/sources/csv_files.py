@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from marketlake.catalog import files
 from marketlake.catalog.tables import Table, materialize_table
 from marketlake.functions.names import without
 
@@ -58,6 +57,5 @@ def load_csv_table(
 
     Unless ``expected`` says otherwise, the types that the table already has are expected again.
     """
-    if expected is None and any(files.list_data_files(table.spark, table.location)):
-        expected = table.read().schema
+    expected = table.version().schema if expected is None else expected
     return materialize_table(load_csv(table.spark, path, column_types, expected), table)

@@ -1,44 +1,131 @@
-"""Finding the compressed files that can't be unpacked."""
+"""Finding the compressed files that can't be unpacked.
+
+The executors unpack each file to its end, a piece at a time, and keep nothing but the verdict.
+"""
 
 from __future__ import annotations
 
 import bz2
-import gzip
+import re
+import sys
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
+from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marketlake.catalog import files
+
+# Tasks carry this module's code with them, so the executors needn't have the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PIECE_BYTES = 1024 * 1024
+CUT_SHORT = "the file ends before its compressed data does"
+
 
-from marketlake.catalog.files import DataFile, plain_path
+def _test_members(new_decoder: Callable, stream: pa.NativeFile) -> str | None:
+    """Why a stream isn't one or more whole members, with their checksums and nothing after them; None if it is."""
+    decoder, packed = new_decoder(), stream.read(PIECE_BYTES)
+    while packed:
+        decoder = new_decoder() if decoder.eof else decoder
+        try:
+            while len(decoder.decompress(packed, PIECE_BYTES)) == PIECE_BYTES and not decoder.eof:
+                packed = getattr(decoder, "unconsumed_tail", b"")
+        except (OSError, zlib.error) as cause:
+            return str(cause)
+        packed = decoder.unused_data or stream.read(PIECE_BYTES)
+    return None if decoder.eof else CUT_SHORT
 
-OPENERS = {".gz": gzip.open, ".bz2": bz2.open}
-CHUNK_BYTES = 1024 * 1024
-# Spark can't hand a larger file to a task in one piece.
-MAX_FILE_BYTES = 2**31 - 1
 
+def _test_zstd(stream: pa.NativeFile) -> str | None:
+    unpacked = pa.CompressedInputStream(stream, "zstd")
+    try:
+        while unpacked.read(PIECE_BYTES):
+            pass
+    except OSError as cause:
+        # Arrow raises the same type for bad data and for bad storage.
+        if not str(cause).startswith(("ZSTD", "Truncated")):
+            raise
+        return str(cause)
+    return None
 
-def find_damaged(spark: SparkSession, staged: Mapping[str, DataFile]) -> dict[DataFile, str]:
-    """The gzip and bzip2 files that don't unpack to their end, each with the reason. The executors try them all.
 
-    ``staged`` maps the paths that Spark's reader takes to their files. A file of 2 GB or more isn't examined.
+def _test_blocks(codec: str, chunk_bytes: int, stream: pa.NativeFile) -> str | None:
+    """Hadoop's own framing gives a block's unpacked size, and then its chunks, each after its packed size.
+
+    It has neither checksums nor an end mark, so a cut right between two blocks can't be seen.
     """
-    packed = {
-        path: file for path, file in staged.items() if path.endswith(tuple(OPENERS)) and file.size <= MAX_FILE_BYTES
-    }
-    if not packed:
+    while header := stream.read(4):
+        left = int.from_bytes(header.ljust(4, b"\xff"))
+        while left > 0:
+            size = int.from_bytes(stream.read(4))
+            if not 0 < size <= 2 * chunk_bytes or len(packed := stream.read(size)) < size:
+                return "a block is cut short or has no valid size"
+            try:
+                pa.decompress(packed, min(left, chunk_bytes), codec)
+            except (OSError, pa.ArrowInvalid) as cause:
+                return str(cause)
+            left -= chunk_bytes
+    return None
+
+
+_test_gzip = partial(_test_members, partial(zlib.decompressobj, zlib.MAX_WBITS | 16))
+TESTS = {
+    "gz": _test_gzip,
+    "gzip": _test_gzip,
+    "deflate": partial(_test_members, zlib.decompressobj),
+    "bz2": partial(_test_members, bz2.BZ2Decompressor),
+    "zst": _test_zstd,
+    "zstd": _test_zstd,
+    # The sizes are those of the largest chunks that Hadoop's default buffer of 256 KB allows.
+    "lz4": partial(_test_blocks, "lz4_raw", 261_100),
+    "snappy": partial(_test_blocks, "snappy", 218_422),
+}
+FORMATS = set(TESTS)
+# Spark fails on any damage in these, so they are tested only after a failure. In the others it may skip it silently.
+NOTICED_BY_SPARK = {"gz", "gzip", "deflate"}
+
+
+def format_of(path: str) -> Column:
+    """The ending of the file names in a column, by which Spark picks their codec."""
+    return F.lower(F.substring_index(path, ".", -1))
+
+
+def find_damaged(listing: DataFrame, formats: Collection[str]) -> dict[str, str]:
+    """Why each file of some ``formats`` in a ``binaryFile`` table can't be unpacked, by its plain path.
+
+    Tasks open the files themselves, whatever their size. On a store that only Spark can reach, it hands them
+    each file in one piece, which must then be under 2 GB. A fault of the storage is no damage, and raises.
+    """
+    if not formats:
         return {}
+    listing = listing.where(format_of("_metadata.file_name").isin(*formats))
+    example = listing.select("path").first()
+    open_file = example and _opener(example.path)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                try:
-                    with OPENERS[path[path.rindex(".") :]](pa.BufferReader(content.as_buffer())) as unpacked:
-                        while unpacked.read(CHUNK_BYTES):
-                            pass
-                except (EOFError, OSError, zlib.error) as cause:
-                    yield pa.record_batch({"path": [path], "cause": [str(cause)]})
-
-    contents = spark.read.load(list(packed), format="binaryFile").select(plain_path().alias("path"), "content")
-    causes = dict(contents.mapInArrow(unpack, "path string, cause string").collect())
-    return {file: causes[file.path] for file in packed.values() if file.path in causes}
+            for row, path in enumerate(batch["path"].to_pylist()):
+                with open_file(path) if open_file else pa.BufferReader(batch["content"][row].as_buffer()) as stream:
+                    cause = TESTS[path.rpartition(".")[2].lower()](stream)
+                if cause:
+                    yield pa.record_batch({"path": [path], "cause": [cause]})
+
+    needed = listing.select(files.plain_path().alias("path"), *([] if open_file else ["content"]))
+    return dict(needed.mapInArrow(unpack, "path string, cause string").collect())
+
+
+def _opener(example: str) -> Callable[[str], pa.NativeFile] | None:
+    """What opens a plain path as a stream, if Arrow can reach the store: a mounted disk, HDFS, S3, GCS or Azure."""
+    address = urlsplit(example)
+    try:
+        store, root = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', address.scheme)}://{address.netloc}/")
+        reachable = store.get_file_info(root.rstrip("/") + files.without_host(example)).type == FileType.File
+    except (OSError, pa.ArrowException):
+        return None
+    return (lambda path: store.open_input_stream(root.rstrip("/") + path, compression=None)) if reachable else None

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.catalog.raw_table import RawTable
+from marketlake.catalog.raw_table import Load, RawTable
 from marketlake.functions.arguments import literal
 from marketlake.functions.times import as_datetime, utc_now
 from marketlake.operators.payloads import payload_text
@@ -20,6 +20,11 @@ from marketlake.session import unique_name
 DEFAULT_SOURCE = "marketfeed"
 
 
+def load_date() -> Column:
+    """The date under which a raw row is filed."""
+    return F.col("ingestion_timestamp").cast("date")
+
+
 def loads_from(raw: RawTable, moment: datetime) -> DataFrame:
     """The raw rows loaded at or after ``moment``, without listing the loads of earlier dates."""
     return raw.read_since(as_datetime(moment).date()).where(F.col("ingestion_timestamp") >= literal(moment))
@@ -35,8 +40,8 @@ def append_raw(
     """Append the ``raw_payload`` of each row as one load, and return the load's id.
 
     A row keeps its own ``ingestion_timestamp``, ``source_api`` and ``source_file`` if it has
-    them; the first two default to ``now`` and the argument. Each load is a partition of its own,
-    so repeating a ``load_id`` replaces that load's rows instead of doubling them.
+    them; the first two default to ``now`` and the argument. A load shows whole or not at all, and
+    one whose ``load_id`` is in the table already is left out, so a retry doubles nothing.
     """
 
     def own(name: str, default: Column) -> Column:
@@ -49,5 +54,8 @@ def append_raw(
         own("source_file", F.lit(None).cast("string")),
     )
     load_id = load_id or unique_name("append")
-    table.replace_load(load_id, rows.withColumn("load_date", F.col("ingestion_timestamp").cast("date")))
+    with Load(table) as load:
+        if not table.has_load(load_id):
+            load.write(table, rows.withColumns({"load_date": load_date(), "load_id": F.lit(load_id)}))
+            load.commit([load_id])
     return load_id

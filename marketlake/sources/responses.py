@@ -2,57 +2,91 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.catalog import files
+from marketlake.catalog.raw_table import LoadTable
+from marketlake.catalog.tables import Table, materialize_table
 from marketlake.catalog.warehouse import Warehouse
+from marketlake.functions.times import utc_now
 from marketlake.operators.joins import join_null_safe
 from marketlake.session import run_concurrently
 from marketlake.sources.api import PAGE_KEY, RESPONSE_COLUMNS, failed_responses, with_records
+from marketlake.sources.archive import OUTCOMES, Claim, read_outcomes
+from marketlake.sources.batches import load_batch
+from marketlake.sources.lines import STAGED_AT, staged_at_folder
 from marketlake.sources.raw import DEFAULT_SOURCE
-from marketlake.sources.stage import LOAD_LOG_SCHEMA, load_stage, stage_records
+
+log = logging.getLogger(__name__)
 
 RESPONSE_KEY = ["response_id", *PAGE_KEY]
-RESPONSE_LOG_SCHEMA = "response_id bigint, run_at timestamp_ntz, page_no bigint, stage string"
-STAGE_LABEL = "responses"
 
 
-def load_responses(responses: DataFrame, warehouse: Warehouse, source_api: str = DEFAULT_SOURCE) -> DataFrame:
+def load_responses(
+    responses: DataFrame, warehouse: Warehouse, source_api: str = DEFAULT_SOURCE, archive: str | None = None
+) -> DataFrame:
     """Append the records of the successful responses that no earlier call loaded, and return the failed responses.
 
-    The records pass through a stage of this call's own, which is removed afterwards. The response log
-    says which responses went into which stage, and the load log which stages were loaded. A call that
-    stops before that second entry counts for nothing, and the next load overwrites its raw rows.
-    The failed responses are kept as ``audit.failed_responses``.
+    The records pass through the warehouse's stage as compressed JSON lines, and from there into ``archive``,
+    by default a folder of the warehouse. They count in the same step as their responses' rows in the
+    response log. What a stopped call has left in the stage is loaded first.
+
+    The failed responses are kept as ``audit.failed_responses``, and their pages as
+    ``audit.missing_pages`` unless some other response, of this call or an earlier one, has supplied them.
     """
-    spark, failures = warehouse.spark, warehouse.table("audit", "failed_responses")
-    has_history = files.exists(spark, warehouse.response_log.location)
-    warehouse.response_log.create(RESPONSE_LOG_SCHEMA)
-    with (
-        files.WorkFolder(spark, warehouse.folder("work"), "listings") as work,
-        files.WorkFolder(spark, warehouse.folder("stage"), STAGE_LABEL) as stage,
-    ):
-        listings = work.store(with_records(responses.select(*RESPONSE_COLUMNS)))
-        new = listings.where(F.col("records").isNotNull())
-        if has_history:
-            known = join_null_safe(_loaded_responses(warehouse), new.select(*RESPONSE_KEY), RESPONSE_KEY, "left_semi")
-            new = join_null_safe(new, work.store(known), RESPONSE_KEY, "left_anti")
-        taken = new.select(*RESPONSE_KEY, F.lit(stage.name).alias("stage")).hint("rebalance")
-        jobs = [
-            partial(stage_records, new, stage.path),
-            partial(warehouse.response_log.append, taken),
-            partial(failures.replace, failed_responses(listings)),
-        ]
-        run_concurrently(spark, jobs)
-        load_stage(stage.path, warehouse, source_api, at_once=True)
+    spark, raw = warehouse.spark, warehouse.raw
+    stage, archive = warehouse.folder("stage"), archive or warehouse.folder("archive")
+    raw.settle()
+    for left in Claim.waiting(spark, stage):
+        if not raw.has_load(left.load_id):
+            load_batch(left.batch(), raw)
+        left.shelve(archive)
+
+    known, claim = _logged_beside(responses, raw.response_log), Claim(spark, stage, source_api, utc_now())
+    staged = _stage(join_null_safe(responses.select(*RESPONSE_COLUMNS), known, RESPONSE_KEY, "left_anti"), claim)
+    outcomes = read_outcomes(spark, [claim.root] if staged else [])
+    failures = warehouse.table("audit", "failed_responses")
+    reports = [
+        lambda: failures.replace(failures.clustered(failed_responses(outcomes))),
+        partial(_report_missing_pages, outcomes, known, warehouse.table("audit", "missing_pages")),
+    ]
+    run_concurrently(spark, [lambda: load_batch(claim.batch(), raw), *reports] if staged else reports)
+    if staged:
+        claim.shelve(archive)
     return failures.read()
 
 
-def _loaded_responses(warehouse: Warehouse) -> DataFrame:
-    warehouse.load_log.create(LOAD_LOG_SCHEMA)
-    stage = F.regexp_extract("source_file", f"^.*/({STAGE_LABEL}_[0-9a-f]+)/", 1)
-    loaded_stages = warehouse.load_log.read().select(stage.alias("stage")).distinct()
-    return warehouse.response_log.read().join(loaded_stages, "stage", "left_semi").select(*RESPONSE_KEY)
+def _logged_beside(responses: DataFrame, response_log: LoadTable) -> DataFrame:
+    """The loaded responses of the days that ``responses`` are from. The rest of the log isn't listed."""
+    days = responses.select(F.col("run_at").cast("date")).distinct().collect() if response_log.days() else []
+    return response_log.read([day for (day,) in days]).select(*RESPONSE_KEY, "n_records")
+
+
+def _stage(responses: DataFrame, claim: Claim) -> bool:
+    """Fill the claim with the responses' records and outcomes in one pass, and say whether there was a response."""
+    spark, is_record = claim.spark, F.col("place") > 0
+    facts = ["response_id", F.col("run_at").cast("string").alias("run_at"), "page_no", "http_status"]
+    outcome = F.to_json(F.struct(*facts, F.array_size("records").alias("n_records")))
+    lines = F.posexplode(F.array_prepend(F.coalesce("records", F.array()), outcome)).alias("place", "line")
+    part = F.when(is_record, "records").otherwise("outcomes").alias("part")
+    folder = F.when(is_record, staged_at_folder("run_at")).otherwise("any").alias(STAGED_AT)
+    rows = with_records(responses).select("run_at", lines).select(part, folder, "line")
+    with files.WorkFolder(spark, claim.stage, "_responses") as work:
+        rows.write.mode("append").partitionBy("part", STAGED_AT).text(work.path, compression="gzip")
+        if not files.exists(spark, f"{work.path}/part=outcomes"):
+            return False
+        files.move(spark, f"{work.path}/part=outcomes", f"{work.path}/{OUTCOMES}")
+        files.move(spark, work.path, claim.root)
+    return True
+
+
+def _report_missing_pages(outcomes: DataFrame, known: DataFrame, table: Table) -> None:
+    attempts = outcomes.select(*known.columns).union(known).groupBy(*PAGE_KEY)
+    pages = attempts.agg(F.count("*").alias("failed_attempts"), F.count("n_records").alias("answers"))
+    missing = materialize_table(pages.where("answers = 0").drop("answers"), table).count()
+    if missing:
+        log.warning("going on without %d page(s), which %s lists", missing, table.identifier)

@@ -1,107 +1,51 @@
 """The stage: a folder of JSON-lines files, plain or compressed, that wait to be loaded.
 
-A file below a folder named like ``staged_at=2025-03-29T18-00-00`` is loaded with that time, which
-makes replays and late loads land on the right day. Any other file gets the time of its load.
+A sender must make each file appear whole, by writing it under a name that starts with ``_`` or ``.`` and renaming it.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Sequence
 from datetime import datetime
-from itertools import batched
+from itertools import batched, islice
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.catalog import files
+from marketlake.catalog.raw_table import RawTable
 from marketlake.catalog.warehouse import Warehouse
-from marketlake.functions.arguments import ColumnLike, as_column, once
-from marketlake.functions.json_values import array_elements, holds_key, is_document, object_fields
-from marketlake.functions.times import utc_now
-from marketlake.session import SMALLEST_SPLIT_BYTES, small_table, unique_name
-from marketlake.sources.damage import find_damaged
-from marketlake.sources.raw import DEFAULT_SOURCE, append_raw
-
-log = logging.getLogger(__name__)
-
-STAGED_AT = "staged_at"
-STAGED_AT_FORMAT = "yyyy-MM-dd'T'HH-mm-ss[.SSSSSS]"
+from marketlake.functions.arguments import ColumnLike, literal
+from marketlake.functions.json_values import array_elements
+from marketlake.functions.times import as_datetime, utc_now
+from marketlake.session import unique_name
+from marketlake.sources.archive import DAMAGED, REPEATED, Claim, Clock, require_outside
+from marketlake.sources.batches import LARGE_FILE_BYTES, Batch, load_batch, logged_among, manifest_of
+from marketlake.sources.lines import STAGED_AT, judged_lines, located_lines, staged_at_folder, time_in
+from marketlake.sources.raw import DEFAULT_SOURCE
 
 # A stage with more files than this is loaded in several turns.
 FILES_PER_LOAD = 10_000
-# The compression formats that Spark can't split, and the size from which such a file always holds up a load.
-UNSPLITTABLE_NAME = r"\.(gz|deflate|lz4|snappy|zst)$"
-LARGE_FILE_BYTES = 128 * 1024 * 1024
-
-# A file is known by all three, so a name that is used again for new content is loaded again.
-FILE_IDENTITY = "source_file string, file_bytes bigint, modified_ms bigint"
-LOAD_LOG_SCHEMA = (
-    f"load_no bigint, {FILE_IDENTITY}, "
-    "rows_parsed bigint, rows_loaded bigint, errors_seen bigint, rows_with_id bigint, status string, damage string"
-)
-
-
-def staged_at_folder(moment: ColumnLike) -> Column:
-    """The ``staged_at`` column to partition staged files by."""
-    return F.translate(as_column(moment).cast("timestamp_ntz").cast("string"), " :", "T-").alias(STAGED_AT)
 
 
 def stage_ndjson(
     responses: DataFrame, path: str, body: str = "response_body", staged_at: ColumnLike = "run_at"
 ) -> None:
-    """Add each element of each JSON-array body to the stage as one line of a gzip file.
+    """Add each element of each JSON-array body to the stage as one line of a gzip file, without a shuffle.
 
     Bodies that aren't one complete array give no lines.
     """
-    stage_records(responses.select(as_column(staged_at).alias("run_at"), array_elements(body).alias("records")), path)
-
-
-def stage_records(listings: DataFrame, path: str) -> None:
-    """Add the ``records`` of each row, lines of JSON, to the stage under its ``run_at``, without a shuffle."""
-    lines = listings.select(staged_at_folder("run_at"), F.explode("records"))
+    lines = responses.select(staged_at_folder(staged_at), F.explode(array_elements(body)))
     lines.write.mode("append").partitionBy(STAGED_AT).text(path, compression="gzip")
 
 
-def located_lines(text: DataFrame, large_bytes: int | None = None) -> DataFrame:
-    """The lines of a text source with their ``source_file`` as a plain path.
-
-    One task must unpack a compressed file however large it is. The lines of those larger than
-    ``large_bytes`` are dealt out afterwards, so that all cores share the parsing.
-    """
-    columns = ["value", files.plain_path().alias("source_file")]
-    if large_bytes is None:
-        return text.select(*columns)
-    # Filters on file metadata choose files, so each file is still read only once.
-    large = (F.col("_metadata.file_size") > large_bytes) & F.col("_metadata.file_name").rlike(UNSPLITTABLE_NAME)
-    dealt_out = text.where(large).select(*columns).repartition(text.sparkSession.sparkContext.defaultParallelism)
-    return text.where(~large).select(*columns).union(dealt_out)
-
-
-def judged_lines(lines: DataFrame) -> DataFrame:
-    """:func:`located_lines` with whether each ``is_valid`` as one complete JSON value, and whether it ``has_id``."""
-    text, fields = F.col("value"), F.col("_fields")
-    # Nearly every line is an object, and is settled by this one parse.
-    parsed = lines.withColumn("_fields", once(object_fields(text, {"id": "string"})))
-    verdicts = {"is_valid": fields.isNotNull() | is_document(text), "has_id": holds_key(text, fields, "id")}
-    return parsed.withColumns(verdicts).drop("_fields")
-
-
-def raw_rows(judged: DataFrame) -> DataFrame:
-    """A raw row for each valid one of :func:`judged_lines`. Arrays aren't split."""
-    folder = F.nullif(F.regexp_extract("source_file", f"^.*/{STAGED_AT}=([^/]+)/", 1), F.lit(""))
-    return judged.where("is_valid").select(
-        F.to_timestamp_ntz(folder, F.lit(STAGED_AT_FORMAT)).alias("ingestion_timestamp"),
-        "source_file",
-        F.col("value").alias("raw_payload"),
-    )
-
-
 def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
-    """The JSON values in all files below ``path``, one per line, going on past bad lines."""
-    return raw_rows(judged_lines(located_lines(spark.read.text(path, recursiveFileLookup=True), LARGE_FILE_BYTES)))
+    """The JSON values in all files below ``path``, one per line, going on past bad lines. Arrays aren't split."""
+    lines = judged_lines(located_lines(spark.read.text(path, recursiveFileLookup=True), LARGE_FILE_BYTES))
+    return lines.where("is_valid").select(
+        time_in("path").alias("ingestion_timestamp"), F.col("path").alias("source_file"), "raw_payload"
+    )
 
 
 def load_stage(
@@ -110,112 +54,81 @@ def load_stage(
     source_api: str = DEFAULT_SOURCE,
     now: datetime | None = None,
     archive: str | None = None,
-    at_once: bool = False,
 ) -> DataFrame:
-    """Append each staged file to the raw table exactly once, and return the load log's new rows.
+    """Run :func:`load_new_files`, and return the load log's new rows.
 
-    The log counts each file's lines as parsed, loaded and rejected, and sums them up as
-    ``LOADED``, ``PARTIALLY_LOADED`` or ``LOAD_FAILED``. Writing it is what completes a load. A
-    run that stopped before then is overwritten by the next one, which gets the same number, and
-    files that are in the log are never loaded again.
+    The log counts each file's lines as parsed, loaded and rejected, and sums them up as ``LOADED``,
+    ``PARTIALLY_LOADED`` or ``LOAD_FAILED``. For a file that can't be unpacked, ``damage`` gives the cause.
+    """
+    raw = warehouse.raw
+    before = raw.settle()
+    load_new_files(stage, raw, source_api, now, archive)
+    return raw.load_log.scan(raw.folders_of(range(before + 1, raw.settle() + 1), raw.load_log))
 
-    A compressed file that can't be unpacked gives no row at all. It is logged as ``LOAD_FAILED``
-    with the cause in ``damage``, and the other files load. When it comes again intact, it is taken.
 
-    All files without a time of their own get the same ``now``. A very large stage is loaded in
-    turns, unless ``at_once`` asks for all or nothing. With ``archive``, a folder on the same file
-    system, the stage is cleared by moving its files to new subfolders there. Nothing is deleted.
+def load_new_files(
+    stage: str,
+    raw: RawTable,
+    source_api: str = DEFAULT_SOURCE,
+    now: datetime | None = None,
+    archive: str | None = None,
+    skip_repeats: bool = True,
+    clock: Clock | None = None,
+) -> None:
+    """Append each staged file to the raw table exactly once, wherever an earlier call was stopped.
+
+    Bad lines and damaged files hold up nothing else. All files without a time of their own get the same ``now``.
+
+    With ``archive``, a folder on the same file system, the stage is cleared into it; nothing is deleted. A file that
+    comes again with the same path, size and time of change is then left out, unless ``skip_repeats`` is off.
+    A ``clock`` can give each file its own load time in place of ``now``.
+
+    Without ``archive`` the stage is only read, and those three facts are what tells a new file from a loaded one.
     """
-    spark, now = warehouse.spark, now or utc_now()
-    if archive:
-        require_outside(spark, archive, stage)
-    warehouse.load_log.create(LOAD_LOG_SCHEMA)
-    (loads_before,) = warehouse.load_log.read().agg(F.coalesce(F.max("load_no"), F.lit(0))).first()
-
-    load_no, listing = loads_before, files.list_data_files(spark, stage)
-    for staged in [list(listing)] if at_once else batched(listing, FILES_PER_LOAD):
-        new = _not_in_log(staged, warehouse) if loads_before else staged
-        if new:
-            load_no += 1
-            _load(new, load_no, warehouse, source_api, now)
-        if archive:
-            files.move_into(spark, {file.uri: file.relative_path for file in staged}, new_shelf(archive))
-    return warehouse.load_log.read().where(F.col("load_no").between(loads_before + 1, load_no))
-
-
-def require_outside(spark: SparkSession, archive: str, stage: str) -> None:
-    """Raise if files moved to ``archive`` would still be in the stage."""
-    if f"{files.qualified(spark, archive)}/".startswith(f"{files.qualified(spark, stage)}/"):
-        raise ValueError("the archive must lie outside the stage")
-
-
-def new_shelf(archive: str) -> str:
-    """An unused folder in the archive, named for today."""
-    return f"{archive}/{unique_name(f'{utc_now():%Y%m%d}')}"
-
-
-def unpack_lines(
-    spark: SparkSession, staged: Sequence[files.DataFile], work: files.WorkFolder
-) -> tuple[DataFrame, dict[files.DataFile, str]]:
-    """The :func:`judged_lines` of the intact files, stored in ``work``, and why each other file can't be unpacked."""
-    try:
-        return work.store(_lines_of(spark, staged)), {}
-    except (PySparkException, Py4JJavaError):
-        # Only the files themselves can show whether they are at fault, and not the storage or an executor.
-        damage = find_damaged(spark, {files.without_wildcards(file.uri): file for file in staged})
-        if not damage:
-            raise
-    for file, cause in damage.items():
-        log.warning("%s can't be unpacked and is left out: %s", file.uri, cause)
-    return work.store(_lines_of(spark, [file for file in staged if file not in damage])), damage
-
-
-def _identities(spark: SparkSession, staged: Sequence[files.DataFile]) -> DataFrame:
-    return small_table(spark, [(file.path, file.size, file.modified_ms) for file in staged], FILE_IDENTITY)
-
-
-def _not_in_log(staged: Sequence[files.DataFile], warehouse: Warehouse) -> list[files.DataFile]:
-    identities = _identities(warehouse.spark, staged)
-    logged = warehouse.load_log.read().join(F.broadcast(identities), identities.columns, "left_semi")
-    known = {row.source_file for row in logged.select("source_file").collect()}
-    return [file for file in staged if file.path not in known]
-
-
-def _load(staged: Sequence[files.DataFile], load_no: int, warehouse: Warehouse, source_api: str, now: datetime) -> None:
-    """Unpack and parse the files once, into a work folder that serves both the append and the log's counts."""
-    spark = warehouse.spark
-    with files.WorkFolder(spark, warehouse.folder("work"), "lines") as work:
-        lines, damage = unpack_lines(spark, staged, work)
-        load_id = append_raw(raw_rows(lines), warehouse.raw, source_api, now, f"stage_{load_no:08d}")
-        warehouse.load_log.append(_file_report(staged, damage, lines).withColumn("load_no", F.lit(load_no)))
-    log.info("load %s took in %d file(s)", load_id, len(staged))
-
-
-def _lines_of(spark: SparkSession, staged: Sequence[files.DataFile]) -> DataFrame:
-    if not staged:
-        return judged_lines(small_table(spark, [], "value string, source_file string"))
-    reader = spark.read.option("ignoreCorruptFiles", False)
-    text = reader.text([files.without_wildcards(file.uri) for file in staged])
-    return judged_lines(located_lines(text, _straggler_size(spark, staged)))
-
-
-def _file_report(staged: Sequence[files.DataFile], damage: Mapping[files.DataFile, str], lines: DataFrame) -> DataFrame:
-    tallies = lines.groupBy("source_file").agg(
-        F.count("*").alias("rows_parsed"),
-        F.count_if("is_valid").alias("rows_loaded"),
-        F.count_if("has_id").alias("rows_with_id"),
-    )
-    taken = [(file.path, file.size, file.modified_ms, damage.get(file)) for file in staged]
-    report = small_table(lines.sparkSession, taken, f"{FILE_IDENTITY}, damage string")
-    errors = F.col("rows_parsed") - F.col("rows_loaded")
-    whole = (errors == 0) & F.col("damage").isNull()
-    status = F.when(whole, "LOADED").when(F.col("rows_loaded") == 0, "LOAD_FAILED").otherwise("PARTIALLY_LOADED")
-    counted = report.join(F.broadcast(tallies), "source_file", "left").fillna(0)
-    return counted.withColumns({"errors_seen": errors, "status": status})
-
-
-def _straggler_size(spark: SparkSession, staged: Sequence[files.DataFile]) -> int | None:
-    """The size beyond which a file exceeds one task's fair share of this load, if any file does."""
-    share = sum(file.size for file in staged) // spark.sparkContext.defaultParallelism
-    limit = min(max(share, SMALLEST_SPLIT_BYTES), LARGE_FILE_BYTES)
-    return limit if any(file.size > limit for file in staged) else None
+    spark = raw.spark
+    stage = files.qualified(spark, stage)
+    now = _time_of(stage) or as_datetime(now or utc_now())
+    raw.settle()
+    if not archive:
+        if clock:
+            raise ValueError("a clock needs an archive, in which the times that it gives are kept")
+        for listed in batched(files.list_data_files(spark, stage), FILES_PER_LOAD):
+            _load_in_place(listed, raw, source_api, now)
+        return
+
+    require_outside(spark, archive, stage)
+    for claim in Claim.waiting(spark, stage):
+        _load_and_clear(claim, raw, archive, skip_repeats)
+    arrivals = files.list_data_files(spark, stage)
+    while (claim := Claim(spark, stage, source_api, now)).take(islice(arrivals, FILES_PER_LOAD), clock):
+        _load_and_clear(claim, raw, archive, skip_repeats)
+
+
+def _load_and_clear(claim: Claim, raw: RawTable, archive: str, skip_repeats: bool) -> None:
+    if not raw.has_load(claim.load_id):
+        if skip_repeats and raw.load_log.days():
+            claim.set_aside(logged_among(claim.batch().manifest(), raw), archive, REPEATED)
+        load_batch(claim.batch(), raw)
+    report = raw.load_log.scan(raw.folders_of([raw.number_of(claim.load_id)], raw.load_log))
+    claim.set_aside(report.where(F.col("damage").isNotNull()), archive, DAMAGED)
+    claim.shelve(archive)
+
+
+def _load_in_place(listed: Sequence[files.DataFile], raw: RawTable, source_api: str, now: datetime) -> None:
+    logged = {row.source_file for row in logged_among(manifest_of(raw.spark, listed), raw).collect()}
+    new, load_id = [file for file in listed if file.path not in logged], unique_name("load")
+    if new:
+        origin = {
+            "source_file": F.col("path"),
+            "source_api": F.lit(source_api),
+            "ingestion_timestamp": F.coalesce(time_in("path"), literal(now)),
+            "load_id": F.lit(load_id),
+        }
+        empty = [file for file in new if not file.size]
+        load_batch(Batch(raw.spark, [file.uri for file in new], [load_id], origin, empty), raw)
+
+
+def _time_of(stage: str) -> datetime | None:
+    """The time that the stage's own path gives to all its files, which the archive must then remember."""
+    found = re.findall(f"/{STAGED_AT}=([^/T]+)T([^/]+)", stage)
+    return datetime.fromisoformat(f"{found[-1][0]}T{found[-1][1].replace('-', ':')}") if found else None

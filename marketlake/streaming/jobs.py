@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.catalog import files
 from marketlake.catalog.raw_table import RawTable
 from marketlake.catalog.tables import Table
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.arguments import Columns
 from marketlake.operators.incremental import upsert
 from marketlake.plans.marts import publish_dominance, publish_marts
-from marketlake.plans.staging import SURROGATE_KEY, WINNER_FIRST, as_staging_rows, create_staging_table, typed_quotes
+from marketlake.plans.staging import (
+    SURROGATE_KEY,
+    WINNER_FIRST,
+    as_staging_rows,
+    create_staging_table,
+    merge_new_loads,
+    typed_quotes,
+)
 from marketlake.quality.suite import Check, row_check_counts
-from marketlake.session import small_table
-from marketlake.sources.raw import DEFAULT_SOURCE, append_raw
-from marketlake.sources.stage import FILES_PER_LOAD, new_shelf, raw_rows, require_outside, unpack_lines
-
-# By default Spark ignores a new file whose modification time is a week behind the newest one.
-MAX_FILE_AGE = "36500d"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-RECEIPT_SCHEMA = "load_id string, source_file string, damage string"
-DAMAGED_FOLDER = "damaged"
+from marketlake.sources.archive import Clock, require_outside
+from marketlake.sources.raw import DEFAULT_SOURCE, load_date
+from marketlake.sources.stage import load_new_files
 
 
 def ingest_new_files(
@@ -35,43 +34,30 @@ def ingest_new_files(
     source_api: str = DEFAULT_SOURCE,
     every: str | None = None,
     archive: str | None = None,
-    after_load: Callable[[DataFrame], None] | None = None,
+    after_load: Callable[[], object] | None = None,
+    clock: Clock | None = None,
 ) -> StreamingQuery:
-    """Append each file that arrives in the stage to the raw table exactly once, skipping bad lines.
+    """Append each file that arrives in the stage to the raw table exactly once, past bad lines and damaged files.
 
-    ``after_load`` gets each batch's raw rows, and gets them again if the job stops before the batch is done.
-    With ``archive``, a folder on the same file system, each batch then moves its files there, so that the
-    stage stays short to list. A file of no bytes stays. Every file needs a path of its own.
+    With ``archive``, a folder on the same file system, each micro-batch claims what has arrived, loads it and
+    clears it away. Every arrival is then new, so a sender may use the same name for each delivery. Without it the
+    files stay, and one is loaded again whenever its size or time of change is new. Either way each file gets
+    its row in the load log. ``after_load`` is called at the end of each micro-batch. A ``clock``, such as
+    ``time_of_change``, gives each arrival its load time; by default that is the start of its micro-batch.
 
-    A compressed file that can't be unpacked gives no row and a warning, and the others load. It moves to
-    the archive's ``damaged`` folder. To load it after all, send it again under a new name.
+    Progress lies in the claims and the raw table's ledger, so the job's memory and checkpoint don't grow with
+    its history. Spark's file source isn't used: it remembers every path for good, and ignores one that comes again.
     """
-    spark = raw.spark
     if archive:
-        require_outside(spark, archive, stage)
-    reader = spark.readStream.options(maxFileAge=MAX_FILE_AGE, maxFilesPerTrigger=FILES_PER_LOAD)
-    # The stream only names the files. Reading them within the batch lets it go on past a damaged one.
-    arrivals = reader.load(stage, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    listing = arrivals.select("path", files.plain_path(), "length", F.unix_millis("modificationTime"))
-    receipt = f"{checkpoint}/loaded_files"
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        # The query's id lives in the checkpoint, so a replay overwrites its own load and no other.
-        load_id = f"stream_{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}_{batch_id:08d}"
-        # Once a batch has its receipt, some of its files may be gone, and a replay must not read them again.
-        if not _receipt_for(spark, receipt, load_id):
-            staged = _listed_files(batch, stage)
-            with files.WorkFolder(spark, f"{raw.location}.work", "lines") as work:
-                lines, damage = unpack_lines(spark, staged, work)
-                append_raw(raw_rows(lines), raw, source_api, load_id=load_id)
-            if after_load:
-                after_load(raw.read_load(load_id))
-            taken = [(load_id, file.path, damage.get(file)) for file in staged]
-            small_table(spark, taken, RECEIPT_SCHEMA).write.parquet(receipt, mode="overwrite")
-        if archive:
-            _clear(spark, stage, _receipt_for(spark, receipt, load_id), archive)
-
-    return _start(listing, load, checkpoint, every)
+        require_outside(raw.spark, archive, stage)
+
+    def load(*_: object) -> None:
+        load_new_files(stage, raw, source_api, archive=archive, skip_repeats=False, clock=clock)
+        if after_load:
+            after_load()
+
+    turns = raw.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return _start(turns, load, checkpoint, every)
 
 
 def stream_stage_to_marts(
@@ -82,11 +68,10 @@ def stream_stage_to_marts(
     Loaded files move to ``archive``, by default a folder of the warehouse. A batch revises only its own dates.
     """
     create_staging_table(warehouse.staging)
-    if not warehouse.table("marts", "top_movers_daily").is_registered():
-        publish_marts(warehouse)
 
-    def revise(raw: DataFrame) -> None:
-        upsert(as_staging_rows(typed_quotes(raw)), warehouse.staging, SURROGATE_KEY, prefer=WINNER_FIRST)
+    def revise() -> None:
+        if warehouse.raw.settle():
+            merge_new_loads(warehouse.raw, warehouse.staging)
         publish_marts(warehouse)
 
     archive = archive or warehouse.folder("archive")
@@ -101,9 +86,11 @@ def stream_staging_upsert(raw: DataFrame, staging: Table, checkpoint: str, every
     create_staging_table(staging)
 
     def merge(batch: DataFrame, _: int) -> None:
-        upsert(batch, staging, SURROGATE_KEY, prefer=WINNER_FIRST)
+        # The dates follow from the load times alone, so the payloads are parsed only once.
+        dates = staging.partitions_of(batch.select(load_date().alias("ingestion_date")))
+        upsert(as_staging_rows(typed_quotes(batch)), staging, SURROGATE_KEY, prefer=WINNER_FIRST, within=dates)
 
-    return _start(as_staging_rows(typed_quotes(raw)), merge, checkpoint, every)
+    return _start(raw, merge, checkpoint, every)
 
 
 def stream_market_dominance(
@@ -133,27 +120,6 @@ def stream_row_checks(
     return _start(report, lambda batch, _: results.replace(batch), checkpoint, every, "complete")
 
 
-def _listed_files(listing: DataFrame, stage: str) -> list[files.DataFile]:
-    """The files of one batch, which has ``FILES_PER_LOAD`` at most."""
-    root = f"{files.qualified(listing.sparkSession, stage)}/"
-    return [files.DataFile(uri, path, uri.removeprefix(root), *facts) for uri, path, *facts in listing.collect()]
-
-
-def _receipt_for(spark: SparkSession, receipt: str, load_id: str) -> dict[str, str | None]:
-    """The files of a load that has been written in full, each with its damage; none for any other load."""
-    if not files.exists(spark, f"{receipt}/_SUCCESS"):
-        return {}
-    taken = spark.read.schema(RECEIPT_SCHEMA).parquet(receipt).where(F.col("load_id") == load_id)
-    return {row.source_file: row.damage for row in taken.collect()}
-
-
-def _clear(spark: SparkSession, stage: str, taken: Mapping[str, str | None], archive: str) -> None:
-    waiting = [file for file in files.list_data_files(spark, stage) if file.path in taken]
-    for folder, damaged in ((archive, False), (f"{archive}/{DAMAGED_FOLDER}", True)):
-        sources = {file.uri: file.relative_path for file in waiting if (taken[file.path] is not None) == damaged}
-        files.move_into(spark, sources, new_shelf(folder))
-
-
 def _start(
     rows: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:

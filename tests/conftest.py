@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+from itertools import count
+
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import SparkSession
 
+from marketlake.catalog import files
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.session import build_session, small_table, unique_name
 
@@ -58,3 +62,39 @@ def setting(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+class Killed(BaseException):
+    """Stands for the end of the process: no handler for ordinary errors sees it."""
+
+
+@pytest.fixture
+def killed_at(monkeypatch):
+    """Runs a job until just before its n-th change to the catalog or to a file's name, and says whether it got there.
+
+    From then on every such change fails, and nothing is cleaned up, as if the process had died.
+    """
+
+    def run(step, job):
+        steps, dead = count(), []
+
+        def guarded(change, counts=lambda *_: True):
+            def guard(*arguments, **options):
+                if dead or (counts(*arguments) and next(steps) == step):
+                    dead.append(True)
+                    raise Killed
+                return change(*arguments, **options)
+
+            return guard
+
+        with monkeypatch.context() as patch:
+            patch.setattr(SparkSession, "sql", guarded(SparkSession.sql, lambda _, text: not text.startswith("SHOW")))
+            for owner, name in ((files, "move"), (files, "write_text"), (files.WorkFolder, "remove")):
+                patch.setattr(owner, name, guarded(getattr(owner, name)))
+            try:
+                job()
+            except Killed:
+                return True
+        return False
+
+    return run

@@ -1,12 +1,11 @@
 from dataclasses import replace
 from datetime import datetime
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.catalog import files
-from marketlake.catalog.tables import Table
-from marketlake.operators import incremental, incremental_filter, upsert
+from marketlake.operators import incremental_filter, upsert
 from tests.support import assert_rows
 
 SCHEMA = "key string, version int, day string"
@@ -16,24 +15,14 @@ UPDATES = [("a", None, "mon"), (None, 2, "mon"), ("c", 2, "tue")]
 MERGED = [*UPDATES, ("b", 1, "mon"), ("a", 1, "sun")]
 
 
-class Stopped(Exception):
-    pass
-
-
 @pytest.fixture
 def table(warehouse):
     return replace(warehouse.table("staging", "things"), partition_by=("day",))
 
 
-def stopping(table, damage):
-    """``table``, but its next write only does some damage and then stops."""
-
-    class StoppingTable(Table):
-        def replace_partitions(self, rows):
-            damage(rows)
-            raise Stopped
-
-    return StoppingTable(**vars(table))
+def rows_on_disk(table):
+    """The rows of all the writes that the table's folder holds, published or not."""
+    return table.spark.read.parquet(table.location).count()
 
 
 def test_only_strictly_newer_rows_pass(frame):
@@ -50,7 +39,6 @@ def test_upsert_replaces_and_adds_and_leaves_other_partitions_alone(table, frame
         assert upsert(frame(SCHEMA, *UPDATES), table, KEY) == {("mon",), ("tue",)}
         assert_rows(table.read(), MERGED)
     assert table.fingerprints()[("sun",)] == untouched
-    assert files.list_names(table.spark, f"{table.location}.journal") == []
 
 
 def test_upsert_into_a_table_without_partitions(warehouse, frame):
@@ -96,39 +84,49 @@ def test_updates_that_fail_change_nothing(table, frame, full_refresh):
     broken = frame(SCHEMA, *UPDATES).withColumn("version", F.raise_error("no good").cast("int"))
     with pytest.raises(Exception, match="no good"):
         upsert(broken, table, KEY, full_refresh)
-    incremental.recover(table)
     assert_rows(table.read(), STORED)
+    assert rows_on_disk(table) == len(STORED)
 
 
-@pytest.mark.parametrize("moment", ["before any swap", "newest swapped", "stored rows gone", "all swapped"])
-@pytest.mark.parametrize("full_refresh", [False, True])
-def test_a_stopped_write_is_finished_from_the_journal(table, frame, moment, full_refresh):
-    damage = {
-        "before any swap": lambda rows: None,
-        "newest swapped": lambda rows: table.replace_partitions(rows.where("day = 'tue'")),
-        "stored rows gone": lambda rows: table.replace_slice({"day": "mon"}, rows.drop("day").limit(0)),
-        "all swapped": table.replace_partitions,
-    }[moment]
+@pytest.mark.parametrize("prefer", [None, "version desc nulls first"])
+def test_a_touched_partition_is_written_once(table, frame, prefer):
     upsert(frame(SCHEMA, *STORED), table, KEY)
-    with pytest.raises(Stopped):
-        upsert(frame(SCHEMA, *UPDATES), stopping(table, damage), KEY, full_refresh)
+    upsert(frame(SCHEMA, *UPDATES), table, KEY, prefer=prefer)
+    assert_rows(table.read(), MERGED)
+    assert rows_on_disk(table) == len(STORED) + sum(day != "sun" for _, _, day in MERGED)
 
-    incremental.recover(table)
-    assert_rows(table.read(), UPDATES if full_refresh else MERGED)
 
+def test_updates_outside_the_stated_partitions_are_refused(table, frame):
+    upsert(frame(SCHEMA, *STORED), table, KEY)
+    with pytest.raises(ValueError, match="mon"):
+        upsert(frame(SCHEMA, *UPDATES), table, KEY, prefer="version", within={("tue",)})
+    assert_rows(table.read(), STORED)
 
-def test_a_finished_recovery_is_not_replayed_over_later_writes(table, frame):
+
+@pytest.mark.parametrize("full_refresh", [False, True])
+def test_an_upsert_killed_at_any_step_has_all_its_rows_and_notes_or_none(table, frame, killed_at, full_refresh):
+    def job():
+        upsert(frame(SCHEMA, *UPDATES), table, KEY, full_refresh, notes={"merged": True})
+
+    after = UPDATES if full_refresh else MERGED
+    for step in count():
+        table.replace(frame(SCHEMA, *STORED))
+        killed = killed_at(step, job)
+        assert_rows(table.read(), after if table.version().notes else STORED)
+        if not killed:
+            break
+        job()
+        assert_rows(table.spark.table(table.identifier), after)
+
+
+def test_a_stopped_write_never_shows_after_later_ones(table, frame, killed_at):
     upsert(frame(SCHEMA, *STORED), table, KEY)
-    with pytest.raises(Stopped):
-        upsert(frame(SCHEMA, *UPDATES), stopping(table, lambda rows: None), KEY)
+    assert killed_at(1, lambda: upsert(frame(SCHEMA, *UPDATES), table, KEY))
     upsert(frame(SCHEMA, ("c", 9, "tue")), table, KEY)
-    incremental.recover(table)
-    assert_rows(table.read({("tue",)}), [("c", 9, "tue")])
+    assert_rows(table.read(), [*STORED, ("c", 9, "tue")])
 
 
-def test_a_stopped_first_build_is_undone(table, frame):
-    half_built = stopping(table, lambda rows: table.replace_partitions(rows.where("day = 'mon'")))
-    with pytest.raises(Stopped):
-        upsert(frame(SCHEMA, *STORED), half_built, KEY)
-    incremental.recover(table)
+def test_a_stopped_first_build_leaves_no_rows(table, frame, killed_at):
+    table.create(SCHEMA)
+    assert killed_at(1, lambda: upsert(frame(SCHEMA, *STORED), table, KEY))
     assert table.read().isEmpty()

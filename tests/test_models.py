@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.operators import JsonField
 from marketlake.plans import marts, staging
-from marketlake.plans.staging import backfill_staging, stg_crypto_market, update_staging
+from marketlake.plans.staging import backfill_staging, merge_new_loads, stg_crypto_market, update_staging
 from marketlake.plans.standing_checks import STANDING_CHECKS, run_standing_checks
 from marketlake.sources.raw import append_raw
 from tests.support import RAW_ROWS, assert_rows, quote
@@ -83,6 +83,23 @@ def test_late_rows_wait_for_a_full_refresh(loaded, frame):
     assert caps(loaded) == [0, 0, 1, 100, 600, 999]
 
 
+@pytest.mark.parametrize("late_rows, expected", [(True, [0, 0, 1, 100, 600, 999]), (False, [0, 0, 100, 200, 600])])
+def test_each_load_is_consumed_once_however_late_its_rows_are(warehouse, frame, late_rows, expected):
+    for rows in (*LOADS, [*LATE_LOAD, (NOON, asset("a", 7, 1.0))]):
+        append_raw(frame(RAW_ROWS, *rows), warehouse.raw)
+        merge_new_loads(warehouse.raw, warehouse.staging, late_rows=late_rows)
+    assert caps(warehouse) == expected
+    before = warehouse.staging.version()
+    assert merge_new_loads(warehouse.raw, warehouse.staging) == set() and warehouse.staging.version() == before
+
+
+def test_the_loads_of_a_rebuilt_raw_table_are_not_taken_as_consumed(spark, warehouse, frame):
+    for raw, rows in ((warehouse.raw, LOADS[1]), (Warehouse.scratch(spark).raw, LATE_LOAD)):
+        append_raw(frame(RAW_ROWS, *rows), raw)
+        merge_new_loads(raw, warehouse.staging)
+    assert caps(warehouse) == [1, 600, 999]
+
+
 def test_only_changed_dates_of_the_marts_are_rebuilt(loaded, frame):
     assert marts.publish_marts(loaded) == {("2024-01-01",), ("2024-01-02",)}
     assert marts.publish_marts(loaded) == set()
@@ -167,3 +184,15 @@ def test_loads_in_order_equal_a_full_build(spark, frame, quotes, cut):
     staged = warehouse.staging.read().collect()
     assert_rows(staged, stg_crypto_market(frame(RAW_ROWS, *rows)).collect())
     assert len({row.surrogate_key for row in staged}) == len(staged)
+
+
+@settings(max_examples=3)
+@given(st.lists(st.lists(QUOTES, min_size=4, max_size=9), min_size=3, max_size=3))
+def test_loads_in_any_order_equal_a_full_build(spark, frame, loads):
+    warehouse = Warehouse.scratch(spark)
+    for number, quotes in enumerate(loads):
+        rows = [(MORNING + timedelta(hours=hour), asset(coin, cap, 1.0)) for hour, coin, cap in quotes]
+        append_raw(frame(RAW_ROWS, *rows), warehouse.raw)
+        if number != 1:
+            merge_new_loads(warehouse.raw, warehouse.staging)
+    assert_rows(warehouse.staging.read(), stg_crypto_market(warehouse.raw.read()).collect())

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from marketlake.operators import incremental_filter, rank_both_ways
-from marketlake.plans import marts
+from marketlake.plans import marts, standing_checks
 from marketlake.plans.staging import adopt_history, stg_crypto_market, typed_quotes
 from marketlake.queries import checks, comparisons, derived_columns, shaping
 from marketlake.queries.inputs import read_table
@@ -79,6 +79,26 @@ def test_the_movers_view_counts_ties_only_once(spark, folder, warehouse):
     assert len(scans(plan_of(movers).partition("== Initial Plan ==")[0])) == 2
 
 
+def test_storing_the_standing_failures_reads_each_model_once(spark, folder, warehouse, monkeypatch):
+    def counting(warehouse, model, dates):
+        def count_rows(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        rows, counter = rows_of(warehouse, model, dates), rows_read[model]
+        return rows.mapInArrow(count_rows, rows.schema)
+
+    adopt_history(read_table(spark, folder, "market_snapshots"), warehouse.staging)
+    marts.publish_marts(warehouse)
+    rows_of = standing_checks._rows_of
+    rows_read = {model: spark.sparkContext.accumulator(0) for model in standing_checks.MODELS}
+    monkeypatch.setattr(standing_checks, "_rows_of", counting)
+    assert standing_checks.run_standing_checks(warehouse, store_failures=True).count() == 19
+    for model, counter in rows_read.items():
+        assert counter.value == rows_of(warehouse, model, None).count() > 0
+
+
 def test_unpivot_reads_its_table_once(spark, folder):
     plan = plan_of(shaping.snapshot_metrics(spark, folder))
     assert len(scans(plan)) == 1 and shuffles(plan) == 0

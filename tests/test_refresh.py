@@ -11,13 +11,16 @@ import pytest
 
 from marketlake import cli
 from marketlake.catalog import files
-from marketlake.catalog.tables import Table
+from marketlake.catalog.raw_table import Load
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.plans import refresh, standing_checks
-from marketlake.plans.marts import publish_marts
+from marketlake.plans.marts import DOMINANCE, SUMMARY, publish_marts
 from marketlake.plans.staging import backfill_staging
 from marketlake.sources import api
+from marketlake.sources.archive import Claim
 from marketlake.sources.raw import append_raw
-from tests.support import RAW_ROWS, assert_rows, plan_of, quote
+from marketlake.sources.stage import load_stage
+from tests.support import RAW_ROWS, assert_rows, quote
 
 NOW = datetime(2025, 3, 1, 6)
 RESPONSES = "response_id bigint, run_at timestamp_ntz, page_no bigint, http_status int, response_body string"
@@ -52,31 +55,63 @@ def test_responses_become_checked_marts(spark, warehouse, frame):
     assert files.list_names(spark, warehouse.folder("stage")) == []
 
 
-def test_a_retried_run_loads_no_response_twice(warehouse, frame, monkeypatch):
+@pytest.mark.parametrize("stopped_step", [(Load, "commit"), (Claim, "shelve")], ids=["unloaded", "loaded"])
+def test_a_retried_run_loads_no_response_twice(warehouse, frame, monkeypatch, stopped_step):
     page = f"[{healthy('a')}, {healthy('a')}]"
     first, both = [(1, NOW, 1, 200, page)], [(1, NOW, 1, 200, page), (2, NOW, 1, 200, page)]
-    append = Table.append
     with monkeypatch.context() as patch, pytest.raises(refresh.StepFailed):
-        patch.setattr(Table, "append", lambda table, rows: 1 / 0 if table.name == "load_log" else append(table, rows))
+        patch.setattr(*stopped_step, lambda *_: 1 / 0)
         refresh.ingest_responses(frame(RESPONSES, *first), warehouse, now=NOW)
     for responses, raw_rows in ((first, 2), (both, 4), (both, 4)):
         refresh.ingest_responses(frame(RESPONSES, *responses), warehouse, now=NOW)
         assert warehouse.raw.read().count() == raw_rows
 
 
-def test_a_run_without_records_stops_at_the_load_gate(warehouse, frame):
+def test_a_page_recovered_by_a_retry_corrects_the_marts(warehouse, frame, caplog):
+    def stored_state():
+        tables = [warehouse.staging, *(warehouse.table("marts", name) for name in (SUMMARY, DOMINANCE))]
+        return sorted(warehouse.raw.read().inputFiles()), [table.fingerprints() for table in tables]
+
+    failed = [(1, NOW, 1, 200, f"[{healthy('a', 10)}]"), (2, NOW, 2, 503, None), (3, NOW, 2, None, None)]
+    recovered = [*failed, (4, NOW, 2, 200, f"[{healthy('b', 90)}, {healthy('a', 5)}]")]
+    refresh.daily_market_run(frame(RESPONSES, *failed), warehouse, now=NOW)
+    assert_rows(shares(warehouse), [("a", 100.0)])
+    assert_rows(warehouse.scan_layer("audit", "missing_pages"), [(NOW, 2, 2)])
+    assert "without 1 page" in caplog.text
+
+    refresh.daily_market_run(frame(RESPONSES, *recovered), warehouse, now=NOW)
+    assert_rows(shares(warehouse), [("a", 10.0), ("b", 90.0)])
+    before = stored_state()
+    refresh.daily_market_run(frame(RESPONSES, *recovered), warehouse, now=NOW)
+    assert stored_state() == before and warehouse.scan_layer("audit", "missing_pages").isEmpty()
+
+
+def test_an_api_load_lists_no_file_and_reads_only_its_own_days_of_the_log(warehouse, frame, monkeypatch):
+    # A made-up folder that breaks any read which reaches it.
+    trap = Path(files.without_host(warehouse.raw.response_log.location)) / "run_date=2025-01-01" / "load_id=old"
+    trap.mkdir(parents=True)
+    (trap / "part-0.parquet").write_text("not Parquet")
+    listed, list_files = [], files.list_data_files
+    monkeypatch.setattr(files, "list_data_files", lambda *given: listed.extend(list_files(*given)) or [])
+    for _ in range(2):
+        refresh.ingest_responses(frame(RESPONSES, (1, NOW, 1, 200, f"[{healthy('a')}]")), warehouse, now=NOW)
+    assert warehouse.raw.read().count() == 1 and listed == []
+
+
+@pytest.mark.parametrize("responses", [[], [(1, NOW, 1, 200, "[]")]])
+def test_a_run_without_records_stops_at_the_load_gate(warehouse, frame, responses):
     with pytest.raises(refresh.StepFailed, match="verify") as failure:
-        refresh.ingest_responses(frame(RESPONSES, (1, NOW, 1, 200, "[]")), warehouse, now=refresh.newest_load)
+        refresh.ingest_responses(frame(RESPONSES, *responses), warehouse, now=refresh.newest_load)
     assert failure.value.step == "verify" and not warehouse.staging.is_registered()
 
 
 def test_a_second_refresh_changes_nothing(spark, warehouse, landing):
     assert refresh.refresh_market(warehouse, str(landing), now=NOW).where("status <> 'pass'").isEmpty()
     assert not any(files.list_data_files(spark, str(landing)))
-    before = warehouse.raw.fingerprints(), warehouse.staging.fingerprints()
+    before = warehouse.raw.read().inputFiles(), warehouse.staging.fingerprints()
 
     refresh.refresh_market(warehouse, str(landing), now=NOW)
-    assert (warehouse.raw.fingerprints(), warehouse.staging.fingerprints()) == before
+    assert (warehouse.raw.read().inputFiles(), warehouse.staging.fingerprints()) == before
     assert_rows(shares(warehouse), [("a", 75.0), ("b", 25.0)])
 
 
@@ -122,8 +157,17 @@ def test_a_daily_run_reads_one_day_and_reports_on_all(warehouse, frame, monkeypa
     report = run(1.1, healthy("a"), quote(None))
     assert counted == [{("2025-03-02",)}] * 4
     assert_rows(standing_checks.run_standing_checks(warehouse), report)
-    mark = plan_of(warehouse.staging.read_latest("ingestion_date"))
-    assert re.search(r"PartitionFilters: \[[^\]]*= 2025-03-02", mark)
+
+
+@pytest.mark.parametrize("late_rows", [False, True])
+def test_a_daily_run_opens_no_file_of_an_earlier_date(warehouse, frame, late_rows):
+    for day in range(3):
+        append_raw(frame(RAW_ROWS, (NOW + timedelta(days=day), quote("a"))), warehouse.raw)
+        report = refresh.transform_and_test(warehouse, now=refresh.newest_load, late_rows=late_rows)
+        # The day before is corrupted on purpose, in every table.
+        for path in Path(files.without_host(warehouse.root)).glob(f"**/*_date=2025-03-0{day}/**/*.parquet"):
+            path.write_text("not Parquet")
+    assert report.where("column_name = 'coin_name'").first().failures == 3
 
 
 def test_a_daily_run_never_opens_the_loads_of_earlier_days(warehouse, frame):
@@ -232,3 +276,16 @@ def test_command_line_from_the_api(command, warehouse, monkeypatch):
     for _ in range(2):
         assert command(*arguments, "--allow-missing-pages", "--run-at", "2025-03-01T06:00") == cli.OK
     assert warehouse.spark.read.parquet(warehouse.raw.location).count() == 4
+
+
+def test_command_line_restores_from_an_archive_and_lists_unused_folders(spark, command, warehouse, landing, capsys):
+    lost = Warehouse.scratch(spark)
+    assert command("restore", lost.folder("archive")) == cli.STEP_FAILED
+    load_stage(str(landing), lost, now=NOW, archive=lost.folder("archive"))
+    assert command("restore", lost.folder("archive")) == cli.OK
+    assert_rows(shares(warehouse), [("a", 75.0), ("b", 25.0)])
+
+    (replaced,) = warehouse.staging.fingerprints().values()
+    assert command("refresh", landing, "--now", "newest-load", "--full-refresh") == cli.OK
+    assert command("unused") == cli.OK
+    assert replaced.split("/")[0] in capsys.readouterr().out

@@ -2,15 +2,18 @@
 
 import gzip
 import json
+import os
 import shutil
 from datetime import datetime, timedelta
+from itertools import count
+from pathlib import Path
 
 import pytest
 
 from marketlake.catalog import files
-from marketlake.catalog.tables import Table
+from marketlake.catalog.raw_table import Load
 from marketlake.plans.staging import stg_crypto_market
-from marketlake.sources import raw, stage
+from marketlake.sources import batches, raw, stage
 from marketlake.sources.raw import append_raw
 from tests.support import RAW_ROWS, assert_rows, quote
 
@@ -36,7 +39,8 @@ def loaded_ids(warehouse):
     return sorted(row[0] for row in warehouse.raw.read().selectExpr("get_json_object(raw_payload, '$.id')").collect())
 
 
-def test_each_file_is_reported(warehouse, landing):
+@pytest.mark.parametrize("cleared", [False, True])
+def test_each_file_is_reported(warehouse, landing, cleared):
     put(
         landing,
         "mixed.json.gz",
@@ -54,7 +58,7 @@ def test_each_file_is_reported(warehouse, landing):
     put(landing, "empty.json")
     put(landing, "_incomplete.json", quote("hidden"))
 
-    report = stage.load_stage(str(landing), warehouse, "feed", NOW)
+    report = stage.load_stage(str(landing), warehouse, "feed", NOW, warehouse.folder("archive") if cleared else None)
     assert_rows(
         [(row.source_file.removeprefix(f"{landing}/"), *(row[name] for name in COUNTS)) for row in report.collect()],
         [
@@ -65,6 +69,9 @@ def test_each_file_is_reported(warehouse, landing):
         ],
     )
     assert_rows(warehouse.raw.read().select("ingestion_timestamp", "source_api"), [(NOW, "feed")] * 6)
+    rejected = warehouse.scan_layer("raw", "rejected_lines").select("raw_payload")
+    assert_rows(rejected, [("",), ("{bad",), (quote("b") + quote("c"),), (" ",)])
+    assert (landing / "_incomplete.json").exists()
 
 
 def test_the_stage_is_cleared_into_the_archive(spark, warehouse, landing, tmp_path):
@@ -92,22 +99,61 @@ def test_files_left_in_the_stage_are_not_loaded_twice(warehouse, landing):
     assert loaded_ids(warehouse) == ["a", "a"]
 
 
-def test_a_load_that_stopped_before_its_log_entry_is_replaced(warehouse, landing, monkeypatch):
+def test_a_load_that_stopped_before_its_entry_never_shows(warehouse, landing, monkeypatch):
     put(landing, "a.json", quote("a"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "append", lambda *_: 1 / 0)
+        patch.setattr(Load, "commit", lambda *_: 1 / 0)
         stage.load_stage(str(landing), warehouse, now=NOW)
+    assert loaded_ids(warehouse) == []
     put(landing, "b.json", quote("b"))
     stage.load_stage(str(landing), warehouse, now=datetime(2025, 3, 2))
     assert loaded_ids(warehouse) == ["a", "b"]
 
 
-def test_many_and_large_files_are_all_loaded(warehouse, landing, monkeypatch):
+def test_a_load_killed_at_any_step_is_completed_by_the_next(spark, warehouse, landing, tmp_path, killed_at):
+    def job():
+        stage.load_new_files(str(landing), warehouse.raw, now=NOW, archive=str(archive), skip_repeats=False)
+
+    archive, sent = tmp_path / "archive", []
+    for step in count():
+        sent += [f"early {step}", f"late {step}"]
+        put(landing, "staged_at=2025-02-01T06-00-00/a.json", quote(sent[-2]))
+        put(landing, "a.json", quote(sent[-1]))
+        (landing / "cut.json.gz").touch()
+        killed = killed_at(step, job)
+        job()
+        assert loaded_ids(warehouse) == sorted(sent)
+        if not killed:
+            break
+    assert step > 10 and warehouse.load_log.read().count() == 3 * (step + 1)
+    assert not [path for path in landing.rglob("*") if path.is_file()]
+    assert len(list(archive.glob("loaded/**/*.json*"))) == 2 * len(list(archive.glob("damaged/*/*"))) == len(sent)
+
+
+@pytest.mark.parametrize("cleared", [False, True])
+def test_a_load_reads_the_log_only_for_the_days_of_its_files(warehouse, landing, cleared):
+    def load():
+        return stage.load_stage(str(landing), warehouse, archive=warehouse.folder("archive") if cleared else None)
+
+    # Made-up folders that break any read which reaches them.
+    for table in (warehouse.load_log, warehouse.raw):
+        trap = Path(files.without_host(table.location)) / f"{table.date_column}=2001-01-01" / "load_id=old"
+        trap.mkdir(parents=True)
+        (trap / "part-0.parquet").write_text("not Parquet")
+    for expected in (1, 0):
+        put(landing, "a.json", quote("a"))
+        os.utime(landing / "a.json", (1_700_000_000, 1_700_000_000))
+        assert load().count() == expected
+
+
+@pytest.mark.parametrize("cleared", [False, True])
+def test_many_and_large_files_are_all_loaded(warehouse, landing, monkeypatch, cleared):
     monkeypatch.setattr(stage, "FILES_PER_LOAD", 2)
-    monkeypatch.setattr(stage, "LARGE_FILE_BYTES", 1)
+    monkeypatch.setattr(batches, "LARGE_FILE_BYTES", 1)
     for name in ("a.json.gz", "b.json", "c.json.gz"):
         put(landing, name, quote(name[0]))
-    assert_rows(stage.load_stage(str(landing), warehouse).select("rows_parsed", "rows_loaded"), [(1, 1)] * 3)
+    report = stage.load_stage(str(landing), warehouse, archive=warehouse.folder("archive") if cleared else None)
+    assert_rows(report.select("rows_parsed", "rows_loaded"), [(1, 1)] * 3)
     assert loaded_ids(warehouse) == ["a", "b", "c"]
 
 
@@ -145,7 +191,8 @@ def test_damaged_files_give_no_row_and_are_taken_when_they_come_intact(spark, wa
 
 def test_a_read_fault_that_is_not_the_files_fails_the_load(warehouse, landing, monkeypatch):
     put(landing, "a.json.gz", quote("a"))
-    monkeypatch.setattr(stage, "judged_lines", lambda lines: lines.selectExpr("string(raise_error('lost'))"))
+    failing = "boolean(raise_error('lost')) AS is_valid"
+    monkeypatch.setattr(batches, "judged_lines", lambda lines: lines.selectExpr("*", failing))
     with pytest.raises(Exception, match="lost"):
         stage.load_stage(str(landing), warehouse)
     assert warehouse.load_log.read().isEmpty()
@@ -184,11 +231,11 @@ def test_staged_responses_come_back_whole_with_their_time(spark, frame, landing,
     )
 
 
-def test_appending_keeps_every_row_and_a_repeated_load_id_replaces(warehouse, frame):
+def test_appending_keeps_every_row_and_a_repeated_load_id_adds_nothing(warehouse, frame):
     append_raw(frame(RAW_ROWS, (NOW, "{bad"), (None, quote("a"))), warehouse.raw, now=datetime(2025, 3, 2))
     for coin in ("b", "c"):
         append_raw(frame("raw_payload string", (quote(coin),)), warehouse.raw, "other", NOW, load_id="retried")
     assert_rows(
         warehouse.raw.read().selectExpr("day(load_date)", "source_api", "raw_payload"),
-        [(1, "marketfeed", "{bad"), (2, "marketfeed", quote("a")), (1, "other", quote("c"))],
+        [(1, "marketfeed", "{bad"), (2, "marketfeed", quote("a")), (1, "other", quote("b"))],
     )

@@ -3,6 +3,7 @@
 import gzip
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,8 @@ from marketlake.functions.json_values import text_under
 from marketlake.plans.marts import market_dominance
 from marketlake.plans.staging import stg_crypto_market
 from marketlake.plans.standing_checks import STAGING_CHECKS
-from marketlake.sources import stage
+from marketlake.sources import batches
+from marketlake.sources.archive import time_of_change
 from marketlake.streaming import jobs
 from tests.support import RAW_ROWS, assert_rows, quote
 
@@ -64,25 +66,43 @@ def test_each_file_is_ingested_once(warehouse, inbox, checkpoint, monkeypatch):
 
     (inbox / "old.json").write_text(quote("b"))
     os.utime(inbox / "old.json", (1_000_000_000, 1_000_000_000))
-    crash_once_after(monkeypatch, "append_raw")
+    crash_once_after(monkeypatch, "load_new_files")
     with pytest.raises(StreamingQueryException):
         run()
     assert run() == ["a", "a", "b"]
 
 
-def test_the_lines_of_a_large_file_are_shared_out(warehouse, inbox, checkpoint, monkeypatch):
-    def note_parsing_tasks(lines):
-        parsing_tasks.append(len(lines.inputFiles()))
-        return raw_rows(lines)
+def test_every_arrival_under_a_reused_name_loads_once_and_is_cleared(warehouse, inbox, checkpoint, tmp_path):
+    def run():
+        options = {"archive": str(tmp_path / "archive"), "clock": time_of_change}
+        streaming.ingest_new_files(str(inbox), warehouse.raw, checkpoint, **options).awaitTermination()
+        assert not any(inbox.iterdir())
+
+    # The second arrival can't be told from the first by name, size, time or content.
+    for coin in "aab":
+        (inbox / "quotes.json").write_text(quote(coin))
+        os.utime(inbox / "quotes.json", (1_740_808_800, 1_740_808_800))
+        run()
+    run()
+    assert_rows(warehouse.raw.read()["ingestion_timestamp", "raw_payload"], [(MORNING, quote(coin)) for coin in "aab"])
+    remembered = [path for path in Path(checkpoint).rglob("*") if path.is_file() and b"quotes" in path.read_bytes()]
+    assert remembered == []
+
 
-    parsing_tasks, raw_rows = [], jobs.raw_rows
-    monkeypatch.setattr(jobs, "raw_rows", note_parsing_tasks)
-    monkeypatch.setattr(stage, "LARGE_FILE_BYTES", 100)
+def test_a_file_rewritten_in_a_stage_that_is_never_cleared_loads_again(warehouse, inbox, checkpoint):
+    for coin in ("a", "longer"):
+        (inbox / "quotes.json").write_text(quote(coin))
+        streaming.ingest_new_files(str(inbox), warehouse.raw, checkpoint).awaitTermination()
+    assert_rows(warehouse.raw.read().select("raw_payload"), [(quote("a"),), (quote("longer"),)])
+
+
+def test_the_lines_of_a_large_file_are_shared_out(warehouse, inbox, checkpoint, monkeypatch):
+    monkeypatch.setattr(batches, "LARGE_FILE_BYTES", 100)
     (inbox / "large.json.gz").write_bytes(gzip.compress("\n".join(map(quote, range(200))).encode()))
     (inbox / "small.json.gz").write_bytes(gzip.compress(quote("a").encode()))
     streaming.ingest_new_files(str(inbox), warehouse.raw, checkpoint).awaitTermination()
     assert warehouse.raw.read().count() == warehouse.raw.read().distinct().count() == 201
-    assert parsing_tasks == [1 + warehouse.spark.sparkContext.defaultParallelism]
+    assert len(warehouse.raw.read().inputFiles()) == 1 + warehouse.spark.sparkContext.defaultParallelism
 
 
 def test_a_damaged_file_is_set_aside_whole_and_the_stream_goes_on(warehouse, inbox, checkpoint, tmp_path):
@@ -100,13 +120,14 @@ def test_a_damaged_file_is_set_aside_whole_and_the_stream_goes_on(warehouse, inb
 
     (inbox / "only_damage.json.gz").write_bytes(packed[:-10])
     assert run() == 1
-    (inbox / "sent_again.json.gz").write_bytes(packed)
+    assert warehouse.load_log.read().where("status = 'LOAD_FAILED' AND damage IS NOT NULL").count() == 2
+    (inbox / "cut.json.gz").write_bytes(packed)
     assert run() == run() == 5001
 
 
-def test_a_new_checkpoint_overwrites_no_earlier_load(warehouse, inbox, tmp_path):
-    (inbox / "a.json").write_text(quote("a"))
+def test_a_new_checkpoint_neither_overwrites_nor_repeats_an_earlier_load(warehouse, inbox, tmp_path):
     for name in ("first", "second"):
+        (inbox / f"{name}.json").write_text(quote("a"))
         streaming.ingest_new_files(str(inbox), warehouse.raw, str(tmp_path / name)).awaitTermination()
     assert warehouse.raw.read().count() == 2
 
@@ -156,19 +177,21 @@ def test_check_counts_resume_after_a_stop(warehouse, frame, deliver, checkpoint)
     )
 
 
-def test_a_stop_while_clearing_the_stage_loses_and_doubles_nothing(spark, warehouse, inbox, checkpoint, monkeypatch):
+@pytest.mark.parametrize("moment", ["/b.json", "/archive/loaded/", "/market_dominance/_versions/"])
+def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, warehouse, inbox, checkpoint, monkeypatch, moment):
     def run():
         streaming.stream_stage_to_marts(str(inbox), warehouse, checkpoint).awaitTermination()
 
-    def move_one_and_crash(spark, sources, folder):
-        move_into(spark, dict([min(sources.items())]), folder)
-        raise RuntimeError("crash")
+    def move_or_crash(spark, source, target):
+        if moment in target:
+            raise RuntimeError("crash")
+        move(spark, source, target)
 
     for name, text in (("a", quote("a", market_cap=3)), ("b", quote("b", market_cap=1)), ("c", "{bad")):
         (inbox / f"{name}.json").write_text(text)
-    move_into = files.move_into
+    move = files.move
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "move_into", move_one_and_crash)
+        patch.setattr(files, "move", move_or_crash)
         run()
     run()
     assert not any(files.list_data_files(spark, str(inbox))) and warehouse.raw.read().count() == 2

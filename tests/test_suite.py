@@ -93,6 +93,17 @@ def test_a_broken_check_stops_no_other(tables, warehouse, store):
         assert_rows(warehouse.failures("negative").read(), [(1, -1, ""), (9, -7, None)])
 
 
+def test_a_row_is_stored_whole_under_every_check_that_it_fails(tables, warehouse):
+    unnamed = Check("orders", "not_null", {"column": "note"}, name="unnamed")
+    checks = [negative("negative"), unnamed, negative("passes", where="id = 2")]
+    report = audit(tables, checks, warehouse.table("audit", "results"), warehouse.failures)
+    assert outcomes(report) == {"negative": (2, "error"), "unnamed": (1, "error"), "passes": (0, "pass")}
+    for check in checks:
+        stored = warehouse.spark.table(warehouse.failures(check.name).identifier)
+        assert stored.dtypes == tables["orders"].dtypes
+        assert_rows(stored, check.violations(tables).collect())
+
+
 def test_any_name_can_store_failures_and_none_hits_another_table(tables, warehouse):
     names = ["price-present", "price present", "marts_built_from", "3 × größer?"]
     report = audit(tables, [*map(negative, names)], warehouse.table("audit", "results"), warehouse.failures)

@@ -1,11 +1,14 @@
+import shutil
 from dataclasses import replace
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.catalog import files
-from marketlake.catalog.tables import materialize_table, materialize_view
+from marketlake.catalog.ledger import ConcurrentWrite, Ledger
+from marketlake.catalog.tables import Draft, materialize_table, materialize_view
 from marketlake.catalog.warehouse import Warehouse, link
 from marketlake.session import unique_name
 from tests.support import assert_rows
@@ -21,18 +24,19 @@ def table(warehouse):
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
 def test_writes_ignore_the_sessions_overwrite_mode(table, frame, setting, session_mode):
     setting("spark.sql.sources.partitionOverwriteMode", session_mode)
-    table.append(frame(SCHEMA, (1, "a"), (2, "it's {b}/c:d"), (3, None)))
+    table.replace(frame(SCHEMA, (1, "a"), (2, "it's {b}/c:d"), (3, None)))
     assert table.partitions() == {("a",), ("it's {b}/c:d",), (None,)}
     assert_rows(table.read({(None,), ("it's {b}/c:d",)}).select("n"), [(2,), (3,)])
 
     table.replace_partitions(frame(SCHEMA, (4, "a")))
-    assert_rows(table.read().select("n"), [(2,), (3,), (4,)])
+    for rows in (table.read(), table.spark.table(table.identifier)):
+        assert_rows(rows, [(2, "it's {b}/c:d"), (3, None), (4, "a")])
 
     assert_rows(materialize_table(frame(SCHEMA, (5, "a"), (6, "e")), table), [(5, "a"), (6, "e")])
     assert table.partitions() == {("a",), ("e",)}
 
-    table.truncate()
-    assert table.read().isEmpty() and not table.partitions()
+    table.replace(frame(SCHEMA))
+    assert table.read().isEmpty() and not table.partitions() and table.spark.table(table.identifier).isEmpty()
 
 
 def test_a_failing_query_leaves_a_partitioned_table_as_it_was(table, frame):
@@ -42,6 +46,66 @@ def test_a_failing_query_leaves_a_partitioned_table_as_it_was(table, frame):
     assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_a_replacement_killed_at_any_step_leaves_all_old_rows_or_all_new(spark, table, frame, killed_at, partition_by):
+    table, seen = replace(table, partition_by=partition_by), set()
+    old, new = [(1, "a"), (2, "b")], [("x", 3.5, "b"), ("y", 4.5, "c")]
+    for step in count():
+        table.replace(frame(SCHEMA, *old))
+        killed = killed_at(step, lambda: table.replace(frame("note string, n double, part string", *new)))
+        readings = [sorted(rows.collect()) for rows in (table.read(), spark.table(table.identifier))]
+        assert all(reading in (old, new) for reading in readings)
+        seen.add(tuple(reading == new for reading in readings))
+        table.attach()
+        assert_rows(spark.table(table.identifier), readings[0])
+        if not killed:
+            break
+    assert seen == {(False, False), (True, False), (True, True)}
+
+
+def test_a_table_may_be_replaced_by_a_query_on_itself_and_earlier_readers_keep_their_rows(table, frame):
+    before = materialize_table(frame(SCHEMA, (1, "007")), table)
+    assert_rows(materialize_table(before.withColumn("n", F.col("n") + 1), table), [(2, "007")])
+    assert_rows(before, [(1, "007")])
+
+
+def test_of_two_writers_at_once_the_later_one_fails(table, frame):
+    table.replace(frame(SCHEMA, (1, "a")))
+    slow = Draft(table).write(frame(SCHEMA, (2, "b")))
+    table.replace_partitions(frame(SCHEMA, (3, "c")))
+    with pytest.raises(ConcurrentWrite):
+        slow.publish()
+    assert_rows(table.read(), [(1, "a"), (3, "c")])
+
+
+def test_unused_folders_can_go_without_harm_to_the_table_or_a_running_write(warehouse, table, frame):
+    table.replace(frame(SCHEMA, (0, "a")))
+    table.replace(frame(SCHEMA, (1, "a"), (2, "b")))
+    table.replace_partitions(frame(SCHEMA, (3, "a")))
+    running = Draft(table).write(frame(SCHEMA, (4, "c")))
+    unused = warehouse.unused_folders()
+    assert len(unused) == 2
+    for folder in unused:
+        shutil.rmtree(files.without_host(folder))
+    running.publish()
+    assert_rows(table.read(), [(3, "a"), (2, "b"), (4, "c")])
+    assert warehouse.unused_folders() == []
+
+
+def test_files_without_a_version_are_not_taken_for_an_empty_table(table, frame):
+    frame(SCHEMA, (1, "a")).write.parquet(table.location, partitionBy="part")
+    with pytest.raises(ValueError, match="without a version"):
+        table.replace_partitions(frame(SCHEMA, (2, "b")))
+
+
+def test_a_ledger_finds_its_last_entry(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    for number in range(1, 19):
+        assert ledger.last_number() == number - 1
+        ledger.add(number, {"text": f"é{number}"})
+    assert ledger.entry(17) == {"text": "é17"}
+
+
 def test_replacing_may_change_the_columns(warehouse, frame):
     table = warehouse.table("marts", "wide")
     table.replace(frame("a int", (1,)))
@@ -50,7 +114,7 @@ def test_replacing_may_change_the_columns(warehouse, frame):
 
 
 def test_fingerprints_change_only_where_rows_are_written(table, frame):
-    table.append(frame(SCHEMA, (1, "a"), (2, "b")))
+    table.replace(frame(SCHEMA, (1, "a"), (2, "b")))
     before = table.fingerprints()
     table.replace_partitions(frame(SCHEMA, (2, "b")))
     after = table.fingerprints()
@@ -58,14 +122,14 @@ def test_fingerprints_change_only_where_rows_are_written(table, frame):
 
 
 def test_a_view_shows_later_changes(warehouse, table, frame):
-    table.append(frame(SCHEMA, (1, "a")))
+    table.replace(frame(SCHEMA, (1, "a")))
     materialize_view(f"SELECT sum(n) AS total FROM {table.identifier}", warehouse.table("marts", "total"))
-    table.append(frame(SCHEMA, (2, "b")))
+    table.replace_partitions(frame(SCHEMA, (2, "b")))
     assert_rows(warehouse.scan_layer("marts", "total"), [(3,)])
 
 
 def test_a_new_catalog_adopts_the_stored_files(spark, warehouse, frame):
-    warehouse.staging.append(frame("n int, ingestion_date date", (1, date(2025, 1, 1))))
+    warehouse.staging.replace(frame("n int, ingestion_date date", (1, date(2025, 1, 1))))
     reopened = Warehouse(spark, warehouse.root, unique_name("again"))
     reopened.attach()
     assert_rows(spark.sql(f"SELECT * FROM {reopened.name}_staging.stg_crypto_market"), [(1, date(2025, 1, 1))])
@@ -73,7 +137,7 @@ def test_a_new_catalog_adopts_the_stored_files(spark, warehouse, frame):
 
 def test_two_warehouses_cannot_share_a_name(spark, frame, tmp_path):
     first = Warehouse(spark, str(tmp_path / "first 100%"), unique_name("shared"))
-    first.table("marts", "x").append(frame("n int", (1,)))
+    first.table("marts", "x").replace(frame("n int", (1,)))
     assert Warehouse(spark, f"{tmp_path}/first 100%/", first.name) == first
     with pytest.raises(ValueError, match="another name"):
         Warehouse(spark, str(tmp_path / "second"), first.name)
