@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched
 
 from py4j.protocol import Py4JJavaError
@@ -173,6 +174,7 @@ class WorkFolder:
         self._filesystem.delete(self._hadoop_path, True)
 
 
+@lru_cache(maxsize=16)
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 

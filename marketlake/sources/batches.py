@@ -122,10 +122,7 @@ def _write_lines(load: Load, batch: Batch, damage: Mapping[str, str], large_byte
 def _file_report(load: Load, batch: Batch, damage: Mapping[str, str]) -> DataFrame:
     """The load log's rows. The lines are counted from two flags that were written with them."""
     flags = load.read_lines("source_file string, is_valid boolean, has_id boolean, load_id string")
-    causes = small_table(batch.spark, list(damage.items()), "path string, damage string")
-    facts = flags.unionByName(batch.manifest(), allowMissingColumns=True)
-    facts = facts.unionByName(causes.withColumns(dict(batch.origin)), allowMissingColumns=True)
-    no_header = (F.col("file_bytes") == 0) & format_of("source_file").isin(*FORMATS)
+    facts = flags.unionByName(batch.manifest().select("load_id", *FILE_IDENTITY), allowMissingColumns=True)
     counted = facts.groupBy("load_id", "source_file").agg(
         F.max("file_bytes").alias("file_bytes"),
         F.max("modified_ms").alias("modified_ms"),
@@ -133,8 +130,13 @@ def _file_report(load: Load, batch: Batch, damage: Mapping[str, str]) -> DataFra
         F.count_if("is_valid").alias("rows_loaded"),
         F.count_if(~F.col("is_valid")).alias("errors_seen"),
         F.count_if("has_id").alias("rows_with_id"),
-        F.max(F.coalesce("damage", F.when(no_header, CUT_SHORT))).alias("damage"),
     )
+    cause = F.when((F.col("file_bytes") == 0) & format_of("source_file").isin(*FORMATS), CUT_SHORT)
+    if damage:
+        causes = small_table(batch.spark, list(damage.items()), "path string, damage string")
+        causes = causes.select(batch.origin["source_file"].alias("source_file"), "damage")
+        counted, cause = counted.join(causes, "source_file", "left"), F.coalesce("damage", cause)
+    counted = counted.withColumn("damage", cause)
     whole = (F.col("errors_seen") == 0) & F.col("damage").isNull()
     status = F.when(whole, "LOADED").when(F.col("rows_loaded") == 0, "LOAD_FAILED").otherwise("PARTIALLY_LOADED")
     return counted.withColumns({"status": status, "modified_date": _modified_date()})
