@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.bpe import encode_documents
 from marketlake.llm.capture_index import build_capture_index
-from marketlake.llm.columns import text_of
+from marketlake.llm.columns import join_growing, text_of
 from marketlake.llm.embedding_dedup import embedding_duplicates
 from marketlake.llm.line_dedup import deduplicate_lines
 from marketlake.llm.mixing import mix_sources
 from marketlake.llm.near_duplicates import near_duplicate_classes
 from marketlake.llm.ordinal import OrdinalModel
+from marketlake.llm.ppm import score_ppm, train_ppm
 from marketlake.llm.quality_classifier import grade_documents, train_quality_model
 from marketlake.llm.quality_rules import MEASURES, apply_quality_rules
 from marketlake.llm.token_counts import count_tokens
 from marketlake.llm.toxicity import score_toxicity, train_toxicity_model
+from marketlake.llm.unigram import score_unigram, train_unigram
 from marketlake.llm.warc import write_warc
 from marketlake.queries.inputs import read_table, read_texts
 from marketlake.session import scratch_path
@@ -30,6 +32,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET_RATIO = 1.5
 MIX_MAX_REPEATS = 2
 FOLDS = 5
+LANGUAGE_MODEL_FOLDS, HELD_OUT_FOLD = 7, 2
 JUNK, READABLE_BUT_TOXIC, CLEAN = range(3)
 # The pages carry no fetch time, so all count as captures of one crawl.
 CRAWL_TIME = "2025-01-01 00:00:00"
@@ -208,3 +211,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_texts(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a PPM model and under the unigram baseline, both without one fold."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_MODEL_FOLDS == HELD_OUT_FOLD
+    docs = read_texts(spark, data_dir, "documents")
+    unigram = train_unigram(docs.where(~held_out))
+    baseline = score_unigram(docs, unigram).withColumnRenamed("score", "base_score")
+    return join_growing(baseline, score_ppm(docs, train_ppm(docs.where(~held_out))), "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(unigram.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+# DuckDB has no CRC-32, so the statement takes doc_id and held_out from a table ``folds``.
+BASELINE_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+'), ' end ')) AS token
+    FROM documents JOIN folds USING (doc_id)),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT CAST(coalesce(sum(c), 0) AS BIGINT) AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       fsum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n
+"""
