@@ -60,7 +60,7 @@ def test_damaged_files_of_every_format_fail_alone(warehouse, stage, tmp_path, mo
     expected = []
     for ending, pack in PACKERS.items():
         packed = pack(CONTENT)
-        broken = {"half": packed[: len(packed) // 2], "no end": packed[:-3], "stub": packed[:8], "junk": b"no", "0": b""}
+        broken = {f"cut at {size}": packed[:size] for size in (0, 8, len(packed) // 2, -3)} | {"junk": b"not packed"}
         for name, content in {"whole [1]": packed, **broken}.items():
             (stage / f"{name}.{ending}").write_bytes(content)
         expected += [(f"{name}.{ending}", 0, "LOAD_FAILED", True) for name in broken]
@@ -81,7 +81,8 @@ def test_a_damaged_file_too_large_for_one_value_holds_up_no_other(warehouse, sta
     with open(stage / "huge.json.gz", "wb") as sparse:
         sparse.write(gzip.compress(CONTENT))
         sparse.truncate(3 << 30)
-    assert_rows(outcomes(stage, warehouse), [("good.json.gz", 1, "LOADED", False), ("huge.json.gz", 0, "LOAD_FAILED", True)])
+    expected = [("good.json.gz", 1, "LOADED", False), ("huge.json.gz", 0, "LOAD_FAILED", True)]
+    assert_rows(outcomes(stage, warehouse), expected)
 
 
 @pytest.mark.parametrize("codec", sorted(damage.HADOOP_FORMATS))

@@ -69,7 +69,7 @@ def test_a_hot_key_with_long_ties_gives_what_the_plain_window_gives(spark, setti
     numbers = spark.range(0, 6000, numPartitions=3).selectExpr(
         "id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 4 > 0 THEN id END AS n"
     )
-    rows = numbers.selectExpr("IF(id % 5 > 0, NULL, string(id % 50)) AS `a.b`", f"{value} AS x", "nullif(n % 2, 0) AS y")
+    rows = numbers.selectExpr("IF(id % 5 > 0, NULL, string(id % 50)) AS `a.b`", f"{value} AS x", "n % 2 AS y")
     window = Window.partitionBy("`a.b`").orderBy(F.asc_nulls_last("x"), F.asc_nulls_last("y"))
     expected = rows.withColumn("other", plain(F.struct("x", "y")).over(window))
     found = operator(rows, ["a.b"], ["x", "y"], "other")
