@@ -144,7 +144,8 @@ def _lists(word: str, pivot_length: str) -> Column:
     """A row for each of the two lists that a gram is filed in. Their keys are hashes, as pairs are verified anyway."""
     head = F.floor(F.col(pivot_length) / 2)
     halves = (F.left(word, head), F.right(word, F.col(pivot_length) - head))
-    return F.explode(F.array(*(F.xxhash64("rank", pivot_length, F.lit(side), half) for side, half in enumerate(halves))))
+    keys = [F.xxhash64("rank", pivot_length, F.lit(side), half) for side, half in enumerate(halves)]
+    return F.explode(F.array(*keys))
 
 
 def _records(**fields: np.ndarray) -> pa.ListArray:

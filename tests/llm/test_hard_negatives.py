@@ -74,7 +74,7 @@ def test_odd_rows(frame):
     broken = [[None], [math.nan], [math.inf], [-math.inf], [1e300], [4e5], None]
     unusable = [*((100 + 5 * n, vector, "a") for n, vector in enumerate(broken)), (None, [0.3], "b"), (3, [0.3], None)]
     rows = [*usable, *usable[:3], (1, [0.3], "b"), *unusable]
-    embeddings = frame(f"{EMBEDDINGS}, id int, vector int, windows int, rank int", *((*row, 0, 0, 0, 0) for row in rows))
+    embeddings = frame(f"{EMBEDDINGS}, id int, vector int, windows int", *((*row, 0, 0, 0) for row in rows))
     expected = list(triples_by_sorting(usable))
     assert [row[-1] for row in expected if row[0] == 0] == [95, 50] and {row[0] for row in expected} == {0, 15, 20}
     assert_rows(mine_hard_negatives(embeddings, F.col("vec_id") % 5 == 0), expected)
