@@ -6,20 +6,18 @@ The executors unpack each file to its end, a piece at a time, and keep nothing b
 from __future__ import annotations
 
 import bz2
-import re
 import sys
 import zlib
 from collections.abc import Callable, Collection, Iterator
 from functools import partial
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.catalog import files
+from marketlake.catalog.files import without_host
+from marketlake.catalog.task_files import map_files
 
 # Tasks carry this module's code with them, so the executors needn't have the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -99,33 +97,14 @@ def format_of(path: str) -> Column:
 def find_damaged(listing: DataFrame, formats: Collection[str]) -> dict[str, str]:
     """Why each file of some ``formats`` in a ``binaryFile`` table can't be unpacked, by its plain path.
 
-    Tasks open the files themselves, whatever their size. On a store that only Spark can reach, it hands them
-    each file in one piece, which must then be under 2 GB. A fault of the storage is no damage, and raises.
+    A fault of the storage is no damage, and raises.
     """
-    if not formats:
-        return {}
-    listing = listing.where(format_of("_metadata.file_name").isin(*formats))
-    example = listing.select("path").first()
-    open_file = example and _opener(example.path)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, path in enumerate(batch["path"].to_pylist()):
-                with open_file(path) if open_file else pa.BufferReader(batch["content"][row].as_buffer()) as stream:
-                    cause = TESTS[path.rpartition(".")[2].lower()](stream)
-                if cause:
-                    yield pa.record_batch({"path": [path], "cause": [cause]})
-
-    needed = listing.select(files.plain_path().alias("path"), *([] if open_file else ["content"]))
-    return dict(needed.mapInArrow(unpack, "path string, cause string").collect())
 
+    def unpack(uri: str, content: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+        if cause := TESTS[uri.rpartition(".")[2].lower()](content):
+            yield pa.record_batch({"uri": [uri], "cause": [cause]})
 
-def _opener(example: str) -> Callable[[str], pa.NativeFile] | None:
-    """What opens a plain path as a stream, if Arrow can reach the store: a mounted disk, HDFS, S3, GCS or Azure."""
-    address = urlsplit(example)
-    try:
-        store, root = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', address.scheme)}://{address.netloc}/")
-        reachable = store.get_file_info(root.rstrip("/") + files.without_host(example)).type == FileType.File
-    except (OSError, pa.ArrowException):
-        return None
-    return (lambda path: store.open_input_stream(root.rstrip("/") + path, compression=None)) if reachable else None
+    if not formats:
+        return {}
+    packed = listing.where(format_of("_metadata.file_name").isin(*formats))
+    return {without_host(uri): cause for uri, cause in map_files(packed, unpack, "uri string, cause string").collect()}

@@ -8,6 +8,7 @@ import zlib
 import pyarrow as pa
 import pytest
 
+from marketlake.catalog import task_files
 from marketlake.sources import damage
 from marketlake.sources.stage import load_stage
 from tests.support import assert_rows, quote
@@ -56,7 +57,7 @@ def test_a_flipped_bit_is_found(ending):
 @pytest.mark.parametrize("tasks_can_open_files", [True, False])
 def test_damaged_files_of_every_format_fail_alone(warehouse, stage, tmp_path, monkeypatch, tasks_can_open_files):
     if not tasks_can_open_files:
-        monkeypatch.setattr(damage, "_opener", lambda _: None)
+        monkeypatch.setattr(task_files, "_arrow_store", lambda _: (None, ""))
     expected = []
     for ending, pack in PACKERS.items():
         packed = pack(CONTENT)
@@ -85,7 +86,7 @@ def test_a_damaged_file_too_large_for_one_value_holds_up_no_other(warehouse, sta
     assert_rows(outcomes(stage, warehouse), expected)
 
 
-@pytest.mark.parametrize("codec", sorted(damage.HADOOP_FORMATS))
+@pytest.mark.parametrize("codec", ["lz4", "snappy"])
 def test_a_cut_file_in_one_of_hadoops_own_formats_fails_alone(spark, warehouse, stage, tmp_path, codec):
     spark.range(0, 1000, numPartitions=1).selectExpr("string(id)").write.text(str(tmp_path / "made"), compression=codec)
     packed = next(tmp_path.glob("made/part-*")).read_bytes()
