@@ -16,6 +16,7 @@ from marketlake.queries.inputs import read_table, read_texts
 from marketlake.session import shared_folder
 from marketlake.sources import api, stage
 from marketlake.sources.raw import append_raw
+from marketlake.sources.responses import load_responses
 
 PREVIEW_FIELDS = (
     JsonField("id", "coin_id", "string"),
@@ -69,6 +70,18 @@ FAILED_RESPONSES_SQL = f"""
     FROM api_responses WHERE http_status IS DISTINCT FROM 200 OR NOT {model_sql.is_array("response_body")}"""
 
 
+def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the responses, and list the pages that the load had to go on without. Their days' totals are too low."""
+    warehouse = Warehouse.scratch(spark)
+    load_responses(read_texts(spark, data_dir, "api_responses"), warehouse)
+    return warehouse.scan_layer("audit", "missing_pages")
+
+
+MISSING_PAGES_SQL = f"""
+    SELECT run_at, page_no, count(*) AS failed_attempts FROM api_responses GROUP BY ALL
+    HAVING count(*) FILTER (http_status = 200 AND {model_sql.is_array("response_body")}) = 0"""
+
+
 def staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the successful responses as compressed JSON lines, and count what the stage then holds per run."""
     folder = WorkFolder(spark, shared_folder(spark), "stage").path

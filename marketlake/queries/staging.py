@@ -22,6 +22,7 @@ from marketlake.plans.staging import (
     adopt_history,
     backfill_staging,
     create_staging_table,
+    merge_new_loads,
     typed_quotes,
     update_staging,
 )
@@ -130,6 +131,16 @@ def staging_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 INCREMENTAL_STAGING_SQL = f"SELECT {WINNER_COLUMNS_SQL} FROM {INCREMENTAL_BUILD_SQL}"
 
 
+def staging_late_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the feed delivery by delivery, merging each new load. Late rows get in, so this equals a full build."""
+    warehouse = Warehouse.scratch(spark)
+    create_staging_table(warehouse.staging)
+    for delivery in _deliveries(read_table(spark, data_dir, "raw_market")):
+        append_raw(delivery, warehouse.raw)
+        merge_new_loads(warehouse.raw, warehouse.staging)
+    return warehouse.staging.read()
+
+
 def staging_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging after incremental runs, and show beside each row what it was without the late rows."""
     raw, staging = read_texts(spark, data_dir, "raw_market"), Warehouse.scratch(spark).staging

@@ -56,6 +56,7 @@ QUERIES_AND_SQL = [
     (ingestion.daily_market_run, ingestion.DAILY_MARKET_SQL),
     (ingestion.read_paged_json, ingestion.PAGE_OUTCOMES_SQL),
     (ingestion.failed_responses, ingestion.FAILED_RESPONSES_SQL),
+    (ingestion.missing_pages, ingestion.MISSING_PAGES_SQL),
     (ingestion.staged_records, ingestion.STAGED_RECORDS_SQL),
     (ingestion.ingest_api_responses, ingestion.LANDED_RECORDS_SQL),
     (ingestion.append_archives, ingestion.APPENDED_ARCHIVES_SQL),
@@ -100,6 +101,7 @@ QUERIES_AND_SQL = [
     (staging.stg_crypto_market, staging.STAGING_SQL),
     (staging.staging_merge_existing, staging.MERGED_STAGING_SQL),
     (staging.staging_incremental_runs, staging.INCREMENTAL_STAGING_SQL),
+    (staging.staging_late_loads, staging.STAGING_SQL),
     (staging.staging_full_refresh, staging.REFRESHED_STAGING_SQL),
     (staging.staging_backfill, staging.BACKFILLED_STAGING_SQL),
     (staging.marts_changed_dates, staging.REBUILT_MARTS_SQL),
