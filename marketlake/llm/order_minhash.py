@@ -16,8 +16,6 @@ from marketlake.llm.texts import IS_LETTER_OR_DIGIT, Characters
 SKETCHED = "fingerprint binary, shingles long, sketches array<long>"
 # A shingle's rank under a permutation carries its position in its low bits, so that one minimum gives both.
 POSITION_BITS = np.uint64((1 << 28) - 1)
-# In texts with fewer shingles than this, a sample of several is most of the text, and one edit spoils every sketch.
-SHORT_TEXT_SHINGLES = 24
 ROUNDING = 1e-9
 
 
@@ -42,6 +40,7 @@ class OrderMinHash:
     A text with fewer than ``shingle_words`` words is a single shingle.
 
     Each of the ``sketches`` holds the ``sampled`` smallest shingles under its own permutation, in text order.
+    A shingle that is drawn gets a new, later rank, so that short texts collide as readily as long ones.
     With the defaults, a pair right at the threshold shares no sketch about twice in 10,000 cases, and a pair
     at 0.9 about once in 100 million.
     """
@@ -77,20 +76,18 @@ class OrderMinHash:
         starts, counts = shingles.offsets[:-1], np.diff(shingles.offsets)
         positions = ranges(np.zeros_like(starts), counts).view(np.uint64)
         permutations = scramble(np.arange(self.sketches) + self.seed * self.sketches + 1) | np.uint64(1)
-        keys = np.empty((len(texts), 2, self.sketches), np.uint64)
+        keys = np.empty((len(texts), self.sketches), np.uint64)
         for number, permutation in enumerate(permutations):
             ranks = shingles.labelled * permutation & ~POSITION_BITS | positions
             picks = np.empty((self.sampled, len(texts)), np.int64)
             for pick in picks:
                 pick[:] = starts + (np.minimum.reduceat(ranks, starts) & POSITION_BITS).view(np.int64)
-                ranks[pick] |= ~POSITION_BITS
+                ranks[pick] = _later_ranks(ranks[pick])
             ordered = permutation
             for pick in np.sort(picks, axis=0):
                 ordered = scramble(shingles.values[pick] + ordered)
-            keys[:, 0, number], keys[:, 1, number] = ordered, shingles.values[picks[0]] ^ permutation
-        # Short texts also get sketches of their single smallest shingle.
-        used = np.column_stack([np.ones(len(texts), bool), counts < SHORT_TEXT_SHINGLES])
-        sketches = pa.ListArray.from_arrays(offsets_of(used.sum(1) * self.sketches), keys[used].ravel().view(np.int64))
+            keys[:, number] = ordered
+        sketches = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * self.sketches, keys.ravel().view(np.int64))
         fingerprints = [
             hashlib.blake2b(shingles.values[start:end], digest_size=16).digest()
             for start, end in pairwise(shingles.offsets)
@@ -124,3 +121,9 @@ class OrderMinHash:
                 if kept != given_up and aligns(*pair, int(needed[other])):
                     classes[classes == given_up] = kept
         return classes
+
+
+def _later_ranks(ranks: np.ndarray) -> np.ndarray:
+    """Move each rank to an even chance among the higher ones, which amounts to drawing with replacement."""
+    room = ~ranks >> 32
+    return ranks + (room * (scramble(ranks & ~POSITION_BITS) >> 32) & ~POSITION_BITS)

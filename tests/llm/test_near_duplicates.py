@@ -78,6 +78,15 @@ def test_sketches_notice_order_and_ignore_their_neighbours_in_the_batch():
     assert set(method.sketch(pa.array(texts[2:]))[0].as_py()["sketches"]) == changed
 
 
+@pytest.mark.parametrize("words", [6, 10, 20, 28, 60])
+def test_a_pair_right_at_the_threshold_shares_a_sketch_at_any_length(words):
+    longer = [prose(seed, 4 + (words - 4) * 3 // 2) for seed in range(500)]
+    shorter = [" ".join(text.split()[:words]) for text in longer]
+    sketches = (OrderMinHash().sketch(pa.array(texts)).field("sketches").to_pylist() for texts in (longer, shorter))
+    shared = np.equal(*map(np.array, sketches))
+    assert shared.any(axis=1).mean() > 0.99 and shared.mean() == pytest.approx((2 / 3) ** 3, abs=0.02)
+
+
 @settings(max_examples=200)
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=40), st.lists(st.integers(0, 3), min_size=1, max_size=40))
 def test_alignment_is_exact_with_narrow_bands(first, second):
