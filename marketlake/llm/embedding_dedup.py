@@ -22,8 +22,9 @@ from marketlake.session import freeze
 CHUNK_VECTORS = 1024
 # Replication errs this far on the safe side of rounding.
 DISTANCE_MARGIN = 1e-6
-# Cosines that rounding alone has pushed below the threshold still count.
-COSINE_ROUNDING = 1e-15
+# Pairs whose unit vectors put them this close to the threshold are decided from the vectors as given.
+COSINE_ROUNDING = 1e-12
+BASE_PIVOTS = 4
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ def embedding_duplicates(
     """``vectors`` with ``n_links``, ``component_id``, the smallest id that links lead to, and ``kept`` for that id.
 
     Two rows are linked if their cosine in double precision is ``min_cosine`` or more, and every link is found.
-    Equal vectors are compared once. There is a pivot per ``cell_vectors`` distinct vectors, up to ``max_pivots``.
+    Equal vectors are compared once. There are four pivots, and more with the square root of the number of distinct
+    vectors over ``cell_vectors``, up to ``max_pivots``; few, large cells keep down the copies of each vector.
     Cells of any size are joined in blocks of about ``block_values`` components, and report counts and one link
     per vector, never all pairs. These three settings change no result. The more evenly vectors fill many
     dimensions, the fewer cells the bounds rule out, and the nearer the work comes to comparing all pairs.
@@ -106,12 +108,16 @@ def embedding_duplicates(
 
 def unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
     """Usable vectors scaled to length 1, then cut or padded with zeros to ``width``; neither stretches a distance."""
+    matrix = _in_range(vectors, width)
+    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
+
+
+def _in_range(vectors: pa.Array, width: int) -> np.ndarray:
+    """The vectors as rows, each scaled by a power of two, which tames huge and tiny values without rounding them."""
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(vectors), max(width, lengths.max(initial=1))))
     matrix[owners(offsets_of(lengths)), ranges(np.zeros_like(lengths), lengths)] = vectors.flatten().to_numpy()
-    # A power of two takes huge and tiny values into range without rounding them.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
 def _distances(cosines: np.ndarray) -> np.ndarray:
@@ -121,7 +127,8 @@ def _distances(cosines: np.ndarray) -> np.ndarray:
 def _choose_cells(points: DataFrame, min_cosine: float, cell_vectors: int, max_pivots: int) -> Cells:
     """Pivots are the vectors with the smallest hashes, so dense regions get more of them."""
     count, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    sample = points.orderBy(F.xxhash64("point"), "point").limit(min(max_pivots, math.ceil(count / cell_vectors)))
+    wanted = min(max_pivots, BASE_PIVOTS + math.isqrt(count // cell_vectors))
+    sample = points.orderBy(F.xxhash64("point"), "point").limit(wanted)
     pivots = unit_vectors(sample.toArrow()["vector"].combine_chunks(), width) if count else np.ones((1, 1))
     return Cells(pivots, float(_distances(np.float64(min_cosine))))
 
@@ -155,7 +162,9 @@ def _tiles(points: DataFrame, cells: Cells, block_values: int) -> DataFrame:
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each point with links in the tile: how many rows they stand for, and the smallest point they lead to."""
     tile = tile.sort_by("point")
-    matrix = unit_vectors(tile["vector"].combine_chunks(), tile["length"][0].as_py())
+    given = _in_range(tile["vector"].combine_chunks(), tile["length"][0].as_py())
+    squares = (given * given).sum(axis=1)
+    matrix = given / np.sqrt(squares)[:, None]
     points, weights, blocks = (tile[name].to_numpy() for name in ("point", "weight", "block"))
     row, column = tile["row"][0].as_py(), tile["column"][0].as_py()
     rows, columns = np.flatnonzero(blocks == row), np.flatnonzero(blocks == column)
@@ -164,7 +173,10 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         upper = rows[top : top + CHUNK_VECTORS]
         for left in range(top if row == column else 0, len(columns), CHUNK_VECTORS):
             lower = columns[left : left + CHUNK_VECTORS]
-            close = matrix[upper] @ matrix[lower].T >= min_cosine - COSINE_ROUNDING
+            cosines = matrix[upper] @ matrix[lower].T
+            close = cosines >= min_cosine - COSINE_ROUNDING
+            if (cosines[close] < min_cosine + COSINE_ROUNDING).any():
+                close = given[upper] @ given[lower].T / np.sqrt(np.outer(squares[upper], squares[lower])) >= min_cosine
             if row == column and top == left:
                 close = np.triu(close, 1)
             first, second = np.divmod(np.flatnonzero(close), len(lower))

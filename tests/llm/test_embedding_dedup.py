@@ -4,12 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketlake.llm.embedding_dedup import Cells, embedding_duplicates
+from marketlake.llm.embedding_dedup import Cells, _choose_cells, embedding_duplicates
 from tests.llm.corpus import smallest_reachable
 from tests.support import assert_rows
 
 
-@pytest.mark.parametrize("sizes", [{}, {"cell_vectors": 20, "block_values": 60}])
+@pytest.mark.parametrize("sizes", [{}, {"cell_vectors": 2, "block_values": 60}])
 def test_links_are_those_of_comparing_all_pairs(frame, sizes):
     draw = np.random.default_rng(0)
     scattered = draw.normal(size=(240, 5))
@@ -34,6 +34,18 @@ def test_the_bounds_keep_distant_cells_apart():
     assert sum(len(row["visits"]) for row in placed) == 24
 
 
+def test_even_a_small_table_has_several_cells(frame):
+    points = frame("point long, vector array<double>", *((n, [math.cos(n), math.sin(n)]) for n in range(20)))
+    assert len(_choose_cells(points, 0.95, 4096, 1024).pivots) == 4
+
+
+def test_a_cosine_right_at_the_threshold_links_and_one_just_below_does_not(frame):
+    # The second vector has the length 20, so its cosine with the first is 19 / 20.
+    rows = [[1.0, 0.0, 0.0, 0.0, 0.0], [19.0, 5.0, 3.0, 2.0, 1.0], [19.0 - 1e-13, -5.0, -3.0, -2.0, -1.0]]
+    linked = embedding_duplicates(frame("vec_id long, embedding array<double>", *enumerate(rows)))
+    assert_rows(linked.select("vec_id", "n_links"), [(0, 1), (1, 1), (2, 0)])
+
+
 def test_odd_rows(frame):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, math.inf]]
     rows = [
