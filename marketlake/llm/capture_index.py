@@ -13,8 +13,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.catalog.task_files import map_files
 from marketlake.llm.ragged import run_starts
-from marketlake.llm.warc import RECORD, archive_files, list_archives, parse_archive, spark_schema
+from marketlake.llm.warc import RECORD, parse_archive, spark_schema
 from marketlake.session import freeze, shuffle_partitions
 
 CAPTURE = pa.schema([pa.field("url_key", pa.string()), *(field for field in RECORD if field.name != "payload")])
@@ -37,7 +38,7 @@ def build_capture_index(spark: SparkSession, folder: str, captures_per_shard: in
     Payloads are never shuffled. Repeated captures all appear, and a folder without records gives no rows.
     """
     run_schema = spark_schema(CAPTURE) + ", position long"
-    runs = freeze(list_archives(spark, folder).mapInArrow(_sorted_runs, run_schema), "capture_runs")
+    runs = freeze(map_files(spark.read.load(folder, format="binaryFile"), _sorted_run, run_schema), "capture_runs")
     shards = max(shuffle_partitions(spark), math.ceil(runs.count() / captures_per_shard))
     merged = runs.repartitionByRange(shards, *INDEX_ORDER).mapInArrow(_merge_shard, run_schema + ", shard long")
     return freeze(merged, "capture_index")
@@ -90,12 +91,11 @@ def loser_tree_merge(runs: Sequence[Iterable]) -> Iterator:
             node //= 2
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, content in archive_files(batches):
-        records = parse_archive(path, content)
-        captures = [{**record, "url_key": url_key(record["url"]), "payload": None} for record in records]
-        run = pa.RecordBatch.from_pylist(captures, CAPTURE).sort_by([(name, "ascending") for name in INDEX_ORDER])
-        yield run.append_column("position", pa.array(np.arange(len(run))))
+def _sorted_run(path: str, content: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    records = parse_archive(path, content)
+    captures = [{**record, "url_key": url_key(record["url"]), "payload": None} for record in records]
+    run = pa.RecordBatch.from_pylist(captures, CAPTURE).sort_by([(name, "ascending") for name in INDEX_ORDER])
+    yield run.append_column("position", pa.array(np.arange(len(run))))
 
 
 def _merge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

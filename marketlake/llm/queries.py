@@ -36,6 +36,7 @@ LANGUAGE_MODEL_FOLDS, HELD_OUT_FOLD = 7, 2
 JUNK, READABLE_BUT_TOXIC, CLEAN = range(3)
 # The pages carry no fetch time, so all count as captures of one crawl.
 CRAWL_TIME = "2025-01-01 00:00:00"
+INDEX_PLACE = ("url_key", "shard", "position")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +126,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, and give each one's entry in the capture index that is built by reading the archives."""
+    """Archive all pages, and give each one's entry in the capture index that is built by reading the archives.
+
+    ``shard`` and ``position`` are the entry's place in the index, which is in order of ``url_key``.
+    """
     folder = scratch_path(spark, "warc")
     write_warc(read_table(spark, data_dir, "pages"), folder, captured_at=F.lit(CRAWL_TIME))
     index = build_capture_index(spark, folder)
-    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", *INDEX_PLACE)
 
 
+# All but the place in the index.
 ARCHIVED_PAGES_SQL = """
 SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN is_revisit THEN 'revisit' ELSE 'response' END AS record_type,

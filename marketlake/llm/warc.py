@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.catalog import files
+from marketlake.catalog.task_files import map_files
 from marketlake.llm.columns import id_of, text_of, with_match
 
 ARCHIVE_BYTES = 16 << 20
 ARCHIVE_SUFFIX = ".warc.gz"
 COMPRESSION_LEVEL = 3
 GZIP_FRAMING = 31
-READ_BYTES = 16 << 10
+READ_BYTES = 4 << 20
+UNPACK_BYTES = 16 << 10
 RECORDS_PER_BATCH = 256
 BLANK_LINE = b"\r\n\r\n"
 NO_URL = "about:blank"
@@ -107,27 +109,14 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     The columns are those of ``RECORD``. A response's size and hex SHA-1 are computed from its payload. A revisit
     has no payload, and gives the size and digest that it records for the original, or null where it has none.
-    Archives must have one gzip member per record, and each is read by one task. A cut or damaged archive raises.
+    Archives must have one gzip member per record, and each is streamed by one task. A cut or damaged one raises.
     """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, content in archive_files(batches):
-            for records in batched(parse_archive(path, content), RECORDS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(records), RECORD)
+    def parse(path: str, content: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+        for records in batched(parse_archive(path, content), RECORDS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(records), RECORD)
 
-    return list_archives(spark, folder).mapInArrow(parse, spark_schema(RECORD))
-
-
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``content`` of each archive."""
-    return spark.read.load(folder, format="binaryFile").select("path", "content")
-
-
-def archive_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
-    """The rows of ``list_archives`` inside a task, without copying their contents."""
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            yield path.as_py(), memoryview(content.as_buffer())
+    return map_files(spark.read.load(folder, format="binaryFile"), parse, spark_schema(RECORD))
 
 
 def spark_schema(schema: pa.Schema) -> str:
@@ -136,7 +125,7 @@ def spark_schema(schema: pa.Schema) -> str:
     return ", ".join(f"`{field.name}` {types[field.type]}" for field in schema)
 
 
-def parse_archive(path: str, content: memoryview) -> Iterator[dict]:
+def parse_archive(path: str, content: pa.NativeFile) -> Iterator[dict]:
     """The response and revisit records of one archive. Records of other types are skipped."""
     for offset, length, record in _gzip_members(path, content):
         head, _, rest = record.partition(BLANK_LINE)
@@ -210,16 +199,18 @@ def _publish(lines: DataFrame, folder: str) -> None:
         files.move(spark, named, folder)
 
 
-def _gzip_members(path: str, content: memoryview) -> Iterator[tuple[int, int, bytes]]:
-    position = 0
-    while position < len(content):
+def _gzip_members(path: str, content: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
+    position, chunk = 0, b""
+    while chunk := chunk or content.read(READ_BYTES):
         start, unpacker, parts = position, zlib.decompressobj(GZIP_FRAMING), []
         while not unpacker.eof:
-            chunk = content[position : position + READ_BYTES]
-            if not chunk:
+            if not (chunk := chunk or content.read(READ_BYTES)):
                 raise ValueError(f"{path} ends inside the record at offset {start}")
-            parts.append(unpacker.decompress(chunk))
-            position += len(chunk) - len(unpacker.unused_data)
+            # The unpacker copies whatever follows a member, so it gets little at a time.
+            piece = memoryview(chunk)[:UNPACK_BYTES]
+            parts.append(unpacker.decompress(piece))
+            used = len(piece) - len(unpacker.unused_data)
+            position, chunk = position + used, memoryview(chunk)[used:]
         yield start, position - start, b"".join(parts)
 
 

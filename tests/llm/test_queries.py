@@ -33,7 +33,6 @@ def sha256(text):
     ("query", "sql"),
     [
         (queries.rule_verdicts, queries.RULE_VERDICTS_SQL),
-        (queries.archived_pages, queries.ARCHIVED_PAGES_SQL),
         (queries.embedding_components, queries.EMBEDDING_COMPONENTS_SQL),
         (queries.deduplicated_lines, queries.DEDUPLICATED_LINES_SQL),
     ],
@@ -43,6 +42,13 @@ def test_job_matches_its_sql(spark, query, sql):
     assert_matches_sql(query(spark, FOLDER), sql, FOLDER)
 
 
+def test_archived_pages_match_their_sql_and_come_in_order_of_their_keys(spark):
+    entries = queries.archived_pages(spark, FOLDER)
+    assert_matches_sql(entries.drop(*queries.INDEX_PLACE), queries.ARCHIVED_PAGES_SQL, FOLDER)
+    keys = [key for _, _, key in sorted(entries.select("shard", "position", "url_key").collect())]
+    assert keys == sorted(keys)
+
+
 def test_counts_and_digests_equal_the_tokenizer_library(spark):
     counting, encoding = (
         Tokenizer.from_file(tokenizer_path(name)) for name in (queries.COUNTING_TOKENIZER, queries.ENCODING_TOKENIZER)

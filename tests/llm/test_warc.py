@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,7 +45,7 @@ def test_odd_pages_come_back_whole_and_copies_are_revisits(spark, frame, tmp_pat
     for archive in archives:
         assert gzip.decompress(archive.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: ")
         with pytest.raises(ValueError, match="ends inside"):
-            list(parse_archive("cut", memoryview(archive.read_bytes()[:-3])))
+            list(parse_archive("cut", pa.BufferReader(archive.read_bytes()[:-3])))
 
 
 def test_the_index_is_globally_ordered_and_leads_to_each_record(spark, frame, tmp_path):
@@ -65,6 +66,15 @@ def test_the_index_is_globally_ordered_and_leads_to_each_record(spark, frame, tm
     assert len({row.shard for row in history}) > 2
 
 
+def test_an_archive_too_large_for_one_value_is_read_as_a_stream(spark, tmp_path):
+    # A made-up archive of 3 GB that goes wrong in its first record, which is only seen if reading gets there.
+    with open(tmp_path / "huge.warc.gz", "wb") as sparse:
+        sparse.write(gzip.compress(b"no record"))
+        sparse.truncate(3 << 30)
+    with pytest.raises(Exception, match="no whole WARC record at offset 0"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_no_pages(spark, frame, tmp_path):
     write_warc(frame(PAGES), str(tmp_path / "out"), F.col("fetched"))
     assert build_capture_index(spark, str(tmp_path / "out")).isEmpty()
