@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.columns import text_of
-from marketlake.llm.ragged import run_starts
+from marketlake.llm.ragged import ranges, run_starts
 from marketlake.llm.texts import IS_LETTER, IS_LETTER_OR_DIGIT, Characters, per_text, text_pieces
 
 # The letters that digits and signs commonly stand for, and what is put between letters to break up a word.
@@ -23,7 +23,7 @@ LEETSPEAK = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "+": "t", "|": "li",
 }
-SPACERS = " .-_*"
+SPACERS = " .-_*/\\~\t\N{NO-BREAK SPACE}\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{WORD JOINER}"
 
 # Penalties in nats. The model knows all signs as a gap and all digits as one, so a literal one pays to be told apart.
 LETTER_FOR_SIGN = 0.5
@@ -40,8 +40,6 @@ SYMBOLS = 1 << SYMBOL_BITS
 GAP, DIGIT = 0, 27
 TRIGRAM_SHARE, BIGRAM_SHARE, UNIGRAM_SHARE = 0.9, 0.08, 0.02
 LITERAL, FIRST_LETTER, SECOND_LETTER, DROPPED = range(4)
-# An unbroken stretch of doubt is decoded in parts of this length, each going on from the literal text before it.
-MAX_STRETCH = 256
 
 
 def _symbol_table() -> np.ndarray:
@@ -59,7 +57,7 @@ def _letter_table() -> np.ndarray:
 
 
 SYMBOL_OF, LETTERS_OF = _symbol_table(), _letter_table()
-IS_SIGN, IS_SPACER = LETTERS_OF[:, 0] > 0, np.isin(np.arange(129), [*map(ord, SPACERS)])
+IS_SIGN, IS_SPACER = LETTERS_OF[:, 0] > 0, np.isin(np.arange(len(IS_LETTER)), [*map(ord, SPACERS)])
 
 
 @dataclass(frozen=True)
@@ -81,7 +79,7 @@ class CharacterModel:
         """The most likely lower-case texts behind ``texts``.
 
         Two certain characters in a row fix the model's state. So only the stretches around doubtful
-        characters need decoding, and all stretches of all texts advance together.
+        characters need decoding. Each is decoded whole, and all stretches of all texts advance together.
         """
         characters = Characters.of(texts, lower_case=True)
         trigrams = _trigrams(characters)
@@ -89,8 +87,6 @@ class CharacterModel:
         literal = characters.codes[places]
         readings = np.column_stack([literal, LETTERS_OF.take(literal, axis=0, mode="clip"), literal])
         starts = run_starts(places - np.arange(len(places)))
-        within = np.arange(len(places)) - np.repeat(starts, np.diff(starts, append=len(places)))
-        starts = np.flatnonzero(within % MAX_STRETCH == 0)
         symbols = SYMBOL_OF.take(readings, mode="clip")
         chosen = self.best_readings(symbols, penalties, starts, trigrams[places[starts]] >> SYMBOL_BITS)
 
@@ -137,11 +133,13 @@ class CharacterModel:
         letter, sign, spacer = (characters.look_up(table) for table in (IS_LETTER, IS_SIGN, IS_SPACER))
         in_word = letter | sign
 
-        # Three or more lone characters with spacers between them, as in "s p a m".
-        lone = in_word & ~np.roll(in_word, 1) & ~np.roll(in_word, -1)
-        gaps = np.flatnonzero(spacer & np.roll(lone, 1) & np.roll(lone, -1))
-        gaps = gaps[_count_in_run(gaps, 2, np.ones(len(gaps))) > 1]
-        gaps = gaps[_count_in_run(gaps, 2, letter[gaps - 1] | letter[gaps + 1]) > 0]
+        # Three or more lone characters with runs of spacers between them, as in "s p a m" or "s. p. a. m".
+        lone = np.flatnonzero(in_word & ~np.roll(in_word, 1) & ~np.roll(in_word, -1))
+        widths = np.diff(lone) - 1
+        links = np.flatnonzero(np.add.reduceat(spacer, lone, dtype=np.int32)[:-1] == widths)
+        links = links[_count_in_run(links, 1, np.ones(len(links))) > 1]
+        links = links[_count_in_run(links, 1, letter[lone[links]] | letter[lone[links + 1]]) > 0]
+        gaps = ranges(lone[links] + 1, widths[links])
         breaks = np.flatnonzero(spacer & (codes != ord(" ")) & np.roll(in_word, 1) & np.roll(letter, -1))
 
         # Signs in a run that touches a letter or such a gap. Exclamation marks that end a word mean themselves.

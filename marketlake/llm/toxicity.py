@@ -20,7 +20,11 @@ from marketlake.session import freeze
 # A term is a whole word or its first few letters, which lets one stem speak for its rarer forms.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 MIN_TOXIC_TEXTS = 2
+# Terms are hashed into a space of this many bits, which bounds the lexicon.
+TERM_BITS = 24
 FILTER_BITS = 20
+# The log-likelihood ratio from which a term's leaning is significant at the 1% level.
+MIN_EVIDENCE = 3.32
 
 
 @dataclass(frozen=True)
@@ -33,10 +37,10 @@ class Lexicon:
     def features(self, restored: Characters) -> Features:
         """How often each term occurs, damped and scaled by its strength. A long text doesn't dilute an insult."""
         maybe_listed = np.zeros(1 << FILTER_BITS, bool)
-        maybe_listed[self.terms >> 64 - FILTER_BITS] = True
+        maybe_listed[self.terms >> TERM_BITS - FILTER_BITS] = True
         rows, columns = [], []
         for texts, terms in _terms(restored):
-            maybe = np.flatnonzero(maybe_listed[(terms >> 64 - FILTER_BITS).view(np.int64)])
+            maybe = np.flatnonzero(maybe_listed[(terms >> TERM_BITS - FILTER_BITS).view(np.int64)])
             found = np.searchsorted(self.terms, terms[maybe]).clip(max=len(self.terms) - 1)
             listed = self.terms[found] == terms[maybe]
             rows.append(texts[maybe[listed]])
@@ -62,7 +66,6 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 2000,
     penalty: float = 2.0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -71,7 +74,7 @@ def train_toxicity_model(
     """Learn the character model from all of ``docs``, and the rest from ``labels`` of 0 or 1.
 
     At most ``max_examples`` labelled ids are used, chosen by hash. Their terms are counted on the executors, and
-    only the ``max_terms`` most telling are collected. Labels with a null id or value, or without a document,
+    every one that leans significantly to toxic texts is used. Labels with a null id or value, or without a document,
     are ignored. Of several for one id the lowest counts, and equal texts count once. Without any label,
     every text scores 0.5.
     """
@@ -79,7 +82,7 @@ def train_toxicity_model(
     sample = labelled_sample(docs, labels, F.col(label_column), max_examples, id_column, text_column)
     restored = restore_texts(sample, characters).select("grade", F.col("restored").alias("text"))
     examples = freeze(restored.distinct(), "examples")
-    lexicon = _lexicon(examples, max_terms)
+    lexicon = _lexicon(examples)
     regression = fit_on_sample(
         examples, lambda texts: lexicon.features(Characters.of(texts)), len(lexicon.terms), 2, penalty
     )
@@ -105,14 +108,14 @@ def _terms(restored: Characters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text numbers and hashes of all words, and then of their stems of each length."""
     words = restored.words(IS_LETTER_OR_DIGIT)
     texts, lengths = owners(words.offsets), words.ends - words.starts
-    yield texts, ~words.hashes()
+    yield texts, ~words.hashes() >> 64 - TERM_BITS
     for length in STEM_LENGTHS:
         long_enough = np.flatnonzero(lengths >= length)
-        yield texts[long_enough], words.hashes(length)[long_enough]
+        yield texts[long_enough], words.hashes(length)[long_enough] >> 64 - TERM_BITS
 
 
-def _lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """The terms whose share of toxic texts most surely exceeds that of all examples, by a likelihood-ratio test."""
+def _lexicon(examples: DataFrame) -> Lexicon:
+    """The terms whose share of toxic texts surely exceeds that of all examples, by a likelihood-ratio test."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
@@ -131,9 +134,8 @@ def _lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     share = (toxic + usual) / (texts + 1)
     evidence = toxic * F.log(share / usual) + (texts - toxic) * F.log((1 - share) / (1 - usual))
     strength = F.log(share / (1 - share)) - float(np.log(usual / (1 - usual)))
-    leaning = counts.where((toxic >= MIN_TOXIC_TEXTS) & (share > usual))
-    surest = leaning.orderBy(evidence.desc(), "term").limit(max_terms)
-    chosen = surest.select("term", strength.alias("strength")).toArrow()
+    leaning = counts.where((toxic >= MIN_TOXIC_TEXTS) & (share > usual) & (evidence >= MIN_EVIDENCE))
+    chosen = leaning.select("term", strength.alias("strength")).toArrow()
     terms = chosen["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
     return Lexicon(terms[order], chosen["strength"].to_numpy()[order])

@@ -28,6 +28,21 @@ def test_the_fit_recovers_weights_and_thresholds():
         fit_ordinal(Features(len(values), rows, columns, values.ravel()), grades, 3, 2, penalty=0.1)
 
 
+def test_the_fit_is_where_a_plain_likelihood_peaks():
+    draw = np.random.default_rng(2)
+    values, grades = draw.normal(size=(60, 2)), draw.integers(0, 3, 60)
+
+    def loss(parameters):
+        weights, cuts = parameters[:2], [-np.inf, *parameters[2:], np.inf]
+        examples = [*zip(values @ weights, grades), *((0, grade) for grade in range(3))]
+        at_least = ((1 / (1 + np.exp(cut - score)) for cut in cuts[grade : grade + 2]) for score, grade in examples)
+        return weights @ weights / 2 - sum(np.log(own - higher) for own, higher in at_least)
+
+    model = fit_ordinal(Features(60, *np.divmod(np.arange(120), 2), values.ravel()), grades, 2, 3, penalty=1)
+    fitted = np.concatenate([model.weights, model.thresholds])
+    assert all(loss(fitted) < loss(fitted + step) for step in 0.02 * np.vstack([np.eye(4), -np.eye(4)]))
+
+
 def test_the_sample_is_bounded_and_ignores_odd_labels(frame):
     docs = frame(DOCS, *((doc_id, "text") for doc_id in range(50)), (None, "text"))
     labels = frame("doc_id long, grade int", (1, 2), (1, 0), (2, None), (None, 1), (99, 1))
@@ -67,6 +82,28 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(toxicity_model):
     assert restored.to_pylist() == [*DISGUISES.values(), *plain]
 
 
+@pytest.mark.parametrize("separator", ["  ", "/", ". ", "\N{ZERO WIDTH SPACE}"])
+def test_letters_are_joined_across_any_run_of_spacers(toxicity_model, separator):
+    restored = toxicity_model.characters.restore(pa.array([separator.join(insult) for insult in INSULTS]))
+    assert restored.texts().to_pylist() == INSULTS
+
+
+def test_a_long_stretch_of_doubt_is_decoded_as_a_plain_viterbi_does():
+    draw, size = np.random.default_rng(1), deobfuscation.SYMBOLS
+    model = deobfuscation.CharacterModel(draw.exponential(3, size**3))
+    letters = "".join(draw.choice(list("abcdefgh"), 1000))
+    # A space between two lone letters is either dropped, or read as a break between words. Two gaps end the text.
+    paths = {(0, 0): (0.0, "")}
+    for character in " ".join(letters) + "\n\n":
+        symbol, following = int(deobfuscation.SYMBOL_OF[ord(character)]), dict(paths) if character == " " else {}
+        for (first, second), (cost, text) in paths.items():
+            cost += model.surprise[(first * size + second) * size + symbol]
+            read = cost + deobfuscation.WORD_BREAK_IN_CHAIN * (character == " "), text + character
+            following[second, symbol] = min(read, following.get((second, symbol), read))
+        paths = following
+    assert model.restore(pa.array([" ".join(letters)])).texts().to_pylist() == [min(paths.values())[1].rstrip()]
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths():
     draw, size = np.random.default_rng(0), deobfuscation.SYMBOLS
     model = deobfuscation.CharacterModel(draw.exponential(3, size**3))
