@@ -8,6 +8,7 @@ rank. Its intact pivot is then in the other's prefix, at most one place away. So
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ SHORTEST_WORD = PREFIX_GRAMS + GRAM_LENGTH - 1
 # Bigrams are hashed into this many classes, which bounds the table of their frequencies for any alphabet.
 # Bigrams that share a class count as equal, which can only add candidates.
 GRAM_CLASSES = 1 << 16
+WORD_PARTS = 3
 SHORT_WORD_BYTES = 100
 SIGNATURE = (
     "last_rank int, prefix array<struct<rank: int, first: int, last: int>>, pivots array<struct<rank: int, place: int>>"
@@ -36,31 +38,25 @@ def near_pairs(words: DataFrame) -> DataFrame:
     An edit inserts, deletes or replaces one code point. The column ``word`` must hold distinct words of at
     least ``SHORTEST_WORD`` code points.
 
-    There are few bigrams, so their lists are long. Each list is therefore split by the length of the pivot's
-    word and by its first and its second half, of which the edit leaves one as it is. That loses no pair.
+    There are few bigrams, so their lists are long. Each list is therefore split by the length of the prefix's
+    word and by what is left of it without one third, since the edit lies in one of the thirds. That loses no pair.
     """
     frequencies = _gram_frequencies(words)
     signature = per_text(lambda texts: signatures(texts, frequencies), SIGNATURE, F.col("word")).alias("signature")
     signed = words.select(F.struct(*words.columns).alias("row"), signature).select("row", "signature.*")
     signed = freeze(signed.withColumn("length", F.length("row.word")), "signatures")
 
-    pivots = signed.selectExpr("row AS left", "length", "last_rank", "inline(pivots)")
-    pivots = pivots.select("left", "last_rank", "place", _lists("left.word", "length").alias("list"))
     prefixes = signed.selectExpr("row AS right", "length", "last_rank AS reach", "inline(array_distinct(prefix))")
-    prefixes = prefixes.withColumn("pivot_length", F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)))
+    prefixes = prefixes.select("right", "reach", "first", "last", _lists("right.word").alias("list"))
+    pivots = signed.selectExpr("row AS left", "length", "last_rank", "inline(pivots)")
     # An insertion moves the grams after it one place on, a deletion one place back.
-    growth = F.col("length") - F.col("pivot_length")
-    prefixes = prefixes.select(
-        "right",
-        "reach",
-        (F.col("first") - F.greatest(growth, F.lit(0))).alias("first"),
-        (F.col("last") - F.least(growth, F.lit(0))).alias("last"),
-        _lists("right.word", "pivot_length").alias("list"),
-    )
+    pivots = pivots.withColumn("growth", F.explode(F.lit([-1, 0, 1]))).withColumn("length", F.expr("length + growth"))
+    pivots = pivots.select("left", "last_rank", "place", "growth", _lists("left.word").alias("list"))
+    in_reach = F.expr("place + greatest(growth, 0) >= first AND place + least(growth, 0) <= last")
 
     left, right = F.col("left.word"), F.col("right.word")
     leads = (F.col("last_rank") < F.col("reach")) | ((F.col("last_rank") == F.col("reach")) & (left < right))
-    candidates = pivots.join(prefixes.hint("merge"), "list").where(leads & F.expr("place BETWEEN first AND last"))
+    candidates = pivots.join(prefixes.hint("merge"), "list").where(leads & in_reach)
     # Spark's edit distance is the quickest way to rule out short words, but its time grows with the squared length.
     likely = candidates.where((F.octet_length(left) > SHORT_WORD_BYTES) | (F.levenshtein(left, right, 1) == 1))
     verified = likely.select("left", "right").distinct().withColumn("is_near", once(_one_edit_apart(left, right)))
@@ -140,11 +136,11 @@ def _one_edit_apart(first: Column, second: Column) -> Column:
     return (F.abs(F.length(first) - F.length(second)) <= 1) & (F.right(first, rest) == F.right(second, rest))
 
 
-def _lists(word: str, pivot_length: str) -> Column:
-    """A row for each of the two lists that a gram is filed in. Their keys are hashes, as pairs are verified anyway."""
-    head = F.floor(F.col(pivot_length) / 2)
-    halves = (F.left(word, head), F.right(word, F.col(pivot_length) - head))
-    keys = [F.xxhash64("rank", pivot_length, F.lit(side), half) for side, half in enumerate(halves)]
+def _lists(word: str) -> Column:
+    """A row for each list that a gram is filed in. Their keys are hashes, as pairs are verified anyway."""
+    length = F.col("length")
+    cuts = pairwise(F.floor(length * part / WORD_PARTS) for part in range(WORD_PARTS + 1))
+    keys = (F.xxhash64("rank", length, start, F.left(word, start), F.right(word, length - end)) for start, end in cuts)
     return F.explode(F.array(*keys))
 
 
