@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
 but the last return the columns of the documents. Other input columns are dropped, whatever they are called.
-A table without rows passes through every stage as one.
+A table without rows passes through every stage as one. Texts of any length are processed whole, and repeated rows
+share their fate. Toxic prose counts as readable: dropping it is a choice of its own, made with ``score_toxicity``.
 """
 
 from __future__ import annotations
