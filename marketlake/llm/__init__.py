@@ -1,8 +1,9 @@
-"""Operators that prepare training data for language models: filtering, deduplication, mixing and tokenizing.
+"""Operators that prepare training data for language models: filtering, deduplication, scoring, mixing and more.
 
 README.md in this folder gives an overview. All operators share these rules:
 
 - Ids are integers. A null text counts as an empty one, and an empty table gives an empty result.
+- Texts of any length are processed whole. A task needs memory in proportion to its longest one.
 - An operator that returns its input with more columns replaces input columns of the same names.
   No other input column is changed or gets in the way, whatever it is called.
 - Intermediate tables go to the shared folder in ``spark.checkpoint.dir``, so a lost executor costs only its tasks.
