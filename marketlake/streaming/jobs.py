@@ -67,12 +67,15 @@ def stream_stage_to_marts(
 
     Loaded files move to ``archive``, by default a folder of the warehouse. A batch revises only its own dates.
     """
-    create_staging_table(warehouse.staging)
+    if not warehouse.raw.settle():
+        # Until the first file comes, readers find empty tables.
+        create_staging_table(warehouse.staging)
+        publish_marts(warehouse)
 
     def revise() -> None:
         if warehouse.raw.settle():
             merge_new_loads(warehouse.raw, warehouse.staging)
-        publish_marts(warehouse)
+            publish_marts(warehouse)
 
     archive = archive or warehouse.folder("archive")
     return ingest_new_files(stage, warehouse.raw, checkpoint, every=every, archive=archive, after_load=revise)
