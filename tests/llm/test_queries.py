@@ -118,9 +118,22 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, frame):
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
-def test_each_stage_takes_null_and_repeated_rows(spark, frame, stage):
-    rows = [(None, None, None, None, None), *[(1, "Some words, and more of them.", "en", "a", 29)] * 2]
-    assert stage(spark, frame(DOCUMENTS, *rows), FOLDER).where("doc_id = 1").count() >= 2
+def test_each_stage_takes_null_repeated_and_long_rows_with_clashing_columns(spark, frame, stage):
+    labels = pq.read_table(os.path.join(FOLDER, "labels.parquet")).to_pylist()
+    good = {label["doc_id"] for label in labels if label["quality"] == 1}
+    long_text = " ".join(doc["text"] or "" for doc in documents() if doc["doc_id"] in good and doc["lang"] == "en")
+    assert len(long_text) > 100_000
+    rows = [(None,) * 5, *[(1, "Some words, and more of them.", "en", "a", 29)] * 2, (2, long_text, "en", "b", 0)]
+    clashing = ", ".join(f"{name} string" for name in ("kept", "n_dropped", "class_id", "copies", "size", "n_tokens"))
+    result = stage(spark, frame(f"{DOCUMENTS}, {clashing}", *((*row, *["mine"] * 6) for row in rows)), FOLDER)
+    digest, texts = F.sha2("text", 256), [rows[1][1], long_text]
+    if stage is corpus_pipeline.encode_tokens:
+        library = Tokenizer.from_file(tokenizer_path(queries.ENCODING_TOKENIZER))
+        ids = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        digest, texts = F.col("decoded_sha256"), library.decode_batch(ids, skip_special_tokens=False)
+    found = Counter(map(tuple, result.where("doc_id IS NOT NULL").select("doc_id", digest).collect()))
+    assert found.keys() == {(1, sha256(texts[0])), (2, sha256(texts[1]))}
+    assert found[1, sha256(texts[0])] == (4 if stage is corpus_pipeline.mix_to_weights else 2)
 
 
 def test_the_pipeline_runs_on_an_empty_corpus(spark, frame, tmp_path):
