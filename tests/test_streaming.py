@@ -177,7 +177,7 @@ def test_check_counts_resume_after_a_stop(warehouse, frame, deliver, checkpoint)
     )
 
 
-@pytest.mark.parametrize("moment", ["/b.json", "/archive/loaded/", "/market_dominance/_versions/"])
+@pytest.mark.parametrize("moment", ["/b.json", "/archive/loaded/", "/market_dominance/_versions/0000000002"])
 def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, warehouse, inbox, checkpoint, monkeypatch, moment):
     def run():
         streaming.stream_stage_to_marts(str(inbox), warehouse, checkpoint).awaitTermination()
