@@ -7,18 +7,22 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from marketlake.llm.ragged import run_starts
+from marketlake.llm.ragged import offsets_of, ranges, run_starts
 
 NO_RANK = np.iinfo(np.int32).max
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A vocabulary's merges: sorted keys of their pairs, the rank for each key, and the token made at each rank."""
+    """A vocabulary's merges: sorted keys of their pairs, the rank for each key, and the token made at each rank.
+
+    ``depth`` is the length of the longest chain of merges in which each uses the token of the one before.
+    """
 
     pair_keys: np.ndarray
     ranks: np.ndarray
     made: np.ndarray
+    depth: int
 
     @classmethod
     def of(cls, merges: Sequence[tuple[int, int, int]]) -> MergeTable:
@@ -30,7 +34,11 @@ class MergeTable:
             raise ValueError("a merge uses a token that a later merge makes, so equal pairs can't be merged together")
         keys = np.append(left << 32 | right, np.iinfo(np.int64).max)
         order = np.argsort(keys, kind="stable")
-        return cls(keys[order], np.append(np.arange(len(made)), NO_RANK)[order].astype(np.int32), made.astype(np.int32))
+        ranks = np.append(np.arange(len(made)), NO_RANK)[order].astype(np.int32)
+        depths = [0] * len(ready_after)
+        for first, second, token in merges:
+            depths[token] = max(depths[token], depths[first] + 1, depths[second] + 1)
+        return cls(keys[order], ranks, made.astype(np.int32), max(depths))
 
     def ranks_at(self, symbols: np.ndarray, words: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each of ``places``, by binary search. No pair spans two words."""
@@ -46,16 +54,18 @@ class MergeTable:
         In every step, each word merges all occurrences of its own lowest-ranked pair, and only the pairs next
         to those are looked up again. The step yields the surviving symbols, and their word numbers, of the words
         that have nothing left to merge. These then leave the array.
+
+        Pairs too far from any lower-ranked one to be affected by it merge in the same step. That changes no
+        result, and spares a very long word a pass for each rank that it holds.
         """
         symbols = symbols.copy()
         ranks = self.ranks_at(symbols, words, np.arange(len(symbols)))
         while len(symbols):
-            starts = run_starts(words)
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(symbols)))
+            lowest = self._lowest_nearby(ranks, words)
             staying = lowest != NO_RANK
             yield symbols[~staying], words[~staying]
 
-            pairs = _without_overlaps(np.flatnonzero(staying & (ranks == lowest)))
+            pairs = _without_overlaps(np.flatnonzero(staying & (ranks == lowest)), ranks)
             symbols[pairs] = self.made[ranks[pairs]]
             staying[pairs + 1] = False
             changed = np.zeros(len(symbols), bool)
@@ -64,8 +74,25 @@ class MergeTable:
             symbols, words, ranks, stale = symbols[rest], words[rest], ranks[rest], np.flatnonzero(changed[rest])
             ranks[stale] = self.ranks_at(symbols, words, stale)
 
+    def _lowest_nearby(self, ranks: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """For each place, the lowest rank in its block of the word and both neighbours; ``NO_RANK`` in a finished word.
+
+        Only an earlier merge can take a symbol from a pair. Its other token is either there already, or the
+        end of a chain of still earlier merges, which begins with a present pair at most ``depth`` places away.
+        """
+        word_starts, width = run_starts(words), self.depth + 1
+        blocks = -(-np.diff(word_starts, append=len(words)) // width)
+        numbers = ranges(np.zeros_like(blocks), blocks)
+        starts, later = np.repeat(word_starts, blocks) + numbers * width, np.flatnonzero(numbers)
+        own = np.minimum.reduceat(ranks, starts)
+        goes_on = np.minimum.reduceat(own, offsets_of(blocks)[:-1]) != NO_RANK
+        lowest = np.minimum(own, np.repeat(NO_RANK - goes_on.astype(np.int32), blocks))
+        lowest[later] = np.minimum(lowest[later], own[later - 1])
+        lowest[later - 1] = np.minimum(lowest[later - 1], own[later])
+        return np.repeat(lowest, np.diff(starts, append=len(words)))
+
 
-def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
-    """Of pairs at consecutive places, as in ``aaaa``, every second one from the left."""
+def _without_overlaps(pairs: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs at consecutive places, as in ``aaaa``, every second one from the left; none while the first waits."""
     first_of_chain = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
-    return pairs[(pairs - first_of_chain) % 2 == 0]
+    return pairs[((pairs - first_of_chain) % 2 == 0) & (ranks[first_of_chain - 1] != ranks[pairs])]

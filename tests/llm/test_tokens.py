@@ -1,8 +1,11 @@
 """Token counts, encoding and decoding, against the library that defines the file format."""
 
 import json
+import random
 from functools import cache
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from marketlake.llm import bpe
+from marketlake.llm.merging import MergeTable
 from marketlake.llm.token_counts import count_tokens, surviving_symbols
 from marketlake.llm.vocabulary import Vocabulary
 from tests.llm.corpus import DOCS, prose, tokenizer_path
@@ -43,6 +47,37 @@ def test_ids_counts_and_decoded_texts_equal_the_library(name, texts):
     assert bpe.decode(vocabulary, ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_very_long_word_takes_few_steps_and_equals_the_library(name):
+    (vocabulary, library), draw = both(name), random.Random(0)
+    runs = "".join(draw.choice("aelos") * draw.choice([1, 1, 2, 3, 41, 200]) for _ in range(2000))
+    texts = [prose(2, 80_000).replace(" ", ""), runs, "".join(draw.choices("=-.", [30, 3, 1], k=50_000))]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert bpe.encode(vocabulary, pa.array(texts)).to_pylist() == expected
+    words = vocabulary.pre_tokenize(pa.array(texts))
+    assert sum(1 for _ in vocabulary.merges.merge(words.symbols, words.symbol_words)) < 100
+
+
+def test_merging_in_step_equals_one_merge_at_a_time_for_any_vocabulary():
+    draw = random.Random(1)
+    for _ in range(300):
+        made = {}
+        for _ in range(draw.randint(1, 25)):
+            made.setdefault((draw.randrange(3 + len(made)), draw.randrange(3 + len(made))), 3 + len(made))
+        spellings = [[0], [1], [2]]
+        for left, right in made:
+            spellings.append(spellings[left] + spellings[right])
+        word = [symbol for _ in range(12) for symbol in draw.choice(spellings) * draw.choice([1, 1, 2, 9])][:200]
+        steps = MergeTable.of([(*pair, token) for pair, token in made.items()]).merge(
+            np.array(word, np.int32), np.zeros(len(word), np.int32)
+        )
+        merged = [symbol for symbols, _ in steps for symbol in symbols]
+        while options := [(made[pair], place) for place, pair in enumerate(pairwise(word)) if pair in made]:
+            token, place = min(options)
+            word[place : place + 2] = [token]
+        assert merged == word
+
+
 def test_counting_odd_rows(frame):
     docs = frame(f"{DOCS}, n_tokens string", *((None, text, "mine") for text in ODD_TEXTS))
     counted = count_tokens(docs, FILES[0], limit=1)
