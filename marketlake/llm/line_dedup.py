@@ -10,16 +10,18 @@ from dataclasses import dataclass
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.catalog import files
-from marketlake.llm.columns import WHITE_SPACE, join_growing, text_of
+from marketlake.llm.columns import WHITE_SPACE, WORD, join_growing, text_of
 from marketlake.llm.lines import lines_of, numbered_lines, row_key, without_lines
+from marketlake.operators.unions import stack
 from marketlake.session import freeze, scratch_path, shuffle_partitions, unique_name
 
 HASH_BYTES = 16
-RUN_COLUMNS = "line_hash binary, owner long"
+# The first entry of a line has no ``others``. Each later one names further documents that hold it.
+RUN_COLUMNS = "line_hash binary, owner long, others array<long>"
 RUN_FOLDER = re.compile(r"level(\d+)_batches(\d+)to(\d+)_buckets(\d+)_\w+")
 
 
@@ -37,7 +39,7 @@ class Run:
 class LineIndex:
     """Which document owns each line: of the first batch that had the line, the one with the largest id.
 
-    Every hash is in exactly one run. Runs are Parquet tables, bucketed and sorted by hash, so that a batch is
+    Runs are Parquet tables, bucketed and sorted by hash, so that both a new batch and a lookup are
     merge-joined with them without shuffling them. Once a level has ``fan_in`` runs, they are compacted into
     one run of the next level. A run counts from the moment its write commits, and a compacted run hides those
     it was made from. So the index can be reopened from ``folder`` after a stop at any point. One writer at a time.
@@ -55,17 +57,51 @@ class LineIndex:
         fresh = lines.groupBy("line_hash").agg(F.max("id").alias("owner")).repartition(self.buckets, "line_hash")
         for run in self.runs:
             fresh = fresh.join(self._read(run).hint("merge"), "line_hash", "anti")
+        self._append(fresh.withColumn("others", F.lit(None).cast("array<long>")))
+
+    def copies(self, lines: DataFrame) -> DataFrame:
+        """Those of the added ``lines`` that stand in another document than their owner."""
+        return _copies(lines, self._shared_entries(lines)).drop("owner")
+
+    def count_copies(self, lines: DataFrame, min_documents: int) -> DataFrame:
+        """The :meth:`copies` of lines that ``min_documents`` documents hold, in this call and all earlier ones.
+
+        Holders are remembered by id, so a repeated call counts none twice. A line that has reached
+        ``min_documents`` needs no more of them, so use the same number in all calls on one index.
+        """
+        needed = max(min_documents - 1, 1)
+        entries = freeze(self._shared_entries(lines), "entries")
+        copies = freeze(_copies(lines, entries), "copies")
+        stored = entries.select("line_hash", "owner", F.explode("others").alias("id"), F.lit(False).alias("is_new"))
+        holders = stored.union(copies.select("line_hash", "owner", "id", F.lit(True)))
+        holders = holders.groupBy("line_hash", "owner", "id").agg(F.bool_and("is_new").alias("is_new"))
+        # Spark applies such a limit in every task before the shuffle, so a very common line is no hot key.
+        place = F.row_number().over(Window.partitionBy("line_hash").orderBy("is_new", "id"))
+        holders = freeze(holders.withColumn("place", place).where(F.col("place") <= needed), "holders")
+
+        new = holders.where("is_new").select("line_hash", "owner", F.array("id").alias("others"))
+        self._append(new.repartition(self.buckets, "line_hash"))
+        repeated = holders.where(F.col("place") == needed).select("line_hash")
+        return join_growing(copies, repeated, "line_hash").drop("owner")
+
+    def _shared_entries(self, lines: DataFrame) -> DataFrame:
+        """The entries of ``lines``, but for those lines that only their owner holds there."""
+        holder, owner = F.col("id"), F.col("owner")
+        asked = lines.groupBy("line_hash").agg(
+            F.min(holder).alias("least"), F.max(holder).alias("most"), F.bool_or(holder.isNull()).alias("unnamed")
+        )
+        asked = asked.repartition(self.buckets, "line_hash")
+        entries = stack([asked.join(self._read(run).hint("merge"), "line_hash") for run in self.runs])
+        only_owner = owner.eqNullSafe(F.col("least")) & owner.eqNullSafe(F.col("most"))
+        return entries.where(~only_owner | (F.col("unnamed") & owner.isNotNull())).select("line_hash", owner, "others")
+
+    def _append(self, entries: DataFrame) -> None:
         batch = self.runs[-1].last + 1 if self.runs else 0
-        self.runs.append(self._write(fresh, 0, batch, batch))
+        self.runs.append(self._write(entries, 0, batch, batch))
         while len(full := self.runs[-self.fan_in :]) == self.fan_in and full[0].level == full[-1].level:
             merged = self._union(full).repartition(self.buckets, "line_hash")
             self.runs[-self.fan_in :] = [self._write(merged, full[0].level + 1, full[0].first, batch)]
 
-    def copies(self, lines: DataFrame) -> DataFrame:
-        """Those of the added ``lines`` that stand in another document than their owner."""
-        owned = lines.join(self._union(self.runs), "line_hash")
-        return owned.where(~F.col("id").eqNullSafe(F.col("owner"))).drop("owner")
-
     def _stored_runs(self) -> list[Run]:
         matches = filter(None, map(RUN_FOLDER.fullmatch, files.list_names(self.spark, self.folder)))
         found = [Run(*map(int, match.groups()), match[0]) for match in matches]
@@ -106,6 +142,7 @@ def deduplicate_lines(
     index: LineIndex | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    min_kept_share: float = 0,
 ) -> DataFrame:
     """``docs`` with repeated lines removed from their texts, with ``n_lines`` before that and ``n_dropped``.
 
@@ -113,10 +150,11 @@ def deduplicate_lines(
     least ``min_length`` code points that ``min_documents`` documents hold stays only in the one with the largest
     id. The documents enter the index in ``batches`` ranges of falling ids; their number changes no result.
 
-    With the ``index`` of earlier calls, a line that it knows stays with its earlier owner. That owner counts
-    as one holder, together with the holders in ``docs``.
+    With the ``index`` of earlier calls, a line that it knows stays with its earlier owner, and its holders of
+    all calls count together. A document left with less than ``min_kept_share`` of its words is dropped whole.
 
-    A null or empty text is one empty line and is left as it is. A text that loses every line becomes empty.
+    Texts of any length are processed whole. A null or empty text is one empty line and is left as it is.
+    A text that loses every line becomes empty.
     Rows that share an id count as one document, and so do all rows without one, as the smallest.
     """
     spark = docs.sparkSession
@@ -129,15 +167,25 @@ def deduplicate_lines(
     for batch in _falling_id_ranges(hashed, batches):
         index.add(hashed.where(batch))
 
-    copies = freeze(index.copies(hashed), "copies")
-    other_holders = copies.select("line_hash", "id").distinct().groupBy("line_hash").count()
-    repeated = other_holders.where(F.col("count") + 1 >= min_documents).select("line_hash")
-    removed = join_growing(copies, repeated, "line_hash").select(*key, "line_no")
+    removed = index.count_copies(hashed, min_documents).select(*key, "line_no")
+    words, words_before = F.regexp_count(text_of(text_column), F.lit(WORD)), unique_name("words")
 
     def counts(gone: Column) -> dict[str, Column]:
-        return {"n_lines": F.size(lines_of(text_of(text_column))).cast("long"), "n_dropped": F.size(gone).cast("long")}
+        return {
+            "n_lines": F.size(lines_of(text_of(text_column))).cast("long"),
+            "n_dropped": F.size(gone).cast("long"),
+            words_before: F.when(F.size(gone) > 0, words),
+        }
+
+    result = without_lines(docs, removed, key, text_column, counts)
+    if min_kept_share:
+        result = result.where((F.col("n_dropped") == 0) | (words >= min_kept_share * F.col(words_before)))
+    return result.drop(words_before)
+
 
-    return without_lines(docs, removed, key, text_column, counts)
+def _copies(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    owners = entries.where(F.col("others").isNull()).drop("others")
+    return join_growing(lines, owners, "line_hash").where(~F.col("id").eqNullSafe(F.col("owner")))
 
 
 def _falling_id_ranges(lines: DataFrame, batches: int) -> list[Column]:

@@ -122,6 +122,32 @@ def test_a_later_crawl_leaves_lines_with_their_earlier_owner(spark, frame, tmp_p
     assert_rows(later.select("doc_id", "text"), [(2, ""), (3, "mine")])
 
 
+def test_holders_add_up_across_crawls_and_a_repeated_crawl_counts_once(spark, frame, tmp_path):
+    def dropped(doc_id):
+        index = LineIndex(spark, str(tmp_path), buckets=2)
+        return deduplicate_lines(frame(DOCS, (doc_id, prose(0, 8))), batches=1, index=index).first().n_dropped
+
+    assert [dropped(doc_id) for doc_id in (1, None, None, 3, 4, 1)] == [0, 0, 0, 1, 1, 0]
+    runs = LineIndex(spark, str(tmp_path)).runs
+    assert spark.read.parquet(*(str(tmp_path / run.name) for run in runs)).count() == 3
+
+
+def test_documents_that_lose_most_of_their_words_can_be_dropped(frame):
+    line = prose(0, 10)
+    rows = [(1, line), (2, f"{line}\n{prose(2, 9)}"), (3, f"{line}\n{prose(3, 10)}"), (4, line), (5, None), (6, "")]
+    kept = deduplicate_lines(frame(DOCS, *rows), batches=1, min_kept_share=0.5)
+    assert_rows(kept, [(3, prose(3, 10), 2, 1), (4, line, 1, 0), (5, None, 1, 0), (6, "", 1, 0)])
+
+
+def test_a_lookup_shuffles_no_run(spark, frame, tmp_path):
+    index = LineIndex(spark, str(tmp_path), buckets=4, fan_in=5)
+    for number in range(2):
+        index.add(frame(LINE_HASHES, (b"%d" % number, number)))
+    plan = plan_of(index.copies(frame(LINE_HASHES, (b"1", 2), partitions=2)))
+    assert plan.count("FileScan") == plan.count("Bucketed: true") == 2
+    assert not re.search(r"Exchange[^\n]*\n[^\n]*(\n[^\n]*){0,2}FileScan", plan)
+
+
 def test_a_batch_is_merged_with_the_runs_without_shuffling_them(spark, frame, tmp_path, monkeypatch):
     index, plans = LineIndex(spark, str(tmp_path), buckets=4, fan_in=5), []
     for number in range(2):
