@@ -139,7 +139,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     except Py4JJavaError as cause:
         raise failure from cause
     if not moved:
-        raise failure
+        # A store that renames atomically refuses if another writer has taken the name in the meantime.
+        raise FileExistsError(target) if filesystem.exists(target_path) else failure
 
 
 def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> int:
