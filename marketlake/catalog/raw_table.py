@@ -29,6 +29,8 @@ LOAD_LOG_COLUMNS = (
 )
 RESPONSE_LOG_COLUMNS = "response_id bigint, run_at timestamp_ntz, page_no bigint, n_records bigint"
 TABLE_COLUMN = "table"
+# A load's hidden folder goes on with the number of the entry that the load hopes for.
+PENDING = "_pending"
 
 
 @dataclass(frozen=True)
@@ -132,6 +134,14 @@ class RawTable(LoadTable):
         added = (folder for number in numbers for folder in self.ledger.entry(number)["folders"])
         return [folder.removeprefix(prefix) for folder in added if folder.startswith(prefix)]
 
+    def unused_folders(self) -> list[str]:
+        """The hidden folders that stopped loads have left. One that could still be entered or finished isn't listed."""
+        last = self.ledger.last_number()
+        entry = self.ledger.entry(last) if last else None
+        unfinished = entry["pending"] if entry and not self.has_load(entry["load_ids"][-1]) else None
+        names = files.matching(self.spark, self.location, f"{PENDING}_*_*")
+        return [f"{self.location}/{name}" for name in names if int(name.split("_")[-2]) <= last and name != unfinished]
+
     def _beside(self, name: str, columns: str, date_column: str) -> LoadTable:
         location = f"{self.location.rpartition('/')[0]}/{name}"
         return LoadTable(self.spark, self.database, name, location, columns, date_column)
@@ -148,7 +158,7 @@ class Load:
 
     def __init__(self, raw: RawTable):
         self.raw, self._number, self._committing = raw, raw.settle() + 1, False
-        self._folder = files.WorkFolder(raw.spark, raw.location, "_pending")
+        self._folder = files.WorkFolder(raw.spark, raw.location, f"{PENDING}_{self._number}")
 
     def __enter__(self) -> Load:
         return self

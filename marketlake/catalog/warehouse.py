@@ -24,6 +24,7 @@ PARTITION_COLUMNS = {
     ("staging", "stg_crypto_market"): ("ingestion_date",),
     ("marts", "daily_market_summary"): ("report_date",),
     ("marts", "market_dominance"): ("report_date",),
+    ("audit", "staging_quarantine"): ("load_id",),
 }
 
 
@@ -89,7 +90,8 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders that no table reads any more. The library never deletes them; a clean-up job may."""
-        return [folder for table in self.tables() if isinstance(table, Table) for folder in table.unused_folders()]
+        written = (table for table in self.tables() if isinstance(table, Table | RawTable))
+        return [folder for table in written for folder in table.unused_folders()]
 
     @property
     def raw(self) -> RawTable:

@@ -64,11 +64,12 @@ def _scope(options: argparse.Namespace) -> dict[str, object]:
         "warn_after": options.warn_after,
         "error_after": options.error_after,
         "late_rows": not options.skip_late_rows,
+        "max_bad_share": options.max_bad_share,
     }
 
 
 def _restore(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    return _show(refresh.restore_warehouse(options.archive, warehouse))
+    return _show(refresh.restore_warehouse(options.archive, warehouse, options.max_bad_share))
 
 
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> int:
@@ -165,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     restore = commands.add_parser("restore", help="rebuild a lost warehouse from its archive")
     restore.add_argument("archive", help="the folder that earlier runs moved their files to")
     restore.set_defaults(command=_restore)
+    for command in (run, landed, restore):
+        command.add_argument(
+            "--max-bad-share", type=float, default=0, help="the share of rows that may be set aside for a bad value"
+        )
 
     backfill = commands.add_parser("backfill", help="upsert archived payloads into staging, however old")
     backfill.add_argument("archives", help="Parquet data with ingestion_timestamp and raw_payload")
@@ -181,6 +186,6 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
     sql.set_defaults(command=_sql)
 
-    unused = commands.add_parser("unused", help="list the folders of replaced rows, for a clean-up job")
+    unused = commands.add_parser("unused", help="list the folders of replaced rows and stopped writes")
     unused.set_defaults(command=_unused)
     return parser

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.times import utc_now
 from marketlake.plans.marts import publish_marts
-from marketlake.plans.staging import merge_new_loads
+from marketlake.plans.staging import Quarantine, merge_new_loads
 from marketlake.plans.standing_checks import run_standing_checks, update_standing_checks
 from marketlake.quality.freshness import ERROR_AFTER, WARN_AFTER, StaleDataError, source_freshness, verify_ingestion
 from marketlake.sources.archive import replay_archive
@@ -92,17 +92,18 @@ def ingest_responses(
     return failures
 
 
-def restore_warehouse(archive: str, warehouse: Warehouse) -> DataFrame:
+def restore_warehouse(archive: str, warehouse: Warehouse, max_bad_share: float = 0) -> DataFrame:
     """Rebuild raw, staging and the marts from an archive alone, and return the report of the standing checks.
 
     Every row gets the load time and source that it first had. No gate applies, as the loads may be of any
     age. Loads that the warehouse has already are skipped, so the call also completes a partial one.
+    ``max_bad_share`` is as in :func:`transform_and_test`.
     """
     with step("load"):
         log.info("%d load(s) restored", replay_archive(archive, warehouse.raw))
         if not warehouse.raw.settle():
             raise FileNotFoundError(f"{archive} holds no load")
-    return _build(warehouse)
+    return _build(warehouse, max_bad_share=max_bad_share)
 
 
 def transform_and_test(
@@ -114,6 +115,7 @@ def transform_and_test(
     warn_after: timedelta = WARN_AFTER,
     error_after: timedelta = ERROR_AFTER,
     late_rows: bool = True,
+    max_bad_share: float = 0,
 ) -> DataFrame:
     """Bring staging and the marts up to date with a fresh raw table, and return the report of the standing checks.
 
@@ -122,6 +124,9 @@ def transform_and_test(
     load time. ``full_refresh`` rebuilds everything from all raw rows. The report covers the whole history, or with
     ``check_history=False`` the dates that this run wrote; either way only changed dates are read.
     ``store_failures`` keeps the failing rows too, and reads all that the report covers.
+
+    A value that doesn't convert stops the run, unless at most ``max_bad_share`` of the merged raw rows have one.
+    Those are then kept in ``audit.staging_quarantine``.
     """
     with step("freshness"):
         present = _present(warehouse, now)
@@ -130,7 +135,7 @@ def transform_and_test(
             raise StaleDataError(f"nothing was loaded since {present - error_after}")
         level = logging.WARNING if grade.status == "warn" else logging.INFO
         log.log(level, "the newest load is from %s, and it is %s", grade.max_loaded_at, present)
-    return _build(warehouse, full_refresh, late_rows, check_history, store_failures)
+    return _build(warehouse, full_refresh, late_rows, check_history, store_failures, max_bad_share)
 
 
 @contextmanager
@@ -149,9 +154,11 @@ def _build(
     late_rows: bool = True,
     check_history: bool = True,
     store_failures: bool = False,
+    max_bad_share: float = 0,
 ) -> DataFrame:
     with step("staging"):
-        merge_new_loads(warehouse.raw, warehouse.staging, full_refresh, late_rows)
+        quarantine = Quarantine.of(warehouse, max_bad_share)
+        merge_new_loads(warehouse.raw, warehouse.staging, full_refresh, late_rows, quarantine)
     with step("marts"):
         written = publish_marts(warehouse, rebuild=full_refresh)
     with step("checks"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,12 +11,15 @@ from pyspark.sql import functions as F
 
 from marketlake.catalog.raw_table import RawTable
 from marketlake.catalog.relations import Partition
-from marketlake.catalog.tables import Table
+from marketlake.catalog.tables import Draft, Table
+from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.keys import generate_surrogate_key
 from marketlake.operators.incremental import incremental_filter, upsert
 from marketlake.operators.payloads import BAD_KEYS, JsonField, flatten_payload
 from marketlake.operators.ranking import deduplicate
 
+log = logging.getLogger(__name__)
+
 # The keys of a market payload, with the column and type that each becomes.
 MARKET_FIELDS = (
     JsonField("id", "coin_id", "string"),
@@ -73,6 +78,42 @@ def stg_crypto_market(raw: DataFrame) -> DataFrame:
     return latest_quotes(typed_quotes(raw))
 
 
+@dataclass(frozen=True)
+class Quarantine:
+    """Lets a merge go on past values that don't convert, if at most ``max_share`` of its raw rows have one.
+
+    The raw table only grows, so without this a single such value fails every later merge. Those rows are kept
+    in ``table`` with their ``bad_keys``. It has a partition per load, so a repeated merge doubles none.
+    """
+
+    table: Table
+    max_share: float
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_share <= 1 or self.table.partition_by != ("load_id",):
+            raise ValueError("a quarantine needs a share from 0 to 1, and a table that is partitioned by load_id")
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, max_share: float) -> Quarantine | None:
+        """The warehouse's own ``audit.staging_quarantine``, or none if no row may go there."""
+        return cls(warehouse.table("audit", "staging_quarantine"), max_share) if max_share else None
+
+    def sift(self, rows: DataFrame, start_over: bool = False) -> DataFrame:
+        """The :func:`typed_quotes` of the raw rows that convert. The others are stored first, even if too many."""
+        quotes, convertible = typed_quotes(rows, strict=False), F.col(BAD_KEYS) == ""
+        bad = quotes.where(~convertible).select(*rows.columns, BAD_KEYS)
+        draft = Draft(self.table, bad.schema if start_over else None).write(self.table.clustered(bad))
+        if draft.written or start_over or not draft.base.number:
+            draft.publish()
+        if draft.written:
+            failed, total = draft.read().count(), rows.count()
+            finding = f"{failed} of {total} raw rows have a value that doesn't convert; see {self.table.identifier}"
+            if failed / total > self.max_share:
+                raise ValueError(finding)
+            log.warning("%s", finding)
+        return quotes.where(convertible)
+
+
 def create_staging_table(staging: Table) -> None:
     """Create the staging table if it is absent."""
     typed = ", ".join(f"{field.column} {field.data_type}" for field in MARKET_FIELDS)
@@ -93,7 +134,11 @@ def update_staging(raw: RawTable | DataFrame, staging: Table, full_refresh: bool
 
 
 def merge_new_loads(
-    raw: RawTable, staging: Table, full_refresh: bool = False, late_rows: bool = True
+    raw: RawTable,
+    staging: Table,
+    full_refresh: bool = False,
+    late_rows: bool = True,
+    quarantine: Quarantine | None = None,
 ) -> set[Partition]:
     """Merge the loads that staging hasn't consumed yet, and return the dates written.
 
@@ -102,26 +147,26 @@ def merge_new_loads(
     Which loads are consumed is published in the same step as the rows, so no stop can skip one.
 
     Without ``late_rows``, rows at or before staging's newest load are left out for good. ``full_refresh``
-    rebuilds the table from all loads. A raw table that is only a link has no loads, and goes by that mark.
+    rebuilds the table from all loads. A value that doesn't convert fails the merge, unless a ``quarantine`` takes
+    its row. A raw table that is only a link has no loads, so it goes by that mark and without a quarantine.
     """
     last = raw.settle()
     if not last:
         return update_staging(raw, staging, full_refresh)
     notes = {LOADS_CONSUMED: _ledger_position(raw, last)}
-    if full_refresh:
-        return upsert(stg_crypto_market(raw.read()), staging, SURROGATE_KEY, full_refresh=True, notes=notes)
-
-    consumed = consumed_loads(raw, staging)
+    consumed = 0 if full_refresh else consumed_loads(raw, staging)
     if consumed == last:
         return set()
     whole_days = [f"{raw.date_column}={day}" for day in raw.days()] if not consumed else None
     folders = whole_days or raw.folders_of(range(consumed + 1, last + 1))
     rows = raw.scan(folders)
-    if not late_rows:
-        return upsert(stg_crypto_market(_past_the_mark(rows, staging)), staging, SURROGATE_KEY, notes=notes)
+    if not (late_rows or full_refresh):
+        rows = _past_the_mark(rows, staging)
+    quotes = quarantine.sift(rows, start_over=full_refresh) if quarantine else typed_quotes(rows)
+    if full_refresh or not late_rows:
+        return upsert(latest_quotes(quotes), staging, SURROGATE_KEY, full_refresh, notes=notes)
     dates = {(folder.split("/")[0].partition("=")[2],) for folder in folders}
-    quotes = as_staging_rows(typed_quotes(rows))
-    return upsert(quotes, staging, SURROGATE_KEY, prefer=WINNER_FIRST, within=dates, notes=notes)
+    return upsert(as_staging_rows(quotes), staging, SURROGATE_KEY, prefer=WINNER_FIRST, within=dates, notes=notes)
 
 
 def consumed_loads(raw: RawTable, staging: Table) -> int:

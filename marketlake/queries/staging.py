@@ -19,6 +19,7 @@ from marketlake.plans.marts import publish_marts
 from marketlake.plans.staging import (
     NATURAL_KEY,
     QUOTE_COLUMNS,
+    Quarantine,
     adopt_history,
     backfill_staging,
     create_staging_table,
@@ -178,6 +179,27 @@ BACKFILLED_STAGING_SQL = f"""
     SELECT {WINNER_COLUMNS_SQL} FROM {model_sql.over_snapshots(model_sql.winners(_CLEAN_ARCHIVES_SQL))}"""
 
 
+def staging_past_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and merge the untrusted archives and then the feed, going on past values that don't convert.
+
+    The result has the staged quotes, whose ``bad_keys`` are empty, and every quote that was set aside.
+    """
+    warehouse = Warehouse.scratch(spark)
+    quarantine = Quarantine.of(warehouse, max_share=1)
+    for name in ("raw_backfill", "raw_market"):
+        append_raw(read_table(spark, data_dir, name), warehouse.raw)
+        merge_new_loads(warehouse.raw, warehouse.staging, quarantine=quarantine)
+    set_aside = typed_quotes(quarantine.table.read(), strict=False).select(*WINNER_COLUMNS, BAD_KEYS)
+    return set_aside.union(warehouse.staging.read().select(*WINNER_COLUMNS, F.lit("")))
+
+
+_ALL_LOADS_SQL = "(FROM raw_backfill UNION ALL BY NAME FROM raw_market)"
+STAGED_AND_SET_ASIDE_SQL = f"""
+    WITH quotes AS MATERIALIZED {model_sql.typed(_ALL_LOADS_SQL)}, convertible AS (FROM quotes WHERE bad_keys = '')
+    SELECT {WINNER_COLUMNS_SQL}, bad_keys FROM quotes WHERE bad_keys <> ''
+    UNION ALL SELECT {WINNER_COLUMNS_SQL}, '' FROM {model_sql.winners("convertible")}"""
+
+
 def marts_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new raw rows and then the archives, and show the marts with the run that last rebuilt each date."""
     warehouse = warehouse_with_history(spark, data_dir)

@@ -16,6 +16,7 @@ from marketlake.plans.marts import publish_dominance, publish_marts
 from marketlake.plans.staging import (
     SURROGATE_KEY,
     WINNER_FIRST,
+    Quarantine,
     as_staging_rows,
     create_staging_table,
     merge_new_loads,
@@ -61,12 +62,20 @@ def ingest_new_files(
 
 
 def stream_stage_to_marts(
-    stage: str, warehouse: Warehouse, checkpoint: str, archive: str | None = None, every: str | None = None
+    stage: str,
+    warehouse: Warehouse,
+    checkpoint: str,
+    archive: str | None = None,
+    every: str | None = None,
+    max_bad_share: float = 0,
 ) -> StreamingQuery:
     """Keep the raw table, staging and all marts current with the files that arrive in the stage, in any order.
 
     Loaded files move to ``archive``, by default a folder of the warehouse. A batch revises only its own dates.
+    A value that doesn't convert stops the stream, unless at most ``max_bad_share`` of a batch's raw rows have one.
+    Those are then kept in ``audit.staging_quarantine``.
     """
+    quarantine = Quarantine.of(warehouse, max_bad_share)
     if not warehouse.raw.settle():
         # Until the first file comes, readers find empty tables.
         create_staging_table(warehouse.staging)
@@ -74,7 +83,7 @@ def stream_stage_to_marts(
 
     def revise() -> None:
         if warehouse.raw.settle():
-            merge_new_loads(warehouse.raw, warehouse.staging)
+            merge_new_loads(warehouse.raw, warehouse.staging, quarantine=quarantine)
             publish_marts(warehouse)
 
     archive = archive or warehouse.folder("archive")

@@ -104,6 +104,7 @@ QUERIES_AND_SQL = [
     (staging.staging_late_loads, staging.STAGING_SQL),
     (staging.staging_full_refresh, staging.REFRESHED_STAGING_SQL),
     (staging.staging_backfill, staging.BACKFILLED_STAGING_SQL),
+    (staging.staging_past_bad_values, staging.STAGED_AND_SET_ASIDE_SQL),
     (staging.marts_changed_dates, staging.REBUILT_MARTS_SQL),
     (staging.standing_check_failures, staging.STANDING_FAILURES_SQL),
 ]

@@ -130,6 +130,26 @@ def test_a_load_killed_at_any_step_is_completed_by_the_next(spark, warehouse, la
     assert len(list(archive.glob("loaded/**/*.json*"))) == 2 * len(list(archive.glob("damaged/*/*"))) == len(sent)
 
 
+def test_what_killed_loads_leave_is_listed_and_can_go_without_losing_a_row(warehouse, frame, killed_at):
+    def append(coin):
+        append_raw(frame(RAW_ROWS, (NOW, quote(coin))), warehouse.raw, load_id=coin)
+
+    def clean_up():
+        for folder in warehouse.unused_folders():
+            shutil.rmtree(files.without_host(folder))
+
+    for step in count():
+        killed = killed_at(step, lambda: append(f"coin{step}"))
+        clean_up()
+        append(f"coin{step}")
+        if not killed:
+            break
+    with Load(warehouse.raw):
+        clean_up()
+        assert len(list(Path(files.without_host(warehouse.raw.location)).glob("_pending*"))) == 1
+    assert step > 3 and loaded_ids(warehouse) == [f"coin{number}" for number in range(step + 1)]
+
+
 @pytest.mark.parametrize("cleared", [False, True])
 def test_a_load_reads_the_log_only_for_the_days_of_its_files(warehouse, landing, cleared):
     def load():
