@@ -21,6 +21,8 @@ from marketlake.queries.inputs import read_texts
 from marketlake.session import freeze
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# What is left of a document that was mostly repeated lines is a stub, and no longer resembles its copies.
+MIN_KEPT_SHARE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +33,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line of three or more documents only in the last of them.
 
-    Every row stays, even if its text is null or ends up empty, and ``n_chars`` follows a shortened text.
+    A document that loses over half its words goes. Null and empty texts stay; ``n_chars`` follows a shortened text.
     """
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return deduplicate_lines(docs).withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+    shortened = deduplicate_lines(docs, min_kept_share=MIN_KEPT_SHARE)
+    return shortened.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
