@@ -75,7 +75,7 @@ class MergeTable:
             ranks[stale] = self.ranks_at(symbols, words, stale)
 
     def _lowest_nearby(self, ranks: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """For each place, the lowest rank in its block of the word and both neighbours; ``NO_RANK`` in a finished word.
+        """The lowest rank in each place's block of its word and both neighbours; ``NO_RANK`` only in finished words.
 
         Only an earlier merge can take a symbol from a pair. Its other token is either there already, or the
         end of a chain of still earlier merges, which begins with a present pair at most ``depth`` places away.

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.columns import id_of, text_of
-from marketlake.llm.ragged import offsets_of, owners
 from marketlake.llm.texts import per_text
 
-FEATURES = "columns array<int>, values array<float>"
+log = logging.getLogger(__name__)
+
+# A sample is fetched in this many parts, and multiplied this many entries at a time, so it is never held twice.
+SAMPLE_PARTS = 16
+BLOCK_ENTRIES = 1 << 18
 MAX_ITERATIONS = 150
 REMEMBERED_STEPS = 10
 RELATIVE_TOLERANCE = 1e-6
@@ -38,12 +42,25 @@ class Features:
         return cls(count, cells >> 32, cells & 0xFFFFFFFF, occurrences.astype(np.float64))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns] * self.values, self.count)
+        """The sum of each row, with a weight for each column."""
+        return self._sums(self.rows, self.count, weights, self.columns)
+
+    def transposed_times(self, weights: np.ndarray, dimensions: int) -> np.ndarray:
+        """The sum of each column, with a weight for each row."""
+        return self._sums(self.columns, dimensions, weights, self.rows)
 
-    def to_arrow(self) -> pa.StructArray:
+    def packed(self, entry: np.dtype) -> pa.Array:
+        """Each row as the bytes of its entries, which have a ``column`` and a ``value``."""
+        entries = np.rec.fromarrays([self.columns, self.values], entry)
         offsets = np.searchsorted(self.rows, np.arange(self.count + 1))
-        lists = [self.columns.astype(np.int32), self.values.astype(np.float32)]
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, x) for x in lists], ["columns", "values"])
+        return pa.array([entries[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
+
+    def _sums(self, groups: np.ndarray, count: int, weights: np.ndarray, places: np.ndarray) -> np.ndarray:
+        sums = np.zeros(count)
+        for start in range(0, len(self.values), BLOCK_ENTRIES):
+            block = slice(start, start + BLOCK_ENTRIES)
+            sums += np.bincount(groups[block], weights.take(places[block]) * self.values[block], count)
+        return sums
 
 
 @dataclass(frozen=True)
@@ -75,11 +92,11 @@ def fit_on_sample(
     sample: DataFrame, featurize: Callable[[pa.Array], Features], dimensions: int, grades: int, penalty: float
 ) -> OrdinalModel:
     """Featurize a ``labelled_sample`` on the executors and fit a model to it. Equal texts count once per grade."""
-    features = per_text(lambda texts: featurize(texts).to_arrow(), FEATURES, F.col("text"))
+    entry = np.dtype([("column", np.min_scalar_type(dimensions)), ("value", np.float32)])
+    features = per_text(lambda texts: featurize(texts).packed(entry), "binary", F.col("text"))
     examples = sample.select(F.xxhash64("text").alias("text_hash"), "grade", features.alias("features"))
-    matrix, labels = _collect(examples.dropDuplicates(["text_hash", "grade"]))
-    # Arrow would otherwise hold on to the memory of the collected table, on top of what the fit needs.
-    pa.default_memory_pool().release_unused()
+    distinct = examples.repartition(SAMPLE_PARTS, "text_hash").dropDuplicates(["text_hash", "grade"])
+    matrix, labels = _collect(distinct, entry)
     return fit_ordinal(matrix, labels, dimensions, grades, penalty)
 
 
@@ -105,7 +122,7 @@ def fit_ordinal(features: Features, labels: np.ndarray, dimensions: int, grades:
         width = -np.expm1(cuts[labels] - cuts[labels + 1])
         loss = (np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(width)).sum()
         by_lower, by_upper = _sigmoid(lower) + (1 / width - 1), -_sigmoid(-upper) - (1 / width - 1)
-        by_weight = np.bincount(features.columns, -(by_lower + by_upper)[features.rows] * features.values, dimensions)
+        by_weight = features.transposed_times(-(by_lower + by_upper), dimensions)
         by_cut = (np.bincount(labels, by_lower, grades + 1) + np.bincount(labels + 1, by_upper))[1:-1]
         by_gap = np.cumsum(by_cut[::-1])[::-1] * np.concatenate([[1], np.diff(model.thresholds)])
         gradient = np.concatenate([by_weight + penalty * model.weights, by_gap])
@@ -114,13 +131,16 @@ def fit_ordinal(features: Features, labels: np.ndarray, dimensions: int, grades:
     return unpack(_minimize(loss_and_gradient, np.zeros(dimensions + grades - 1)))
 
 
-def _collect(examples: DataFrame) -> tuple[Features, np.ndarray]:
+def _collect(examples: DataFrame, entry: np.dtype) -> tuple[Features, np.ndarray]:
     """The features and grades of a bounded sample, in an order that is the same on every run."""
-    table = examples.select("text_hash", "grade", "features.*").toArrow()
-    table = table.sort_by([("text_hash", "ascending"), ("grade", "ascending")])
-    rows = owners(offsets_of(pc.list_value_length(table["columns"]).to_numpy()))
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return Features(len(table), rows, columns.astype(np.int64), values.copy()), table["grade"].to_numpy().copy()
+    packed, lengths, grades = bytearray(), [], []
+    for example in examples.sortWithinPartitions("text_hash", "grade").toLocalIterator():
+        packed += example.features
+        lengths.append(len(example.features) // entry.itemsize)
+        grades.append(example.grade)
+    count, entries = len(grades), np.frombuffer(packed, entry)
+    rows = np.repeat(np.arange(count, dtype=np.min_scalar_type(count)), lengths)
+    return Features(count, rows, entries["column"], entries["value"]), np.array(grades, np.int64)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -139,7 +159,8 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
             history.append((step, change))
         gain, point, (loss, gradient) = loss - trial[0], point + step, trial
         if gain <= RELATIVE_TOLERANCE * loss:
-            break
+            return point
+    log.warning("the fit ended after %d steps, while its loss of %.6g still fell by %.2g", MAX_ITERATIONS, loss, gain)
     return point
 
 

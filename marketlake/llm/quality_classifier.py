@@ -37,8 +37,8 @@ def train_quality_model(
 ) -> OrdinalModel:
     """Fit a model to ``ratings``, whose grades run from 0, the worst, to ``grades - 1``.
 
-    At most ``max_examples`` rated ids are used, chosen by hash; only their features are collected. Ratings
-    with a null id or grade, or without a document, are ignored. Of several for one id the lowest counts, and
+    At most ``max_examples`` rated ids are used, chosen by hash. Only their features are collected, at 8 bytes each.
+    Ratings with a null id or grade, or without a document, are ignored. Of several for one id the lowest counts, and
     equal texts count once. A grade out of range raises. Without any rating, all grades are equally likely.
     """
     sample = labelled_sample(docs, ratings, F.col(grade_column), max_examples, id_column, text_column)
