@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.columns import text_of
-from marketlake.llm.ragged import ranges, run_starts
+from marketlake.llm.ragged import offsets_of, ranges, run_starts, sums
 from marketlake.llm.texts import IS_LETTER, IS_LETTER_OR_DIGIT, Characters, per_text, text_pieces
 
 # The letters that digits and signs commonly stand for, and what is put between letters to break up a word.
@@ -29,10 +29,13 @@ SPACERS = " .-_*/\\~\t\N{NO-BREAK SPACE}\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZE
 LETTER_FOR_SIGN = 0.5
 LITERAL_SIGN = 4.0
 WORD_BREAK_IN_CHAIN = 3.0
+SPACER_AS_WORD_BREAK = 12.0
 SPACER_INSIDE_WORD = 5.0
 STRETCHED_SECOND = 3.0
 STRETCHED_LATER = 0.5
 DOUBLED_LETTER = 6.0
+# A disguised word casts doubt on the numbers within this many characters of it.
+SUSPECT_DISTANCE = 40
 
 # The model's symbols are a gap, a to z, any digit, and classes of all other letters.
 SYMBOL_BITS = 6
@@ -60,6 +63,13 @@ SYMBOL_OF, LETTERS_OF = _symbol_table(), _letter_table()
 IS_SIGN, IS_SPACER = LETTERS_OF[:, 0] > 0, np.isin(np.arange(len(IS_LETTER)), [*map(ord, SPACERS)])
 
 
+@dataclass(frozen=True)
+class Restored(Characters):
+    """Texts without disguises. Before each of the ``seams`` a single space was dropped, so a word may start there."""
+
+    seams: np.ndarray
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """The surprise, in nats, of each symbol after any two others: a table of fixed size."""
@@ -75,7 +85,7 @@ class CharacterModel:
         mixed = TRIGRAM_SHARE * trigram + BIGRAM_SHARE * bigram + UNIGRAM_SHARE * unigram
         return cls(-np.log(mixed).ravel().astype(np.float32))
 
-    def restore(self, texts: pa.Array) -> Characters:
+    def restore(self, texts: pa.Array) -> Restored:
         """The most likely lower-case texts behind ``texts``.
 
         Two certain characters in a row fix the model's state. So only the stretches around doubtful
@@ -92,7 +102,10 @@ class CharacterModel:
 
         codes, dropped = characters.codes.copy(), places[chosen == DROPPED]
         codes[places] = readings[np.arange(len(places)), chosen]
-        return Characters(np.delete(codes, dropped), characters.offsets - np.searchsorted(dropped, characters.offsets))
+        before, after = (IS_LETTER.take(codes[dropped + side], mode="clip") for side in (-1, 1))
+        seams = (dropped - np.arange(len(dropped)))[(codes[dropped] == ord(" ")) & before & after]
+        offsets = characters.offsets - np.searchsorted(dropped, characters.offsets)
+        return Restored(np.delete(codes, dropped), offsets, seams)
 
     def best_readings(
         self, symbols: np.ndarray, penalties: np.ndarray, starts: np.ndarray, contexts: np.ndarray
@@ -140,6 +153,7 @@ class CharacterModel:
         links = links[_count_in_run(links, 1, np.ones(len(links))) > 1]
         links = links[_count_in_run(links, 1, letter[lone[links]] | letter[lone[links + 1]]) > 0]
         gaps = ranges(lone[links] + 1, widths[links])
+        breaking, joining = _gap_penalties(codes[gaps], links, widths[links])
         breaks = np.flatnonzero(spacer & (codes != ord(" ")) & np.roll(in_word, 1) & np.roll(letter, -1))
 
         # Signs in a run that touches a letter or such a gap. Exclamation marks that end a word mean themselves.
@@ -148,6 +162,7 @@ class CharacterModel:
         signs = signs[_count_in_run(signs, 1, beside) > 0]
         goes_on = in_word[signs + 1] & (codes[signs + 1] != ord("!")) | np.isin(signs + 1, gaps)
         signs = signs[(codes[signs] != ord("!")) | goes_on]
+        signs = signs[~_in_plain_number(signs, characters, letter, in_word)]
 
         # Repeated letters. A mere double is in doubt only where the model finds it odd.
         repeats = np.flatnonzero(in_word & (codes == np.roll(codes, 1)))
@@ -162,9 +177,9 @@ class CharacterModel:
         penalties[:, LITERAL] = 0
         at_signs = np.searchsorted(places, signs)
         penalties[at_signs, LITERAL] = LITERAL_SIGN
-        penalties[np.searchsorted(places, gaps), LITERAL] = WORD_BREAK_IN_CHAIN
+        penalties[np.searchsorted(places, gaps), LITERAL] = breaking
         penalties[at_signs, FIRST_LETTER:DROPPED] = np.where(LETTERS_OF[codes[signs]] > 0, LETTER_FOR_SIGN, np.inf)
-        for droppable, penalty in ((breaks, SPACER_INSIDE_WORD), (gaps, 0), (repeats, skipping)):
+        for droppable, penalty in ((breaks, SPACER_INSIDE_WORD), (gaps, joining), (repeats, skipping)):
             penalties[np.searchsorted(places, droppable), DROPPED] = penalty
         return places, penalties
 
@@ -197,6 +212,38 @@ def _trigrams(characters: Characters) -> np.ndarray:
     return np.roll(symbols, 2) << 2 * SYMBOL_BITS | np.roll(symbols, 1) << SYMBOL_BITS | symbols
 
 
+def _gap_penalties(spacers: np.ndarray, links: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the ``spacers`` in the gaps of chains, the penalties of keeping it and of dropping it.
+
+    A writer sticks to one separator. So a gap with a space that is unlike most gaps around it, as in "b.a.d d.o.g",
+    parts two words. Where that separator is a single space, only the language model can tell.
+    """
+    offsets, chain = offsets_of(widths), links - np.arange(len(links))
+    kind, likeness = sums(spacers, offsets), np.zeros(len(links), np.int64)
+    for distance in (1, 2, 3):
+        votes = (chain[distance:] == chain[:-distance]) * np.where(kind[distance:] == kind[:-distance], 1, -1)
+        likeness[distance:] += votes
+        likeness[:-distance] += votes
+    parts_words = (likeness < 0) & (sums(spacers == ord(" "), offsets) > 0)
+    breaking = np.select([parts_words, kind == ord(" ")], [0, WORD_BREAK_IN_CHAIN], SPACER_AS_WORD_BREAK)
+    return np.repeat(breaking, widths), np.repeat(parts_words * SPACER_INSIDE_WORD, widths)
+
+
+def _in_plain_number(signs: np.ndarray, characters: Characters, letter: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+    """Which ``signs`` are a number after a name or before a short unit, as in "mp3" or "3rd", far from any disguise."""
+    offsets = np.append(run_starts(signs - np.arange(len(signs))), len(signs))
+    first, lengths = signs[offsets[:-1]], np.diff(offsets)
+    after = first + lengths
+    ends_name = letter[first - 1] & ~letter[after]
+    has_unit = ~in_word[first - 1] & letter[after] & ~(in_word[after + 1] & in_word.take(after + 2, mode="clip"))
+    is_number = (sums(SYMBOL_OF[characters.codes[signs]] == DIGIT, offsets) == lengths) & (ends_name | has_unit)
+
+    # Texts are moved apart, so that none casts doubt on the next.
+    places = first + (SUSPECT_DISTANCE + 1) * np.searchsorted(characters.offsets, first, "right")
+    before, beyond = (np.searchsorted(places[~is_number], places + side * SUSPECT_DISTANCE) for side in (-1, 1))
+    return np.repeat(is_number & (before == beyond), lengths)
+
+
 def _count_in_run(places: np.ndarray, stride: int, marks: np.ndarray) -> np.ndarray:
     """For each place, the number of marks in its run of places that follow each other at ``stride``."""
     run = np.cumsum(np.diff(places, prepend=-stride - 1) != stride)

@@ -69,6 +69,14 @@ class Characters:
         """Each character's entry in a table by code point."""
         return table.take(self.codes, mode="clip")
 
+    def span_hashes(self, starts: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+        """For each length from 1 to ``longest``, the hash that a word of that length would have at each start."""
+        values = np.zeros(len(starts), np.uint64)
+        for place in range(longest):
+            codes = self.codes.take(starts + place, mode="clip").astype(np.uint64)
+            values += codes * np.uint64(pow(HASH_BASE, place, 1 << 64))
+            yield scramble(values)
+
     def words(self, in_word: np.ndarray) -> Words:
         """The runs of characters that the table ``in_word`` accepts."""
         edges = np.flatnonzero(np.diff(self.look_up(in_word), prepend=False))

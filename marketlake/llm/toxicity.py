@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.columns import text_of, with_fields
-from marketlake.llm.deobfuscation import CharacterModel, restore_texts, train_character_model
+from marketlake.llm.deobfuscation import CharacterModel, Restored, restore_texts, train_character_model
 from marketlake.llm.ordinal import Features, OrdinalModel, fit_on_sample, labelled_sample
 from marketlake.llm.ragged import occurrence_numbers, owners
 from marketlake.llm.texts import IS_LETTER_OR_DIGIT, Characters, per_text, text_pieces
@@ -25,21 +25,48 @@ TERM_BITS = 24
 FILTER_BITS = 20
 # The log-likelihood ratio from which a term's leaning is significant at the 1% level.
 MIN_EVIDENCE = 3.32
+# Words are looked for within spaced-out letters if they have such a length, and are significant at one in a million.
+HIDDEN_LENGTHS = range(4, 21)
+SURE_EVIDENCE = 12.0
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted hashes of the terms that lean to toxic texts, and how strongly each does."""
+    """The sorted hashes of the terms that lean to toxic texts, and how strongly each does.
+
+    ``sure`` has the sorted full hashes of the words and stems behind the terms with ``SURE_EVIDENCE``.
+    """
 
     terms: np.ndarray
     strengths: np.ndarray
+    sure: np.ndarray
+
+    def set_apart(self, restored: Restored) -> Characters:
+        """The texts with spaces around each sure word that lies between seams.
+
+        Letters spaced out by single spaces don't show where their words end, and a character model often can't tell.
+        So many spans are tried that only full hashes keep chance matches out.
+        """
+        if not len(restored.seams) or not len(self.sure):
+            return restored
+        starts, ends = (np.union1d(restored.seams, restored.seams + side) for side in (-1, 1))
+        edges = []
+        for length, hashes in enumerate(restored.span_hashes(starts, HIDDEN_LENGTHS[-1]), 1):
+            if length in HIDDEN_LENGTHS:
+                stops = starts[self.sure.take(np.searchsorted(self.sure, ~hashes), mode="clip") == ~hashes] + length
+                stops = stops[ends.take(np.searchsorted(ends, stops), mode="clip") == stops]
+                edges += [stops - length, stops]
+        cuts = np.unique(np.concatenate(edges))
+        offsets = restored.offsets + np.searchsorted(cuts, restored.offsets)
+        return Characters(np.insert(restored.codes, cuts, ord(" ")), offsets)
 
     def features(self, restored: Characters) -> Features:
         """How often each term occurs, damped and scaled by its strength. A long text doesn't dilute an insult."""
         maybe_listed = np.zeros(1 << FILTER_BITS, bool)
         maybe_listed[self.terms >> TERM_BITS - FILTER_BITS] = True
         rows, columns = [], []
-        for texts, terms in _terms(restored):
+        for texts, keys in _keys(restored):
+            terms = keys >> 64 - TERM_BITS
             maybe = np.flatnonzero(maybe_listed[(terms >> TERM_BITS - FILTER_BITS).view(np.int64)])
             found = np.searchsorted(self.terms, terms[maybe]).clip(max=len(self.terms) - 1)
             listed = self.terms[found] == terms[maybe]
@@ -58,7 +85,7 @@ class ToxicityModel:
     regression: OrdinalModel
 
     def score(self, texts: pa.Array) -> pa.Array:
-        features = self.lexicon.features(self.characters.restore(texts))
+        features = self.lexicon.features(self.lexicon.set_apart(self.characters.restore(texts)))
         return pa.array(self.regression.tail_probabilities(features).ravel())
 
 
@@ -104,14 +131,14 @@ def score_toxicity(
     return with_fields(docs, per_text(model.score, "double", text_of(text_column)), columns)
 
 
-def _terms(restored: Characters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text numbers and hashes of all words, and then of their stems of each length."""
+def _keys(restored: Characters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text numbers and inverted hashes of all words, then the plain ones of their stems. A term is the top bits."""
     words = restored.words(IS_LETTER_OR_DIGIT)
     texts, lengths = owners(words.offsets), words.ends - words.starts
-    yield texts, ~words.hashes() >> 64 - TERM_BITS
+    yield texts, ~words.hashes()
     for length in STEM_LENGTHS:
         long_enough = np.flatnonzero(lengths >= length)
-        yield texts[long_enough], words.hashes(length)[long_enough] >> 64 - TERM_BITS
+        yield texts[long_enough], words.hashes(length)[long_enough]
 
 
 def _lexicon(examples: DataFrame) -> Lexicon:
@@ -120,22 +147,25 @@ def _lexicon(examples: DataFrame) -> Lexicon:
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
             grades = piece["grade"].to_numpy()
-            for texts, terms in _terms(Characters.of(piece["text"])):
+            for texts, keys in _keys(Characters.of(piece["text"])):
+                terms = keys >> 64 - TERM_BITS
                 first = occurrence_numbers(terms, np.searchsorted(texts, np.arange(len(piece) + 1))) == 0
-                distinct, term, holders = np.unique(terms[first], return_inverse=True, return_counts=True)
-                toxic = np.bincount(term, grades[texts[first]], len(distinct)).astype(np.int64)
-                yield pa.record_batch({"term": distinct.view(np.int64), "texts": holders, "toxic": toxic})
+                distinct, key, holders = np.unique(keys[first], return_inverse=True, return_counts=True)
+                toxic = np.bincount(key, grades[texts[first]], len(distinct)).astype(np.int64)
+                yield pa.record_batch({"key": distinct.view(np.int64), "texts": holders, "toxic": toxic})
 
     total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("grade") == 1)).first()
     usual = (toxic_total + 1) / (total + 2)
-    per_piece = examples.mapInArrow(count_texts, "term long, texts long, toxic long")
-    counts = per_piece.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
+    per_piece = examples.mapInArrow(count_texts, "key long, texts long, toxic long")
+    totals = F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")
+    per_term = per_piece.groupBy("key").agg(*totals).groupBy(F.shiftrightunsigned("key", 64 - TERM_BITS).alias("term"))
+    counts = per_term.agg(*totals, F.max(F.struct("toxic", "key"))["key"].alias("key"))
     toxic, texts = F.col("toxic"), F.col("texts")
     share = (toxic + usual) / (texts + 1)
     evidence = toxic * F.log(share / usual) + (texts - toxic) * F.log((1 - share) / (1 - usual))
     strength = F.log(share / (1 - share)) - float(np.log(usual / (1 - usual)))
     leaning = counts.where((toxic >= MIN_TOXIC_TEXTS) & (share > usual) & (evidence >= MIN_EVIDENCE))
-    chosen = leaning.select("term", strength.alias("strength")).toArrow()
-    terms = chosen["term"].to_numpy().view(np.uint64)
-    order = np.argsort(terms)
-    return Lexicon(terms[order], chosen["strength"].to_numpy()[order])
+    chosen = leaning.select("key", strength.alias("strength"), evidence.alias("evidence")).toArrow()
+    keys = chosen["key"].to_numpy().view(np.uint64)
+    order, sure = np.argsort(keys), np.sort(keys[chosen["evidence"].to_numpy() >= SURE_EVIDENCE])
+    return Lexicon(keys[order] >> 64 - TERM_BITS, chosen["strength"].to_numpy()[order], sure)

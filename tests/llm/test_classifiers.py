@@ -1,12 +1,13 @@
 """The quality classifier and toxicity. All texts here are made up, the insults included."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketlake.llm import deobfuscation
+from marketlake.llm import deobfuscation, ordinal
 from marketlake.llm.ordinal import Features, fit_ordinal, labelled_sample
 from marketlake.llm.quality_classifier import grade_documents, train_quality_model
 from marketlake.llm.toxicity import score_toxicity, train_toxicity_model
@@ -43,6 +44,27 @@ def test_the_fit_is_where_a_plain_likelihood_peaks():
     assert all(loss(fitted) < loss(fitted + step) for step in 0.02 * np.vstack([np.eye(4), -np.eye(4)]))
 
 
+def test_a_fit_needs_little_memory_besides_its_sample_and_says_when_it_is_cut_short(monkeypatch, caplog):
+    draw, rows = np.random.default_rng(3), np.repeat(np.arange(1000, dtype=np.uint16), 5000)
+    columns, values = draw.integers(0, 500, len(rows), np.uint16), draw.random(len(rows), np.float32) / 100
+    monkeypatch.setattr(ordinal, "MAX_ITERATIONS", 1)
+    tracemalloc.start()
+    try:
+        fit_ordinal(Features(1000, rows, columns, values), draw.integers(0, 3, 1000), 500, 3, penalty=1)
+        assert tracemalloc.get_traced_memory()[1] < values.nbytes / 2
+    finally:
+        tracemalloc.stop()
+    assert "ended after 1 steps" in caplog.text
+
+
+def test_repeated_documents_and_their_order_change_no_model(frame):
+    rows = [(seed, prose(seed, 20) + " BUY!!" * (seed % 2), 1 - seed % 2) for seed in range(30)]
+    copies = [(100 + seed, *rows[0][1:]) for seed in range(20)]
+    tables = (frame(f"{DOCS}, grade int", *own, partitions=3) for own in (rows, [*copies, *reversed(rows), *rows]))
+    plain, repeated = (train_quality_model(rated, rated, grades=2) for rated in tables)
+    assert np.array_equal(plain.weights, repeated.weights)
+
+
 def test_the_sample_is_bounded_and_ignores_odd_labels(frame):
     docs = frame(DOCS, *((doc_id, "text") for doc_id in range(50)), (None, "text"))
     labels = frame("doc_id long, grade int", (1, 2), (1, 0), (2, None), (None, 1), (99, 1))
@@ -88,6 +110,24 @@ def test_letters_are_joined_across_any_run_of_spacers(toxicity_model, separator)
     assert restored.texts().to_pylist() == INSULTS
 
 
+@pytest.mark.parametrize("inside, between", [(".", " "), (" ", "  "), ("  ", " "), ("/", ". ")])
+def test_a_gap_unlike_the_others_parts_two_words(toxicity_model, inside, between):
+    restored = toxicity_model.characters.restore(pa.array([between.join(map(inside.join, INSULTS))]))
+    assert restored.texts().to_pylist() == [between.join(INSULTS)]
+
+
+def test_numbers_in_names_are_left_alone_unless_a_disguise_is_near_in_the_same_text(toxicity_model):
+    texts = ["1d10t", "mp3 covid19 1st and 3rd 10km", "l0ser", "idio7", "l0ser idio7"]
+    restored = toxicity_model.characters.restore(pa.array(texts)).texts()
+    assert restored.to_pylist() == ["idiot", texts[1], "loser", "idio7", "loser idiot"]
+
+
+def test_a_listed_word_is_found_among_spaced_out_letters_but_not_inside_a_plain_word(toxicity_model):
+    glued = [f"{prose(seed, 3)}{insult}{prose(-seed, 3)}".replace(" ", "") for seed, insult in enumerate(INSULTS, 903)]
+    scores = toxicity_model.score(pa.array([*glued, *map(" ".join, glued), " ".join(prose(910, 6))]))
+    assert (scores.to_numpy() >= 0.5).tolist() == [False] * 3 + [True] * 3 + [False]
+
+
 def test_a_long_stretch_of_doubt_is_decoded_as_a_plain_viterbi_does():
     draw, size = np.random.default_rng(1), deobfuscation.SYMBOLS
     model = deobfuscation.CharacterModel(draw.exponential(3, size**3))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,13 +13,15 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from marketlake.llm import queries
-from marketlake.queries.inputs import read_table
+from marketlake.llm.toxicity import score_toxicity, train_toxicity_model
+from marketlake.queries.inputs import read_table, read_texts
 from marketlake.session import freeze
 from tests.llm.corpus import edited, prose, tokenizer_path
 from tests.support import assert_matches_sql, assert_rows, data_dir, sample_folders
 
 FOLDER = data_dir(sample_folders()[-1])
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+SEPARATORS = [" ", ".", "  ", "/", "\N{ZERO WIDTH SPACE}"]
 
 
 def documents():
@@ -89,6 +92,47 @@ def test_toxicity_is_right_on_held_out_documents(spark):
     assert outcomes[1, 1] > 0.85 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] < 0.01 * outcomes[0, 0]
 
 
+@pytest.fixture(scope="module")
+def flagged_shares(spark):
+    """By separator and label, the share of held-out documents that are taken for toxic."""
+    docs, held_out = read_texts(spark, data_dir("sf0.1"), "documents"), queries.is_held_out(F.col("doc_id"))
+    labels = read_table(spark, data_dir("sf0.1"), "labels")
+    model = train_toxicity_model(docs, labels.where(~held_out))
+    # The disguises are made up for this test: a separator between any two letters.
+    separators = F.explode(F.lit(["", *SEPARATORS]))
+    copies = docs.join(labels.where(held_out), "doc_id").withColumn("separator", separators)
+    broken = copies.withColumn("text", F.regexp_replace("text", F.lit(r"(?<=\p{L})(?=\p{L})"), F.col("separator")))
+    flagged = score_toxicity(broken, model).groupBy("separator", "toxic").agg(F.avg("predicted"))
+    return {(separator, toxic): share for separator, toxic, share in flagged.collect()}
+
+
+@pytest.mark.parametrize("separator", SEPARATORS)
+def test_breaking_words_up_hides_few_insults(flagged_shares, separator):
+    assert flagged_shares[separator, 1] > flagged_shares["", 1] - 0.05
+
+
+WORD_ENDS_LOST = pytest.mark.xfail(reason="1.5%: without word ends, a listed word also turns up inside longer ones")
+
+
+@pytest.mark.parametrize("separator", [pytest.param(" ", marks=WORD_ENDS_LOST), *SEPARATORS[1:]])
+def test_breaking_words_up_raises_few_false_alarms(flagged_shares, separator):
+    assert flagged_shares[separator, 0] < 0.01
+
+
+def test_near_copies_among_the_documents_share_a_class_and_no_other_document_goes(spark):
+    folder, shingles = data_dir("sf0.01"), {}
+    for doc in pq.read_table(os.path.join(folder, "documents.parquet")).to_pylist():
+        words = re.findall(r"[^\W_]+", (doc["text"] or "").lower())
+        shingles[doc["doc_id"]] = {" ".join(words[start : start + 5]) for start in range(max(1, len(words) - 4))}
+    classes, resembling = dict(queries.near_duplicates(spark, folder).select("doc_id", "class_id").collect()), set()
+    for (first, own), (second, other) in combinations(shingles.items(), 2):
+        shared = len(own & other)
+        jaccard = shared / (len(own) + len(other) - shared)
+        assert jaccard < 0.8 or classes[first] == classes[second]
+        resembling |= {first, second} if jaccard > 0.6 else set()
+    assert set() < {doc_id for doc_id, class_id in classes.items() if doc_id != class_id} <= resembling
+
+
 def test_quality_is_right_on_held_out_documents(spark, tmp_path):
     labels, held_out = read_table(spark, data_dir("sf0.1"), "labels"), queries.is_held_out(F.col("doc_id"))
     labels.where(~held_out).write.parquet(str(tmp_path / "labels.parquet"))
@@ -117,6 +161,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, frame):
     assert corpus_pipeline.encode_tokens(spark, docs, FOLDER).where("n_tokens > 100").count() == len(seen[3])
 
 
+def test_no_stub_of_a_repeated_text_gets_past_the_line_stage(spark, frame):
+    texts = [prose(0, 60), f"{prose(0, 60)}\n{prose(1, 5)}", prose(0, 60), prose(2, 5)]
+    docs = frame(DOCUMENTS, *((doc_id, text, "en", "a", len(text)) for doc_id, text in enumerate(texts)))
+    assert_rows(corpus_pipeline.drop_repeated_lines(spark, docs, FOLDER), docs.where("doc_id >= 2").collect())
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_each_stage_takes_null_repeated_and_long_rows_with_clashing_columns(spark, frame, stage):
     labels = pq.read_table(os.path.join(FOLDER, "labels.parquet")).to_pylist()
