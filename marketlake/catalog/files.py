@@ -143,11 +143,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target) if filesystem.exists(target_path) else failure
 
 
-def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> int:
-    """Do many a :func:`move` at a time, taking sources and targets as they come, and return how many there were."""
+def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]], missing_ok: bool = False) -> int:
+    """Do many a :func:`move` at a time, taking sources and targets as they come, and return how many there were.
+
+    With ``missing_ok``, a source that is gone by its turn is passed over.
+    """
+
+    def move_one(pair: tuple[str, str]) -> None:
+        try:
+            move(spark, *pair)
+        except OSError:
+            if not missing_ok or exists(spark, pair[0]):
+                raise
+
     with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
-        turns = batched(moves, CONCURRENT_MOVES)
-        return sum(len(list(pool.map(lambda pair: move(spark, *pair), turn))) for turn in turns)
+        return sum(len(list(pool.map(move_one, turn))) for turn in batched(moves, CONCURRENT_MOVES))
 
 
 def move_into(spark: SparkSession, sources: Mapping[str, str], folder: str) -> None:

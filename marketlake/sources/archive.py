@@ -78,14 +78,21 @@ class Claim:
     def take(self, arrivals: Iterable[files.DataFile], clock: Clock | None = None) -> int:
         """Move files of the stage into the claim as they are listed, and return how many there were.
 
-        With a ``clock``, each goes below a folder that gives it a load time of its own.
+        With a ``clock``, each goes below a folder that gives it a load time of its own. A file that its sender
+        has withdrawn since the listing is passed over.
         """
 
         def place(file: files.DataFile) -> str:
             folder = f"arrived_at={as_datetime(clock(file)):{LABEL_TIME_FORMAT}}/" if clock and file.size else ""
             return self._place(folder + file.relative_path, file.size)
 
-        return files.move_all(self.spark, ((file.uri, place(file)) for file in arrivals))
+        return files.move_all(self.spark, ((file.uri, place(file)) for file in arrivals), missing_ok=True)
+
+    def admit_refilled(self) -> None:
+        """Put the files that were listed without bytes, but sent anew before they were moved, with those to be read."""
+        listed = files.list_data_files(self.spark, f"{self.root}/{EMPTY_FILES}")
+        refilled = (file for file in listed if file.size)
+        files.move_all(self.spark, ((file.uri, self._place(file.relative_path, file.size)) for file in refilled))
 
     def batch(self) -> Batch:
         """The claimed files, known by their paths in the stage, with any folder that :meth:`take` has added."""

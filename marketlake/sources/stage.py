@@ -106,6 +106,7 @@ def load_new_files(
 
 def _load_and_clear(claim: Claim, raw: RawTable, archive: str, skip_repeats: bool) -> None:
     if not raw.has_load(claim.load_id):
+        claim.admit_refilled()
         if skip_repeats and raw.load_log.days():
             claim.set_aside(logged_among(claim.batch().manifest(), raw), archive, REPEATED)
         load_batch(claim.batch(), raw)

@@ -259,3 +259,38 @@ def test_appending_keeps_every_row_and_a_repeated_load_id_adds_nothing(warehouse
         warehouse.raw.read().selectExpr("day(load_date)", "source_api", "raw_payload"),
         [(1, "marketfeed", "{bad"), (2, "marketfeed", quote("a")), (1, "other", quote("b"))],
     )
+
+
+@pytest.fixture
+def after_listing(monkeypatch):
+    """Lets a sender act between the stage's first listing and the moves that follow it."""
+
+    def arrange(act):
+        list_files, waiting = files.list_data_files, [act]
+
+        def listing(*arguments):
+            listed = list(list_files(*arguments))
+            if waiting:
+                waiting.pop()()
+            return iter(listed)
+
+        monkeypatch.setattr(files, "list_data_files", listing)
+
+    return arrange
+
+
+def test_an_empty_file_that_is_sent_anew_after_the_listing_loads(warehouse, landing, after_listing):
+    put(landing, "quotes.json")
+    after_listing(lambda: put(landing, "quotes.json", quote("a")))
+    report = stage.load_stage(str(landing), warehouse, now=NOW, archive=warehouse.folder("archive"))
+    assert loaded_ids(warehouse) == ["a"]
+    assert_rows(report.select(*COUNTS), [(1, 1, 0, 1, "LOADED")])
+
+
+def test_a_file_that_is_withdrawn_after_the_listing_holds_up_no_other(warehouse, landing, after_listing, monkeypatch):
+    monkeypatch.setattr(stage, "FILES_PER_LOAD", 1)
+    for coin in "abc":
+        put(landing, f"{coin}.json", quote(coin))
+    after_listing((landing / "b.json").unlink)
+    report = stage.load_stage(str(landing), warehouse, now=NOW, archive=warehouse.folder("archive"))
+    assert loaded_ids(warehouse) == ["a", "c"] and report.count() == 2 and not any(landing.iterdir())
