@@ -8,7 +8,9 @@ all the old rows or all the new ones, a partition is written only once, and its
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
+from itertools import pairwise
 from typing import Any
 from urllib.parse import unquote
 
@@ -20,11 +22,13 @@ from marketlake.catalog import files
 from marketlake.catalog.ledger import Ledger
 from marketlake.catalog.relations import Partition, Relation, partition_filter
 from marketlake.functions.names import named
+from marketlake.functions.times import utc_now
 from marketlake.session import small_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Each write's folder is named like a partition, so that one scan can read partitions of several writes.
 WRITE_COLUMN = "_write"
+HISTORY_SCHEMA = "version bigint, published_at timestamp_ntz, partitions bigint, changed bigint, dropped bigint"
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,7 @@ class Version:
     schema: StructType = field(default_factory=StructType)
     folders: Mapping[Partition, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    published_at: datetime | None = None
 
 
 @dataclass(frozen=True)
@@ -55,16 +60,22 @@ class Table(Relation):
         """The table's published versions."""
         return Ledger(self.spark, f"{self.location}/_versions")
 
-    def version(self) -> Version:
-        """The newest published version."""
-        number = self.ledger.last_number()
-        if not number:
-            if any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.location)):
-                raise ValueError(f"{self.location} holds files without a version; write their rows to a new table")
-            return Version()
-        entry = self.ledger.entry(number)
-        folders = {_partition_in(folder): folder for folder in entry["folders"]}
-        return Version(number, StructType.fromJson(entry["schema"]), folders, entry["notes"])
+    def version(self, number: int | None = None) -> Version:
+        """The newest published version, or the one with a given number."""
+        newest = self.ledger.last_number()
+        if not newest and any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.location)):
+            raise ValueError(f"{self.location} holds files without a version; write their rows to a new table")
+        if number is not None and not 0 <= number <= newest:
+            raise ValueError(f"{self.identifier} has no version {number}; its newest is {newest}")
+        return self._stored_version(newest if number is None else number)
+
+    def history(self, limit: int = 20) -> DataFrame:
+        """The last ``limit`` versions: when each was published, and how many partitions it has, changed and dropped."""
+        newest, rows = self.version().number, []
+        for earlier, own in pairwise(map(self._stored_version, range(max(newest - limit, 0), newest + 1))):
+            changed, dropped = own.folders.items() - earlier.folders.items(), earlier.folders.keys() - own.folders
+            rows.append((own.number, own.published_at, len(own.folders), len(changed), len(dropped)))
+        return small_table(self.spark, rows, HISTORY_SCHEMA)
 
     def read(self, partitions: Collection[Partition] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of the newest or a given version, or only those of some partitions. Only these are listed.
@@ -117,6 +128,30 @@ class Table(Relation):
         """Replace the partitions that ``rows`` fall into, and keep all others but the ``dropped`` ones."""
         Draft(self).write(rows).publish(notes, dropped)
 
+    def roll_back(self, number: int) -> None:
+        """Publish an earlier version's rows, columns and notes again, as a new version. No row is copied.
+
+        So a rollback can itself be rolled back. It is refused if a clean-up has taken one of the version's folders.
+        """
+        newest, earlier = self.version(), self.version(number)
+        if not number:
+            raise ValueError("a table's first version is number 1")
+        for _, folder in earlier.folders.items() - newest.folders.items():
+            if not files.matching(self.spark, f"{self.location}/{folder}", "*.parquet"):
+                raise FileNotFoundError(f"version {number} of {self.identifier} has lost the rows in {folder}")
+        self.publish(replace(earlier, number=newest.number + 1))
+
+    def publish(self, version: Version) -> None:
+        """Make a version count, whose folders are complete and whose number follows the newest one."""
+        entry = {
+            "schema": version.schema.jsonValue(),
+            "folders": sorted(version.folders.values()),
+            "notes": version.notes,
+            "published_at": utc_now().isoformat(),
+        }
+        self.ledger.add(version.number, entry)
+        self.attach()
+
     def attach(self) -> None:
         """Let SQL find the newest version under the table's name, whichever session wrote it."""
         version = self.version()
@@ -126,10 +161,15 @@ class Table(Relation):
             folders = {partition: f"{self.location}/{folder}" for partition, folder in version.folders.items()}
             self.point_at(version.schema, version.schema.names[len(version.schema) - depth :], folders)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced rows and of overtaken, stopped writes. They may go once no reader is left on them."""
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders of replaced rows and of overtaken, stopped writes. They may go once no reader is left on them.
+
+        None of the last ``keep_versions`` versions needs them, so those can still be compared and rolled back to.
+        """
         version = self.version()
         used, unused = set(version.folders.values()), []
+        for number in range(max(version.number - keep_versions, 0) + 1, version.number):
+            used.update(self._stored_version(number).folders.values())
         depths = {folder.split("/")[0]: folder.count("/") for folder in used}
         for write in files.matching(self.spark, self.location, f"{WRITE_COLUMN}=*"):
             if write in depths:
@@ -138,6 +178,14 @@ class Table(Relation):
                 unused.append(write)
         return sorted(f"{self.location}/{folder}" for folder in unused)
 
+    def _stored_version(self, number: int) -> Version:
+        if not number:
+            return Version()
+        entry = self.ledger.entry(number)
+        folders = {_partition_in(folder): folder for folder in entry["folders"]}
+        published_at = datetime.fromisoformat(entry["published_at"]) if "published_at" in entry else None
+        return Version(number, StructType.fromJson(entry["schema"]), folders, entry["notes"], published_at)
+
 
 class Draft:
     """A table's next version while it is written. No reader sees any of it before :meth:`publish`.
@@ -190,13 +238,7 @@ class Draft:
         """Make the written partitions, or ``only`` some, part of the table, and take the ``dropped`` ones out."""
         kept = {partition: folder for partition, folder in self.base.folders.items() if partition not in dropped}
         new = {partition: folder for partition, folder in self.written.items() if only is None or partition in only}
-        entry = {
-            "schema": self.schema.jsonValue(),
-            "folders": sorted((kept | new).values()),
-            "notes": {**self.base.notes, **(notes or {})},
-        }
-        self.table.ledger.add(self.base.number + 1, entry)
-        self.table.attach()
+        self.table.publish(Version(self.base.number + 1, self.schema, kept | new, {**self.base.notes, **(notes or {})}))
 
     def _own_folder(self) -> files.WorkFolder:
         if not self._folder:

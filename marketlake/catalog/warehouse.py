@@ -88,10 +88,10 @@ class Warehouse:
         for table in self.tables():
             table.attach()
 
-    def unused_folders(self) -> list[str]:
-        """The folders that no table reads any more. The library never deletes them; a clean-up job may."""
-        written = (table for table in self.tables() if isinstance(table, Table | RawTable))
-        return [folder for table in written for folder in table.unused_folders()]
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that no table's last versions read. The library never deletes them; a clean-up job may."""
+        replaced = (table.unused_folders(keep_versions) for table in self.tables() if isinstance(table, Table))
+        return [folder for folders in (self.raw.unused_folders(), *replaced) for folder in folders]
 
     @property
     def raw(self) -> RawTable:

@@ -1,6 +1,7 @@
 """Reusable table operators. Each takes DataFrames and knows nothing about market data."""
 
 from marketlake.operators.aggregates import get_column_values, group_by, group_total, histogram, join_group_total
+from marketlake.operators.changes import row_changes, table_changes
 from marketlake.operators.columns import filter_not_null, get_filtered_columns, nullcheck, nullcheck_table, star
 from marketlake.operators.incremental import incremental_filter, upsert
 from marketlake.operators.neighbours import with_next, with_previous
@@ -31,8 +32,10 @@ __all__ = [
     "pivot_discovered",
     "rank_both_ways",
     "require_json_key",
+    "row_changes",
     "sort_report",
     "star",
+    "table_changes",
     "top_k",
     "top_k_per_group",
     "union_by_pattern",
