@@ -9,12 +9,15 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from marketlake.catalog.tables import Table
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.times import as_datetime, utc_now
+from marketlake.operators.changes import table_changes
 from marketlake.plans import refresh
 from marketlake.plans.marts import publish_marts, publish_movers
 from marketlake.plans.staging import backfill_staging
@@ -44,12 +47,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
     pages = api.listing_pages(warehouse.spark, options.run_at or utc_now(), options.pages)
+    scope = {**_scope(options), "allow_missing_pages": options.allow_missing_pages}
+    return _show(refresh.fetch_and_run(pages, _fetch(options), warehouse, options.run_at, options.archive, **scope))
+
+
+def _recover(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    fetch, since = _fetch(options), utc_now() - options.max_age
+    return _show(refresh.recover_missing_pages(fetch, warehouse, since, options.archive, options.max_bad_share))
+
+
+def _fetch(options: argparse.Namespace) -> refresh.Fetch:
     transport = api.http_transport(options.url, connections=options.connections)
-    with refresh.step("fetch"):
-        responses = api.read_paged_json(pages, transport, retry_delay=timedelta(seconds=options.retry_seconds))
-        if not options.allow_missing_pages:
-            api.require_all_pages(responses)
-    return _show(refresh.daily_market_run(responses, warehouse, options.run_at, options.archive, **_scope(options)))
+    return partial(api.read_paged_json, transport=transport, retry_delay=timedelta(seconds=options.retry_seconds))
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -72,8 +81,35 @@ def _restore(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _show(refresh.restore_warehouse(options.archive, warehouse, options.max_bad_share))
 
 
-def _unused(warehouse: Warehouse, _: argparse.Namespace) -> int:
-    for folder in warehouse.unused_folders():
+def _roll_back(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    late_rows = not options.skip_late_rows
+    return _show(refresh.roll_back_staging(warehouse, options.version, late_rows, options.max_bad_share))
+
+
+def _history(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    with refresh.step("history"):
+        _versioned(warehouse, options.table).history(options.rows).show(options.rows, truncate=False)
+    return OK
+
+
+def _changes(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    with refresh.step("changes"):
+        table = _versioned(warehouse, options.table)
+        changes = table_changes(table, options.key, options.since, options.until, options.columns)
+        changes.show(options.rows, truncate=False)
+    return OK
+
+
+def _versioned(warehouse: Warehouse, name: str) -> Table:
+    layer, _, own_name = name.partition(".")
+    table = warehouse.table(layer, own_name)
+    if not isinstance(table, Table) or not table.version().number:
+        raise ValueError(f"{name} isn't a stored table with versions")
+    return table
+
+
+def _unused(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    for folder in warehouse.unused_folders(options.keep_versions):
         print(folder)
     return OK
 
@@ -143,21 +179,32 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     run = commands.add_parser("run", help="fetch the listing and run the daily job on it")
-    run.add_argument("url", help="the listing's address, without parameters")
     run.add_argument("--pages", type=int, default=1)
-    run.add_argument("--connections", type=int, default=4, help="how many requests may be open at once")
-    run.add_argument("--retry-seconds", type=float, default=300, help="the wait before failed pages are asked again")
     run.add_argument("--allow-missing-pages", action="store_true", help="go on if some pages never succeed")
     run.add_argument("--run-at", type=_time, help="the scheduled ISO time, so that a retry loads no page twice")
     run.set_defaults(command=_run)
 
+    recover = commands.add_parser("recover", help="fetch the pages that recent runs went on without")
+    recover.add_argument("--max-age", type=_hours, default="6", help="hours after which a run is left as it is")
+    recover.set_defaults(command=_recover)
+    for command in (run, recover):
+        command.add_argument("url", help="the listing's address, without parameters")
+        command.add_argument("--connections", type=int, default=4, help="how many requests may be open at once")
+        command.add_argument("--retry-seconds", type=float, default=300, help="the wait before a page is asked again")
+
     landed = commands.add_parser("refresh", help="run the daily job on a folder of JSON-lines files")
     landed.add_argument("landing")
     landed.add_argument("--now", type=_moment, help="for a replay: an ISO time, or newest-load")
     landed.set_defaults(command=_refresh)
-    for command in (run, landed):
+
+    roll_back = commands.add_parser("roll-back", help="return staging to a version, and merge the later loads again")
+    roll_back.add_argument("version", type=int, help="a number from the history of staging")
+    roll_back.set_defaults(command=_roll_back)
+    for command in (run, landed, recover):
         command.add_argument("--archive", help="where loaded files are moved; by default a folder of the warehouse")
+    for command in (run, landed, roll_back):
         command.add_argument("--skip-late-rows", action="store_true", help="stage no row at or before the newest load")
+    for command in (run, landed):
         command.add_argument("--full-refresh", action="store_true", help="rebuild everything from all raw rows")
         command.add_argument("--check-changed-only", action="store_true", help="report only on the dates written")
         command.add_argument("--warn-after", type=_hours, default=WARN_AFTER, help="hours since a load that warn")
@@ -166,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     restore = commands.add_parser("restore", help="rebuild a lost warehouse from its archive")
     restore.add_argument("archive", help="the folder that earlier runs moved their files to")
     restore.set_defaults(command=_restore)
-    for command in (run, landed, restore):
+    for command in (run, landed, recover, restore, roll_back):
         command.add_argument(
             "--max-bad-share", type=float, default=0, help="the share of rows that may be set aside for a bad value"
         )
@@ -183,9 +230,23 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", help="query the warehouse")
     sql.add_argument("query")
-    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
     sql.set_defaults(command=_sql)
 
+    history = commands.add_parser("history", help="list a table's last versions")
+    history.set_defaults(command=_history)
+
+    changes = commands.add_parser("changes", help="show the rows that differ between two versions of a table")
+    changes.add_argument("--key", nargs="+", required=True, help="the columns that identify a row")
+    changes.add_argument("--since", type=int, required=True, help="the earlier version")
+    changes.add_argument("--until", type=int, help="the later version; by default the newest")
+    changes.add_argument("--columns", nargs="+", help="the columns to compare; by default all")
+    changes.set_defaults(command=_changes)
+    for command in (history, changes):
+        command.add_argument("table", help="a name like marts.market_dominance")
+    for command in (sql, history, changes):
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
     unused = commands.add_parser("unused", help="list the folders of replaced rows and stopped writes")
+    unused.add_argument("--keep-versions", type=int, default=1, help="how many versions of each table to spare")
     unused.set_defaults(command=_unused)
     return parser

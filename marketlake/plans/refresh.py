@@ -1,6 +1,6 @@
 """The daily job, from API responses or landed files to checked marts.
 
-Its steps are ``load``, ``verify``, ``freshness``, ``staging``, ``marts`` and ``checks``. A step
+Its steps are ``fetch``, ``load``, ``verify``, ``freshness``, ``staging``, ``marts`` and ``checks``. A step
 that fails raises :class:`StepFailed`, and no later step runs. Data checks that find violations
 are no such failure: they undo nothing and are reported. Every step is safe to run again.
 """
@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.catalog.warehouse import Warehouse
+from marketlake.functions.arguments import literal
 from marketlake.functions.times import utc_now
 from marketlake.plans.marts import publish_marts
 from marketlake.plans.staging import Quarantine, merge_new_loads
 from marketlake.plans.standing_checks import run_standing_checks, update_standing_checks
 from marketlake.quality.freshness import ERROR_AFTER, WARN_AFTER, StaleDataError, source_freshness, verify_ingestion
+from marketlake.sources.api import PAGE_KEY, require_all_pages
 from marketlake.sources.archive import replay_archive
 from marketlake.sources.raw import DEFAULT_SOURCE, loads_from
-from marketlake.sources.responses import load_responses
+from marketlake.sources.responses import finish_stopped_loads, load_responses, missing_pages, unanswered
 from marketlake.sources.stage import load_stage
 
 log = logging.getLogger(__name__)
@@ -33,6 +35,8 @@ LOAD_TIME = "ingestion_timestamp"
 
 # What the gates take as the present: a UTC time, a function such as newest_load, or None for the clock.
 Now = datetime | Callable[[Warehouse], datetime] | None
+# From pages to the attempts made at them: ``read_paged_json`` with its transport and its retries.
+Fetch = Callable[[DataFrame], DataFrame]
 
 
 class StepFailed(RuntimeError):
@@ -64,6 +68,50 @@ def daily_market_run(
     return transform_and_test(warehouse, _verify(warehouse, now), **options)
 
 
+def fetch_and_run(
+    pages: DataFrame,
+    fetch: Fetch,
+    warehouse: Warehouse,
+    now: Now = None,
+    archive: str | None = None,
+    allow_missing_pages: bool = False,
+    **options: Any,
+) -> DataFrame:
+    """Fetch those ``pages`` that the warehouse lacks, and go on as :func:`daily_market_run`.
+
+    So a retry spends no request on a page that an earlier try has loaded. A page that never succeeds
+    stops the run before anything is loaded, unless ``allow_missing_pages``.
+    """
+    with step("load"):
+        finish_stopped_loads(warehouse, archive)
+    with step("fetch"):
+        responses = fetch(unanswered(pages, warehouse))
+        if not allow_missing_pages:
+            require_all_pages(responses)
+    return daily_market_run(responses, warehouse, now, archive, **options)
+
+
+def recover_missing_pages(
+    fetch: Fetch, warehouse: Warehouse, since: datetime | None, archive: str | None = None, max_bad_share: float = 0
+) -> DataFrame:
+    """Ask again for the pages that earlier runs went on without, correct their days, and report the standing checks.
+
+    A page is loaded with the time of its run. As a live listing shows only the present, just the runs from
+    ``since`` on are completed; pass None for a source that answers for any time. Pages that fail again stay
+    listed. No gate applies. ``max_bad_share`` is as in :func:`transform_and_test`.
+    """
+    with step("load"):
+        finish_stopped_loads(warehouse, archive)
+        if not warehouse.raw.settle():
+            raise FileNotFoundError(f"{warehouse.root} holds no load")
+    with step("fetch"):
+        pages = missing_pages(warehouse).select(*PAGE_KEY)
+        responses = fetch(pages.where(F.col("run_at") >= literal(since)) if since else pages)
+    with step("load"):
+        load_responses(responses, warehouse, archive=archive)
+    return _build(warehouse, max_bad_share=max_bad_share)
+
+
 def refresh_market(
     warehouse: Warehouse, landing: str | None = None, archive: str | None = None, now: Now = None, **options: Any
 ) -> DataFrame:
@@ -106,6 +154,20 @@ def restore_warehouse(archive: str, warehouse: Warehouse, max_bad_share: float =
     return _build(warehouse, max_bad_share=max_bad_share)
 
 
+def roll_back_staging(
+    warehouse: Warehouse, version: int, late_rows: bool = True, max_bad_share: float = 0
+) -> DataFrame:
+    """Undo what went into staging after a version without passing the raw table, such as a wrong backfill.
+
+    Staging returns to that version, and with it to the loads that it had consumed then. The later loads are
+    merged again, the marts rebuild the dates that differ, and the standing checks are reported. After a
+    stop, call it again or leave the rest to the next run. The options are as in :func:`transform_and_test`.
+    """
+    with step("staging"):
+        warehouse.staging.roll_back(version)
+    return _build(warehouse, late_rows=late_rows, max_bad_share=max_bad_share)
+
+
 def transform_and_test(
     warehouse: Warehouse,
     now: Now = None,

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from marketlake.catalog import files
 from marketlake.catalog.raw_table import LoadTable
-from marketlake.catalog.tables import Table, materialize_table
+from marketlake.catalog.tables import materialize_table
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.times import utc_now
 from marketlake.operators.joins import join_null_safe
-from marketlake.session import run_concurrently
+from marketlake.session import run_concurrently, small_table
 from marketlake.sources.api import PAGE_KEY, RESPONSE_COLUMNS, failed_responses, with_records
 from marketlake.sources.archive import OUTCOMES, Claim, read_outcomes
 from marketlake.sources.batches import load_batch
@@ -24,6 +24,8 @@ from marketlake.sources.raw import DEFAULT_SOURCE
 log = logging.getLogger(__name__)
 
 RESPONSE_KEY = ["response_id", *PAGE_KEY]
+MISSING_PAGES = "missing_pages"
+MISSING_PAGES_SCHEMA = "run_at timestamp_ntz, page_no bigint, failed_attempts bigint"
 
 
 def load_responses(
@@ -35,16 +37,12 @@ def load_responses(
     by default a folder of the warehouse. They count in the same step as their responses' rows in the
     response log. What a stopped call has left in the stage is loaded first.
 
-    The failed responses are kept as ``audit.failed_responses``, and their pages as
-    ``audit.missing_pages`` unless some other response, of this call or an earlier one, has supplied them.
+    The failed responses are kept as ``audit.failed_responses``. Their pages join the :func:`missing_pages`,
+    unless some other response, of this call or an earlier one, has supplied them.
     """
     spark, raw = warehouse.spark, warehouse.raw
     stage, archive = warehouse.folder("stage"), archive or warehouse.folder("archive")
-    raw.settle()
-    for left in Claim.waiting(spark, stage):
-        if not raw.has_load(left.load_id):
-            load_batch(left.batch(), raw)
-        left.shelve(archive)
+    finish_stopped_loads(warehouse, archive)
 
     known, claim = _logged_beside(responses, raw.response_log), Claim(spark, stage, source_api, utc_now())
     staged = _stage(join_null_safe(responses.select(*RESPONSE_COLUMNS), known, RESPONSE_KEY, "left_anti"), claim)
@@ -52,7 +50,7 @@ def load_responses(
     failures = warehouse.table("audit", "failed_responses")
     reports = [
         lambda: failures.replace(failures.clustered(failed_responses(outcomes))),
-        partial(_report_missing_pages, outcomes, known, warehouse.table("audit", "missing_pages")),
+        partial(_update_missing_pages, outcomes, known, warehouse),
     ]
     run_concurrently(spark, [lambda: load_batch(claim.batch(), raw), *reports] if staged else reports)
     if staged:
@@ -60,6 +58,35 @@ def load_responses(
     return failures.read()
 
 
+def finish_stopped_loads(warehouse: Warehouse, archive: str | None = None) -> None:
+    """Load, report and archive what stopped calls of :func:`load_responses` have left in the warehouse's stage."""
+    spark, raw = warehouse.spark, warehouse.raw
+    raw.settle()
+    for left in Claim.waiting(spark, warehouse.folder("stage")):
+        if not raw.has_load(left.load_id):
+            load_batch(left.batch(), raw)
+        if files.exists(spark, f"{left.root}/{OUTCOMES}"):
+            outcomes = read_outcomes(spark, [left.root])
+            _update_missing_pages(outcomes, _logged_beside(outcomes, raw.response_log), warehouse)
+        left.shelve(archive or warehouse.folder("archive"))
+
+
+def unanswered(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Those of the ``(run_at, page_no)`` rows that no loaded response has supplied."""
+    return join_null_safe(pages, _logged_beside(pages, warehouse.raw.response_log), PAGE_KEY, "left_anti")
+
+
+def missing_pages(warehouse: Warehouse) -> DataFrame:
+    """The pages of all runs that were asked for and haven't come. The totals of their days are too low.
+
+    A page stays in ``audit.missing_pages`` until a response supplies it. Its ``failed_attempts`` are those
+    of the last load that had any.
+    """
+    table = warehouse.table("audit", MISSING_PAGES)
+    stored = table.version()
+    return table.read(version=stored) if stored.number else small_table(warehouse.spark, [], MISSING_PAGES_SCHEMA)
+
+
 def _logged_beside(responses: DataFrame, response_log: LoadTable) -> DataFrame:
     """The loaded responses of the days that ``responses`` are from. The rest of the log isn't listed."""
     days = responses.select(F.col("run_at").cast("date")).distinct().collect() if response_log.days() else []
@@ -84,9 +111,13 @@ def _stage(responses: DataFrame, claim: Claim) -> bool:
     return True
 
 
-def _report_missing_pages(outcomes: DataFrame, known: DataFrame, table: Table) -> None:
-    attempts = outcomes.select(*known.columns).union(known).groupBy(*PAGE_KEY)
-    pages = attempts.agg(F.count("*").alias("failed_attempts"), F.count("n_records").alias("answers"))
-    missing = materialize_table(pages.where("answers = 0").drop("answers"), table).count()
-    if missing:
-        log.warning("going on without %d page(s), which %s lists", missing, table.identifier)
+def _update_missing_pages(outcomes: DataFrame, known: DataFrame, warehouse: Warehouse) -> None:
+    """Add the pages that a load lacks and strike those that it has. Doing so twice changes nothing."""
+    table = warehouse.table("audit", MISSING_PAGES)
+    attempts = outcomes.select(*known.columns).union(known).withColumn("attempts", F.lit(1))
+    pages = attempts.unionByName(missing_pages(warehouse), allowMissingColumns=True).groupBy(*PAGE_KEY)
+    failed = F.coalesce(F.sum("attempts"), F.max("failed_attempts"))
+    tally = pages.agg(failed.alias("failed_attempts"), F.count("n_records").alias("answers"))
+    missing = materialize_table(tally.where("answers = 0").drop("answers"), table)
+    if lacking := join_null_safe(missing, outcomes, PAGE_KEY, "left_semi").count():
+        log.warning("going on without %d page(s), which %s lists", lacking, table.identifier)

@@ -289,3 +289,31 @@ def test_command_line_restores_from_an_archive_and_lists_unused_folders(spark, c
     assert command("refresh", landing, "--now", "newest-load", "--full-refresh") == cli.OK
     assert command("unused") == cli.OK
     assert replaced.split("/")[0] in capsys.readouterr().out
+
+
+def test_command_line_recovers_a_page_and_shows_and_undoes_changes(command, warehouse, monkeypatch, capsys):
+    bodies, http_transport = {"1": f"[{healthy('a', 10)}]", "2": f"[{healthy('b', 90)}]"}, api.http_transport
+
+    def serve(*pages):
+        def endpoint(url, timeout):
+            response = io.BytesIO(bodies[url[-1]].encode())
+            response.status = 200 if url[-1] in pages else 503
+            return response
+
+        monkeypatch.setattr(api, "http_transport", partial(http_transport, opener=endpoint))
+
+    feed = ["https://feed.invalid/list", "--retry-seconds", 0, "--connections", 1]
+    serve("1")
+    assert command("recover", *feed) == cli.STEP_FAILED
+    assert command("run", *feed, "--pages", 2, "--allow-missing-pages") == cli.OK
+    serve("2")
+    assert command("recover", *feed) == cli.OK
+    assert command("history", "marts.market_dominance") == cli.OK
+    assert "|2      |20" in capsys.readouterr().out
+
+    compared = ["--key", "report_date", "coin_id", "--since", 1, "--columns", "market_dominance_pct"]
+    assert command("changes", "marts.market_dominance", *compared) == cli.OK
+    assert "|revised|{100.0}|{10.0}|" in capsys.readouterr().out
+    assert command("history", "marts.top_movers_daily") == command("roll-back", 9) == cli.STEP_FAILED
+    assert command("roll-back", 1) == cli.OK
+    assert_rows(shares(warehouse), [("a", 10.0), ("b", 90.0)])
