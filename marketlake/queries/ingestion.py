@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.catalog.files import WorkFolder
 from marketlake.catalog.warehouse import Warehouse
 from marketlake.functions.json_values import text_under
+from marketlake.operators.changes import table_changes
 from marketlake.operators.joins import join_null_safe
 from marketlake.operators.payloads import JsonField, flatten_payload
 from marketlake.plans import refresh
@@ -158,3 +161,48 @@ DAILY_MARKET_SQL = f"""
     SELECT report_date, coin_id, symbol, current_price_usd, price_range_usd, market_cap_usd, market_dominance_pct,
            price_change_pct_24h, rank_by_gain, rank_by_loss
     FROM {model_sql.marts(model_sql.winners(model_sql.typed(RESPONSE_RECORDS_SQL)))}"""
+
+
+def dominance_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish after one request per page, recover the missing pages with two more, and show the shares that changed."""
+    warehouse, request_log = Warehouse.scratch(spark), read_table(spark, data_dir, "api_responses")
+    pages, replay = request_log.select(*api.PAGE_KEY).distinct(), api.replay_transport(request_log)
+    first_try = partial(api.read_paged_json, transport=replay, max_attempts=1)
+    retries = partial(api.read_paged_json, transport=lambda asked, number: replay(asked, number + 1), max_attempts=2)
+
+    refresh.fetch_and_run(pages, first_try, warehouse, now=refresh.newest_load, allow_missing_pages=True)
+    shares, key = warehouse.table("marts", "market_dominance"), ["report_date", "coin_id"]
+    published = shares.version().number
+    refresh.recover_missing_pages(retries, warehouse, since=None)
+    return table_changes(shares, key, published, columns=["market_cap_usd", "market_dominance_pct"]).selectExpr(
+        *key,
+        "change",
+        "old.market_cap_usd AS old_market_cap_usd",
+        "new.market_cap_usd AS new_market_cap_usd",
+        "old.market_dominance_pct AS old_dominance_pct",
+        "new.market_dominance_pct AS new_dominance_pct",
+    )
+
+
+DOMINANCE_REVISIONS_SQL = f"""
+    WITH numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY run_at, page_no ORDER BY attempt_no, response_id) AS n
+        FROM api_responses
+    ), answers AS (
+        SELECT * FROM numbered WHERE n <= 3 AND http_status = 200 AND {model_sql.is_array("response_body")}
+        QUALIFY n = min(n) OVER (PARTITION BY run_at, page_no)
+    ), records AS (
+        SELECT n, run_at AS ingestion_timestamp,
+               CAST(unnest(json_extract(response_body, '$[*]')) AS VARCHAR) AS raw_payload
+        FROM answers
+    ), quotes AS MATERIALIZED {model_sql.typed("records")},
+    earlier AS {model_sql.marts(model_sql.winners("(SELECT * FROM quotes WHERE n = 1)"))},
+    later AS {model_sql.marts(model_sql.winners("quotes"))}
+    SELECT later.report_date, later.coin_id,
+           CASE WHEN earlier.report_date IS NULL THEN 'added' ELSE 'revised' END AS change,
+           earlier.market_cap_usd AS old_market_cap_usd, later.market_cap_usd AS new_market_cap_usd,
+           earlier.market_dominance_pct AS old_dominance_pct, later.market_dominance_pct AS new_dominance_pct
+    FROM later LEFT JOIN earlier
+        ON later.report_date = earlier.report_date AND later.coin_id IS NOT DISTINCT FROM earlier.coin_id
+    WHERE change = 'added' OR old_market_cap_usd IS DISTINCT FROM new_market_cap_usd
+       OR old_dominance_pct IS DISTINCT FROM new_dominance_pct"""

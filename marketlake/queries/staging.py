@@ -200,6 +200,29 @@ STAGED_AND_SET_ASIDE_SQL = f"""
     UNION ALL SELECT {WINNER_COLUMNS_SQL}, '' FROM {model_sql.winners("convertible")}"""
 
 
+def backfill_rolled_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo a backfill after the feed's last delivery has come in on top of it, and show the dominance mart then."""
+    warehouse, feed = Warehouse.scratch(spark), read_texts(spark, data_dir, "raw_market")
+    is_last = F.col("batch_no") == F.lit(feed.agg(F.max("batch_no")).first()[0])
+    append_raw(feed.where(~is_last), warehouse.raw)
+    merge_new_loads(warehouse.raw, warehouse.staging)
+    sound = warehouse.staging.version().number
+
+    quarantine = warehouse.table("audit", "backfill_quarantine")
+    backfill_staging(read_texts(spark, data_dir, "raw_backfill"), warehouse.staging, quarantine)
+    append_raw(feed.where(is_last), warehouse.raw)
+    merge_new_loads(warehouse.raw, warehouse.staging)
+    publish_marts(warehouse)
+
+    refresh.roll_back_staging(warehouse, sound)
+    shares = warehouse.scan_layer("marts", "market_dominance")
+    return shares.select("report_date", "coin_id", "market_cap_usd", "market_dominance_pct")
+
+
+DOMINANCE_OF_FEED_SQL = f"""
+    SELECT report_date, coin_id, market_cap_usd, market_dominance_pct FROM {model_sql.marts(FULL_BUILD_SQL)}"""
+
+
 def marts_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new raw rows and then the archives, and show the marts with the run that last rebuilt each date."""
     warehouse = warehouse_with_history(spark, data_dir)

@@ -57,6 +57,7 @@ QUERIES_AND_SQL = [
     (ingestion.read_paged_json, ingestion.PAGE_OUTCOMES_SQL),
     (ingestion.failed_responses, ingestion.FAILED_RESPONSES_SQL),
     (ingestion.missing_pages, ingestion.MISSING_PAGES_SQL),
+    (ingestion.dominance_revisions, ingestion.DOMINANCE_REVISIONS_SQL),
     (ingestion.staged_records, ingestion.STAGED_RECORDS_SQL),
     (ingestion.ingest_api_responses, ingestion.LANDED_RECORDS_SQL),
     (ingestion.append_archives, ingestion.APPENDED_ARCHIVES_SQL),
@@ -105,6 +106,7 @@ QUERIES_AND_SQL = [
     (staging.staging_full_refresh, staging.REFRESHED_STAGING_SQL),
     (staging.staging_backfill, staging.BACKFILLED_STAGING_SQL),
     (staging.staging_past_bad_values, staging.STAGED_AND_SET_ASIDE_SQL),
+    (staging.backfill_rolled_back, staging.DOMINANCE_OF_FEED_SQL),
     (staging.marts_changed_dates, staging.REBUILT_MARTS_SQL),
     (staging.standing_check_failures, staging.STANDING_FAILURES_SQL),
 ]
