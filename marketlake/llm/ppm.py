@@ -19,14 +19,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.columns import join_growing
 from marketlake.llm.ragged import offsets_of
 from marketlake.llm.tallies import add_the_rest, count_keys, left_over, most_frequent, sum_in_place
 from marketlake.operators.unions import stack
-from marketlake.session import freeze
+from marketlake.session import freeze, small_table
 
 # No UTF-8 text holds this byte. It fills the context before a text, and is coded once as its end.
 BOUNDARY = 0xFF
@@ -50,6 +50,19 @@ class PpmModel:
     symbols: DataFrame
     escapes: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, to score with in other sessions. A stopped write can't be loaded."""
+        self.symbols.write.parquet(f"{folder}/symbols")
+        self.escapes.write.parquet(f"{folder}/escapes")
+        spark, settings = self.symbols.sparkSession, [(self.order, self.lower_case)]
+        small_table(spark, settings, "order int, lower_case boolean").write.parquet(f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PpmModel:
+        """The model that :meth:`save` has written. Its tables stay where they are."""
+        settings, *tables = (spark.read.parquet(f"{folder}/{name}") for name in ("settings", "symbols", "escapes"))
+        return cls(*settings.first(), *tables)
+
 
 def train_ppm(
     docs: DataFrame, order: int = 4, escape: str = "D", lower_case: bool = True, text_column: str = "text"
@@ -59,11 +72,10 @@ def train_ppm(
     ``lower_case`` folds A to Z, here and in scoring. A null or empty text teaches only an end. Repeated rows
     count each time, and the order of rows doesn't matter. Without any row, every byte costs 8 bits.
     """
-    if not 0 <= order <= MAX_ORDER or escape not in DISCOUNTS:
-        raise ValueError(f"order must lie between 0 and {MAX_ORDER}, and escape be one of {list(DISCOUNTS)}")
+    discount = discount_of(order, escape)
 
     def count(texts: pa.Array) -> pa.Table:
-        grams, counts = np.unique(_grams(texts, order, lower_case)[0], return_counts=True)
+        grams, counts = np.unique(packed_grams(texts, order, lower_case)[0], return_counts=True)
         return pa.table({"key": grams, "n": counts})
 
     levels = [freeze(count_keys(docs, text_column, count, "long"), "grams")]
@@ -73,7 +85,7 @@ def train_ppm(
 
     # A context has at most 256 next bytes, and a gram at most 256 longer ones, so no key below is hot.
     context = Window.partitionBy("context")
-    weight, escape_weight = F.col("n") - DISCOUNTS[escape], F.count("*").over(context) * (1 - DISCOUNTS[escape])
+    weight, escape_weight = F.col("n") - discount, F.count("*").over(context) * (1 - discount)
     weights = {"weight": weight, "escape": escape_weight, "total": F.sum(weight).over(context) + escape_weight}
     weighed = grams.withColumn("context", F.shiftright("key", 8)).withColumns(weights)
     symbols = freeze(weighed.withColumn("bits", F.log2(F.col("total") / F.col("weight"))), "symbols")
@@ -100,7 +112,7 @@ def score_ppm(
     shared = docs.sparkSession.sparkContext.broadcast(_Lookup.of(*(column.to_numpy() for column in frequent.columns)))
 
     def add_up(texts: pa.Array) -> pa.StructArray:
-        grams, offsets = _grams(texts, order, lower_case)
+        grams, offsets = packed_grams(texts, order, lower_case)
         bits, missed = shared.value.find(grams)
         rest = pa.ListArray.from_arrays(np.searchsorted(missed, offsets), grams[missed])
         sums = [np.diff(offsets), np.add.reduceat(bits, offsets[:-1]), rest]
@@ -108,15 +120,24 @@ def score_ppm(
 
     partial = sum_in_place(docs, id_column, text_column, add_up, "length long, bits double, rest array<long>")
     prices = _code_lengths(left_over(partial).select("key").distinct(), model)
-    return add_the_rest(partial, prices, {"bits": F.col("bits")}).select(
-        F.col("id").alias(id_column),
-        "bits",
-        (F.col("bits") / F.col("length")).alias("bits_per_byte"),
-        (F.col("bits") * -math.log10(2)).alias("score"),
-    )
+    sums = add_the_rest(partial, prices, {"bits": F.col("bits")})
+    scores = code_length_columns(F.col("bits"), F.col("length"))
+    return sums.select(F.col("id").alias(id_column), *(value.alias(name) for name, value in scores.items()))
+
+
+def discount_of(order: int, escape: str) -> float:
+    """The discount of an escape method. This raises unless both settings are supported."""
+    if not 0 <= order <= MAX_ORDER or escape not in DISCOUNTS:
+        raise ValueError(f"order must lie between 0 and {MAX_ORDER}, and escape be one of {list(DISCOUNTS)}")
+    return DISCOUNTS[escape]
+
+
+def code_length_columns(bits: Column, length: Column) -> dict[str, Column]:
+    """What is reported of a text that takes ``bits`` for its ``length`` in bytes."""
+    return {"bits": bits, "bits_per_byte": bits / length, "score": bits * -math.log10(2)}
 
 
-def _grams(texts: pa.Array, order: int, lower_case: bool) -> tuple[np.ndarray, np.ndarray]:
+def packed_grams(texts: pa.Array, order: int, lower_case: bool) -> tuple[np.ndarray, np.ndarray]:
     """The full-order gram at each byte and at the end of each text, and where each text's grams start."""
     encoded = (pc.ascii_lower(texts) if lower_case else texts).cast(pa.binary())
     padded = pc.binary_join_element_wise(bytes([BOUNDARY] * order), encoded, bytes([BOUNDARY]), b"")

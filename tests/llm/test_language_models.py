@@ -7,15 +7,19 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketlake.llm import queries, tallies
-from marketlake.llm.ppm import score_ppm, train_ppm
+from marketlake.llm.adaptive_ppm import code_lengths, score_adaptive_ppm
+from marketlake.llm.ppm import PpmModel, packed_grams, score_ppm, train_ppm
 from marketlake.llm.unigram import score_unigram, train_unigram
 from marketlake.queries.inputs import read_table
 from marketlake.session import freeze
 from tests.llm.corpus import DOCS, prose
-from tests.support import assert_rows, data_dir, duckdb_over, sample_folders
+from tests.support import assert_rows, data_dir, duckdb_over, plan_of, sample_folders
 
 TRAINING = ["abracadabra", "abracadabra", "The cat, THE Ünïcode 🚀", None, "", " a\x0bb\x1cc d\n", prose(0, 400)]
 UNSEEN = ["abraxas", "\x00zzz ÿ", "cadabra the", prose(1, 30), "ab" * 600_000, "x" * 100]
@@ -28,10 +32,13 @@ class PlainPpm:
     def __init__(self, texts, order, discount):
         self.order, self.discount, self.trie = order, discount, defaultdict(Counter)
         for context, byte in (step for text in texts for step in self.steps(text)):
-            for start in range(order + 1):
-                self.trie[context[start:]][byte] += 1
-                if self.trie[context[start:]][byte] > 1:
-                    break
+            self.learn(context, byte)
+
+    def learn(self, context, byte):
+        for start in range(self.order + 1):
+            self.trie[context[start:]][byte] += 1
+            if self.trie[context[start:]][byte] > 1:
+                break
 
     def steps(self, text):
         padded = b"\xff" * self.order + (text or "").encode().lower() + b"\xff"
@@ -52,6 +59,14 @@ class PlainPpm:
         return -sum(times * math.log2(self.probability(*step)) for step, times in Counter(self.steps(text)).items())
 
 
+def adaptive_bits(text, order, discount):
+    model, lengths = PlainPpm([], order, discount), []
+    for step in model.steps(text):
+        lengths.append(-math.log2(model.probability(*step)))
+        model.learn(*step)
+    return math.fsum(lengths)
+
+
 @pytest.fixture(scope="module")
 def rows():
     return [*enumerate(TRAINING + UNSEEN), (0, "another text with the first id"), (1, TRAINING[1]), (None, "no id")]
@@ -84,6 +99,34 @@ def test_code_lengths_are_those_of_the_plain_model(frame, docs, rows, monkeypatc
     assert_close(score_ppm(docs, model, shared_grams=shared_grams), expected)
 
 
+@settings(max_examples=300)
+@given(
+    st.lists(st.text("aAb ", max_size=120) | st.text(max_size=60), min_size=1, max_size=4),
+    st.integers(0, 6),
+    st.sampled_from([0.0, 0.5]),
+)
+def test_adaptive_code_lengths_are_those_of_learning_byte_by_byte(texts, order, discount):
+    found = code_lengths(*packed_grams(pa.array(texts), order, True), order, discount)
+    assert list(found) == pytest.approx([adaptive_bits(text, order, discount) for text in texts], rel=1e-9)
+
+
+def test_adaptive_scores_of_odd_rows(frame, docs, rows):
+    lengths = [(doc_id, adaptive_bits(text, 4, 0.5), len((text or "").encode()) + 1) for doc_id, text in rows]
+    expected = [(doc_id, "mine", bits, bits / length, -bits * math.log10(2)) for doc_id, bits, length in lengths]
+    assert_close(score_adaptive_ppm(docs).select("doc_id", "sums", "bits", "bits_per_byte", "score"), expected)
+    assert score_adaptive_ppm(frame(DOCS)).isEmpty()
+    assert "Exchange" not in plan_of(score_adaptive_ppm(frame(DOCS, (1, "a"))))
+
+
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, frame, tmp_path):
+    texts, folder = frame(DOCS, (1, "ABRAcadabra"), (2, None), (3, "zebra")), str(tmp_path / "model")
+    model = train_ppm(texts.where("doc_id < 3"), order=1, lower_case=False)
+    model.save(folder)
+    assert_close(score_ppm(texts, PpmModel.load(spark, folder)), score_ppm(texts, model).collect())
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        model.save(folder)
+
+
 @pytest.mark.parametrize("shared_tokens", [0, 10**6])
 def test_the_baseline_follows_its_formula(frame, docs, rows, shared_tokens):
     def tokens(text):
