@@ -3,12 +3,15 @@
 Bigrams are ranked from rare to common, and a word's prefix is its three rarest. Two of these that don't overlap are
 its pivots, and one edit can spoil only one of them. Of two near words, take the one whose prefix ends at the lower
 rank. Its intact pivot is then in the other's prefix, at most one place away. So no pair escapes the join of the two.
+
+There are few bigrams, so their lists are long. Each list is therefore split by frames. A frame is a word's length
+and what is left of it around a gap. The gaps cover the word, so near words share the frame whose gap holds their
+edit. At first the gaps are the word's thirds. Where too many words share a frame, its gap is cut into thirds again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,42 +28,50 @@ SHORTEST_WORD = PREFIX_GRAMS + GRAM_LENGTH - 1
 # Bigrams are hashed into this many classes, which bounds the table of their frequencies for any alphabet.
 # Bigrams that share a class count as equal, which can only add candidates.
 GRAM_CLASSES = 1 << 16
-WORD_PARTS = 3
+GAP_PARTS = 3
+FRAME_WORDS = 256
 SHORT_WORD_BYTES = 100
 SIGNATURE = (
     "last_rank int, prefix array<struct<rank: int, first: int, last: int>>, pivots array<struct<rank: int, place: int>>"
 )
 
 
-def near_pairs(words: DataFrame) -> DataFrame:
+def near_pairs(words: DataFrame, frame_words: int = FRAME_WORDS) -> DataFrame:
     """``left`` and ``right``, two rows of ``words`` as structs, once for each pair that is one edit apart.
 
     An edit inserts, deletes or replaces one code point. The column ``word`` must hold distinct words of at
-    least ``SHORTEST_WORD`` code points.
+    least ``SHORTEST_WORD`` code points. ``frame_words`` changes only the work; see :func:`candidate_pairs`.
+    """
+    candidates, left, right = candidate_pairs(words, frame_words), F.col("left.word"), F.col("right.word")
+    # Spark's edit distance is the quickest way to rule out short words, but its time grows with the squared length.
+    likely = candidates.where((F.octet_length(left) > SHORT_WORD_BYTES) | (F.levenshtein(left, right, 1) == 1))
+    verified = likely.distinct().withColumn("is_near", once(_one_edit_apart(left, right)))
+    return verified.where("is_near").drop("is_near")
+
+
+def candidate_pairs(words: DataFrame, frame_words: int = FRAME_WORDS) -> DataFrame:
+    """``left`` and ``right`` for each pivot that meets a gram of another word's prefix. No near pair is missing.
 
-    There are few bigrams, so their lists are long. Each list is therefore split by the length of the prefix's
-    word and by what is left of it without one third, since the edit lies in one of the thirds. That loses no pair.
+    A list holds at most ``frame_words`` words, unless its gap is one code point, in which case they are all near
+    each other. So the candidates grow with the words and their true pairs, however many words share a stem.
     """
     frequencies = _gram_frequencies(words)
     signature = per_text(lambda texts: signatures(texts, frequencies), SIGNATURE, F.col("word")).alias("signature")
     signed = words.select(F.struct(*words.columns).alias("row"), signature).select("row", "signature.*")
     signed = freeze(signed.withColumn("length", F.length("row.word")), "signatures")
 
-    prefixes = signed.selectExpr("row AS right", "length", "last_rank AS reach", "inline(array_distinct(prefix))")
-    prefixes = prefixes.select("right", "reach", "first", "last", _lists("right.word").alias("list"))
-    pivots = signed.selectExpr("row AS left", "length", "last_rank", "inline(pivots)")
+    crowded, gram_list = _crowded_frames(signed, frame_words), F.xxhash64("rank", "frame").alias("list")
+    prefixes = _framed(signed, crowded).select("*", F.inline(F.array_distinct("prefix")))
+    prefixes = prefixes.select(F.expr("row AS right"), F.expr("last_rank AS reach"), "first", "last", gram_list)
     # An insertion moves the grams after it one place on, a deletion one place back.
-    pivots = pivots.withColumn("growth", F.explode(F.lit([-1, 0, 1]))).withColumn("length", F.expr("length + growth"))
-    pivots = pivots.select("left", "last_rank", "place", "growth", _lists("left.word").alias("list"))
+    grown = signed.withColumn("growth", F.explode(F.lit([-1, 0, 1]))).withColumn("length", F.expr("length + growth"))
+    pivots = _framed(grown, crowded).select("*", F.inline("pivots"))
+    pivots = pivots.select(F.expr("row AS left"), "last_rank", "place", "growth", gram_list)
     in_reach = F.expr("place + greatest(growth, 0) >= first AND place + least(growth, 0) <= last")
 
     left, right = F.col("left.word"), F.col("right.word")
     leads = (F.col("last_rank") < F.col("reach")) | ((F.col("last_rank") == F.col("reach")) & (left < right))
-    candidates = pivots.join(prefixes.hint("merge"), "list").where(leads & in_reach)
-    # Spark's edit distance is the quickest way to rule out short words, but its time grows with the squared length.
-    likely = candidates.where((F.octet_length(left) > SHORT_WORD_BYTES) | (F.levenshtein(left, right, 1) == 1))
-    verified = likely.select("left", "right").distinct().withColumn("is_near", once(_one_edit_apart(left, right)))
-    return verified.where("is_near").drop("is_near")
+    return pivots.join(prefixes.hint("merge"), "list").where(leads & in_reach).select("left", "right")
 
 
 def signatures(words: pa.Array, frequencies: np.ndarray) -> pa.StructArray:
@@ -136,12 +147,37 @@ def _one_edit_apart(first: Column, second: Column) -> Column:
     return (F.abs(F.length(first) - F.length(second)) <= 1) & (F.right(first, rest) == F.right(second, rest))
 
 
-def _lists(word: str) -> Column:
-    """A row for each list that a gram is filed in. Their keys are hashes, as pairs are verified anyway."""
-    length = F.col("length")
-    cuts = pairwise(F.floor(length * part / WORD_PARTS) for part in range(WORD_PARTS + 1))
-    keys = (F.xxhash64("rank", length, start, F.left(word, start), F.right(word, length - end)) for start, end in cuts)
-    return F.explode(F.array(*keys))
+def _crowded_frames(signed: DataFrame, frame_words: int) -> list[DataFrame]:
+    """For each time that gaps are cut again, the frames whose gaps are: ``frame`` and its ``count`` of words."""
+    rows, levels = _framed(signed, []), []
+    while True:
+        counts = rows.where("gap_end - gap_start > 1").groupBy("frame").count()
+        crowded = freeze(counts.where(F.col("count") > frame_words), "crowded_frames")
+        if crowded.isEmpty():
+            return levels
+        levels.append(crowded)
+        rows = _cut_gaps(rows.join(crowded, "frame", "left_semi"), F.lit(True))
+
+
+def _framed(signed: DataFrame, crowded: Sequence[DataFrame]) -> DataFrame:
+    """A row for each ``frame`` that a word has if it is taken to be of the row's ``length``.
+
+    The crowded frames are stored tables, so Spark broadcasts them only if their true size allows it.
+    """
+    rows = _cut_gaps(signed.withColumns({"gap_start": F.lit(0), "gap_end": F.col("length")}), F.lit(True))
+    for frames in crowded:
+        rows = _cut_gaps(rows.join(frames, "frame", "left"), F.isnotnull("count")).drop("count")
+    return rows
+
+
+def _cut_gaps(rows: DataFrame, is_cut: Column) -> DataFrame:
+    """Replace some rows by one for each part of their gap. A ``frame`` is a hash, as pairs are verified anyway."""
+    start, end, word = F.col("gap_start"), F.col("gap_end"), F.col("row.word")
+    parts = F.when(is_cut, F.least(end - start, F.lit(GAP_PARTS))).otherwise(1)
+    first, beyond = (start + F.floor((end - start) * (F.col("part") + step) / parts).cast("int") for step in (0, 1))
+    rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    frame = F.xxhash64("length", start, end, F.left(word, start), F.right(word, F.col("length") - end))
+    return rows.withColumns({"gap_start": first, "gap_end": beyond}).withColumn("frame", frame).drop("part")
 
 
 def _records(**fields: np.ndarray) -> pa.ListArray:

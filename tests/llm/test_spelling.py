@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketlake.llm.pivotal_grams import choose_pivots, near_pairs
+from marketlake.llm.pivotal_grams import FRAME_WORDS, candidate_pairs, choose_pivots, near_pairs
 from marketlake.llm.spelling import group_spelling_variants, word_occurrences
 from tests.llm.corpus import DOCS
 from tests.support import assert_rows
@@ -47,16 +47,37 @@ def test_pivots_are_the_lightest_that_do_not_overlap(weights, draw, count):
     assert sum(weights[n] for n in chosen) == min(sum(weights[n] for n in choice) for choice in allowed)
 
 
+@pytest.mark.parametrize("frame_words", [FRAME_WORDS, 2])
 @pytest.mark.parametrize("letters", ["ab", "aaaaabbcdé🚀"])
-def test_every_near_pair_is_found_once(frame, letters):
+def test_every_near_pair_is_found_once(frame, letters, frame_words):
     draw = random.Random(0)
     words = sorted({"".join(draw.choices(letters, k=draw.randint(4, 9))) for _ in range(900)})
-    found = near_pairs(frame("word string", *zip(words), partitions=3)).collect()
+    found = near_pairs(frame("word string", *zip(words), partitions=3), frame_words).collect()
     expected = [pair for pair in combinations(words, 2) if one_edit_apart(*pair)]
     assert len(expected) > 500
     assert_rows([sorted((row.left.word, row.right.word)) for row in found], expected)
 
 
+def family(size, ending_lengths):
+    """Words that differ only in their last third, like generated names."""
+    draw = random.Random(0)
+    return sorted({"abcd" * 6 + "".join(draw.choices("abcd", k=draw.choice(ending_lengths))) for _ in range(size)})
+
+
+def test_cutting_a_gap_several_times_loses_no_pair(frame):
+    words = family(700, [4, 5, 6])
+    found = near_pairs(frame("word string", *zip(words), partitions=3), frame_words=3).collect()
+    expected = [pair for pair in combinations(words, 2) if one_edit_apart(*pair)]
+    assert len(expected) > 1000
+    assert_rows([sorted((row.left.word, row.right.word)) for row in found], expected)
+
+
+def test_words_with_one_stem_do_not_all_meet(frame):
+    words = frame("word string", *zip(family(8000, [12])), partitions=3)
+    uncut, cut = (candidate_pairs(words, frame_words).count() for frame_words in (10**6, FRAME_WORDS))
+    assert uncut > 100 * 8000 and cut < 10 * 8000
+
+
 def test_forms_and_roots_on_odd_words(frame):
     very_long = "ab" * 30_000
     counts = {
